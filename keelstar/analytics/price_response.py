@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from keelstar.operators.frames import aggregate, derive
-from keelstar.operators.joins import lookup
 from keelstar.reports.measures import evaluate
 from keelstar.reports.star import Star, label_unknown
 
@@ -18,12 +17,9 @@ def price_elasticity(star: Star) -> DataFrame:
     aggregates give the exact fit. It is null where no product's price varies.
     """
     sold = evaluate(star.within(star.calendar), ["units"], by=["product_key", "year_month"]).where("units > 0")
-    observations = lookup(
-        derive(sold, first_day="make_date(year_month div 100, year_month % 100, 1)"),
-        star.price_versions("product_price").where("product_price > 0"),
-        ["product_key"],
-        "inner",
-        matching="first_day >= scd_start_date AND (scd_end_date IS NULL OR first_day < scd_end_date)",
+    months = derive(sold, first_day="make_date(year_month div 100, year_month % 100, 1)")
+    observations = months.join(star.price_versions("product_price"), "product_key").where(
+        "product_price > 0 AND first_day >= scd_start_date AND (scd_end_date IS NULL OR first_day < scd_end_date)"
     )
     products = aggregate(
         observations,
@@ -33,7 +29,7 @@ def price_elasticity(star: Star) -> DataFrame:
         co_moment="regr_sxy(ln(units), ln(product_price))",
         price_moment="regr_sxx(ln(units), ln(product_price))",
     )
-    categorised = lookup(products, star.products("category_name"), ["product_key"])
+    categorised = products.join(star.products("category_name"), "product_key", "left")
     return aggregate(
         label_unknown(categorised, ["category_name"]),
         ["category_name"],

@@ -50,7 +50,8 @@ def value_segments(values: DataFrame, segments: int = 4) -> DataFrame:
     clustered = _fit(points, distinct_points).transform(points)
     sizes = aggregate(clustered, ["cluster"], mean_revenue="avg(revenue)", first_customer="min(customer_key)")
     ranking = [row.cluster for row in sizes.orderBy(F.desc("mean_revenue"), "first_customer").take(segments)]
-    return clustered.select(*values.columns, F.array_position(F.lit(ranking), F.col("cluster")).cast("int").alias("segment"))
+    segment = F.array_position(F.lit(ranking), F.col("cluster")).cast("int")
+    return clustered.select(*values.columns, segment.alias("segment"))
 
 
 def _standardised(values: DataFrame) -> DataFrame:
@@ -61,7 +62,9 @@ def _standardised(values: DataFrame) -> DataFrame:
         f"array({', '.join(f'coalesce(avg({log}), 0)' for log in logs)})",
         f"array({', '.join(f'IF(min({log}) < max({log}), stddev_pop({log}), NULL)' for log in logs)})",
     ).first()
-    scaled = [(F.expr(log) - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)]
+    scaled = [
+        (F.expr(log) - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)
+    ]
     tasks = max(1, math.ceil(customers / CUSTOMERS_PER_TASK))
     laid_out = values.repartition(tasks, "customer_key").sortWithinPartitions("customer_key")
     return laid_out.withColumn("features", array_to_vector(F.array(*scaled)))

@@ -65,7 +65,9 @@ class VersionedDimension:
         )
 
 
-CUSTOMER = VersionedDimension("customer", ("annual_income", "marital_status", "home_owner", "occupation"), clean_customers)
+CUSTOMER = VersionedDimension(
+    "customer", ("annual_income", "marital_status", "home_owner", "occupation"), clean_customers
+)
 PRODUCT = VersionedDimension("product", ("product_cost", "product_price"), clean_products)
 VERSIONED_DIMENSIONS = (CUSTOMER, PRODUCT)
 

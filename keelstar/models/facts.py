@@ -25,7 +25,9 @@ def latest_lines(deliveries: DataFrame) -> DataFrame:
 
 def returns_per_load(events: DataFrame) -> DataFrame:
     """Return events summed per key and load. Equal rows are separate returns and all count."""
-    return aggregate(events, [*RETURN_KEY, "loaded_at"], return_quantity="sum(return_quantity)", batch_id="max(batch_id)")
+    return aggregate(
+        events, [*RETURN_KEY, "loaded_at"], return_quantity="sum(return_quantity)", batch_id="max(batch_id)"
+    )
 
 
 def latest_returns(events: DataFrame) -> DataFrame:

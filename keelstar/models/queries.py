@@ -24,8 +24,9 @@ def product_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current products flattened with their subcategory and category."""
     inputs = Inputs(spark, data_dir)
-    products = PRODUCT.current(inputs.read("product_extracts"))
-    products = products.select("product_key", "product_name", "product_cost", "product_price", "product_subcategory_key")
+    products = PRODUCT.current(inputs.read("product_extracts")).select(
+        "product_key", "product_name", "product_cost", "product_price", "product_subcategory_key"
+    )
     return with_categories(products, inputs.read("product_subcategories"), inputs.read("product_categories"))
 
 

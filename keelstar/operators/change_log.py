@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keelstar.operators.frames import aggregate, derive
 from keelstar.operators.ordering import range_chunk
+from keelstar.operators.skew import has_hot_key
 
 
 def change_log_versions(
@@ -17,40 +18,49 @@ def change_log_versions(
     """One row per run of consecutive events of a key with equal tracked values.
 
     Events are ordered by time, the tie-break columns and the tracked ones; those without a key or a
-    time are left out. A window over the key alone would put a hot key into one task. Instead the whole
-    order is cut into range chunks, runs are found within each, and those at the cuts are joined up.
+    time are left out. A window over the key would put a hot key into one task. If there is one, the
+    whole order is cut into range chunks, runs are found within each, and those at the cuts are joined up.
     """
     order = [key, time, *tie_break, *tracked]
     events = events.where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
-    distinct = aggregate(events, order, copies="count(*)").withColumn("chunk", range_chunk(events, order))
-    runs = _runs_within_chunks(distinct, key, time, tracked, order)
-    joined = runs.join(F.broadcast(_seams(runs, key)), ["chunk", key], "left")
-    valid_to = "IF(is_last, resumes_at, next_start)"
-    return joined.where("NOT (run = 1 AND continues <=> true)").selectExpr(
+    if has_hot_key(events, [key]):
+        chunked = aggregate(events, order, copies="count(*)").withColumn("chunk", range_chunk(events, order))
+        runs = _joined_across_chunks(_runs(chunked, ["chunk", key], time, tracked, order), key)
+    else:
+        runs = _runs(derive(events, copies="1"), [key], time, tracked, order)
+    return runs.selectExpr(
         key,
-        "CAST(run + coalesce(run_offset, 0) AS int) AS scd_version",
+        "int(run) AS scd_version",
         "state.*",
         "start AS valid_from",
-        f"{valid_to} AS valid_to",
-        f"{valid_to} IS NULL AS scd_is_current",
-        "event_count + IF(is_last, coalesce(later_events, 0), 0) AS event_count",
+        "next_start AS valid_to",
+        "next_start IS NULL AS scd_is_current",
+        "event_count",
     )
 
 
-def _runs_within_chunks(
-    events: DataFrame, key: str, time: str, tracked: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    piece = f"PARTITION BY chunk, {key}"
-    timeline = f"OVER ({piece} ORDER BY {', '.join(order[1:])})"
+def _joined_across_chunks(runs: DataFrame, key: str) -> DataFrame:
+    joined = runs.join(F.broadcast(_seams(runs, key)), ["chunk", key], "left")
+    return derive(
+        joined.where("NOT (run = 1 AND continues <=> true)"),
+        run="run + coalesce(run_offset, 0)",
+        next_start="IF(is_last, resumes_at, next_start)",
+        event_count="event_count + IF(is_last, coalesce(later_events, 0), 0)",
+    )
+
+
+def _runs(events: DataFrame, within: Sequence[str], time: str, tracked: Sequence[str], order: list[str]) -> DataFrame:
+    piece = f"PARTITION BY {', '.join(within)}"
+    in_order = f"{piece} ORDER BY {', '.join(order[1:])}"
+    timeline = f"OVER ({in_order})"
     marked = derive(
         derive(events, state=f"struct({', '.join(tracked)})"),
         repeats=f"state <=> lag(state) {timeline}",
-        events_before=f"sum(copies) {timeline} - copies",
+        events_before=f"sum(copies) OVER ({in_order} ROWS UNBOUNDED PRECEDING) - copies",
         all_events=f"sum(copies) OVER ({piece})",
     )
     return marked.where("NOT repeats").selectExpr(
-        "chunk",
-        key,
+        *within,
         "state",
         f"{time} AS start",
         f"row_number() {timeline} AS run",

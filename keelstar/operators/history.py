@@ -1,7 +1,7 @@
 """Type 2 history from periodic full extracts.
 
-An extract is all rows of one ``loaded_at``. Rows are first reduced to one per key and extract, before
-any shuffle, so the windows below see at most one row per load even for a key that floods an extract.
+An extract is all rows of one ``loaded_at``. One shuffle by key serves all windows below. Where a key
+floods the extracts, rows are first reduced to one per key and extract, on both sides of a further shuffle.
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from keelstar.operators.dedup import latest_per_key, least_per_key
 from keelstar.operators.frames import aggregate, derive, stack
 from keelstar.operators.joins import lookup
+from keelstar.operators.skew import gather_unless_hot
 
 
-def versions(extracts: DataFrame, key: str, tracked: Sequence[str], open_versions: DataFrame | None = None) -> DataFrame:
+def versions(
+    extracts: DataFrame, key: str, tracked: Sequence[str], open_versions: DataFrame | None = None
+) -> DataFrame:
     """One row per version: its opening row plus ``valid_from``, ``valid_to`` and ``scd_version``.
 
     A key's first row opens a version, and so does each change in a tracked column, also a change back.
@@ -24,9 +27,10 @@ def versions(extracts: DataFrame, key: str, tracked: Sequence[str], open_version
     To extend a history, pass its ``open_versions`` and only later extracts. The result then replaces
     those open versions; closed ones are final and need not be read.
     """
-    sightings = derive(_sightings(extracts, key), scd_version="1")
+    rows = derive(extracts, scd_version="1")
     if open_versions is not None:
-        sightings = stack([sightings, open_versions.select(*sightings.columns)])
+        rows = stack([rows, open_versions.withColumnRenamed("valid_from", "loaded_at").select(*rows.columns)])
+    sightings = _sightings(rows, key)
     timeline = f"OVER (PARTITION BY {key} ORDER BY valid_from)"
     state = f"struct({', '.join(tracked)})"
     openings = derive(sightings, _same=f"{state} <=> lag({state}) {timeline}").where("NOT _same").drop("_same")
@@ -70,4 +74,5 @@ def overwrite_attributes(history: DataFrame, extracts: DataFrame, key: str, attr
 
 
 def _sightings(extracts: DataFrame, key: str) -> DataFrame:
-    return least_per_key(extracts, [key, "loaded_at"]).withColumnRenamed("loaded_at", "valid_from")
+    least = least_per_key(gather_unless_hot(extracts, [key]), [key, "loaded_at"])
+    return least.withColumnRenamed("loaded_at", "valid_from")

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelstar.operators.frames import aggregate, derive
-from keelstar.operators.sizing import fits_broadcast
-from keelstar.runtime import materialize, shuffle_width
-
-_SALT = "_salt"
+from keelstar.operators.frames import derive
+from keelstar.operators.sizing import fits_broadcast, has_small_source
+from keelstar.operators.skew import tasks_per_hot_key
+from keelstar.runtime import materialize
 
 
 def lookup(
@@ -22,6 +21,7 @@ def lookup(
     *,
     matching: str | None = None,
     spread_by: Sequence[str] | None = None,
+    hot_keys_from: DataFrame | None = None,
     broadcast: bool | None = None,
 ) -> DataFrame:
     """Join rows to a dimension that has one row, or a few, per key.
@@ -33,32 +33,32 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         matching: a further SQL condition over the columns of both sides.
         spread_by: columns whose values differ among the rows of a hot key; all columns by default.
+        hot_keys_from: a table to count the keys in, where ``rows`` would be costly to compute twice.
         broadcast: the outcome of a size check that the caller has already made.
     """
     if broadcast is None:
+        if not has_small_source(dimension):
+            dimension = materialize(dimension, "dimension")
         broadcast = fits_broadcast(dimension)
     if broadcast:
         return _join(rows, F.broadcast(dimension), key, how, matching)
 
-    hot = F.broadcast(_hot_keys(rows, key))
+    hot = F.broadcast(tasks_per_hot_key(rows if hot_keys_from is None else hot_keys_from, key))
     salt = f"CAST(pmod(xxhash64({', '.join(spread_by or rows.columns)}), coalesce(_tasks, 1)) AS int)"
-    salted = derive(rows.join(hot, list(key), "left"), **{_SALT: salt}).select(*rows.columns, _SALT)
-    copies = "explode(sequence(0, coalesce(_tasks, 1) - 1))"
-    replicated = derive(dimension.join(hot, list(key), "left"), **{_SALT: copies}).drop("_tasks")
-    return _join(salted, replicated, [*key, _SALT], how, matching).drop(_SALT)
+    salted = derive(rows.join(hot, list(key), "left"), _salt=salt).select(*rows.columns, "_salt")
+    every_salt = "explode(sequence(0, coalesce(_tasks, 1) - 1))"
+    replicated = derive(dimension.join(hot, list(key), "left"), _salt=every_salt).drop("_tasks")
+    return _join(salted, replicated, [*key, "_salt"], how, matching).drop("_salt")
 
 
-def lookup_as_of(
-    rows: DataFrame, versions: DataFrame, key: Sequence[str], date: str, spread_by: Sequence[str] | None = None
-) -> DataFrame:
-    """Left-join each row to the version of its key that was valid on ``date``.
+def valid_on(date: str) -> str:
+    """The ``matching`` condition of an as-of lookup: the one version of a key that was valid on a date.
 
     A version covers ``[scd_start_date, scd_end_date)``, so of several versions opened on one day only
     the last is ever matched. The first version also covers all earlier dates, because history starts
     with the first load rather than with the first order.
     """
-    valid = f"(scd_version = 1 OR {date} >= scd_start_date) AND (scd_end_date IS NULL OR {date} < scd_end_date)"
-    return lookup(rows, versions, key, matching=valid, spread_by=spread_by).drop("scd_start_date", "scd_end_date")
+    return f"(scd_version = 1 OR {date} >= scd_start_date) AND (scd_end_date IS NULL OR {date} < scd_end_date)"
 
 
 def _join(rows: DataFrame, dimension: DataFrame, key: Sequence[str], how: str, matching: str | None) -> DataFrame:
@@ -66,11 +66,3 @@ def _join(rows: DataFrame, dimension: DataFrame, key: Sequence[str], how: str, m
     conditions = [f"{column} = {other}" for column, other in renamed.items()] + [f"({matching or 'true'})"]
     joined = rows.join(dimension.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*renamed.values())
-
-
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys that would fill more than one task, of which there are fewer than there are tasks."""
-    counts = aggregate(rows, key, key_rows="count(*)")
-    total = counts.selectExpr("sum(key_rows)").scalar()
-    tasks = f"CAST(ceil(key_rows / all_rows * {shuffle_width(rows.sparkSession)}) AS int) AS _tasks"
-    return materialize(counts.withColumn("all_rows", total).selectExpr(*key, tasks).where("_tasks > 1"), "hot-keys")

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
 
+from pyspark.sql import DataFrame, SparkSession
+
+_MEGABYTE = 1024 * 1024
 # Spark compares its broadcast threshold with compressed file sizes; rows in memory take about this many times more.
 _UNPACKED_FACTOR = 10
 # Lookups this small cost less to ship than to shuffle against, even with automatic broadcasts turned off.
 _TINY_FILE_BYTES = 64 * 1024
 _BYTES_PER_VALUE = 16
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * _MEGABYTE
+_WRITTEN_FILE_BYTES = 128 * _MEGABYTE
+# Opening and closing a file takes about as long as writing this much to it.
+_FILE_OVERHEAD_BYTES = _MEGABYTE // 4
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -27,18 +33,32 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
 
 
+def has_small_source(rows: DataFrame) -> bool:
+    """Whether everything that a frame reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return source_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a frame, no larger than what it reads, is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether a frame, no larger than what it reads, is small enough to broadcast.
 
-    Small sources settle the matter at no cost. Otherwise the rows are measured, because a dimension
-    is often a small part of the extracts that it is drawn from.
+    A small source settles the matter at no cost. Otherwise the rows are measured, because they are
+    often a small part of the table that they are drawn from.
     """
-    limit = max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), _TINY_FILE_BYTES)
-    return source_bytes(rows) <= limit or measured_bytes(rows) <= limit * _UNPACKED_FACTOR
+    return has_small_source(rows) or measured_bytes(rows) <= _broadcast_limit(rows.sparkSession) * _UNPACKED_FACTOR
 
 
-def use_all_cores(rows: DataFrame, *by: str) -> DataFrame:
-    """Spread a scan that is too small to be split over all cores. Larger scans are not shuffled."""
+def use_all_cores(rows: DataFrame, size: int, *by: str) -> DataFrame:
+    """Spread rows that come from a scan of ``size`` bytes if that is too small to be split over all cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    underused = _TINY_FILE_BYTES * cores < source_bytes(rows) < _SMALLEST_SPLIT_BYTES * cores // 2
+    underused = _TINY_FILE_BYTES * cores < size < _SMALLEST_SPLIT_BYTES * cores // 2
     return rows.repartition(cores, *by) if underused else rows
+
+
+def write_tasks(spark: SparkSession, size: int, folders: int) -> int:
+    """How many tasks should write ``size`` bytes into some folders: one per file's worth, more while cores are idle."""
+    worth_a_core = math.ceil((size + folders * _FILE_OVERHEAD_BYTES) / _MEGABYTE)
+    return max(math.ceil(size / _WRITTEN_FILE_BYTES), min(worth_a_core, spark.sparkContext.defaultParallelism), 1)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return max(spark._jconf.autoBroadcastJoinThreshold(), _TINY_FILE_BYTES)

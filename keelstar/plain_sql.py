@@ -16,9 +16,8 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 @cache
 def _selects() -> dict[str, str]:
     folders = [package / "sql" for package in files("keelstar").iterdir() if (package / "sql").is_dir()]
-    return {
-        path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for folder in folders for path in folder.iterdir()
-    }
+    paths = [path for folder in folders for path in folder.iterdir()]
+    return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in paths}
 
 
 def names() -> set[str]:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelstar.models.cleaning import typed
 from keelstar.models.facts import SALES
 from keelstar.operators.dedup import least_per_key
 from keelstar.operators.joins import lookup
-from keelstar.plans.facts import Extent, merge
+from keelstar.plans.facts import upsert
 from keelstar.quality.loads import logged_order
 from keelstar.sources.warehouse import Transaction
 
@@ -37,11 +36,11 @@ def catch_up_sales(tx: Transaction, staged: DataFrame, batches: DataFrame) -> No
 
     # The range reaches the scan and skips the files of old batches; the join then picks exactly.
     first, last = pending.selectExpr("min(batch_id)", "max(batch_id)").first()
-    in_range = typed(staged, SALES.name).where(F.col("batch_id").between(first, last))
+    in_range = staged.where(F.col("batch_id").between(first, last))
     rows = lookup(in_range, pending.select("batch_id"), ["batch_id"], "left_semi")
 
     def from_last_batch(lines: DataFrame) -> DataFrame:
         placed = lookup(lines, processed, ["batch_id"])
         return least_per_key(placed, SALES.key, prefer=LAST_BATCH_FIRST).drop("first_log_id")
 
-    merge(tx, SALES, from_last_batch(rows), Extent.of(SALES, rows), from_last_batch)
+    upsert(tx, SALES, rows, from_last_batch)

@@ -7,7 +7,6 @@ row can only meet stored rows of its own month, and a run reads and rewrites jus
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,31 +16,20 @@ from keelstar.functions.dates import timestamp_literal, year_month
 from keelstar.models.cleaning import typed
 from keelstar.models.facts import RETURNS, Fact, accumulated_returns
 from keelstar.operators.dedup import top_per_key
-from keelstar.operators.frames import aggregate, derive
+from keelstar.operators.frames import derive, stack
 from keelstar.operators.joins import lookup
+from keelstar.operators.sizing import source_bytes, write_tasks
+from keelstar.operators.skew import has_hot_key
+from keelstar.plans.extent import Extent
 from keelstar.sources.warehouse import Snapshot, Transaction
 
+Reduce = Callable[[DataFrame], DataFrame]
+
 MONTH = "year_month"
 # The watermark of an empty fact.
 NO_LOAD_YET = datetime(1900, 1, 1)
-
-
-@dataclass(frozen=True)
-class Extent:
-    """The months that some rows fall into, and their newest stamp."""
-
-    months: list[int]
-    newest_load: datetime | None = None
-
-    @classmethod
-    def of(cls, fact: Fact, rows: DataFrame) -> Extent:
-        dated = derive(rows, year_month=year_month(fact.date))
-        newest = dict(aggregate(dated, [MONTH], newest_load="max(loaded_at)").collect())
-        return cls(sorted(newest), max(newest.values(), default=None))
-
-    def covers(self, date: str) -> str:
-        """SQL for whether a date lies in one of the months."""
-        return f"{year_month(date)} IN ({', '.join(map(str, self.months))})" if self.months else "false"
+# About what a fact row takes in Parquet, most of it for the surrogate key.
+_STORED_ROW_BYTES = 48
 
 
 def read_fact(snapshot: Snapshot, fact: Fact, months: list[int] | None = None) -> DataFrame:
@@ -50,29 +38,32 @@ def read_fact(snapshot: Snapshot, fact: Fact, months: list[int] | None = None) -
 
 
 def above_watermark(snapshot: Snapshot, fact: Fact, staged: DataFrame) -> DataFrame:
-    """The staged rows stamped after everything in the stored fact.
-
-    The fact's greatest stamp is stored with it and enters the plan as a literal, so that it reaches the scan.
-    """
+    """The staged rows stamped after everything in the stored fact, whose greatest stamp is stored with it."""
     watermark = snapshot.mark(fact.table)
     return staged.where(f"loaded_at > {timestamp_literal(watermark)}") if watermark else staged
 
 
 def rebuild(tx: Transaction, fact: Fact, staged: DataFrame) -> None:
     """Replace the fact by a full refresh from all staged rows."""
-    tx.replace(fact.table, _stored_form(fact, _by_month(fact, fact.rebuilt(typed(staged, fact.name)))), MONTH)
-    tx.set_mark(fact.table, staged.selectExpr("max(loaded_at)").first()[0])
+    extent = Extent.of(staged, fact.date)
+    rows = _in_key_ranges(fact, _thinned(fact, typed(staged, fact.name), fact.rebuilt), extent)
+    tx.replace(fact.table, _stored_form(fact, fact.rebuilt(rows)), MONTH)
+    tx.set_mark(fact.table, extent.newest_load)
 
 
-def upsert(tx: Transaction, fact: Fact, staged: DataFrame) -> list[int]:
-    """Apply staged rows that the fact has not seen yet and return the months that they touch.
+def upsert(tx: Transaction, fact: Fact, staged: DataFrame, reduce: Reduce | None = None) -> Extent:
+    """Apply staged rows that the fact has not seen yet, and return their extent.
 
-    The latest stamp wins, so rows may come in any order and a load may be split over several calls.
+    ``reduce`` turns the stored and the staged rows of a key into one. By default the latest stamp wins,
+    so rows may come in any order and a load may be split over several calls.
     """
-    return merge(tx, fact, fact.latest(typed(staged, fact.name)), Extent.of(fact, staged), fact.latest)
+    reduce = reduce or fact.latest
+    extent = Extent.of(staged, fact.date)
+    _merge(tx, fact, _thinned(fact, typed(extent.narrow(staged), fact.name), reduce), extent, reduce)
+    return extent
 
 
-def upsert_above_watermark(tx: Transaction, fact: Fact, staged: DataFrame) -> list[int]:
+def upsert_above_watermark(tx: Transaction, fact: Fact, staged: DataFrame) -> Extent:
     """Apply the part of a staging table that lies above the watermark; repeating this changes nothing."""
     return upsert(tx, fact, above_watermark(tx, fact, staged))
 
@@ -82,24 +73,24 @@ def overwrite(tx: Transaction, fact: Fact, staged: DataFrame) -> DataFrame:
 
     Returns them at the grain, with their ``outcome`` and the ``previous_quantity`` that they replaced.
     """
-    incoming, extent = fact.latest(typed(staged, fact.name)), Extent.of(fact, staged)
+    incoming, extent = fact.latest(typed(staged, fact.name)), Extent.of(staged, fact.date)
     before = read_fact(tx, fact, extent.months).selectExpr(*fact.key, f"{fact.quantity} AS previous_quantity")
-    merge(tx, fact, incoming, extent)
+    _merge(tx, fact, incoming, extent)
     compared = incoming.join(before, list(fact.key), "left")
     return derive(compared, outcome="IF(previous_quantity IS NULL, 'inserted', 'replaced')")
 
 
-def recompute_returns(tx: Transaction, staged: DataFrame) -> list[int]:
+def recompute_returns(tx: Transaction, staged: DataFrame) -> None:
     """Total all staged returns again for just the keys that have rows above the watermark.
 
     Use this instead of ``upsert`` throughout where one key's returns are reported over several loads.
     """
     fresh = above_watermark(tx, RETURNS, staged)
-    extent = Extent.of(RETURNS, fresh)
+    extent = Extent.of(fresh, RETURNS.date)
     if tx.has(RETURNS.table):
-        touched = fresh.select(*RETURNS.key).distinct()
+        touched = extent.narrow(fresh).select(*RETURNS.key).distinct()
         staged = lookup(staged.where(extent.covers(RETURNS.date)), touched, RETURNS.key, "left_semi")
-    return merge(tx, RETURNS, accumulated_returns(staged), extent)
+    _merge(tx, RETURNS, accumulated_returns(staged), extent)
 
 
 def apply_staging(tx: Transaction, fact: Fact, full_refresh: bool = False) -> None:
@@ -125,38 +116,38 @@ def pending_changes(fact: Fact, existing: DataFrame, staged: DataFrame) -> DataF
     """What a watermark run would do to an existing fact: its rows, each marked 'insert' or 'replace'."""
     watermark = timestamp_literal(existing.selectExpr("max(loaded_at)").first()[0] or NO_LOAD_YET)
     fresh = staged.where(f"loaded_at > {watermark}")
-    held = existing.where(Extent.of(fact, fresh).covers(fact.date)).selectExpr(*fact.key, "'replace' AS outcome")
-    changes = fact.latest(typed(fresh, fact.name)).join(held, list(fact.key), "left")
+    extent = Extent.of(fresh, fact.date)
+    held = existing.where(extent.covers(fact.date)).selectExpr(*fact.key, "'replace' AS outcome")
+    changes = fact.latest(typed(extent.narrow(fresh), fact.name)).join(held, list(fact.key), "left")
     return fact.keyed(derive(changes, outcome="coalesce(outcome, 'insert')", watermark=watermark))
 
 
-def merge(
-    tx: Transaction,
-    fact: Fact,
-    incoming: DataFrame,
-    extent: Extent,
-    resolve: Callable[[DataFrame], DataFrame] | None = None,
-) -> list[int]:
-    """Merge rows that are at the grain into the months of ``extent``, and return those months.
-
-    ``resolve`` reduces the stored and the incoming row of a key to one; by default the incoming one wins.
-    Stored rows are shuffled once: ranges of the key bring those pairs together, cannot be skewed as no
-    key has more than two rows, and leave each task with few months to write.
-    """
-    if not tx.has(fact.table):
-        tx.replace(fact.table, _stored_form(fact, _by_month(fact, incoming)), MONTH)
-    elif extent.months:
+def _merge(tx: Transaction, fact: Fact, incoming: DataFrame, extent: Extent, reduce: Reduce | None = None) -> None:
+    """Rewrite the months of ``extent``. Without ``reduce``, incoming rows are at the grain and always win."""
+    rows, stored_bytes = derive(incoming, is_incoming="true"), 0
+    if tx.has(fact.table):
+        if not extent.months:
+            return
         stored = tx.read(fact.table, extent.months).selectExpr(*incoming.columns, "false AS is_incoming")
-        both = stored.union(incoming.selectExpr("*", "true")).repartitionByRange(*fact.key)
-        merged = resolve(both) if resolve else top_per_key(both, fact.key, ["is_incoming DESC"], 1)
-        tx.append(fact.table, _stored_form(fact, merged.selectExpr(*incoming.columns)), replacing=extent.months)
+        rows, stored_bytes = stack([stored, rows]), source_bytes(stored)
+    rows = _in_key_ranges(fact, rows, extent, stored_bytes)
+    if reduce:
+        merged = reduce(rows.drop("is_incoming"))
+    else:
+        merged = top_per_key(rows, fact.key, ["is_incoming DESC"], 1).select(*incoming.columns)
+    tx.append(fact.table, _stored_form(fact, merged), partition_by=MONTH, replacing=extent.months)
     tx.set_mark(fact.table, max(filter(None, [tx.mark(fact.table), extent.newest_load]), default=None))
-    return extent.months
 
 
-def _by_month(fact: Fact, rows: DataFrame) -> DataFrame:
-    """Cluster rows for writing. A rebalance splits large months over many tasks and combines small ones."""
-    return derive(rows, year_month=year_month(fact.date)).hint("rebalance", MONTH)
+def _thinned(fact: Fact, rows: DataFrame, reduce: Reduce) -> DataFrame:
+    """Rows without a hot key. If they have one, they are reduced first, which combines before it shuffles."""
+    return reduce(rows) if has_hot_key(rows, fact.key) else rows
+
+
+def _in_key_ranges(fact: Fact, rows: DataFrame, extent: Extent, stored_bytes: int = 0) -> DataFrame:
+    """The one shuffle of a write: it brings a key's rows together and leaves each task with few months."""
+    size = stored_bytes + extent.row_count * _STORED_ROW_BYTES
+    return rows.repartitionByRange(write_tasks(rows.sparkSession, size, len(extent.months)), *fact.key)
 
 
 def _stored_form(fact: Fact, rows: DataFrame) -> DataFrame:

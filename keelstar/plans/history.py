@@ -10,6 +10,7 @@ from keelstar import tables
 from keelstar.functions.dates import timestamp_literal
 from keelstar.models.dimensions import VersionedDimension
 from keelstar.operators.frames import derive
+from keelstar.plans.extent import Extent
 from keelstar.sources.warehouse import Snapshot, Transaction
 
 
@@ -23,9 +24,9 @@ def merge_extracts(tx: Transaction, dimension: VersionedDimension, extracts: Dat
     merged_until = tx.mark(tables.history(dimension.target))
     if merged_until:
         extracts = extracts.where(f"loaded_at > {timestamp_literal(merged_until)}")
-    _, newest = _load_span(extracts)
-    if newest or not merged_until:
-        _store(tx, dimension, extracts, newest, extend=merged_until is not None)
+    extent = Extent.of(extracts)
+    if extent.row_count or not merged_until:
+        _store(tx, dimension, extent.narrow(extracts), extent.newest_load, extend=merged_until is not None)
 
 
 def record_history(tx: Transaction, dimension: VersionedDimension) -> None:
@@ -39,14 +40,13 @@ def record_history(tx: Transaction, dimension: VersionedDimension) -> None:
     if tx.has(table) and tx.counter(progress) == tx.serial(archive):
         return
     extracts = tx.read(archive, since=tx.counter(progress))
-    oldest, newest = _load_span(extracts)
-    merged_until = tx.mark(table)
+    extent, merged_until = Extent.of(extracts), tx.mark(table)
     if not merged_until:
-        _store(tx, dimension, extracts, newest, extend=False)
-    elif oldest and oldest > merged_until:
-        _store(tx, dimension, extracts, newest, extend=True)
-    elif oldest:
-        _store(tx, dimension, tx.read(archive), max(newest, merged_until), extend=False)
+        _store(tx, dimension, extracts, extent.newest_load, extend=False)
+    elif extent.row_count and extent.oldest_load > merged_until:
+        _store(tx, dimension, extracts, extent.newest_load, extend=True)
+    elif extent.row_count:
+        _store(tx, dimension, tx.read(archive), max(extent.newest_load, merged_until), extend=False)
     tx.set_counter(progress, tx.serial(archive))
 
 
@@ -69,7 +69,3 @@ def _store(
     rows = derive(dimension.history(extracts, open_versions), status="IF(valid_to IS NULL, 'open', 'closed')")
     tx.append(table, rows, partition_by="status", replacing=["open"] if extend else ["open", "closed"])
     tx.set_mark(table, newest)
-
-
-def _load_span(extracts: DataFrame) -> tuple[datetime | None, datetime | None]:
-    return tuple(extracts.selectExpr("min(loaded_at)", "max(loaded_at)").first())

@@ -11,7 +11,7 @@ from keelstar.plans.facts import apply_staging, read_fact
 from keelstar.plans.jobs import load_files
 from keelstar.plans.staging import log_attempts, quarantine_bad_lines, stage_exports
 from keelstar.quality.loads import staged_per_file
-from keelstar.runtime import materialize, scratch_folder
+from keelstar.runtime import scratch_folder
 from keelstar.sources.csv_files import read_batch_lines, write_batches
 from keelstar.sources.exports import LoadPolicy, field_violations, header_drift, inspect_headers, judge_files
 from keelstar.sources.inputs import Inputs
@@ -42,7 +42,7 @@ def product_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log after accepting or rejecting every export, without staging any rows."""
     started_at = utc_now()
-    verdicts = materialize(judge_files(Inputs(spark, data_dir).exports()), "verdicts")
+    verdicts = judge_files(Inputs(spark, data_dir).exports())
     with Warehouse.scratch(spark).transaction() as tx:
         attempts = log_attempts(tx, verdicts, started_at)
     return attempts.select(

@@ -48,7 +48,7 @@ def stage_exports(tx: Transaction, exports: Exports, policy: LoadPolicy = STRICT
     is logged as loaded exactly when its rows are there.
     """
     started_at = utc_now()
-    verdicts = materialize(judge_files(exports, policy), "verdicts")
+    verdicts = judge_files(exports, policy)
     newest_runs = dict(aggregate(verdicts.where("accepted"), ["target_table"], run_at="max(run_at)").collect())
     if baseline:
         verdicts = _without_superseded_runs(verdicts, newest_runs)

@@ -22,14 +22,14 @@ def refresh_product_summary(tx: Transaction, staged_sales: DataFrame, staged_ret
 
     Months are recomputed rather than adjusted, because distinct orders cannot be added up or taken back.
     """
-    sales_months, return_months = run_together(
+    sales, returns = run_together(
         tx.spark,
         [
             partial(upsert_above_watermark, tx, SALES, staged_sales),
             partial(upsert_above_watermark, tx, RETURNS, staged_returns),
         ],
     )
-    months = sorted({*sales_months, *return_months})
+    months = sorted({*sales.months, *returns.months})
     is_first_run = not tx.has(PRODUCT_SUMMARY)
     if months or is_first_run:
         star = Star.over_mart(tx, months=None if is_first_run else months)

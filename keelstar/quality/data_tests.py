@@ -1,91 +1,100 @@
-"""Declarative data tests that run together in one scan per table and one shuffle.
+"""Declarative data tests: row rules, unique keys and relationships.
 
-Every test is a statement about how often values occur. Each table therefore emits its tests' values,
-they are counted with map-side combining, which makes hot values harmless, and the counts are judged.
+Tests are run by kind rather than one by one. The rules of a table share a scan, and all uniqueness
+tests share one shuffle of 8-byte fingerprints. Values are counted before any join, so hot ones are harmless.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from keelstar.functions.text import quoted_list
-from keelstar.operators.frames import aggregate, stack
+from keelstar.functions.text import quoted, quoted_list
+from keelstar.operators.frames import aggregate, derive, stack
 from keelstar.operators.periods import on_spine
+from keelstar.operators.sizing import fits_broadcast
+from keelstar.runtime import materialize
 
 ReadTable = Callable[[str], DataFrame]
 
 
 @dataclass(frozen=True)
-class Values:
-    """The non-null values of a SQL expression over a table."""
+class Rule:
+    """Each row for which the SQL condition is false is a failure, reported by its value in the column."""
 
+    name: str
     table: str
-    sql: str
+    column: str
+    condition: str
 
 
 @dataclass(frozen=True)
-class DataTest:
-    """A test of some values. Tests that share a name are reported as one.
+class Unique:
+    """Each combination of values that occurs twice among the rows meeting ``where`` is a failure."""
+
+    name: str
+    table: str
+    columns: tuple[str, ...]
+    where: str = "true"
+
 
-    Attributes:
-        unique: each value that occurs more than once is one failure.
-        allowed: otherwise each row is a failure whose value is not among these; without them, every row.
-    """
+@dataclass(frozen=True)
+class Parent:
+    """The values of a column among the rows meeting ``where``."""
+
+    table: str
+    column: str
+    where: str = "true"
+
+
+@dataclass(frozen=True)
+class Relationship:
+    """Each row with a value that the parent lacks is a failure."""
 
     name: str
-    values: Values
-    unique: bool = False
-    allowed: Values | None = None
+    table: str
+    column: str
+    parent: Parent
 
 
-def unique(table: str, *columns: str, name: str | None = None) -> DataTest:
-    """No two rows agree in all the columns. Rows with a null in one of them are not compared."""
-    value = columns[0]
-    if len(columns) > 1:
-        # Each part is led by its length, so that different rows never read the same.
-        value = "concat(" + ", ' ', ".join(f"length(string({column})), ':', {column}" for column in columns) + ")"
-    return DataTest(name or _name("unique", table, *columns), Values(table, value), unique=True)
+DataTest = Rule | Unique | Relationship
 
 
-def not_null(table: str, column: str, name: str | None = None) -> DataTest:
+def not_null(table: str, column: str) -> Rule:
     """Every row has a value in the column."""
-    return DataTest(name or _name("not_null", table, column), Values(table, f"IF({column} IS NULL, 'null', NULL)"))
+    return Rule(_name("not_null", table, column), table, column, f"{column} IS NOT NULL")
+
 
+def max_length(table: str, column: str, characters: int) -> Rule:
+    """No value of the column is longer than the limit."""
+    return Rule(_name("max_length", table, column), table, column, f"length({column}) <= {characters:d}")
 
-def relationship(table: str, column: str, parent: Values, name: str | None = None) -> DataTest:
-    """Every value of the column is among the parent's."""
-    return DataTest(name or _name("relationships", table, column), Values(table, column), allowed=parent)
+
+def unique(table: str, *columns: str) -> Unique:
+    """No two rows agree in all the columns. Rows with a null in one of them are not compared."""
+    return Unique(_name("unique", table, *columns), table, columns)
 
 
-def satisfies(table: str, column: str, condition: str, name: str) -> DataTest:
-    """Every value of the column meets a SQL condition."""
-    return DataTest(name, Values(table, f"IF({condition}, NULL, {column})"))
+def relationship(table: str, column: str, parent: Parent) -> Relationship:
+    """Every value of the column is among the parent's. Nulls are not looked up."""
+    return Relationship(_name("relationships", table, column), table, column, parent)
 
 
 def offending_values(tests: Sequence[DataTest], read: ReadTable) -> DataFrame:
     """Each value that breaks a test: ``test_name``, ``value``, its ``row_count`` and the ``failures`` it makes."""
-    emitted = defaultdict(list)
-    for number, test in enumerate(tests):
-        emitted[test.values.table].append(f"{number}, string({test.values.sql}), false")
-        if test.allowed:
-            emitted[test.allowed.table].append(f"{number}, string({test.allowed.sql}), true")
-    values = stack(
-        read(table).selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (test, value, is_allowed)")
-        for table, cells in emitted.items()
-    )
-    counts = aggregate(
-        values.where("value IS NOT NULL"), ["test", "value"], row_count="count(*)", is_allowed="bool_or(is_allowed)"
-    )
-    must_be_unique = f"array({', '.join(str(test.unique) for test in tests)})[test]"
-    return counts.where(f"IF({must_be_unique}, row_count > 1, NOT is_allowed)").selectExpr(
-        f"array({quoted_list(test.name for test in tests)})[test] AS test_name",
-        "value",
-        "row_count",
-        f"IF({must_be_unique}, 1, row_count) AS failures",
+    read = cache(read)
+    columns = ["'' AS test_name", "'' AS value", "0L AS row_count", "0L AS failures"]
+    return stack(
+        [
+            read(tests[0].table).where("false").selectExpr(*columns),
+            *_broken_rules([test for test in tests if isinstance(test, Rule)], read),
+            *_repeated_values([test for test in tests if isinstance(test, Unique)], read),
+            *(_orphaned_values(test, read) for test in tests if isinstance(test, Relationship)),
+        ]
     )
 
 
@@ -98,5 +107,51 @@ def run_tests(tests: Sequence[DataTest], read: ReadTable) -> DataFrame:
     return on_spine(every_test, failed, ["test_name"]).selectExpr("*", "failures = 0 AS passed")
 
 
+def _broken_rules(rules: Sequence[Rule], read: ReadTable) -> Iterator[DataFrame]:
+    def breaches(table: str) -> DataFrame:
+        own = [rule for rule in rules if rule.table == table]
+        cells = ", ".join(f"{quoted(rule.name)}, string({rule.column}), {rule.condition}" for rule in own)
+        suspects = read(table).where(" OR ".join(f"NOT ({rule.condition})" for rule in own))
+        return suspects.selectExpr(f"stack({len(own)}, {cells}) AS (test_name, value, holds)").where("NOT holds")
+
+    if rules:
+        found = stack(map(breaches, dict.fromkeys(rule.table for rule in rules)))
+        yield aggregate(found, ["test_name", "value"], row_count="count(*)", failures="count(*)")
+
+
+def _repeated_values(tests: Sequence[Unique], read: ReadTable) -> Iterator[DataFrame]:
+    """Equal values have equal fingerprints, so only the rows behind a repeated one are compared in full."""
+
+    def fingerprinted(test: Unique) -> DataFrame:
+        rows = read(test.table).where(test.where).select(*test.columns).dropna()
+        return derive(rows, fingerprint=f"xxhash64({', '.join(test.columns)})")
+
+    if not tests:
+        return
+    prints = stack(fingerprinted(test).selectExpr(f"{at} AS test", "fingerprint") for at, test in enumerate(tests))
+    repeats = materialize(aggregate(prints, prints.columns, copies="count(*)").where("copies > 1"), "repeats")
+    for (at,) in repeats.select("test").distinct().collect():
+        test, suspects = tests[at], repeats.where(f"test = {at}").select("fingerprint")
+        rows = fingerprinted(test)
+        if fits_broadcast(suspects):
+            rows = rows.join(F.broadcast(suspects), "fingerprint", "left_semi")
+        counts = aggregate(rows, test.columns, row_count="count(*)")
+        yield counts.where("row_count > 1").selectExpr(
+            f"{quoted(test.name)} AS test_name",
+            f"concat_ws(', ', {', '.join(f'string({column})' for column in test.columns)}) AS value",
+            "row_count",
+            "1L AS failures",
+        )
+
+
+def _orphaned_values(test: Relationship, read: ReadTable) -> DataFrame:
+    values = read(test.table).selectExpr(f"{test.column} AS value").where("value IS NOT NULL")
+    allowed = read(test.parent.table).where(test.parent.where).selectExpr(f"{test.parent.column} AS value")
+    orphans = aggregate(values, ["value"], row_count="count(*)").join(allowed, "value", "left_anti")
+    return orphans.selectExpr(
+        f"{quoted(test.name)} AS test_name", "string(value) AS value", "row_count", "row_count AS failures"
+    )
+
+
 def _name(kind: str, table: str, *columns: str) -> str:
     return f"{kind}:{table.removeprefix('mart/')}.{'+'.join(columns)}"

@@ -53,7 +53,8 @@ def repeated_keys(dimension: VersionedDimension, extracts: DataFrame) -> DataFra
         variant_count="count(*)",
         tracked_conflict=f"min(struct({', '.join(dimension.tracked)})) != max(struct({', '.join(dimension.tracked)}))",
     )
-    return findings.withColumnRenamed(dimension.key, "natural_key").selectExpr(f"'{dimension.name}' AS dimension_name", "*")
+    labelled = findings.selectExpr(f"'{dimension.name}' AS dimension_name", "*")
+    return labelled.withColumnRenamed(dimension.key, "natural_key")
 
 
 def orphaned_values(star: Star) -> DataFrame:
@@ -61,9 +62,9 @@ def orphaned_values(star: Star) -> DataFrame:
 
     def held_values(fact: Fact) -> DataFrame:
         kinds = ["product", "territory", *(["customer"] if fact is SALES else [])]
-        cells = [f"'{kind}', {kind}_key" for kind in kinds]
-        cells.append(f"'date', IF({star.calendar.covers(fact.date)}, NULL, bigint(unix_date({fact.date})))")
-        values = star.rows(fact).selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (key_type, key)", fact.quantity)
+        keys = {kind: f"{kind}_key" for kind in kinds}
+        keys["date"] = f"IF({star.calendar.covers(fact.date)}, NULL, bigint(unix_date({fact.date})))"
+        values = derive(star.rows(fact), **keys).unpivot(fact.quantity, list(keys), "key_type", "key")
         held = aggregate(
             values.where("key IS NOT NULL"), ["key_type", "key"], fact_rows="count(*)", quantity=f"sum({fact.quantity})"
         )
@@ -97,7 +98,9 @@ def broken_hierarchy_links(products: DataFrame, subcategories: DataFrame, catego
     return stack([product_links, category_links])
 
 
-def interval_defects(history: DataFrame, key: str, valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+def interval_defects(
+    history: DataFrame, key: str, valid_from: str = "valid_from", valid_to: str = "valid_to"
+) -> DataFrame:
     """The keys of any history that lack exactly one open version, or have a gap, an overlap or a same-day version.
 
     A version that opens and ends on one day is never matched by a lookup by date.

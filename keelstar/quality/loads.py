@@ -14,6 +14,7 @@ from keelstar.functions.dates import year_month
 from keelstar.functions.text import quoted_list
 from keelstar.models.facts import FACTS, LINE_KEY, LINE_VALUES
 from keelstar.operators.frames import aggregate, derive, stack
+from keelstar.operators.skew import gather_unless_hot
 from keelstar.sources.warehouse import Snapshot
 
 LATE_AFTER_DAYS = 31
@@ -21,7 +22,8 @@ LATE_AFTER_DAYS = 31
 
 def logged_order(load_log: DataFrame) -> DataFrame:
     """Per table and batch, the id of its first success in the log, which gives the true order of runs."""
-    return aggregate(load_log.where("load_status = 'success'"), ["target_table", "batch_id"], first_log_id="min(log_id)")
+    successes = load_log.where("load_status = 'success'")
+    return aggregate(successes, ["target_table", "batch_id"], first_log_id="min(log_id)")
 
 
 def run_summary(load_log: DataFrame) -> DataFrame:
@@ -47,6 +49,7 @@ def reconcile(load_log: DataFrame, staged: Mapping[str, DataFrame]) -> DataFrame
         if target not in FACTS:
             return aggregate(rows, ["batch_id"], staged_rows="count(*)")
         key = FACTS[target].key
+        rows = gather_unless_hot(rows, key)
         per_key = aggregate(rows, [*key, "batch_id"], copies="count(*)", loaded_at="max(loaded_at)")
         marked = derive(per_key, is_latest=f"loaded_at = max(loaded_at) OVER (PARTITION BY {', '.join(key)})")
         return aggregate(marked, ["batch_id"], staged_rows="sum(copies)", fact_rows="count_if(is_latest)")
@@ -93,7 +96,10 @@ def skipped_by_watermark(load_log: DataFrame, staged: Mapping[str, DataFrame]) -
 def delivery_effects(staged_sales: DataFrame) -> DataFrame:
     """Per load, how many of its rows were repeats, new lines, lines sent again and corrections."""
     deliveries = aggregate(
-        staged_sales, [*LINE_KEY, "loaded_at"], copies="count(*)", content=f"min(struct({', '.join(LINE_VALUES)}))"
+        gather_unless_hot(staged_sales, LINE_KEY),
+        [*LINE_KEY, "loaded_at"],
+        copies="count(*)",
+        content=f"min(struct({', '.join(LINE_VALUES)}))",
     )
     compared = derive(deliveries, previous=f"lag(content) OVER (PARTITION BY {', '.join(LINE_KEY)} ORDER BY loaded_at)")
     loads = aggregate(
@@ -131,11 +137,15 @@ def late_arrivals(staged_sales: DataFrame, late_after_days: int = LATE_AFTER_DAY
 def staged_per_file(snapshot: Snapshot, attempts: DataFrame) -> DataFrame:
     """Load log rows of fact files with what staging really holds of each: rows, units, first and last date."""
     staged = stack(
-        snapshot.read(tables.staging(fact.name)).selectExpr("file_id", f"{fact.date} AS day", f"{fact.quantity} AS units")
-        for fact in FACTS.values()
+        derive(snapshot.read(tables.staging(fact.name)), day=fact.date, units=fact.quantity) for fact in FACTS.values()
     )
     per_file = aggregate(
-        staged, ["file_id"], row_count="count(*)", total_quantity="sum(units)", first_date="min(day)", last_date="max(day)"
+        staged,
+        ["file_id"],
+        row_count="count(*)",
+        total_quantity="sum(units)",
+        first_date="min(day)",
+        last_date="max(day)",
     )
     return attempts.drop("row_count").join(per_file, "file_id", "left").fillna(0, ["row_count", "total_quantity"])
 
@@ -155,5 +165,8 @@ def rows_per_load(snapshot: Snapshot) -> DataFrame:
         *(stamps(target, tables.history(target), "valid_from", False) for target in tables.VERSIONED_TARGETS),
     ]
     return aggregate(
-        stack(rows), ["target_table", "loaded_at"], loaded_rows="count_if(is_staged)", mart_rows="count_if(NOT is_staged)"
+        stack(rows),
+        ["target_table", "loaded_at"],
+        loaded_rows="count_if(is_staged)",
+        mart_rows="count_if(NOT is_staged)",
     )

@@ -67,7 +67,8 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_skipped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches that a watermark on load times would skip, because their clock was behind."""
     inputs = Inputs(spark, data_dir)
-    return loads.skipped_by_watermark(inputs.read("load_log"), {target: inputs.staged(target) for target in FACT_TARGETS})
+    staged = {target: inputs.staged(target) for target in FACT_TARGETS}
+    return loads.skipped_by_watermark(inputs.read("load_log"), staged)
 
 
 def sales_redelivery_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,15 +11,27 @@ from keelstar import tables
 from keelstar.functions.dates import timestamp_literal, utc_now
 from keelstar.functions.text import quoted_list
 from keelstar.operators.frames import derive, stack
-from keelstar.quality.data_tests import DataTest, ReadTable, Values, not_null, relationship, run_tests, satisfies, unique
+from keelstar.quality.data_tests import (
+    DataTest,
+    Parent,
+    ReadTable,
+    Relationship,
+    Rule,
+    Unique,
+    max_length,
+    not_null,
+    relationship,
+    run_tests,
+    unique,
+)
 from keelstar.sources.layouts import LAYOUTS
 from keelstar.sources.warehouse import Warehouse
 
 _SALES, _RETURNS, _CUSTOMER, _PRODUCT, _TERRITORY, _CALENDAR = map(
     tables.mart, ["fact_sales", "fact_returns", "dim_customer", "dim_product", "dim_territory", "dim_calendar"]
 )
-_CURRENT_CUSTOMERS = Values(_CUSTOMER, "IF(scd_is_current, customer_key, NULL)")
-_CURRENT_PRODUCTS = Values(_PRODUCT, "IF(scd_is_current, product_key, NULL)")
+_CURRENT_CUSTOMERS = Parent(_CUSTOMER, "customer_key", where="scd_is_current")
+_CURRENT_PRODUCTS = Parent(_PRODUCT, "product_key", where="scd_is_current")
 
 _KEYS = (
     (_TERRITORY, "territory_sk"),
@@ -32,10 +44,10 @@ _KEYS = (
     (_CALENDAR, "date_key"),
 )
 _LINKS = (
-    (_SALES, "territory_key", Values(_TERRITORY, "territory_key")),
-    (_SALES, "order_date", Values(_CALENDAR, "calendar_date")),
-    (_RETURNS, "territory_key", Values(_TERRITORY, "territory_key")),
-    (_RETURNS, "return_date", Values(_CALENDAR, "calendar_date")),
+    (_SALES, "territory_key", Parent(_TERRITORY, "territory_key")),
+    (_SALES, "order_date", Parent(_CALENDAR, "calendar_date")),
+    (_RETURNS, "territory_key", Parent(_TERRITORY, "territory_key")),
+    (_RETURNS, "return_date", Parent(_CALENDAR, "calendar_date")),
 )
 
 # Run at the end of every nightly refresh.
@@ -46,9 +58,9 @@ MART_TESTS = (
     not_null(_PRODUCT, "product_key"),
     *(not_null(table, column) for table, column, _ in _LINKS),
     *(relationship(table, column, parent) for table, column, parent in _LINKS),
-    unique(_SALES, "order_number", "order_line_item", "order_date", name="no_duplicate_orders"),
-    relationship(_SALES, "customer_key", _CURRENT_CUSTOMERS, name="sales_keys_valid"),
-    relationship(_SALES, "product_key", _CURRENT_PRODUCTS, name="sales_keys_valid"),
+    Unique("no_duplicate_orders", _SALES, ("order_number", "order_line_item", "order_date")),
+    Relationship("sales_keys_valid", _SALES, "customer_key", _CURRENT_CUSTOMERS),
+    Relationship("sales_keys_valid", _SALES, "product_key", _CURRENT_PRODUCTS),
 )
 
 _LOOKUP_KEYS = ((tables.CATEGORY_TABLE, "product_category_key"), (tables.SUBCATEGORY_TABLE, "product_subcategory_key"))
@@ -60,22 +72,13 @@ CONSTRAINT_TESTS = (
     *(not_null(table, column) for table, column in _LOOKUP_KEYS),
     unique(_CUSTOMER, "customer_key", "scd_version"),
     unique(_PRODUCT, "product_key", "scd_version"),
-    DataTest("one_current_version:dim_customer", _CURRENT_CUSTOMERS, unique=True),
-    DataTest("one_current_version:dim_product", _CURRENT_PRODUCTS, unique=True),
-    relationship(tables.SUBCATEGORY_TABLE, "product_category_key", Values(*_LOOKUP_KEYS[0])),
-    relationship(_PRODUCT, "product_subcategory_key", Values(*_LOOKUP_KEYS[1])),
+    Unique("one_current_version:dim_customer", _CUSTOMER, ("customer_key",), where="scd_is_current"),
+    Unique("one_current_version:dim_product", _PRODUCT, ("product_key",), where="scd_is_current"),
+    relationship(tables.SUBCATEGORY_TABLE, "product_category_key", Parent(*_LOOKUP_KEYS[0])),
+    relationship(_PRODUCT, "product_subcategory_key", Parent(*_LOOKUP_KEYS[1])),
     relationship(_RETURNS, "product_key", _CURRENT_PRODUCTS),
     *(not_null(tables.mart(target), field.column) for target, field in _FIELDS if not field.nullable),
-    *(
-        satisfies(
-            tables.mart(target),
-            field.column,
-            f"length({field.column}) <= {field.max_length}",
-            name=f"max_length:{target}.{field.column}",
-        )
-        for target, field in _FIELDS
-        if field.max_length
-    ),
+    *(max_length(tables.mart(target), field.column, field.max_length) for target, field in _FIELDS if field.max_length),
 )
 
 # The data dictionary's value ranges, code lists and length limits, by target table and column.
@@ -130,14 +133,10 @@ def dictionary_checks(staged: ReadTable) -> DataFrame:
     ``staged`` gives the rows to check for a target table.
     """
     tests = [
-        satisfies(target, column, rule, name=column)
-        for target, rules in _DICTIONARY.items()
-        for column, rule in rules.items()
+        Rule(column, target, column, rule) for target, rules in _DICTIONARY.items() for column, rule in rules.items()
     ]
     sizes = stack(
-        staged(target).selectExpr("count(*) AS checked_rows").selectExpr(
-            f"explode(array({quoted_list(rules)})) AS test_name", "checked_rows"
-        )
+        derive(staged(target).selectExpr("count(*) AS checked_rows"), test_name=f"explode(array({quoted_list(rules)}))")
         for target, rules in _DICTIONARY.items()
     )
     return sizes.join(run_tests(tests, staged), "test_name").selectExpr(

@@ -10,7 +10,15 @@ from keelstar.operators.periods import on_spine
 from keelstar.reports.measures import RATIOS, evaluate
 from keelstar.reports.star import Star
 
-PROFILE = ("annual_income", "occupation", "education_level", "marital_status", "home_owner", "total_children", "birth_date")
+PROFILE = (
+    "annual_income",
+    "occupation",
+    "education_level",
+    "marital_status",
+    "home_owner",
+    "total_children",
+    "birth_date",
+)
 
 
 def monthly_customers(star: Star) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from keelstar.functions.money import from_ticks
-from keelstar.models.facts import FACTS, SALES
+from keelstar.models.facts import FACTS, SALES, Fact
 from keelstar.operators.frames import stack
-from keelstar.operators.joins import lookup_as_of
 from keelstar.reports.star import Star
 
 _LINE_MONEY = (
@@ -18,7 +17,8 @@ _LINE_MONEY = (
 
 def reporting_rows(star: Star) -> DataFrame:
     """Every sales line with the attributes that reports slice by, null where a dimension has no row for it."""
-    attributes = ["product_name", "subcategory_name", "category_name", "occupation", "annual_income", "country", "continent"]
+    product = ["product_name", "subcategory_name", "category_name"]
+    attributes = [*product, "occupation", "annual_income", "country", "continent"]
     return star.rows(SALES, "year_month", *attributes, "price_ticks", "margin_ticks").selectExpr(
         *SALES.hashed,
         "order_quantity",
@@ -31,13 +31,16 @@ def reporting_rows(star: Star) -> DataFrame:
 def lines_at_historic_prices(star: Star) -> DataFrame:
     """Every sales line with the product version that was valid on its order date, and the money at that price."""
     prices = star.price_versions("product_price", "price_ticks", "margin_ticks")
-    priced = lookup_as_of(star.rows(SALES), prices, ["product_key"], SALES.date, SALES.key)
+    priced = star.join(star.rows(SALES), SALES, prices, "product_key", as_of=True)
     return priced.selectExpr(*SALES.hashed, "product_key", "scd_version", "product_price", *_LINE_MONEY)
 
 
 def rows_per_role(star: Star) -> DataFrame:
     """The rows of both facts, once for each role that may see them."""
-    return stack(
-        fact.keyed(star.rows(fact, "role_name").drop(fact.surrogate_key)).selectExpr("role_name", *fact.common_columns())
-        for fact in FACTS.values()
-    ).select("role_name", "fact_table", "fact_sk", "territory_key", "product_key", "quantity")
+
+    def visible(fact: Fact) -> DataFrame:
+        rows = fact.keyed(star.rows(fact, "role_name").drop(fact.surrogate_key))
+        return rows.selectExpr("role_name", *fact.common_columns())
+
+    both = stack(map(visible, FACTS.values()))
+    return both.select("role_name", "fact_table", "fact_sk", "territory_key", "product_key", "quantity")

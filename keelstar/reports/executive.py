@@ -79,5 +79,6 @@ def kpis_per_role(star: Star) -> DataFrame:
     """The headline measures as each role sees them, also for a role that sees nothing."""
     visible = aggregate(star.access(), ["role_name"], territory_count="count(*)")
     roles = on_spine(star.grants().select("role_name").distinct(), visible, ["role_name"])
-    totals = evaluate(star, ["revenue", "profit", "total_orders", "unique_customers", "total_returns"], by=["role_name"])
+    measures = ["revenue", "profit", "total_orders", "unique_customers", "total_returns"]
+    totals = evaluate(star, measures, by=["role_name"])
     return derive(on_spine(roles, totals, ["role_name"]), return_rate=RATIOS["return_rate"].sql)

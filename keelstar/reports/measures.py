@@ -9,22 +9,25 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelstar.functions.money import ratio, sum_ticks
+from keelstar.functions.money import from_ticks, ratio, sum_ticks
 from keelstar.models.facts import RETURNS, SALES, Fact
+from keelstar.operators.distinct import Levels, mark_first_rows
 from keelstar.operators.frames import aggregate, derive, named, stack
-from keelstar.reports.star import Star, describes, label_unknown, require_attributes
-
-Levels = Sequence[Sequence[str]]
+from keelstar.reports.star import DATE_ATTRIBUTES, Star, describes, label_unknown, require_attributes
 
 
 @dataclass(frozen=True)
 class Total:
-    """An aggregate over the rows of one fact, which is 0 where there are none."""
+    """An aggregate over the rows of one fact, which is 0 where there are none.
+
+    Attributes:
+        per_unit: for an amount of money, the product attribute that the quantity is multiplied by.
+    """
 
     fact: Fact
     sql: str
     data_type: str = "bigint"
-    needs: tuple[str, ...] = ()
+    per_unit: str | None = None
 
 
 @dataclass(frozen=True)
@@ -40,11 +43,11 @@ class Ratio:
 
 
 def _money(fact: Fact, per_unit: str, scale: int) -> Total:
-    return Total(fact, sum_ticks(f"{fact.quantity} * {per_unit}"), f"decimal(38,{scale})", (per_unit,))
+    return Total(fact, sum_ticks(f"{fact.quantity} * {per_unit}"), f"decimal(38,{scale})", per_unit)
 
 
 TOTALS = {
-    "line_count": Total(SALES, "count(*)"),
+    "line_count": Total(SALES, "count(order_line_item)"),
     "units": Total(SALES, "sum(order_quantity)"),
     "revenue": _money(SALES, "price_ticks", 2),
     "profit": _money(SALES, "margin_ticks", 4),
@@ -89,8 +92,9 @@ def evaluate(star: Star, measures: Sequence[str], by: Sequence[str] = (), levels
     else:
         raise ValueError("Returns have no customer or order, so they cannot be totalled at levels of such attributes")
 
-    filled = derive(combined, **{name: f"CAST(coalesce({name}, 0) AS {each.data_type})" for name, each in totals.items()})
-    return filled.selectExpr(*by, *(f"{RATIOS[name].sql} AS {name}" if name in RATIOS else name for name in measures))
+    zeros = {name: f"CAST(coalesce({name}, 0) AS {total.data_type})" for name, total in totals.items()}
+    columns = [f"{RATIOS[name].sql} AS {name}" if name in RATIOS else name for name in measures]
+    return derive(combined, **zeros).selectExpr(*by, *columns)
 
 
 def _totals_behind(measures: Sequence[str]) -> dict[str, Total]:
@@ -107,12 +111,56 @@ def _fact_totals(
     star: Star, fact: Fact, totals: dict[str, Total], by: Sequence[str], levels: Levels | None = None
 ) -> DataFrame:
     own = {name: total for name, total in totals.items() if total.fact is fact}
-    needs = [attribute for total in own.values() for attribute in total.needs]
-    rows = label_unknown(star.rows(fact, *by, *needs), by)
+    prices = {name: total.per_unit for name, total in own.items() if total.per_unit}
     sums = {name: total.sql for name, total in own.items()}
-    if levels is None:
-        return aggregate(rows, by, level="0L", **sums)
-    return rows.groupingSets([list(level) for level in levels], *by).agg(*named(level="grouping_id()", **sums))
+    if prices and set(by) - set(DATE_ATTRIBUTES) == {"product_key"} and levels is None and not star.prices_as_of:
+        # Each group has one price, so its units are added up first. A product then has at most a row per day.
+        sums |= dict.fromkeys(prices, f"CAST(sum({fact.quantity}) AS decimal(19,0))")
+        units = _totals_by(star, label_unknown(star.rows(fact, *by), by), sums, by)
+        priced = units.join(star.products(*prices.values()), "product_key", "left")
+        return derive(priced, **{name: from_ticks(f"{name} * {per_unit}", 4) for name, per_unit in prices.items()})
+    rows = label_unknown(star.rows(fact, *by, *prices.values()), by)
+    return _totals_by(star, rows, sums, by) if levels is None else _totals_at_levels(star, rows, sums, by, levels)
+
+
+def _totals_by(star: Star, rows: DataFrame, sums: dict[str, str], by: Sequence[str]) -> DataFrame:
+    if "total_orders" in sums and "unique_customers" in sums and star.facts.orders_together:
+        rows, (opens_order,) = _mark_orders(star, rows, by, [by])
+        sums = {**sums, "total_orders": f"count_if({opens_order})"}
+    return aggregate(rows, by, level="0L", **sums)
+
+
+def _totals_at_levels(
+    star: Star, rows: DataFrame, sums: dict[str, str], by: Sequence[str], levels: Levels
+) -> DataFrame:
+    """Total the rows once, per combination of all attributes, and add those few cells up to each level."""
+    cell, in_cells, over_cells = list(by), dict(sums), {name: f"sum({name})" for name in sums}
+    if "unique_customers" in sums:
+        cell = list(dict.fromkeys([*by, "customer_key"]))
+        over_cells["unique_customers"] = in_cells.pop("unique_customers")
+    if in_cells.pop("total_orders", None):
+        rows, marks = _mark_orders(star, rows, by, levels)
+        counts = {_grouping_id(by, level): f"count_if({mark})" for level, mark in zip(levels, marks)}
+        in_cells |= {f"orders_{level}": count for level, count in counts.items()}
+        choices = " ".join(f"WHEN {level} THEN sum(orders_{level})" for level in counts)
+        over_cells["total_orders"] = f"CASE grouping_id() {choices} END"
+    cells = aggregate(rows, cell, cell_rows="count(*)", **in_cells)
+    return cells.groupingSets([list(level) for level in levels], *by).agg(*named(level="grouping_id()", **over_cells))
+
+
+def _mark_orders(star: Star, lines: DataFrame, by: Sequence[str], levels: Levels) -> tuple[DataFrame, list[str]]:
+    """Rows to total instead of the lines, and per level a condition that counts each order once."""
+    if star.facts.orders_together:
+        return mark_first_rows(lines, "order_number", levels, then_by=["order_line_item"])
+    # An order may be huge, so it is first reduced to a row per cell. Those rows add nothing to other totals.
+    cells = lines.select(*dict.fromkeys(["order_number", *by])).distinct()
+    orders, marks = mark_first_rows(cells, "order_number", levels)
+    return stack([lines, orders]), marks
+
+
+def _grouping_id(by: Sequence[str], level: Sequence[str]) -> int:
+    """The number that Spark's ``grouping_id`` gives a level: a bit for each attribute that it leaves out."""
+    return sum(1 << bit for bit, attribute in enumerate(reversed(by)) if attribute not in level)
 
 
 def _sales_with_matching_returns(star: Star, totals: dict[str, Total], by: Sequence[str]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Which products drive the business, which come back, and what do their prices do?"""
+"""Which products drive the business, which come back, and what do their prices do?
+
+Totals per product, or per product and month, have no hot key, so they meet the dimension in plain joins.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,6 @@ from keelstar.functions.money import sum_ticks
 from keelstar.models.facts import SALES
 from keelstar.operators.dedup import top_per_key
 from keelstar.operators.frames import aggregate, derive
-from keelstar.operators.joins import lookup
 from keelstar.operators.periods import on_spine, with_prior_period
 from keelstar.reports.measures import RATIOS, evaluate
 from keelstar.reports.star import Star
@@ -30,7 +32,7 @@ def leaders(star: Star, count: int = 10) -> DataFrame:
     """The leading known products by orders, by revenue and by return rate. Ties go to the lower key."""
     measures = ["total_orders", "revenue", "total_returns", "return_rate"]
     sold = evaluate(star, measures, by=["product_key"]).where("total_orders > 0")
-    candidates = lookup(sold, star.products("product_name"), ["product_key"], "inner")
+    candidates = sold.join(star.products("product_name"), "product_key")
     rankings = {"orders": "total_orders", "revenue": "revenue", "return_rate": "return_rate"}
     entries = derive(candidates, ranking=f"explode(array{tuple(rankings)})")
     order = [f"IF(ranking = '{ranking}', {measure}, NULL) DESC" for ranking, measure in rankings.items()]
@@ -42,7 +44,7 @@ def often_returned(star: Star, threshold: Decimal = Decimal("0.1")) -> DataFrame
     """Products with more returned units per order than the threshold, including those that never sold."""
     totals = evaluate(star, ["total_orders", "total_returns", "return_rate"], by=["product_key"])
     above = totals.where(f"total_returns > total_orders * {threshold:f}")
-    listed = lookup(above, star.products("product_name"), ["product_key"])
+    listed = above.join(star.products("product_name"), "product_key", "left")
     return listed.select("product_key", "product_name", "total_orders", "total_returns", "return_rate")
 
 
@@ -50,7 +52,7 @@ def against_target(star: Star, growth: Decimal = Decimal("0.1")) -> DataFrame:
     """Each known product's months against a target: the month before, grown by ``growth`` and not rounded."""
     measures = ["total_orders", "revenue", "profit"]
     monthly = evaluate(star.within(star.calendar), measures, by=["product_key", "year_month"])
-    known = lookup(monthly, star.products(), ["product_key"], "left_semi")
+    known = monthly.join(star.products(), "product_key")
     compared = with_prior_period(known, "year_month", months_later("year_month", 1), measures, by=["product_key"])
     places = max(0, -growth.as_tuple().exponent)
 
@@ -69,7 +71,7 @@ def against_target(star: Star, growth: Decimal = Decimal("0.1")) -> DataFrame:
 
 def best_seller(star: Star) -> int | None:
     """The key of the known product with the greatest revenue, if any has sold."""
-    sold = lookup(evaluate(star, ["revenue"], by=["product_key"]), star.products(), ["product_key"], "left_semi")
+    sold = evaluate(star, ["revenue"], by=["product_key"]).join(star.products(), "product_key")
     best = sold.orderBy(F.desc("revenue"), "product_key").first()
     return best.product_key if best else None
 
@@ -90,7 +92,7 @@ def price_scenarios(star: Star, adjustments: Sequence[int] = (-20, -10, 0, 10, 2
     change in revenue falls to profit.
     """
     totals = evaluate(star, ["revenue", "profit"], by=["product_key"])
-    known = lookup(totals, star.products(), ["product_key"], "left_semi")
+    known = totals.join(star.products(), "product_key")
     return known.withColumn("adjustment_pct", F.explode(F.lit(list(adjustments)))).selectExpr(
         "product_key",
         "adjustment_pct",
@@ -109,7 +111,7 @@ def current_against_historic_prices(star: Star) -> DataFrame:
         return f"CAST(coalesce({sum_ticks(f'order_quantity * {per_unit}')}, 0) AS decimal(38,{scale}))"
 
     return aggregate(
-        lookup(earned, today, ["product_key"], spread_by=SALES.key),
+        star.join(earned, SALES, today, "product_key"),
         ["year_month"],
         current_revenue=total("price_today", 2),
         as_of_revenue=total("price_ticks", 2),

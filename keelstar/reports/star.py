@@ -14,13 +14,14 @@ from keelstar.models.calendar import CALENDAR, Calendar, date_attributes
 from keelstar.models.dimensions import CUSTOMER, PRODUCT, role_territories, with_categories
 from keelstar.models.facts import SALES, Fact
 from keelstar.operators.frames import derive
-from keelstar.operators.joins import lookup, lookup_as_of
+from keelstar.operators.joins import lookup, valid_on
 from keelstar.reports.star_tables import MartTables, StagedTables, StarTables
 from keelstar.sources.inputs import Inputs
 from keelstar.sources.warehouse import Snapshot
 
 UNKNOWN = "Unknown"
 
+DATE_ATTRIBUTES = tuple(date_attributes("day"))
 CATEGORY_ATTRIBUTES = ("subcategory_name", "product_category_key", "category_name")
 PRODUCT_ATTRIBUTES = (*PRODUCT.untracked, *CATEGORY_ATTRIBUTES)
 PRICE_ATTRIBUTES = (*PRODUCT.tracked, "price_ticks", "margin_ticks")
@@ -30,7 +31,7 @@ TERRITORY_ATTRIBUTES = ("region_name", "country", "continent", *COORDINATE_ATTRI
 # Returns have no link to an order or a customer.
 SALES_ONLY_ATTRIBUTES = ("order_number", "customer_key", *CUSTOMER_ATTRIBUTES)
 ATTRIBUTES = (
-    *date_attributes("day"),
+    *DATE_ATTRIBUTES,
     "product_key",
     *PRODUCT_ATTRIBUTES,
     *PRODUCT.tracked,
@@ -39,6 +40,7 @@ ATTRIBUTES = (
     "role_name",
     *SALES_ONLY_ATTRIBUTES,
 )
+_VALIDITY = ("scd_version", "scd_start_date", "scd_end_date")
 
 
 def require_attributes(names: Collection[str]) -> None:
@@ -164,30 +166,37 @@ class Star:
         """``role_name`` and ``territory_key`` for each territory that the role, or any role, may see."""
         return role_territories(self.grants(), self.dimensions.territories())
 
+    def join(
+        self, rows: DataFrame, fact: Fact, dimension: DataFrame, key: str, how: str = "left", as_of: bool = False
+    ) -> DataFrame:
+        """Join rows of a fact to a dimension or, ``as_of`` their own dates, to its versions."""
+        matching = valid_on(fact.date) if as_of else None
+        stored = self.facts.stored_rows(fact)
+        return lookup(rows, dimension, [key], how, matching=matching, spread_by=fact.key, hot_keys_from=stored)
+
     def _with_territories(self, rows: DataFrame, fact: Fact, wanted: Collection[str]) -> DataFrame:
         if self.role is not None or "role_name" in wanted:
-            rows = lookup(rows, self.access(), ["territory_key"], "inner", spread_by=fact.key)
+            rows = self.join(rows, fact, self.access(), "territory_key", "inner")
         if attributes := _among(TERRITORY_ATTRIBUTES, wanted):
-            rows = lookup(rows, self.territories(*attributes), ["territory_key"], spread_by=fact.key)
+            rows = self.join(rows, fact, self.territories(*attributes), "territory_key")
         return rows
 
     def _with_products(self, rows: DataFrame, fact: Fact, wanted: Collection[str]) -> DataFrame:
         attributes, prices = _among(PRODUCT_ATTRIBUTES, wanted), _among(PRICE_ATTRIBUTES, wanted)
         if prices and self.prices_as_of:
-            rows = lookup_as_of(rows, self.price_versions(*prices), [PRODUCT.key], fact.date, fact.key)
-            rows = rows.drop("scd_version")
+            rows = self.join(rows, fact, self.price_versions(*prices), PRODUCT.key, as_of=True).drop(*_VALIDITY)
         else:
             attributes += prices
-        return lookup(rows, self.products(*attributes), [PRODUCT.key], spread_by=fact.key) if attributes else rows
+        return self.join(rows, fact, self.products(*attributes), PRODUCT.key) if attributes else rows
 
     def _with_customers(self, rows: DataFrame, wanted: Collection[str]) -> DataFrame:
         attributes = _among(CUSTOMER_ATTRIBUTES, wanted)
         if not attributes:
             return rows
         if not self.customers_as_of:
-            return lookup(rows, self.customers(*attributes), [CUSTOMER.key], spread_by=SALES.key)
+            return self.join(rows, SALES, self.customers(*attributes), CUSTOMER.key)
         versions = self._profiled(self.dimensions.versions(CUSTOMER)).selectExpr(CUSTOMER.key, *_VALIDITY, *attributes)
-        return lookup_as_of(rows, versions, [CUSTOMER.key], SALES.date, SALES.key).drop("scd_version")
+        return self.join(rows, SALES, versions, CUSTOMER.key, as_of=True).drop(*_VALIDITY)
 
     def _profiled(self, customers: DataFrame) -> DataFrame:
         low, high = self.income_cuts
@@ -199,11 +208,9 @@ class Star:
         )
 
 
-_VALIDITY = ("scd_version", "scd_start_date", "scd_end_date")
-
-
 def _with_ticks(products: DataFrame) -> DataFrame:
-    return derive(products, price_ticks=to_ticks("product_price"), margin_ticks=to_ticks("product_price - product_cost"))
+    margin = "product_price - product_cost"
+    return derive(products, price_ticks=to_ticks("product_price"), margin_ticks=to_ticks(margin))
 
 
 def _among(offered: Collection[str], wanted: Collection[str]) -> list[str]:

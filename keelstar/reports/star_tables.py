@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from keelstar import tables
 from keelstar.models.dimensions import VersionedDimension
-from keelstar.models.facts import Fact
-from keelstar.operators.frames import derive
+from keelstar.models.facts import SALES, Fact
+from keelstar.operators.dedup import latest_per_key
+from keelstar.operators.skew import has_hot_key
 from keelstar.sources.inputs import LOOKUPS, Inputs
 from keelstar.sources.warehouse import Snapshot
 
@@ -18,9 +20,16 @@ from keelstar.sources.warehouse import Snapshot
 class StarTables(Protocol):
     """The tables of a star schema."""
 
+    @property
+    def orders_together(self) -> bool:
+        """Whether the sales fact comes partitioned by order number, with no order too large for a task."""
+
     def fact(self, fact: Fact) -> DataFrame:
         """A fact at its grain."""
 
+    def stored_rows(self, fact: Fact) -> DataFrame:
+        """The stored rows behind a fact, which are cheap to scan and have about the same hot keys."""
+
     def current(self, dimension: VersionedDimension) -> DataFrame:
         """One row per key of a dimension."""
 
@@ -40,9 +49,22 @@ class StagedTables:
 
     inputs: Inputs
 
+    @cached_property
+    def orders_together(self) -> bool:
+        return not has_hot_key(self.stored_rows(SALES), ["order_number"])
+
     def fact(self, fact: Fact) -> DataFrame:
+        if fact is not SALES:
+            return fact.latest(self.stored_rows(fact))
         # No report uses these two, and as the last tie-breakers they decide nothing about the other columns.
-        return fact.latest(derive(self.inputs.staged(fact.name).drop("stock_date"), batch_id="''"))
+        deliveries = self.stored_rows(SALES).drop("stock_date", "batch_id")
+        if self.orders_together:
+            # This one shuffle serves both the choice of each line's latest delivery and the counting of orders.
+            deliveries = deliveries.repartition("order_number")
+        return latest_per_key(deliveries, SALES.hashed)
+
+    def stored_rows(self, fact: Fact) -> DataFrame:
+        return self.inputs.staged(fact.name)
 
     def current(self, dimension: VersionedDimension) -> DataFrame:
         return dimension.current(self.inputs.staged(dimension.target))
@@ -64,9 +86,16 @@ class MartTables:
     snapshot: Snapshot
     months: list[int] | None = None
 
+    @property
+    def orders_together(self) -> bool:
+        return False
+
     def fact(self, fact: Fact) -> DataFrame:
         return self.snapshot.read(fact.table, self.months)
 
+    def stored_rows(self, fact: Fact) -> DataFrame:
+        return self.fact(fact)
+
     def current(self, dimension: VersionedDimension) -> DataFrame:
         return self.versions(dimension).where("scd_is_current")
 

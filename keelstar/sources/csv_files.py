@@ -16,7 +16,7 @@ from keelstar.functions.dates import timestamp_literal, utc_now
 from keelstar.functions.text import quoted, quoted_list
 from keelstar.operators.frames import aggregate, derive
 from keelstar.operators.joins import lookup
-from keelstar.operators.sizing import use_all_cores
+from keelstar.operators.sizing import source_bytes, use_all_cores
 from keelstar.runtime import materialize
 from keelstar.sources.exports import Exports
 from keelstar.sources.filesystem import SharedPath
@@ -84,7 +84,11 @@ def land_exports(
 def _numbered_blocks(landed: DataFrame) -> DataFrame:
     """Per block: its export, and what to add to a line's scan order to get its number in that export."""
     blocks = aggregate(
-        landed, ["part", "block"], first_scanned="min(scan_order)", line_count="count(*)", modified_at="max(modified_at)"
+        landed,
+        ["part", "block"],
+        first_scanned="min(scan_order)",
+        line_count="count(*)",
+        modified_at="max(modified_at)",
     )
     blocks = derive(blocks, source_file=r"regexp_replace(part, r'(?<=\.csv)/[^/]*(?<!\.csv)$', '')")
     whole_file = "OVER (PARTITION BY source_file)"
@@ -139,7 +143,8 @@ def write_batches(staged: DataFrame, target: str, folder: str) -> None:
     Staging is appended batch by batch, so its files are already clustered and need no shuffle.
     """
     fields = [f"{text} AS {header}" for header, text in field_texts(target).items()]
-    use_all_cores(staged, "batch_id").selectExpr("batch_id", *fields).write.partitionBy("batch_id").csv(
+    spread = use_all_cores(staged, source_bytes(staged), "batch_id")
+    spread.selectExpr("batch_id", *fields).write.partitionBy("batch_id").csv(
         folder,
         header=True,
         encoding=ENCODING,

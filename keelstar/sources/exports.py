@@ -17,8 +17,9 @@ from keelstar.functions.keys import batch_id
 from keelstar.functions.text import quoted, quoted_list
 from keelstar.operators.frames import aggregate, derive
 from keelstar.operators.joins import lookup
-from keelstar.operators.sizing import fits_broadcast, use_all_cores
-from keelstar.sources.layouts import ENCODING, LAYOUTS, NULL_WORDS, Field, convert, fault
+from keelstar.operators.sizing import fits_broadcast, source_bytes, use_all_cores
+from keelstar.runtime import materialize
+from keelstar.sources.layouts import ENCODING, LAYOUTS, NULL_WORDS, Field, convert, fault, plainly_good_line
 from keelstar.tables import BAD_LINES, LINEAGE, TARGETS
 
 FILE_COLUMNS = {
@@ -94,6 +95,7 @@ def inspect_headers(exports: Exports, policy: LoadPolicy = STRICT) -> DataFrame:
         repeated_fields="sort_array(array_distinct(filter(names, (name, at) -> array_position(names, name) <= at)))",
         positions="transform(expected, name -> int(array_position(names, name)) - 1)",
         width="size(names)",
+        usual_order="names = expected",
     )
     if policy.strip_extra_columns:
         right = "size(expected) > 0 AND size(lacking_fields) = 0 AND NOT arrays_overlap(repeated_fields, expected)"
@@ -112,13 +114,16 @@ def header_drift(exports: Exports) -> DataFrame:
         "extra_fields",
         "repeated_fields",
         "header_ok AS accepted",
-        "header_ok AND names != expected AS reordered",
+        "header_ok AND NOT usual_order AS reordered",
     )
 
 
 def judge_files(exports: Exports, policy: LoadPolicy = STRICT) -> DataFrame:
-    """One row per file with its ``verdict``, whether the policy has it ``accepted``, and a ``finding`` in words."""
-    headers = inspect_headers(exports, policy)
+    """One row per file with its ``verdict``, whether the policy has it ``accepted``, and a ``finding`` in words.
+
+    The files are judged at once and the rows are stored, so using them several times reads no line again.
+    """
+    headers = materialize(inspect_headers(exports, policy), "headers")
     damage = aggregate(
         bad_lines(exports, headers),
         ["file_id"],
@@ -137,41 +142,42 @@ def judge_files(exports: Exports, policy: LoadPolicy = STRICT) -> DataFrame:
         listing("'repeated'", "repeated_fields"),
         "concat('bad lines: ', bad_lines, ', the first at ', first_bad)",
     ]
-    return derive(
+    verdicts = derive(
         counted,
         verdict="""CASE WHEN header_line IS NULL THEN 'missing' WHEN NOT header_ok THEN 'bad_header'
                         WHEN bad_lines > 0 THEN 'bad_lines' ELSE 'valid' END""",
         accepted="header_ok" if policy.skip_bad_lines else "header_ok AND bad_lines = 0",
         finding=f"nullif(concat_ws('; ', {', '.join(findings)}), '')",
-    ).drop("names", "expected", "lacking_fields", "repeated_fields", "first_bad")
+    )
+    return materialize(verdicts.drop("names", "expected", "lacking_fields", "repeated_fields", "first_bad"), "verdicts")
 
 
 def bad_lines(exports: Exports, headers: DataFrame) -> DataFrame:
     """The bad data lines of files with a right header: raw text, reason and first faulty field."""
-    return _diagnosed(exports, headers).where("reason IS NOT NULL").selectExpr(*BAD_LINES)
+    matches = _by_target(exports, lambda target: f"line_text RLIKE {quoted(plainly_good_line(target))}")
+    doubtful = _data_lines(exports, headers).where(f"NOT (usual_order AND {matches})")
+    return _diagnosed(exports, doubtful).where("reason IS NOT NULL").selectExpr(*BAD_LINES)
 
 
 def typed_rows(exports: Exports, accepted: DataFrame, target: str, policy: LoadPolicy = STRICT) -> DataFrame:
     """The lines of one table's files as stamped staging rows; ``accepted`` are rows of ``judge_files``."""
     exports = replace(exports, targets=(target,))
-    files = accepted.where(f"target_table = {quoted(target)}")
-    lines = _diagnosed(exports, files).where("reason IS NULL") if policy.skip_bad_lines else _split(exports, files)
+    lines = _on_all_cores(exports, _data_lines(exports, accepted.where(f"target_table = {quoted(target)}")))
+    lines = _diagnosed(exports, lines).where("reason IS NULL") if policy.skip_bad_lines else _split(exports, lines)
     values = {field.column: convert(target, field, f"value_{slot}") for slot, field in enumerate(LAYOUTS[target])}
     return lines.selectExpr(*LINEAGE, *(f"{values.get(column, column)} AS {column}" for column in TARGETS[target]))
 
 
 def field_violations(exports: Exports) -> DataFrame:
     """Per table and field, how many well-formed lines have each kind of fault there."""
-    slots = _slots(exports)
-    lines = _split(exports, inspect_headers(exports)).where("well_formed")
-    outcomes = [f"coalesce({_slot_fault(exports, slot)}, IF(value_{slot} IS NULL, 'allowed', 'fine'))" for slot in slots]
+    lines = _split(exports, _on_all_cores(exports, _data_lines(exports, inspect_headers(exports)))).where("well_formed")
+    outcomes = {
+        f"outcome_{slot}": f"coalesce({_slot_fault(exports, slot)}, IF(value_{slot} IS NULL, 'allowed', 'fine'))"
+        for slot in _slots(exports)
+    }
     # Nearly all lines of a table have the same outcomes, so they are counted before they are taken apart by field.
-    patterns = aggregate(
-        lines.selectExpr("target_table", *(f"{outcome} AS outcome_{slot}" for slot, outcome in enumerate(outcomes))),
-        ["target_table", *(f"outcome_{slot}" for slot in slots)],
-        line_count="count(*)",
-    )
-    by_slot = ", ".join(f"outcome_{slot}" for slot in slots)
+    patterns = aggregate(derive(lines, **outcomes), ["target_table", *outcomes], line_count="count(*)")
+    by_slot = ", ".join(outcomes)
     counts = aggregate(
         patterns.selectExpr("target_table", "line_count", f"posexplode(array({by_slot})) AS (slot, outcome)"),
         ["target_table", "slot"],
@@ -190,19 +196,20 @@ def field_violations(exports: Exports) -> DataFrame:
     return fields.join(counts, ["target_table", "slot"], "left").drop("slot").fillna(0)
 
 
-def _split(exports: Exports, headers: DataFrame) -> DataFrame:
-    """Data lines with the text of their table's n-th field, unquoted or null, in ``value_n``."""
+def _data_lines(exports: Exports, headers: DataFrame) -> DataFrame:
+    """The data lines of files with a right header, as ``line_text``, with their file's layout and stamp."""
     layouts = headers.where("header_ok").selectExpr(
         "file_id",
         "target_table",
         "header_line",
         "positions",
         "width",
+        "usual_order",
         "run_at AS loaded_at",
         f"{batch_id('run_at')} AS batch_id",
     )
     lines = lookup(
-        use_all_cores(exports.lines, "line_no").where("length(line_bytes) > 0"),
+        exports.lines.where("length(line_bytes) > 0"),
         layouts,
         ["file_id"],
         "inner",
@@ -210,11 +217,20 @@ def _split(exports: Exports, headers: DataFrame) -> DataFrame:
         spread_by=["line_no"],
         broadcast=exports.few_files,
     )
+    return derive(lines, line_text=f"decode(line_bytes, '{ENCODING}')")
+
+
+def _on_all_cores(exports: Exports, lines: DataFrame) -> DataFrame:
+    return use_all_cores(lines, source_bytes(exports.lines), "line_no")
+
+
+def _split(exports: Exports, lines: DataFrame) -> DataFrame:
+    """Data lines with the text of their table's n-th field, unquoted or null, in ``value_n``."""
     # With a comma added, a well-formed line splits into its fields and an empty rest. At a stray quote
     # the field pattern stops matching, and what follows stays behind as a rest that is not empty.
     unquoted = f"""replace(regexp_replace(line_text || ',', r'{_NEXT_FIELD}', '$1$2{_SEPARATOR}'), '""', '"')"""
     cells = f"""IF(contains(line_text, '"'), split({unquoted}, '{_SEPARATOR}'), split(line_text || ',', ','))"""
-    lines = derive(derive(lines, line_text=f"decode(line_bytes, '{ENCODING}')"), cells=_computed_once(cells))
+    lines = derive(lines, cells=_computed_once(cells))
 
     def value(slot: int) -> str:
         text = f"get(cells, get(positions, {slot}))"
@@ -224,10 +240,10 @@ def _split(exports: Exports, headers: DataFrame) -> DataFrame:
     return derive(lines, well_formed="size(cells) = width + 1 AND get(cells, width) = ''", **values)
 
 
-def _diagnosed(exports: Exports, headers: DataFrame) -> DataFrame:
+def _diagnosed(exports: Exports, lines: DataFrame) -> DataFrame:
     """Split lines with the ``reason`` why they are bad, if they are, and the first faulty ``field_name``."""
     slots = _slots(exports)
-    faults = derive(_split(exports, headers), **{f"fault_{slot}": _slot_fault(exports, slot) for slot in slots})
+    faults = derive(_split(exports, lines), **{f"fault_{slot}": _slot_fault(exports, slot) for slot in slots})
     reason = f"IF(well_formed, coalesce({', '.join(f'fault_{slot}' for slot in slots)}), 'malformed')"
     first_faulty = " ".join(
         f"WHEN fault_{slot} IS NOT NULL THEN {_by_field(exports, slot, lambda _, field: quoted(field.header))}"

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Local disks do not, so threads of one process take turns.
+_RENAMING = threading.Lock()
+
 
 class SharedPath:
     """A file or folder on any file system that the session is configured for."""
@@ -34,13 +38,17 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Make the file appear with its whole content, or raise ``FileExistsError``."""
+    def create_text(self, text: str) -> bool:
+        """Make the file appear with its whole content and return true, unless it exists already."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(self._location)
+        with _RENAMING:
+            if not self.exists() and self._fs.rename(draft, self._path):
+                return True
+        if not self.exists():
+            raise OSError(f"Could not create {self._location}")
+        return False

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from keelstar.tables import TARGETS
@@ -32,6 +33,11 @@ NULL_WORDS = (
     "-1.#QNAN",
 )
 
+# Day and month of the dates that exist in every year.
+_DAY_AND_MONTH = r"(?:(?:0?[1-9]|1\d|2[0-8])/(?:0?[1-9]|1[0-2])|(?:29|30)/(?:0?[13-9]|1[0-2])|31/(?:0?[13578]|1[02]))"
+# How many digits before the point fit each number type whatever they are, even after rounding.
+_SAFE_DIGITS = {"smallint": 4, "int": 9, "bigint": 18, "decimal(10,4)": 5, "decimal(10,2)": 7}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -126,6 +132,25 @@ def fault(target: str, field: Field, text: str) -> str:
     return f"CASE WHEN {text} IS NULL THEN {when_null} WHEN {unreadable} THEN 'type' END"
 
 
+def plainly_good_line(target: str) -> str:
+    """A pattern that only good lines with the fields in their usual order match, and nearly all of them do.
+
+    One match costs a fraction of checking a line field by field, which is then needed only for the rest.
+    """
+    return "^" + ",".join(_plainly_good_field(target, field) for field in LAYOUTS[target]) + r"\z"
+
+
+def _plainly_good_field(target: str, field: Field) -> str:
+    data_type = TARGETS[target][field.column]
+    if data_type == "date":
+        return rf"{_DAY_AND_MONTH}/[1-9]\d{{3}}"
+    if data_type == "string":
+        not_null = "" if field.nullable else rf'(?!"?(?:{"|".join(map(re.escape, NULL_WORDS))})"?(?:,|\z))'
+        return rf'{not_null}(?:"[^"]{{0,{field.max_length}}}+"|[^",]{{0,{field.max_length}}}+)'
+    fraction = r"(?:\.\d{1,9}+)?" if data_type.startswith("decimal") else ""
+    return rf"-?\d{{1,{_SAFE_DIGITS[data_type]}}}+{fraction}"
+
+
 def _spelling(data_type: str) -> str:
     if data_type == "date":
         return r"\d{1,2}/\d{1,2}/[1-9]\d{3}"

@@ -18,7 +18,8 @@ from keelstar.models.cleaning import typed
 from keelstar.models.dimensions import VersionedDimension
 from keelstar.models.facts import SALES, Fact
 from keelstar.operators.frames import aggregate, derive, stack
-from keelstar.plans.facts import MONTH, Extent, upsert
+from keelstar.plans.extent import Extent
+from keelstar.plans.facts import MONTH, upsert
 from keelstar.plans.history import merge_extracts
 from keelstar.plans.staging import stage_exports
 from keelstar.quality.loads import LATE_AFTER_DAYS
@@ -64,7 +65,7 @@ def pass_distinct_sales(warehouse: Warehouse, staged: DataFrame) -> DataStreamWr
         records = derive(typed(rows, SALES.name).drop(*tables.STAMP), year_month=year_month(SALES.date))
         sightings = [derive(records, is_new="true")]
         if tx.has(DISTINCT_SALES):
-            sightings.append(derive(tx.read(DISTINCT_SALES, Extent.of(SALES, rows).months), is_new="false"))
+            sightings.append(derive(tx.read(DISTINCT_SALES, Extent.of(rows, SALES.date).months), is_new="false"))
         # One aggregate does the work of a distinct and an anti join, and combines copies before its shuffle.
         unseen = aggregate(stack(sightings), records.columns, is_new="bool_and(is_new)").where("is_new").drop("is_new")
         tx.append(DISTINCT_SALES, unseen.hint("rebalance", MONTH), partition_by=MONTH)
@@ -98,12 +99,12 @@ def total_daily_revenue(warehouse: Warehouse, star: Star, staged: DataFrame) ->
     """
 
     def refresh(tx: Transaction, rows: DataFrame) -> None:
-        touched = Extent(upsert(tx, SALES, rows))
+        touched = upsert(tx, SALES, rows)
         changed = replace(star, facts=MartTables(tx, touched.months))
         totals = evaluate(changed, ["line_count", "units", "revenue", "profit"], by=["calendar_date", "continent"])
         totals = totals.withColumnRenamed("calendar_date", SALES.date)
         if tx.has(DAILY_REVENUE):
-            totals = stack([totals, tx.read(DAILY_REVENUE).where(f"NOT ({touched.covers(SALES.date)})")])
+            totals = stack([totals, tx.read(DAILY_REVENUE).where(f"NOT {touched.covers(SALES.date)}")])
         tx.replace(DAILY_REVENUE, totals.hint("rebalance"))
 
     return into_warehouse(staged, warehouse, "daily_revenue", refresh)

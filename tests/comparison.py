@@ -3,8 +3,8 @@
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame
 
 
@@ -12,7 +12,8 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL with every Parquet table of a folder as a view."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -21,9 +22,13 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        close = (pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value for value in wanted)
-        assert got == wanted or got == tuple(close), f"{got} != {wanted}"
+    for name, got, wanted in zip(actual.column_names, _sorted(actual).columns, _sorted(expected).columns):
+        if pa.types.is_floating(got.type):
+            assert got.is_null().equals(wanted.is_null()), f"{name} is null in other rows"
+            np.testing.assert_allclose(got.drop_null(), wanted.drop_null(), rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not got.equals(wanted):
+            unequal = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
+            assert not unequal, f"{name} differs in {len(unequal)} rows, such as {unequal[:3]}"
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -39,6 +44,6 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row if not isinstance(value, float)])
+def _sorted(table: pa.Table) -> pa.Table:
+    exact = [field for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    return table.sort_by([(field.name, "ascending") for field in exact])
