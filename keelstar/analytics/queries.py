@@ -8,7 +8,7 @@ from keelstar import tables
 from keelstar.analytics import estimates
 from keelstar.analytics.forecast import forecast_orders
 from keelstar.analytics.price_response import price_elasticity
-from keelstar.analytics.segments import customer_values, value_segments
+from keelstar.analytics.segments import segment_customers
 from keelstar.reports.star import Star
 from keelstar.sources.warehouse import Warehouse
 
@@ -45,4 +45,4 @@ def price_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buying customer in one of four value segments."""
-    return value_segments(customer_values(Star.over_inputs(spark, data_dir)))
+    return segment_customers(Star.over_inputs(spark, data_dir))

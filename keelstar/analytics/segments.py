@@ -23,6 +23,11 @@ TOLERANCE = 1e-3
 MAX_ITERATIONS = 300
 
 
+def segment_customers(star: Star) -> DataFrame:
+    """Every buying customer with their recency, orders, revenue and value segment."""
+    return value_segments(customer_values(star))
+
+
 def customer_values(star: Star) -> DataFrame:
     """Per buying customer: orders, revenue, and the days from their last order to the latest of all."""
     totals = aggregate(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from keelstar.quality.data_tests import (
 from keelstar.sources.layouts import LAYOUTS
 from keelstar.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _SALES, _RETURNS, _CUSTOMER, _PRODUCT, _TERRITORY, _CALENDAR = map(
     tables.mart, ["fact_sales", "fact_returns", "dim_customer", "dim_product", "dim_territory", "dim_calendar"]
 )
@@ -124,7 +127,9 @@ def run_suite(warehouse: Warehouse, tests: Sequence[DataTest] = MART_TESTS) -> S
         before = tx.serial(tables.TEST_RESULTS)
         tx.append(tables.TEST_RESULTS, derive(run_tests(tests, tx.read), tested_at=timestamp_literal(utc_now())))
     results = tx.read(tables.TEST_RESULTS, since=before).select("test_name", "failures", "passed")
-    return SuiteReport(results, dict(results.where("NOT passed").drop("passed").collect()))
+    failed = dict(results.where("NOT passed").drop("passed").collect())
+    log.info("%d of %d data tests failed %s", len(failed), len({test.name for test in tests}), failed or "")
+    return SuiteReport(results, failed)
 
 
 def dictionary_checks(staged: ReadTable) -> DataFrame:

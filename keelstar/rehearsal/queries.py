@@ -1,0 +1,16 @@
+"""Trial data drawn from a folder of input tables."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from keelstar.rehearsal.orders import trial_orders
+from keelstar.reports.star import Star
+
+
+def trial_order_batch(spark: SparkSession, data_dir: str, day: date | None = None, seed: int = 0) -> DataFrame:
+    """Valid made-up orders, as many as there are customers, dated on the calendar's last day by default."""
+    star = Star.over_inputs(spark, data_dir)
+    return trial_orders(star, day or star.calendar.last_day, seed=seed).drop("line_no")

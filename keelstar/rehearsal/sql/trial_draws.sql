@@ -1,0 +1,4 @@
+SELECT id, line, purpose, ('0x' || left(md5('0:' || purpose || ':' || id || ':' || line), 12))::BIGINT AS drawn
+FROM (SELECT row_number() OVER () - 1 AS id FROM (SELECT DISTINCT customer_key FROM customer_extracts)),
+    range(4) lines(line),
+    unnest(['customer', 'territory', 'lead', 'lines', 'product', 'quantity']) purposes(purpose)

@@ -1,0 +1,14 @@
+-- uses: trial_draws
+WITH pools AS (
+    SELECT (SELECT list(DISTINCT customer_key ORDER BY customer_key) FROM customer_extracts) AS customers,
+        (SELECT list(DISTINCT product_key ORDER BY product_key) FROM product_extracts) AS products,
+        (SELECT list(territory_key ORDER BY territory_key) FROM territories) AS places
+), drawn AS (SELECT id, line, map(list(purpose ORDER BY purpose), list(drawn ORDER BY purpose)) AS d FROM trial_draws GROUP BY ALL)
+SELECT 'TRIAL' || o.id AS order_number, l.line::SMALLINT AS order_line_item, DATE '2026-12-31' AS order_date,
+    products[1 + l.d['product'] % len(products)] AS product_key,
+    customers[1 + o.d['customer'] % len(customers)] AS customer_key,
+    (1 + (l.d['quantity'] % 100 >= 60)::INT + (l.d['quantity'] % 100 >= 90)::INT)::SMALLINT AS order_quantity,
+    places[1 + o.d['territory'] % len(places)] AS territory_key,
+    DATE '2026-12-31' - (14 + o.d['lead'] % 76)::INT AS stock_date
+FROM pools, drawn o JOIN drawn l USING (id)
+WHERE o.line = 0 AND l.line BETWEEN 1 AND 1 + (o.d['lines'] % 100 >= 50)::INT + (o.d['lines'] % 100 >= 85)::INT

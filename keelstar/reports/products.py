@@ -76,8 +76,13 @@ def best_seller(star: Star) -> int | None:
     return best.product_key if best else None
 
 
-def drill_through(star: Star, product_key: int | None) -> DataFrame:
-    """One product's orders, money and returns for every calendar month. An unknown product has no rows."""
+def drill_through(star: Star, product_key: int | None = None) -> DataFrame:
+    """A product's orders, money and returns for every calendar month; by default the best seller's.
+
+    An unknown product has no rows.
+    """
+    if product_key is None:
+        product_key = best_seller(star)
     measures = ["total_orders", "revenue", "profit", "total_returns"]
     monthly = evaluate(star.within(star.calendar).sliced(product_key=[product_key]), measures, by=["year_month"])
     product = star.products("product_name").where(F.col("product_key") == product_key)

@@ -75,8 +75,7 @@ def product_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_drillthrough(spark: SparkSession, data_dir: str, product_key: int | None = None) -> DataFrame:
     """The monthly detail of one product, by default the one with the greatest revenue."""
-    star = Star.over_inputs(spark, data_dir)
-    return products.drill_through(star, products.best_seller(star) if product_key is None else product_key)
+    return products.drill_through(Star.over_inputs(spark, data_dir), product_key)
 
 
 def price_what_if(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,10 +81,10 @@ class Star:
     customers_as_of: bool = False
 
     @classmethod
-    def over_mart(cls, snapshot: Snapshot, months: list[int] | None = None) -> Star:
-        """The stored star of a warehouse."""
+    def over_mart(cls, snapshot: Snapshot, months: list[int] | None = None, calendar: Calendar = CALENDAR) -> Star:
+        """The stored star of a warehouse, optionally with only some months of its facts."""
         stored = MartTables(snapshot, months)
-        return cls(snapshot.spark, facts=stored, dimensions=stored)
+        return cls(snapshot.spark, facts=stored, dimensions=stored, calendar=calendar)
 
     @classmethod
     def over_inputs(cls, spark: SparkSession, data_dir: str) -> Star:

@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # A fact is read as one folder per month; listing those directly is quicker than a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A refresh runs hundreds of short stages. These keep their planning and compiling from outweighing them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

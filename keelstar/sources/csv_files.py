@@ -20,8 +20,9 @@ from keelstar.operators.sizing import source_bytes, use_all_cores
 from keelstar.runtime import materialize
 from keelstar.sources.exports import Exports
 from keelstar.sources.filesystem import SharedPath
+from keelstar.sources.inputs import LOOKUPS
 from keelstar.sources.layouts import DATE_FORMAT, ENCODING, LAYOUTS, header_line
-from keelstar.tables import FACT_TARGETS, TARGETS, Columns, ddl
+from keelstar.tables import DECLARED, FACT_TARGETS, TARGETS, ddl
 
 
 def read_exports(
@@ -164,6 +165,16 @@ def read_batch_lines(spark: SparkSession, target: str, folder: str) -> DataFrame
     )
 
 
-def read_lookup(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """A static lookup from a CSV file with a header and the given columns in order. A bad line is an error."""
-    return spark.read.schema(ddl(columns)).csv(path, header=True, encoding=ENCODING, escape='"', mode="FAILFAST")
+def read_lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The static lookups that a folder has a CSV file for, keyed by the warehouse table that each one fills.
+
+    A file has a header of any wording and the table's columns in order. A bad line fails the load.
+    """
+    found = {name: table for name, table in LOOKUPS.items() if SharedPath(spark, f"{folder}/{name}.csv").exists()}
+    if not found:
+        raise FileNotFoundError(f"There are no lookup files in {folder}")
+    options = {"header": True, "encoding": ENCODING, "escape": '"', "mode": "FAILFAST"}
+    return {
+        table: spark.read.schema(ddl(DECLARED[table])).csv(f"{folder}/{name}.csv", **options)
+        for name, table in found.items()
+    }
