@@ -6,8 +6,8 @@ _WORD_CHARACTERS = r"\p{L}\p{Nd}"
 
 
 def quoted(value: str) -> str:
-    """A Python string as a SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a SQL literal. Spark would replace an unescaped ``${name}`` by that setting."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def quoted_list(values: Iterable[str]) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _MEGABYTE = 1024 * 1024
 # Spark compares its broadcast threshold with compressed file sizes; rows in memory take about this many times more.
-_UNPACKED_FACTOR = 10
+_UNPACKED_FACTOR = 6
 # Lookups this small cost less to ship than to shuffle against, even with automatic broadcasts turned off.
 _TINY_FILE_BYTES = 64 * 1024
 _BYTES_PER_VALUE = 16

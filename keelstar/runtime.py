@@ -17,7 +17,6 @@ SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # A fact is read as one folder per month; listing those directly is quicker than a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A refresh runs hundreds of short stages. These keep their planning and compiling from outweighing them.

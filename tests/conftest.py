@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from keelstar.runtime import build_session
+from keelstar.runtime import build_session, session_setting
 from keelstar.sources.warehouse import Warehouse
 
 
@@ -13,13 +13,13 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -31,3 +31,10 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Make every dimension but the tiniest count as too large to broadcast."""
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
