@@ -18,12 +18,16 @@ def quoted_list(values: Iterable[str]) -> str:
 def proper_case(column: str) -> str:
     """Capitalise each run of letters and digits: "o'NEIL-évor" becomes "O'Neil-Évor".
 
-    Spark's ``initcap`` starts a word only after a space, so it serves just the plain names.
+    Spark's ``initcap`` starts a word only after a space. Most names are one run and need no splitting.
     """
+
+    def capitalised(word: str) -> str:
+        return f"upper(left({word}, 1)) || lower(substr({word}, 2))"
+
     runs = f"regexp_extract_all({column}, r'[{_WORD_CHARACTERS}]+|[^{_WORD_CHARACTERS}]+', 0)"
-    capitalised = f"IF(run RLIKE r'^[{_WORD_CHARACTERS}]', upper(left(run, 1)) || lower(substr(run, 2)), run)"
-    by_runs = f"array_join(transform({runs}, run -> {capitalised}), '')"
-    return f"IF({column} RLIKE '[^A-Za-z ]', {by_runs}, initcap({column}))"
+    each_run = f"run -> IF(run RLIKE r'^[{_WORD_CHARACTERS}]', {capitalised('run')}, run)"
+    by_runs = f"array_join(transform({runs}, {each_run}), '')"
+    return f"IF({column} RLIKE r'[^{_WORD_CHARACTERS}]', {by_runs}, {capitalised(column)})"
 
 
 def full_name(prefix: str, first: str, last: str) -> str:

@@ -12,15 +12,22 @@ from keelstar.functions.keys import surrogate_key
 from keelstar.operators.dedup import latest_per_key
 from keelstar.operators.frames import aggregate
 
+# The column that stored facts are partitioned by: the month of their date as yyyyMM.
+MONTH = "year_month"
 # Grouping keys lead with the date. Deliveries arrive roughly in date order, which makes their sorts cheap.
 LINE_KEY = ("order_date", "order_number", "order_line_item")
 RETURN_KEY = ("return_date", "territory_key", "product_key")
 LINE_VALUES = ("product_key", "customer_key", "order_quantity", "territory_key", "stock_date")
 
 
+def line_key(rows: DataFrame) -> tuple[str, ...]:
+    """``LINE_KEY``, led by the month if the rows carry it, so that one sort also orders them for writing."""
+    return (MONTH, *LINE_KEY) if MONTH in rows.columns else LINE_KEY
+
+
 def latest_lines(deliveries: DataFrame) -> DataFrame:
     """One row per order line: its latest delivery replaces all earlier ones."""
-    return latest_per_key(deliveries, LINE_KEY)
+    return latest_per_key(deliveries, line_key(deliveries))
 
 
 def returns_per_load(events: DataFrame) -> DataFrame:

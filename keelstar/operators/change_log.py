@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelstar.operators.frames import aggregate, derive
-from keelstar.operators.ordering import range_chunk
+from keelstar.operators.ordering import in_range_chunks
 from keelstar.operators.skew import has_hot_key
 
 
@@ -24,7 +24,7 @@ def change_log_versions(
     order = [key, time, *tie_break, *tracked]
     events = events.where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
     if has_hot_key(events, [key]):
-        chunked = aggregate(events, order, copies="count(*)").withColumn("chunk", range_chunk(events, order))
+        chunked = in_range_chunks(aggregate(events, order, copies="count(*)"), order)
         runs = _joined_across_chunks(_runs(chunked, ["chunk", key], time, tracked, order), key)
     else:
         runs = _runs(derive(events, copies="1"), [key], time, tracked, order)

@@ -14,15 +14,15 @@ _BUCKETS = 64
 _LARGEST_SHARE = 1 / 8
 
 
-def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether one value of the key has more rows than a shuffle task should get.
+def has_hot_key(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> bool:
+    """Whether one value of the key has more rows than each of ``tasks``, by default a shuffle's, should get.
 
     This costs a scan of the key columns. Rows are counted in a fixed number of hash buckets, of which
     the fullest exceeds the average by about the rows of the hottest key.
     """
     buckets = rows.selectExpr(f"pmod(hash({', '.join(key)}), {_BUCKETS}) AS bucket")
     sizes = [bucket.size for bucket in aggregate(buckets, ["bucket"], size="count(*)").collect()]
-    task_share = min(1 / shuffle_width(rows.sparkSession), _LARGEST_SHARE)
+    task_share = min(1 / (tasks or shuffle_width(rows.sparkSession)), _LARGEST_SHARE)
     return max(sizes, default=0) - sum(sizes) / _BUCKETS > sum(sizes) * task_share
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelstar.models.facts import SALES
+from keelstar.models.facts import SALES, line_key
 from keelstar.operators.dedup import least_per_key
 from keelstar.operators.joins import lookup
 from keelstar.plans.facts import upsert
@@ -41,6 +41,6 @@ def catch_up_sales(tx: Transaction, staged: DataFrame, batches: DataFrame) -> No
 
     def from_last_batch(lines: DataFrame) -> DataFrame:
         placed = lookup(lines, processed, ["batch_id"])
-        return least_per_key(placed, SALES.key, prefer=LAST_BATCH_FIRST).drop("first_log_id")
+        return least_per_key(placed, line_key(lines), prefer=LAST_BATCH_FIRST).drop("first_log_id")
 
     upsert(tx, SALES, rows, from_last_batch)

@@ -9,42 +9,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelstar.functions.dates import year_month
-from keelstar.operators.frames import aggregate, derive
+from keelstar.operators.frames import aggregate
 
 
 @dataclass(frozen=True)
 class Extent:
-    """The months that some staged rows fall into, and the ranges of their days, stamps and batches."""
+    """How many staged rows fall into each yyyyMM month, and the ranges of their batches and stamps."""
 
-    months: list[int] = field(default_factory=list)
-    row_count: int = 0
-    epoch_days: tuple[int, int] | None = None
+    rows_per_month: dict[int, int] = field(default_factory=dict)
     batches: tuple[str, str] | None = None
     oldest_load: datetime | None = None
     newest_load: datetime | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, date: str = "date(loaded_at)") -> Extent:
-        """The extent of rows by their ``date``, found by one narrow scan."""
+        """The extent of rows by their ``date``, found by one narrow scan that returns a row per month."""
         # Grouped by batch first, because the least and greatest of a text column would take a sort of all rows.
-        groups = aggregate(
-            derive(rows, month=year_month(date)),
-            ["month", "batch_id"],
+        deliveries = aggregate(
+            rows.selectExpr(f"{year_month(date)} AS month", "batch_id", "loaded_at"),
+            ["month", "batch_id", "loaded_at"],
             row_count="count(*)",
-            first_day=f"min(unix_date({date}))",
-            last_day=f"max(unix_date({date}))",
+        )
+        months = aggregate(
+            deliveries,
+            ["month"],
+            row_count="sum(row_count)",
+            first_batch="min(batch_id)",
+            last_batch="max(batch_id)",
             oldest_load="min(loaded_at)",
             newest_load="max(loaded_at)",
+        ).collect()
+        if not months:
+            return cls()
+        return cls(
+            rows_per_month={each.month: each.row_count for each in months},
+            batches=(min(each.first_batch for each in months), max(each.last_batch for each in months)),
+            oldest_load=min(each.oldest_load for each in months),
+            newest_load=max(each.newest_load for each in months),
         )
-        found = groups.selectExpr(
-            "sort_array(collect_set(month))",
-            "sum(row_count)",
-            "struct(min(first_day), max(last_day))",
-            "struct(min(batch_id), max(batch_id))",
-            "min(oldest_load)",
-            "max(newest_load)",
-        ).first()
-        return cls(*found) if found[0] else cls()
+
+    @property
+    def months(self) -> list[int]:
+        return sorted(self.rows_per_month)
+
+    @property
+    def row_count(self) -> int:
+        return sum(self.rows_per_month.values())
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The same rows again, with a filter that lets their scan skip the row groups of other batches.
@@ -57,6 +67,6 @@ class Extent:
         """SQL for whether a date lies in one of the months, with bounds that a Parquet scan can use."""
         if not self.months:
             return "false"
-        first, last = (f"date_from_unix_date({day})" for day in self.epoch_days)
+        first, last = (f"make_date({month // 100}, {month % 100}, 1)" for month in (self.months[0], self.months[-1]))
         in_months = f"{year_month(date)} IN ({', '.join(map(str, self.months))})"
-        return f"({date} BETWEEN trunc({first}, 'month') AND last_day({last}) AND {in_months})"
+        return f"({date} BETWEEN {first} AND last_day({last}) AND {in_months})"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from keelstar import tables
 from keelstar.functions.dates import timestamp_literal, year_month
 from keelstar.models.cleaning import typed
-from keelstar.models.facts import RETURNS, Fact, accumulated_returns
+from keelstar.models.facts import MONTH, RETURNS, Fact, accumulated_returns
 from keelstar.operators.dedup import top_per_key
 from keelstar.operators.frames import derive, stack
 from keelstar.operators.joins import lookup
@@ -25,7 +25,6 @@ from keelstar.sources.warehouse import Snapshot, Transaction
 
 Reduce = Callable[[DataFrame], DataFrame]
 
-MONTH = "year_month"
 # The watermark of an empty fact.
 NO_LOAD_YET = datetime(1900, 1, 1)
 # About what a fact row takes in Parquet, most of it for the surrogate key.
@@ -46,8 +45,7 @@ def above_watermark(snapshot: Snapshot, fact: Fact, staged: DataFrame) -> DataFr
 def rebuild(tx: Transaction, fact: Fact, staged: DataFrame) -> None:
     """Replace the fact by a full refresh from all staged rows."""
     extent = Extent.of(staged, fact.date)
-    rows = _in_key_ranges(fact, _thinned(fact, typed(staged, fact.name), fact.rebuilt), extent)
-    tx.replace(fact.table, _stored_form(fact, fact.rebuilt(rows)), MONTH)
+    tx.replace(fact.table, _merged_rows(fact, typed(staged, fact.name), extent, fact.rebuilt), MONTH)
     tx.set_mark(fact.table, extent.newest_load)
 
 
@@ -57,9 +55,8 @@ def upsert(tx: Transaction, fact: Fact, staged: DataFrame, reduce: Reduce | None
     ``reduce`` turns the stored and the staged rows of a key into one. By default the latest stamp wins,
     so rows may come in any order and a load may be split over several calls.
     """
-    reduce = reduce or fact.latest
     extent = Extent.of(staged, fact.date)
-    _merge(tx, fact, _thinned(fact, typed(extent.narrow(staged), fact.name), reduce), extent, reduce)
+    _merge(tx, fact, typed(extent.narrow(staged), fact.name), extent, reduce or fact.latest)
     return extent
 
 
@@ -124,34 +121,38 @@ def pending_changes(fact: Fact, existing: DataFrame, staged: DataFrame) -> DataF
 
 def _merge(tx: Transaction, fact: Fact, incoming: DataFrame, extent: Extent, reduce: Reduce | None = None) -> None:
     """Rewrite the months of ``extent``. Without ``reduce``, incoming rows are at the grain and always win."""
-    rows, stored_bytes = derive(incoming, is_incoming="true"), 0
-    if tx.has(fact.table):
-        if not extent.months:
-            return
-        stored = tx.read(fact.table, extent.months).selectExpr(*incoming.columns, "false AS is_incoming")
-        rows, stored_bytes = stack([stored, rows]), source_bytes(stored)
-    rows = _in_key_ranges(fact, rows, extent, stored_bytes)
-    if reduce:
-        merged = reduce(rows.drop("is_incoming"))
-    else:
-        merged = top_per_key(rows, fact.key, ["is_incoming DESC"], 1).select(*incoming.columns)
-    tx.append(fact.table, _stored_form(fact, merged), partition_by=MONTH, replacing=extent.months)
+    if tx.has(fact.table) and not extent.months:
+        return
+    stored = tx.read(fact.table, extent.months) if tx.has(fact.table) else None
+    tx.append(fact.table, _merged_rows(fact, incoming, extent, reduce, stored), MONTH, replacing=extent.months)
     tx.set_mark(fact.table, max(filter(None, [tx.mark(fact.table), extent.newest_load]), default=None))
 
 
-def _thinned(fact: Fact, rows: DataFrame, reduce: Reduce) -> DataFrame:
-    """Rows without a hot key. If they have one, they are reduced first, which combines before it shuffles."""
-    return reduce(rows) if has_hot_key(rows, fact.key) else rows
-
-
-def _in_key_ranges(fact: Fact, rows: DataFrame, extent: Extent, stored_bytes: int = 0) -> DataFrame:
-    """The one shuffle of a write: it brings a key's rows together and leaves each task with few months."""
-    size = stored_bytes + extent.row_count * _STORED_ROW_BYTES
-    return rows.repartitionByRange(write_tasks(rows.sparkSession, size, len(extent.months)), *fact.key)
+def _merged_rows(
+    fact: Fact, incoming: DataFrame, extent: Extent, reduce: Reduce | None, stored: DataFrame | None = None
+) -> DataFrame:
+    """Stored and incoming rows reduced to the grain and ready to be written.
 
-
-def _stored_form(fact: Fact, rows: DataFrame) -> DataFrame:
-    return fact.keyed(derive(rows, year_month=year_month(fact.date)).sortWithinPartitions(MONTH, *fact.key))
+    One shuffle by key ranges brings a key's rows together and leaves each task with few months to write.
+    A key with enough copies to overfill a task is reduced beforehand, which combines before it shuffles.
+    """
+    size = extent.row_count * _STORED_ROW_BYTES + (0 if stored is None else source_bytes(stored))
+    tasks = write_tasks(incoming.sparkSession, size, len(extent.months))
+    every_month_fits_a_task = max(extent.rows_per_month.values(), default=0) * _STORED_ROW_BYTES <= size / tasks
+    if reduce and not every_month_fits_a_task and has_hot_key(incoming, fact.key, tasks):
+        incoming = reduce(incoming)
+
+    rows = derive(incoming, is_incoming="true")
+    if stored is not None:
+        rows = stack([rows, stored.selectExpr(*incoming.columns, "false AS is_incoming")])
+    rows = derive(rows.repartitionByRange(tasks, *fact.key), year_month=year_month(fact.date))
+    if reduce:
+        merged = reduce(rows.drop("is_incoming"))
+    else:
+        merged = top_per_key(rows, [MONTH, *fact.key], ["is_incoming DESC"], 1).drop("is_incoming", "place")
+    if MONTH not in merged.columns:
+        merged = derive(merged, year_month=year_month(fact.date))
+    return fact.keyed(merged.sortWithinPartitions(MONTH, *fact.key))
 
 
 def _progress(fact: Fact) -> str:

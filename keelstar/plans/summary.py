@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from keelstar import tables
-from keelstar.models.facts import RETURNS, SALES
-from keelstar.plans.facts import MONTH, upsert_above_watermark
+from keelstar.models.facts import MONTH, RETURNS, SALES
+from keelstar.plans.facts import upsert_above_watermark
 from keelstar.reports.measures import evaluate
 from keelstar.reports.star import Star
 from keelstar.runtime import run_together

@@ -14,7 +14,7 @@ from keelstar.operators.frames import derive
 from keelstar.operators.joins import lookup
 from keelstar.operators.ordering import number_rows
 from keelstar.reports.star import Star
-from keelstar.runtime import materialize, run_together
+from keelstar.runtime import run_together
 
 ORDER_PREFIX = "TRIAL"
 # Percent of orders with one, two and three lines; percent of lines with one, two and three units.
@@ -62,7 +62,7 @@ def trial_orders(star: Star, day: date, order_count: int | None = None, seed: in
 
 def _pool(name: str, keys: DataFrame) -> DataFrame:
     """A dimension's keys in slots numbered from 1, so that one can be drawn by a join."""
-    return materialize(number_rows(materialize(keys, "keys"), keys.columns, f"{name}_slot"), "pool")
+    return number_rows(keys, keys.columns, f"{name}_slot")
 
 
 def _by_shares(percentile: str, shares: Sequence[int]) -> str:

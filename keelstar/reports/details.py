@@ -39,8 +39,9 @@ def rows_per_role(star: Star) -> DataFrame:
     """The rows of both facts, once for each role that may see them."""
 
     def visible(fact: Fact) -> DataFrame:
-        rows = fact.keyed(star.rows(fact, "role_name").drop(fact.surrogate_key))
-        return rows.selectExpr("role_name", *fact.common_columns())
+        rows = star.rows(fact, "role_name")
+        keyed = rows if fact.surrogate_key in rows.columns else fact.keyed(rows)
+        return keyed.selectExpr("role_name", *fact.common_columns())
 
     both = stack(map(visible, FACTS.values()))
     return both.select("role_name", "fact_table", "fact_sk", "territory_key", "product_key", "quantity")

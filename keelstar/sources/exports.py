@@ -154,15 +154,14 @@ def judge_files(exports: Exports, policy: LoadPolicy = STRICT) -> DataFrame:
 
 def bad_lines(exports: Exports, headers: DataFrame) -> DataFrame:
     """The bad data lines of files with a right header: raw text, reason and first faulty field."""
-    matches = _by_target(exports, lambda target: f"line_text RLIKE {quoted(plainly_good_line(target))}")
-    doubtful = _data_lines(exports, headers).where(f"NOT (usual_order AND {matches})")
+    doubtful = _data_lines(exports, headers).where("NOT plainly_good")
     return _diagnosed(exports, doubtful).where("reason IS NOT NULL").selectExpr(*BAD_LINES)
 
 
 def typed_rows(exports: Exports, accepted: DataFrame, target: str, policy: LoadPolicy = STRICT) -> DataFrame:
     """The lines of one table's files as stamped staging rows; ``accepted`` are rows of ``judge_files``."""
     exports = replace(exports, targets=(target,))
-    lines = _on_all_cores(exports, _data_lines(exports, accepted.where(f"target_table = {quoted(target)}")))
+    lines = _data_lines(exports, accepted.where(f"target_table = {quoted(target)}"))
     lines = _diagnosed(exports, lines).where("reason IS NULL") if policy.skip_bad_lines else _split(exports, lines)
     values = {field.column: convert(target, field, f"value_{slot}") for slot, field in enumerate(LAYOUTS[target])}
     return lines.selectExpr(*LINEAGE, *(f"{values.get(column, column)} AS {column}" for column in TARGETS[target]))
@@ -170,7 +169,7 @@ def typed_rows(exports: Exports, accepted: DataFrame, target: str, policy: LoadP
 
 def field_violations(exports: Exports) -> DataFrame:
     """Per table and field, how many well-formed lines have each kind of fault there."""
-    lines = _split(exports, _on_all_cores(exports, _data_lines(exports, inspect_headers(exports)))).where("well_formed")
+    lines = _split(exports, _data_lines(exports, inspect_headers(exports))).where("well_formed")
     outcomes = {
         f"outcome_{slot}": f"coalesce({_slot_fault(exports, slot)}, IF(value_{slot} IS NULL, 'allowed', 'fine'))"
         for slot in _slots(exports)
@@ -197,7 +196,10 @@ def field_violations(exports: Exports) -> DataFrame:
 
 
 def _data_lines(exports: Exports, headers: DataFrame) -> DataFrame:
-    """The data lines of files with a right header, as ``line_text``, with their file's layout and stamp."""
+    """The data lines of files with a right header, with their file's layout and stamp.
+
+    A line that is ``plainly_good`` need not be checked field by field.
+    """
     layouts = headers.where("header_ok").selectExpr(
         "file_id",
         "target_table",
@@ -217,11 +219,10 @@ def _data_lines(exports: Exports, headers: DataFrame) -> DataFrame:
         spread_by=["line_no"],
         broadcast=exports.few_files,
     )
-    return derive(lines, line_text=f"decode(line_bytes, '{ENCODING}')")
-
-
-def _on_all_cores(exports: Exports, lines: DataFrame) -> DataFrame:
-    return use_all_cores(lines, source_bytes(exports.lines), "line_no")
+    matches = _by_target(exports, lambda target: f"line_text RLIKE {quoted(plainly_good_line(target))}")
+    spread = use_all_cores(lines, source_bytes(exports.lines), "line_no")
+    decoded = derive(spread, line_text=f"decode(line_bytes, '{ENCODING}')")
+    return derive(decoded, plainly_good=f"usual_order AND {matches}")
 
 
 def _split(exports: Exports, lines: DataFrame) -> DataFrame:
@@ -263,7 +264,8 @@ def _slots(exports: Exports) -> range:
 
 
 def _slot_fault(exports: Exports, slot: int) -> str:
-    return _by_field(exports, slot, lambda target, field: fault(target, field, f"value_{slot}"))
+    checked = _by_field(exports, slot, lambda target, field: fault(target, field, f"value_{slot}"))
+    return f"IF(plainly_good, NULL, {checked})"
 
 
 def _by_field(exports: Exports, slot: int, expression: Callable[[str, Field], str]) -> str:

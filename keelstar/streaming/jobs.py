@@ -16,10 +16,10 @@ from keelstar import tables
 from keelstar.functions.dates import year_month
 from keelstar.models.cleaning import typed
 from keelstar.models.dimensions import VersionedDimension
-from keelstar.models.facts import SALES, Fact
+from keelstar.models.facts import MONTH, SALES, Fact
 from keelstar.operators.frames import aggregate, derive, stack
 from keelstar.plans.extent import Extent
-from keelstar.plans.facts import MONTH, upsert
+from keelstar.plans.facts import upsert
 from keelstar.plans.history import merge_extracts
 from keelstar.plans.staging import stage_exports
 from keelstar.quality.loads import LATE_AFTER_DAYS

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelstar import tables
 from keelstar.models.dimensions import PRODUCT
-from keelstar.models.facts import RETURNS, SALES, Fact
-from keelstar.plans.facts import MONTH, read_fact
+from keelstar.models.facts import MONTH, RETURNS, SALES, Fact
+from keelstar.plans.facts import read_fact
 from keelstar.plans.history import read_history
 from keelstar.quality.loads import staged_per_file
 from keelstar.reports.star import Star
