@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from keelstar.cli import loading, reading
 from keelstar.cli.arguments import assignment
 from keelstar.plans.jobs import RejectedFileError
-from keelstar.runtime import build_session
+from keelstar.runtime import build_session, temporary_scratch
 from keelstar.sources.warehouse import ConcurrentWriteError, MissingTableError
 
 log = logging.getLogger("keelstar")
@@ -36,8 +36,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = spark or build_session(args.master, dict(args.conf))
     try:
-        return args.run(spark or build_session(args.master, dict(args.conf)), args) or 0
+        with temporary_scratch(spark):
+            return args.run(spark, args) or 0
     except (FileNotFoundError, RejectedFileError, MissingTableError, ConcurrentWriteError) as error:
         log.error("%s", error)
         return 1

@@ -33,6 +33,7 @@ def add_commands(commands: Commands) -> None:
     """Add this module's commands to the parser."""
     add_command(commands, "inspect", inspect_files, exports_argument, output_arguments)
     add_command(commands, "log", show_log, warehouse_argument, output_arguments)
+    add_command(commands, "superseded", list_superseded, warehouse_argument)
 
     parser = add_command(commands, "test", run_data_tests, warehouse_argument, output_arguments)
     parser.add_argument("--constraints", action="store_true", help="also test lengths, null rules and lookup links")
@@ -71,6 +72,12 @@ def show_log(spark: SparkSession, args: Namespace) -> None:
     deliver(runs.orderBy(runs["started_at"].desc(), "target_table"), args)
 
 
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table uses any more. They can be removed while no job is running."""
+    for path in Warehouse(spark, args.warehouse).snapshot().superseded_paths():
+        print(path)
+
+
 def run_data_tests(spark: SparkSession, args: Namespace) -> int:
     """Run the data tests on the mart and list the values that break them."""
     warehouse = Warehouse(spark, args.warehouse)

@@ -32,7 +32,8 @@ def lookup(
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         matching: a further SQL condition over the columns of both sides.
-        spread_by: columns whose values differ among the rows of a hot key; all columns by default.
+        spread_by: columns whose values differ among the rows of a hot key. By default all columns and the
+            task that reads a row are used, which also spreads exact copies and is the same in a retry.
         hot_keys_from: a table to count the keys in, where ``rows`` would be costly to compute twice.
         broadcast: the outcome of a size check that the caller has already made.
     """
@@ -44,7 +45,8 @@ def lookup(
         return _join(rows, F.broadcast(dimension), key, how, matching)
 
     hot = F.broadcast(tasks_per_hot_key(rows if hot_keys_from is None else hot_keys_from, key))
-    salt = f"CAST(pmod(xxhash64({', '.join(spread_by or rows.columns)}), coalesce(_tasks, 1)) AS int)"
+    spread_by = spread_by or [*rows.columns, "spark_partition_id()"]
+    salt = f"CAST(pmod(xxhash64({', '.join(spread_by)}), coalesce(_tasks, 1)) AS int)"
     salted = derive(rows.join(hot, list(key), "left"), _salt=salt).select(*rows.columns, "_salt")
     every_salt = "explode(sequence(0, coalesce(_tasks, 1) - 1))"
     replicated = derive(dimension.join(hot, list(key), "left"), _salt=every_salt).drop("_tasks")

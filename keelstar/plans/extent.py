@@ -27,8 +27,10 @@ class Extent:
         # Grouped by batch first, because the least and greatest of a text column would take a sort of all rows.
         deliveries = aggregate(
             rows.selectExpr(f"{year_month(date)} AS month", "batch_id", "loaded_at"),
-            ["month", "batch_id", "loaded_at"],
+            ["month", "batch_id"],
             row_count="count(*)",
+            oldest_load="min(loaded_at)",
+            newest_load="max(loaded_at)",
         )
         months = aggregate(
             deliveries,
@@ -36,8 +38,8 @@ class Extent:
             row_count="sum(row_count)",
             first_batch="min(batch_id)",
             last_batch="max(batch_id)",
-            oldest_load="min(loaded_at)",
-            newest_load="max(loaded_at)",
+            oldest_load="min(oldest_load)",
+            newest_load="max(newest_load)",
         ).collect()
         if not months:
             return cls()

@@ -6,7 +6,7 @@ row can only meet stored rows of its own month, and a run reads and rewrites jus
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -119,6 +119,26 @@ def pending_changes(fact: Fact, existing: DataFrame, staged: DataFrame) -> DataF
     return fact.keyed(derive(changes, outcome="coalesce(outcome, 'insert')", watermark=watermark))
 
 
+def side_by_side(
+    incoming: DataFrame, stored: DataFrame | None, key: Sequence[str], extent: Extent, reduce: Reduce | None
+) -> DataFrame:
+    """Incoming and stored rows, with their month and ``is_incoming``, in ranges of a key that leads with the date.
+
+    This one shuffle brings a key's rows together and leaves each task with few months to write. If a key
+    has enough copies to overfill a task, ``reduce`` is applied beforehand, as it combines before it shuffles.
+    """
+    size = extent.row_count * _STORED_ROW_BYTES + (0 if stored is None else source_bytes(stored))
+    tasks = write_tasks(incoming.sparkSession, size, len(extent.months))
+    every_month_fits_a_task = max(extent.rows_per_month.values(), default=0) * _STORED_ROW_BYTES <= size / tasks
+    if reduce and not every_month_fits_a_task and has_hot_key(incoming, key, tasks):
+        incoming = reduce(incoming)
+
+    rows = derive(incoming, is_incoming="true")
+    if stored is not None:
+        rows = stack([rows, stored.selectExpr(*incoming.columns, "false AS is_incoming")])
+    return derive(rows.repartitionByRange(tasks, *key), year_month=year_month(key[0]))
+
+
 def _merge(tx: Transaction, fact: Fact, incoming: DataFrame, extent: Extent, reduce: Reduce | None = None) -> None:
     """Rewrite the months of ``extent``. Without ``reduce``, incoming rows are at the grain and always win."""
     if tx.has(fact.table) and not extent.months:
@@ -131,21 +151,8 @@ def _merge(tx: Transaction, fact: Fact, incoming: DataFrame, extent: Extent, red
 def _merged_rows(
     fact: Fact, incoming: DataFrame, extent: Extent, reduce: Reduce | None, stored: DataFrame | None = None
 ) -> DataFrame:
-    """Stored and incoming rows reduced to the grain and ready to be written.
-
-    One shuffle by key ranges brings a key's rows together and leaves each task with few months to write.
-    A key with enough copies to overfill a task is reduced beforehand, which combines before it shuffles.
-    """
-    size = extent.row_count * _STORED_ROW_BYTES + (0 if stored is None else source_bytes(stored))
-    tasks = write_tasks(incoming.sparkSession, size, len(extent.months))
-    every_month_fits_a_task = max(extent.rows_per_month.values(), default=0) * _STORED_ROW_BYTES <= size / tasks
-    if reduce and not every_month_fits_a_task and has_hot_key(incoming, fact.key, tasks):
-        incoming = reduce(incoming)
-
-    rows = derive(incoming, is_incoming="true")
-    if stored is not None:
-        rows = stack([rows, stored.selectExpr(*incoming.columns, "false AS is_incoming")])
-    rows = derive(rows.repartitionByRange(tasks, *fact.key), year_month=year_month(fact.date))
+    """Stored and incoming rows reduced to the grain and ready to be written."""
+    rows = side_by_side(incoming, stored, fact.key, extent, reduce)
     if reduce:
         merged = reduce(rows.drop("is_incoming"))
     else:

@@ -1,6 +1,6 @@
 """Findings about keys: repeated, reused, orphaned, or with a broken history.
 
-Costly distinct counts are taken only for the keys that a first, narrow aggregate has singled out.
+Costly distinct counts are taken only for the keys that a cheaper first step has singled out.
 """
 
 from __future__ import annotations
@@ -11,44 +11,49 @@ from pyspark.sql import DataFrame
 
 from keelstar.models.dimensions import VersionedDimension
 from keelstar.models.facts import FACTS, LINE_KEY, LINE_VALUES, SALES, Fact
-from keelstar.operators.frames import aggregate, derive, stack
+from keelstar.operators.frames import aggregate, derive, named, stack
 from keelstar.operators.joins import lookup
+from keelstar.operators.skew import has_hot_key
 from keelstar.reports.star import Star
 from keelstar.runtime import materialize
 
 
 def repeated_lines(staged_sales: DataFrame) -> DataFrame:
     """Order lines that are staged more than once. More than one variant means a conflict or a correction."""
-    counts = aggregate(staged_sales, LINE_KEY, row_count="count(*)", latest_load="max(loaded_at)")
-    return aggregate(
-        _rows_of(staged_sales, counts.where("row_count > 1"), LINE_KEY),
-        [*SALES.hashed, "row_count"],
-        load_count="count(DISTINCT loaded_at)",
-        variant_count=f"count(DISTINCT {', '.join(LINE_VALUES)})",
-        latest_load_rows="count_if(loaded_at = latest_load)",
+    repeats = _suspects(staged_sales, LINE_KEY, "count(*) OVER same_key > 1")
+    per_load, per_variant = [*LINE_KEY, "loaded_at"], [*LINE_KEY, *LINE_VALUES]
+    groups = repeats.groupingSets([per_load, per_variant], *per_variant, "loaded_at").agg(*named(copies="count(*)"))
+    lines = aggregate(
+        groups,
+        SALES.hashed,
+        row_count="sum(copies) FILTER (WHERE loaded_at IS NULL)",
+        load_count="count(loaded_at)",
+        variant_count="count_if(loaded_at IS NULL)",
+        latest_load_rows="max_by(copies, loaded_at)",
     )
+    return lines.where("row_count > 1")
 
 
 def reused_line_numbers(staged_sales: DataFrame) -> DataFrame:
     """Order number and line pairs that occur on several dates, which is why the date is part of the key."""
     pair = ["order_number", "order_line_item"]
-    spans = aggregate(staged_sales, pair, is_reused="min(order_date) < max(order_date)")
-    return aggregate(
-        _rows_of(staged_sales, spans.where("is_reused"), pair),
+    pairs = aggregate(
+        _suspects(staged_sales, pair, "min(order_date) OVER same_key < max(order_date) OVER same_key"),
         pair,
         date_count="count(DISTINCT order_date)",
         first_date="min(order_date)",
         last_date="max(order_date)",
         customer_count="count(DISTINCT customer_key)",
     )
+    return pairs.where("date_count > 1")
 
 
 def repeated_keys(dimension: VersionedDimension, extracts: DataFrame) -> DataFrame:
     """Keys that come more than once in one extract, and whether their rows disagree in a tracked column."""
     key = ["loaded_at", dimension.key]
-    counts = aggregate(extracts, key, row_count="count(*)")
+    repeated = materialize(aggregate(extracts, key, row_count="count(*)").where("row_count > 1"), "repeated-keys")
     findings = aggregate(
-        _rows_of(extracts, counts.where("row_count > 1"), key).distinct(),
+        lookup(extracts, repeated, key, "inner").distinct(),
         [*key, "row_count"],
         variant_count="count(*)",
         tracked_conflict=f"min(struct({', '.join(dimension.tracked)})) != max(struct({', '.join(dimension.tracked)}))",
@@ -118,5 +123,9 @@ def interval_defects(
     return checked.where("open_versions != 1 OR gap_count + overlap_count + same_day_versions > 0")
 
 
-def _rows_of(rows: DataFrame, suspects: DataFrame, key: Sequence[str]) -> DataFrame:
-    return lookup(rows, materialize(suspects, "suspects"), key, "inner")
+def _suspects(rows: DataFrame, key: Sequence[str], condition: str) -> DataFrame:
+    """The rows that meet a condition over the window ``same_key``, or all rows if a key is too hot for a window."""
+    if has_hot_key(rows, key):
+        return rows
+    is_suspect = condition.replace("same_key", f"(PARTITION BY {', '.join(key)})")
+    return derive(rows, is_suspect=is_suspect).where("is_suspect")

@@ -52,10 +52,12 @@ CASES = (
 def trial_exports(star: Star, first_run: datetime, order_count: int | None = None, seed: int = 0) -> Exports:
     """One incremental sales export per case, all from the same trial orders, in runs one second apart."""
     lines = materialize(trial_orders(star, first_run.date(), order_count, seed), "trial-orders")
+    products = star.products()
+    unused_keys = derive(products, product_key="try_add(product_key, 1)").join(products, "product_key", "left_anti")
     lines = lines.withColumns(
         {
             "last_line_no": lines.selectExpr("max(line_no)").scalar(),
-            "unknown_product_key": star.products().selectExpr("max(product_key) + 1").scalar(),
+            "unknown_product_key": unused_keys.selectExpr("max(product_key)").scalar(),
         }
     )
     listed = ", ".join(

@@ -8,10 +8,13 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from keelstar.sources.filesystem import SharedPath
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +29,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_folders_to_remove: ContextVar[list[str]] = ContextVar("folders_to_remove")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings these jobs run best under. Their results do not depend on them."""
@@ -46,7 +51,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keelstar-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/keelstar-{label}-{uuid.uuid4().hex}"
+    folder = f"{shared.rstrip('/')}/keelstar-{label}-{uuid.uuid4().hex}"
+    _folders_to_remove.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that were made in it. Frames over them become invalid."""
+    made: list[str] = []
+    token = _folders_to_remove.set(made)
+    try:
+        yield
+    finally:
+        _folders_to_remove.reset(token)
+        for folder in made:
+            SharedPath(spark, folder).remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -64,7 +84,7 @@ def shuffle_width(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Submit independent steps at once, so that small ones fill the cores that large ones leave idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

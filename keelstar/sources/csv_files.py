@@ -24,6 +24,8 @@ from keelstar.sources.inputs import LOOKUPS
 from keelstar.sources.layouts import DATE_FORMAT, ENCODING, LAYOUTS, header_line
 from keelstar.tables import DECLARED, FACT_TARGETS, TARGETS, ddl
 
+_ROWS_PER_SMALL_PART = 20_000
+
 
 def read_exports(
     spark: SparkSession,
@@ -36,7 +38,8 @@ def read_exports(
     for path in paths:
         if not SharedPath(spark, path).exists():
             raise FileNotFoundError(f"There is no export at {path}")
-    return land_exports(raw_lines(spark.read, list(paths)), load_type, target, run_at)
+    raw = raw_lines(spark.read, list(paths))
+    return land_exports(raw, load_type, target, run_at, listed=raw.inputFiles())
 
 
 def raw_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
@@ -50,7 +53,11 @@ def raw_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str])
 
 
 def land_exports(
-    raw: DataFrame, load_type: str | None = None, target: str | None = None, run_at: datetime | None = None
+    raw: DataFrame,
+    load_type: str | None = None,
+    target: str | None = None,
+    run_at: datetime | None = None,
+    listed: Sequence[str] = (),
 ) -> Exports:
     """Copy ``raw_lines`` to shared scratch space and number them within their files.
 
@@ -61,9 +68,10 @@ def land_exports(
         load_type: by default 'incremental' for the files of facts and 'dims' for the others.
         target: the table that all files are for, where their paths do not say.
         run_at: the stamp of the run, by default the current time in UTC.
+        listed: the files behind ``raw``. An empty one has no line there, but must be rejected rather than overlooked.
     """
     landed = materialize(derive(raw, scan_order="monotonically_increasing_id()"), "landed-lines")
-    blocks = materialize(_numbered_blocks(landed), "landed-blocks")
+    blocks = materialize(_numbered_blocks(landed, listed), "landed-blocks")
     offsets = blocks.select("part", "block", "file_id", "line_offset")
     lines = lookup(landed, offsets, ["part", "block"], spread_by=["scan_order"]).selectExpr(
         "file_id",
@@ -82,7 +90,7 @@ def land_exports(
     return Exports(files, lines)
 
 
-def _numbered_blocks(landed: DataFrame) -> DataFrame:
+def _numbered_blocks(landed: DataFrame, listed: Sequence[str]) -> DataFrame:
     """Per block: its export, and what to add to a line's scan order to get its number in that export."""
     blocks = aggregate(
         landed,
@@ -91,14 +99,19 @@ def _numbered_blocks(landed: DataFrame) -> DataFrame:
         line_count="count(*)",
         modified_at="max(modified_at)",
     )
+    if listed:
+        # Scans spell a path without a host as scheme:/path.
+        names = quoted_list(part.replace(":///", ":/", 1) for part in listed)
+        parts = landed.sparkSession.sql(f"SELECT explode(array({names})) AS part")
+        blocks = blocks.join(parts, "part", "full").fillna({"line_count": 0})
     blocks = derive(blocks, source_file=r"regexp_replace(part, r'(?<=\.csv)/[^/]*(?<!\.csv)$', '')")
     whole_file = "OVER (PARTITION BY source_file)"
-    lines_before = "(sum(line_count) OVER (PARTITION BY source_file ORDER BY length(part), part, block) - line_count)"
+    in_order = "OVER (PARTITION BY source_file ORDER BY length(part), part, block)"
     return derive(
         blocks,
         file_id=f"xxhash64(source_file, max(modified_at) {whole_file}, sum(line_count) {whole_file})",
-        line_offset=f"{lines_before} - first_scanned + 1",
-        is_first=f"{lines_before} = 0",
+        line_offset=f"sum(line_count) {in_order} - line_count - first_scanned + 1",
+        is_first=f"row_number() {in_order} = 1",
     )
 
 
@@ -141,10 +154,12 @@ def field_texts(target: str) -> dict[str, str]:
 def write_batches(staged: DataFrame, target: str, folder: str) -> None:
     """Write staged rows to a new folder as exports: ``batch_id=<id>/*.csv``, each file with its header.
 
-    Staging is appended batch by batch, so its files are already clustered and need no shuffle.
+    Staging is appended batch by batch, so its files are already clustered and need no shuffle. Only a
+    table too small to be read by all cores is spread over them, in parts of batches.
     """
     fields = [f"{text} AS {header}" for header, text in field_texts(target).items()]
-    spread = use_all_cores(staged, source_bytes(staged), "batch_id")
+    parts = derive(staged, part=f"monotonically_increasing_id() div {_ROWS_PER_SMALL_PART}")
+    spread = use_all_cores(parts, source_bytes(staged), "batch_id", "part")
     spread.selectExpr("batch_id", *fields).write.partitionBy("batch_id").csv(
         folder,
         header=True,
@@ -159,7 +174,9 @@ def write_batches(staged: DataFrame, target: str, folder: str) -> None:
 
 def read_batch_lines(spark: SparkSession, target: str, folder: str) -> DataFrame:
     """The data lines that ``write_batches`` wrote, as ``batch_id`` and ``line_text``."""
-    text = spark.read.schema("value string, batch_id string").text(folder, lineSep="\n")
+    columns = "value string, batch_id string"
+    has_batches = any(name.startswith("batch_id=") for name in SharedPath(spark, folder).child_names())
+    text = spark.read.schema(columns).text(folder, lineSep="\n") if has_batches else spark.createDataFrame([], columns)
     return text.where(f"value != {quoted(header_line(target))}").selectExpr(
         "coalesce(batch_id, '') AS batch_id", f"decode(CAST(value AS binary), '{ENCODING}') AS line_text"
     )

@@ -31,6 +31,10 @@ class SharedPath:
         """The names in a folder; none if it does not exist."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def remove(self) -> None:
+        """Remove a folder with all that it holds. Only for folders that this run has made."""
+        self._fs.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -49,6 +53,7 @@ class SharedPath:
         with _RENAMING:
             if not self.exists() and self._fs.rename(draft, self._path):
                 return True
+        self._fs.delete(draft, False)
         if not self.exists():
             raise OSError(f"Could not create {self._location}")
         return False

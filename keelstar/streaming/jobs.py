@@ -8,18 +8,19 @@ only the months that it touches, rather than in a state store.
 from __future__ import annotations
 
 from dataclasses import replace
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from keelstar import tables
-from keelstar.functions.dates import year_month
 from keelstar.models.cleaning import typed
 from keelstar.models.dimensions import VersionedDimension
-from keelstar.models.facts import MONTH, SALES, Fact
+from keelstar.models.facts import LINE_KEY, LINE_VALUES, MONTH, SALES, Fact
+from keelstar.operators.dedup import top_per_key
 from keelstar.operators.frames import aggregate, derive, stack
 from keelstar.plans.extent import Extent
-from keelstar.plans.facts import upsert
+from keelstar.plans.facts import side_by_side, upsert
 from keelstar.plans.history import merge_extracts
 from keelstar.plans.staging import stage_exports
 from keelstar.quality.loads import LATE_AFTER_DAYS
@@ -62,13 +63,11 @@ def pass_distinct_sales(warehouse: Warehouse, staged: DataFrame) -> DataStreamWr
     """Append each distinct sales record once, however much later it is delivered again."""
 
     def append_unseen(tx: Transaction, rows: DataFrame) -> None:
-        records = derive(typed(rows, SALES.name).drop(*tables.STAMP), year_month=year_month(SALES.date))
-        sightings = [derive(records, is_new="true")]
-        if tx.has(DISTINCT_SALES):
-            sightings.append(derive(tx.read(DISTINCT_SALES, Extent.of(rows, SALES.date).months), is_new="false"))
-        # One aggregate does the work of a distinct and an anti join, and combines copies before its shuffle.
-        unseen = aggregate(stack(sightings), records.columns, is_new="bool_and(is_new)").where("is_new").drop("is_new")
-        tx.append(DISTINCT_SALES, unseen.hint("rebalance", MONTH), partition_by=MONTH)
+        record, extent = [*LINE_KEY, *LINE_VALUES], Extent.of(rows, SALES.date)
+        seen = tx.read(DISTINCT_SALES, extent.months) if tx.has(DISTINCT_SALES) else None
+        both = side_by_side(typed(rows, SALES.name).drop(*tables.STAMP), seen, record, extent, methodcaller("distinct"))
+        unseen = top_per_key(both, [MONTH, *record], ["is_incoming"], 1).where("is_incoming")
+        tx.append(DISTINCT_SALES, unseen.drop("is_incoming", "place"), partition_by=MONTH)
 
     return into_warehouse(staged, warehouse, "distinct_sales", append_unseen)
 

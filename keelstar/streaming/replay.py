@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keelstar.functions.dates import timestamp_literal
 from keelstar.plans.backfill import added_by_each_run
-from keelstar.runtime import scratch_folder
+from keelstar.runtime import scratch_folder, temporary_scratch
 from keelstar.sources.csv_files import write_exports
 from keelstar.sources.exports import Exports
 from keelstar.streaming.sink import drain
@@ -27,15 +27,18 @@ def in_time_order(rows: DataFrame, stamp: str = "loaded_at", instalments: int =
 def replay_rows(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], instalments: Sequence[str]) -> None:
     """Run a job over all rows, unchanged. It stops after each instalment and resumes from its checkpoint."""
     spark = rows.sparkSession
-    feed = scratch_folder(spark, "feed")
-    for number, condition in enumerate(instalments):
-        rows.where(condition).write.parquet(f"{feed}/{number}")
-        drain(job(spark.readStream.schema(rows.schema).parquet(feed, recursiveFileLookup=True)))
+    with temporary_scratch(spark):
+        feed = scratch_folder(spark, "feed")
+        for number, condition in enumerate(instalments):
+            rows.where(condition).write.parquet(f"{feed}/{number}")
+            drain(job(spark.readStream.schema(rows.schema).parquet(feed, recursiveFileLookup=True)))
 
 
 def replay_exports(exports: Exports, job: Callable[[str], DataStreamWriter], instalments: Sequence[str]) -> None:
     """Run a job that watches a drop folder over archived exports, stopping after each instalment of files."""
-    folder = scratch_folder(exports.files.sparkSession, "drop")
-    for number, condition in enumerate(instalments):
-        write_exports(exports.where(condition), f"{folder}/{number}")
-        drain(job(folder))
+    spark = exports.files.sparkSession
+    with temporary_scratch(spark):
+        folder = scratch_folder(spark, "drop")
+        for number, condition in enumerate(instalments):
+            write_exports(exports.where(condition), f"{folder}/{number}")
+            drain(job(folder))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from keelstar.runtime import temporary_scratch
 from keelstar.sources.warehouse import Transaction, Warehouse
 
 
@@ -22,7 +23,7 @@ def into_warehouse(
     applied = f"stream {name} has applied"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction() as tx:
+        with temporary_scratch(warehouse.spark), warehouse.transaction() as tx:
             if number >= tx.counter(applied):
                 apply(tx, batch)
                 tx.set_counter(applied, number + 1)

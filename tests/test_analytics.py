@@ -72,7 +72,8 @@ def test_there_are_no_cut_points_without_customers(spark, tmp_path):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_last_year_s_mean_on_a_held_out_year(spark, data_root, scale):
     counts = over_lines(
-        "SELECT territory_key, year(order_date), month(order_date), count(DISTINCT order_number) FROM lines GROUP BY ALL",
+        """SELECT territory_key, year(order_date), month(order_date), count(DISTINCT order_number)
+           FROM lines GROUP BY ALL""",
         data_root / scale,
     )
     orders = defaultdict(int, {(place, year * 100 + month): count for place, year, month, count in counts})

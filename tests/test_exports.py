@@ -28,7 +28,8 @@ RETURNS_HEADER = header_line("fact_returns")
 INTEGER_BITS = {"smallint": 15, "int": 31, "bigint": 63}
 USUAL_TEXTS = {"date": "3/02/2024", "string": "é"}
 AWKWARD_TEXTS = [
-    *["", '""', "NA", '"NA"', "NAN", " NA", "#N/A N/A", "1.#IND", "1x#IND", '"a,b"', '"a""b"', '""""', 'a"b', '"a"b', '"'],
+    *["", '""', "NA", '"NA"', "NAN", " NA", "#N/A N/A", "1.#IND", "1x#IND"],
+    *['"a,b"', '"a""b"', '""""', 'a"b', '"a"b', '"'],
     *["29/2/2024", "29/02/2023", "31/4/2024", "31/12/9999", "0/1/2024", "1/13/2024", "1/1/0999", "1/1/24", "5/10/1582"],
     *["0", "-0", "007", "+1", " 1", "1 ", "1e3", '"12"', "32767", "32768", "-32768", "2147483648", "9" * 18, "9" * 19],
     *["1.", ".5", "1.005", "-1.005", "999999.99995", "99999999.995", "9999999.999", "1,5", "²", "1\n", "1\x85"],
@@ -171,6 +172,13 @@ def test_staged_rows_survive_a_round_trip_through_csv(spark, tmp_path):
     assert rows_of(typed_rows(exports, judge_files(exports), "dim_product"), *staged.columns) == rows_of(staged)
 
 
+def test_an_empty_file_is_rejected_rather_than_overlooked(spark, tmp_path):
+    write_csv(tmp_path / "fact_returns 100% é.csv", RETURNS_HEADER)
+    write_csv(tmp_path / "fact_sales 100% é.csv")
+    verdicts = judge_files(read_exports(spark, [str(tmp_path)]))
+    assert rows_of(verdicts, "target_table", "verdict") == [("fact_returns", "valid"), ("fact_sales", "missing")]
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_exports(spark, [str(tmp_path / "fact_sales.csv")])
