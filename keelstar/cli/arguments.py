@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, _SubParsersAction
 from collections.abc import Callable
 
@@ -15,6 +16,8 @@ from keelstar.sources.exports import LoadPolicy
 from keelstar.sources.inputs import LOOKUPS
 from keelstar.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 Commands = _SubParsersAction
 Run = Callable[[SparkSession, Namespace], int | None]
 
@@ -79,6 +82,8 @@ def star(spark: SparkSession, args: Namespace) -> Star:
     view = Star.over_mart(Warehouse(spark, args.warehouse).snapshot(), calendar=Calendar(*args.years)).sliced(**slicers)
     if args.role is not None:
         view = view.for_role(args.role)
+        if view.grants().isEmpty():
+            log.warning("The role %s has no grants and sees no rows", args.role)
     return view.at_historic_prices() if args.historic_prices else view
 
 

@@ -147,9 +147,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def trial_files(spark: SparkSession, args: Namespace) -> None:
     """Write sales exports of made-up orders for a test warehouse: one clean, the others each with a defect."""
     star = Star.over_mart(Warehouse(spark, args.warehouse).snapshot())
-    exports = trial_exports(star, utc_now(), args.orders, args.seed)
-    write_exports(exports, args.folder)
-    exports.files.select("file_id", "source_file").show(truncate=False)
+    write_exports(trial_exports(star, utc_now(), args.orders, args.seed), args.folder, label="source_file")
 
 
 def _status(attempts: DataFrame) -> int:

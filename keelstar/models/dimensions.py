@@ -72,14 +72,10 @@ PRODUCT = VersionedDimension("product", ("product_cost", "product_price"), clean
 VERSIONED_DIMENSIONS = (CUSTOMER, PRODUCT)
 
 
-def territory_dimension(staged: DataFrame, coordinates: DataFrame) -> DataFrame:
-    """One numbered row per territory, with its place on the map where that is known.
-
-    Territories are a short list kept by hand, so one window numbers them all.
-    """
+def located_territories(staged: DataFrame, coordinates: DataFrame) -> DataFrame:
+    """One row per territory, with its place on the map where that is known."""
     territories = latest_per_key(typed(staged, "dim_territory"), ["territory_key"]).drop(*STAMP)
-    located = lookup(territories, coordinates, ["territory_key"])
-    return located.selectExpr("bigint(row_number() OVER (ORDER BY territory_key)) AS territory_sk", "*")
+    return territories.join(coordinates, "territory_key", "left")
 
 
 def with_categories(products: DataFrame, subcategories: DataFrame, categories: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def trial_exports(star: Star, first_run: datetime, order_count: int | None = Non
         }
     )
     listed = ", ".join(
-        f"({number}L, '{SALES.name}_{case.name}.csv', 'incremental', '{SALES.name}', "
+        f"({number}L, '{case.name}', 'incremental', '{SALES.name}', "
         f"{timestamp_literal(first_run + timedelta(seconds=number - 1))})"
         for number, case in enumerate(CASES, 1)
     )

@@ -115,12 +115,13 @@ def _numbered_blocks(landed: DataFrame, listed: Sequence[str]) -> DataFrame:
     )
 
 
-def write_exports(exports: Exports, folder: str) -> None:
-    """Write exports to a new folder byte for byte, each as the parts of ``file=<file_id>.<table>.csv``.
+def write_exports(exports: Exports, folder: str, label: str = "file_id") -> None:
+    """Write exports to a new folder byte for byte, each as the parts of ``file=<label>.<table>.csv``.
 
-    Parts are cut by line ranges, so a very large export is written by many tasks.
+    Parts are cut by line ranges, so a very large export is written by many tasks. ``label`` is SQL that
+    tells the files apart.
     """
-    names = exports.files.selectExpr("file_id", "concat(file_id, '.', target_table, '.csv') AS file")
+    names = exports.files.selectExpr("file_id", f"concat({label}, '.', target_table, '.csv') AS file")
     lines = lookup(exports.lines.where("length(line_bytes) > 0"), names, ["file_id"], "inner", spread_by=["line_no"])
     ordered = lines.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no")
     # Text readers drop these bytes at the start of a file, taking them for a byte-order mark.
