@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelstar.operators.frames import derive
-from keelstar.operators.sizing import fits_broadcast, has_small_source
+from keelstar.operators.sizing import has_small_source, join_strategy
 from keelstar.operators.skew import tasks_per_hot_key
 from keelstar.runtime import materialize
 
 
+def sized(dimension: DataFrame) -> tuple[DataFrame, str]:
+    """A dimension and its join strategy. One that has to be measured is stored first, to be computed only once."""
+    if not has_small_source(dimension):
+        dimension = materialize(dimension, "dimension")
+    return dimension, join_strategy(dimension)
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -22,7 +29,7 @@ def lookup(
     matching: str | None = None,
     spread_by: Sequence[str] | None = None,
     hot_keys_from: DataFrame | None = None,
-    broadcast: bool | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join rows to a dimension that has one row, or a few, per key.
 
@@ -35,13 +42,11 @@ def lookup(
         spread_by: columns whose values differ among the rows of a hot key. By default all columns and the
             task that reads a row are used, which also spreads exact copies and is the same in a retry.
         hot_keys_from: a table to count the keys in, where ``rows`` would be costly to compute twice.
-        broadcast: the outcome of a size check that the caller has already made.
+        strategy: the ``join_strategy``, if the caller has already checked the size.
     """
-    if broadcast is None:
-        if not has_small_source(dimension):
-            dimension = materialize(dimension, "dimension")
-        broadcast = fits_broadcast(dimension)
-    if broadcast:
+    if strategy is None:
+        dimension, strategy = sized(dimension)
+    if strategy == "broadcast":
         return _join(rows, F.broadcast(dimension), key, how, matching)
 
     hot = F.broadcast(tasks_per_hot_key(rows if hot_keys_from is None else hot_keys_from, key))
@@ -50,7 +55,7 @@ def lookup(
     salted = derive(rows.join(hot, list(key), "left"), _salt=salt).select(*rows.columns, "_salt")
     every_salt = "explode(sequence(0, coalesce(_tasks, 1) - 1))"
     replicated = derive(dimension.join(hot, list(key), "left"), _salt=every_salt).drop("_tasks")
-    return _join(salted, replicated, [*key, "_salt"], how, matching).drop("_salt")
+    return _join(salted, replicated.hint(strategy), [*key, "_salt"], how, matching).drop("_salt")
 
 
 def valid_on(date: str) -> str:

@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelstar.runtime import shuffle_width
+
 _MEGABYTE = 1024 * 1024
 # Spark compares its broadcast threshold with compressed file sizes; rows in memory take about this many times more.
 _UNPACKED_FACTOR = 6
@@ -38,13 +40,19 @@ def has_small_source(rows: DataFrame) -> bool:
     return source_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a frame, no larger than what it reads, is small enough to broadcast.
+def join_strategy(rows: DataFrame) -> str:
+    """The quickest join hint that is safe for a frame that is no larger than what it reads.
 
-    A small source settles the matter at no cost. Otherwise the rows are measured, because they are
-    often a small part of the table that they are drawn from.
+    That is ``broadcast`` if all of it fits in a task's memory, ``shuffle_hash`` if one shuffle partition
+    does, and otherwise ``merge``, which can spill. A small source settles the matter at no cost. Otherwise
+    the rows are measured, because they are often a small part of the table that they are drawn from.
     """
-    return has_small_source(rows) or measured_bytes(rows) <= _broadcast_limit(rows.sparkSession) * _UNPACKED_FACTOR
+    if has_small_source(rows):
+        return "broadcast"
+    size, limit = measured_bytes(rows), _broadcast_limit(rows.sparkSession) * _UNPACKED_FACTOR
+    if size <= limit:
+        return "broadcast"
+    return "shuffle_hash" if size / shuffle_width(rows.sparkSession) <= limit else "merge"
 
 
 def use_all_cores(rows: DataFrame, size: int, *by: str) -> DataFrame:

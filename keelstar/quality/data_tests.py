@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keelstar.functions.text import quoted, quoted_list
 from keelstar.operators.frames import aggregate, derive, stack
 from keelstar.operators.periods import on_spine
-from keelstar.operators.sizing import fits_broadcast
+from keelstar.operators.sizing import join_strategy
 from keelstar.runtime import materialize
 
 ReadTable = Callable[[str], DataFrame]
@@ -133,7 +133,7 @@ def _repeated_values(tests: Sequence[Unique], read: ReadTable) -> Iterator[DataF
     for (at,) in repeats.select("test").distinct().collect():
         test, suspects = tests[at], repeats.where(f"test = {at}").select("fingerprint")
         rows = fingerprinted(test)
-        if fits_broadcast(suspects):
+        if join_strategy(suspects) == "broadcast":
             rows = rows.join(F.broadcast(suspects), "fingerprint", "left_semi")
         counts = aggregate(rows, test.columns, row_count="count(*)")
         yield counts.where("row_count > 1").selectExpr(

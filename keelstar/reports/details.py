@@ -30,9 +30,9 @@ def reporting_rows(star: Star) -> DataFrame:
 
 def lines_at_historic_prices(star: Star) -> DataFrame:
     """Every sales line with the product version that was valid on its order date, and the money at that price."""
-    prices = star.price_versions("product_price", "price_ticks", "margin_ticks")
-    priced = star.join(star.rows(SALES), SALES, prices, "product_key", as_of=True)
-    return priced.selectExpr(*SALES.hashed, "product_key", "scd_version", "product_price", *_LINE_MONEY)
+    priced = star.at_historic_prices().rows(SALES, "price_version", "product_price", "price_ticks", "margin_ticks")
+    version = "price_version AS scd_version"
+    return priced.selectExpr(*SALES.hashed, "product_key", version, "product_price", *_LINE_MONEY)
 
 
 def rows_per_role(star: Star) -> DataFrame:

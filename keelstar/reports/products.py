@@ -18,7 +18,7 @@ from keelstar.operators.dedup import top_per_key
 from keelstar.operators.frames import aggregate, derive
 from keelstar.operators.periods import on_spine, with_prior_period
 from keelstar.reports.measures import RATIOS, evaluate
-from keelstar.reports.star import Star
+from keelstar.reports.star import TODAYS_PRICES, Star
 
 
 def by_category(star: Star) -> DataFrame:
@@ -109,18 +109,17 @@ def price_scenarios(star: Star, adjustments: Sequence[int] = (-20, -10, 0, 10, 2
 
 def current_against_historic_prices(star: Star) -> DataFrame:
     """Monthly revenue and profit at today's prices and at those of the order date."""
-    earned = star.at_historic_prices().rows(SALES, "year_month", "price_ticks", "margin_ticks")
-    today = star.products("price_ticks AS price_today", "margin_ticks AS margin_today")
+    lines = star.at_historic_prices().rows(SALES, "year_month", "price_ticks", "margin_ticks", *TODAYS_PRICES)
 
     def total(per_unit: str, scale: int) -> str:
         return f"CAST(coalesce({sum_ticks(f'order_quantity * {per_unit}')}, 0) AS decimal(38,{scale}))"
 
     return aggregate(
-        star.join(earned, SALES, today, "product_key"),
+        lines,
         ["year_month"],
-        current_revenue=total("price_today", 2),
+        current_revenue=total("price_ticks_today", 2),
         as_of_revenue=total("price_ticks", 2),
-        current_profit=total("margin_today", 4),
+        current_profit=total("margin_ticks_today", 4),
         as_of_profit=total("margin_ticks", 4),
-        repriced_lines="count_if(price_today != price_ticks)",
+        repriced_lines="count_if(price_ticks_today != price_ticks)",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,9 @@ from keelstar.functions.money import to_ticks
 from keelstar.functions.text import full_name, quoted
 from keelstar.models.calendar import CALENDAR, Calendar, date_attributes
 from keelstar.models.dimensions import CUSTOMER, PRODUCT, role_territories, with_categories
-from keelstar.models.facts import SALES, Fact
+from keelstar.models.facts import MONTH, SALES, Fact
 from keelstar.operators.frames import derive
-from keelstar.operators.joins import lookup, valid_on
+from keelstar.operators.joins import lookup, sized, valid_on
 from keelstar.reports.star_tables import MartTables, StagedTables, StarTables
 from keelstar.sources.inputs import Inputs
 from keelstar.sources.warehouse import Snapshot
@@ -25,6 +25,8 @@ DATE_ATTRIBUTES = tuple(date_attributes("day"))
 CATEGORY_ATTRIBUTES = ("subcategory_name", "product_category_key", "category_name")
 PRODUCT_ATTRIBUTES = (*PRODUCT.untracked, *CATEGORY_ATTRIBUTES)
 PRICE_ATTRIBUTES = (*PRODUCT.tracked, "price_ticks", "margin_ticks")
+# These are current whatever the price mode.
+TODAYS_PRICES = {"price_ticks_today": "price_ticks", "margin_ticks_today": "margin_ticks"}
 CUSTOMER_ATTRIBUTES = (*CUSTOMER.attributes, "full_name", "income_level")
 COORDINATE_ATTRIBUTES = ("latitude", "longitude")
 TERRITORY_ATTRIBUTES = ("region_name", "country", "continent", *COORDINATE_ATTRIBUTES)
@@ -61,6 +63,24 @@ def label_unknown(rows: DataFrame, attributes: Collection[str]) -> DataFrame:
     return derive(rows, **{name: f"coalesce({name}, {quoted(UNKNOWN)})" for name in texts})
 
 
+@dataclass(frozen=True, eq=False)
+class _Link:
+    """A dimension that is ready to be joined to a fact."""
+
+    rows: DataFrame
+    strategy: str
+    key: str
+    how: str = "left"
+
+    def join(self, fact: Fact, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Add the dimension's attributes to the rows; if it has versions, those of each row's own date."""
+        matching = valid_on(fact.date) if "scd_version" in self.rows.columns else None
+        joined = lookup(
+            rows, self.rows, [self.key], self.how, matching=matching, hot_keys_from=stored, strategy=self.strategy
+        )
+        return joined.drop(*_VALIDITY)
+
+
 @dataclass(frozen=True)
 class Star:
     """Facts with their dimensions. Every report takes one, so every report can be secured and sliced.
@@ -79,6 +99,7 @@ class Star:
     years: Calendar | None = None
     prices_as_of: bool = False
     customers_as_of: bool = False
+    _sized: dict[tuple[str, ...], _Link] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def over_mart(cls, snapshot: Snapshot, months: list[int] | None = None, calendar: Calendar = CALENDAR) -> Star:
@@ -116,38 +137,44 @@ class Star:
     def rows(self, fact: Fact, *attributes: str) -> DataFrame:
         """The visible rows of a fact with the named attributes, which are null where a link is missing.
 
-        Only the dimensions that the attributes and slicers need are joined.
+        Only the dimensions that the attributes and slicers need are joined. Those too large to broadcast
+        are joined before sales are reduced to their grain, so that the last shuffle is the one by order.
         """
         slicers = {name: values for name, values in self.slicers.items() if describes(name, fact)}
-        wanted = {*attributes, *slicers}
-        rows = self.facts.fact(fact)
-        if self.years:
-            rows = rows.where(self.years.covers(fact.date))
+        links = list(self._links({*attributes, *slicers}))
+        stored = rows = self._in_period(fact)
+        # A slicer or a role is applied before any large join instead, as it leaves fewer rows to shuffle.
+        if fact is SALES and self.role is None and set(slicers) <= set(DATE_ATTRIBUTES):
+            for link in [link for link in links if link.how == "left" and link.strategy != "broadcast"]:
+                rows = link.join(fact, rows, stored)
+                links.remove(link)
+        rows = _sliced(self.facts.at_grain(fact, rows), slicers, stored.columns)
+        for link in links:
+            rows = _sliced(link.join(fact, rows, stored), slicers, link.rows.columns)
         dates = date_attributes(fact.date)
-        rows = derive(rows, **{name: dates[name] for name in _among(dates, wanted - set(rows.columns))})
-        rows = self._with_products(self._with_territories(rows, fact, wanted), fact, wanted)
-        rows = self._with_customers(rows, wanted)
-        for name, values in slicers.items():
-            chosen = F.col(name).isin(*values)
-            rows = rows.where(chosen | F.col(name).isNull() if UNKNOWN in values else chosen)
-        return rows
+        return derive(rows, **{name: dates[name] for name in _among(dates, set(attributes) - set(rows.columns))})
 
     def products(self, *attributes: str) -> DataFrame:
         """Current products with the named attributes."""
-        products = _with_ticks(self.dimensions.current(PRODUCT))
+        products = derive(_with_ticks(self.dimensions.current(PRODUCT)), **TODAYS_PRICES)
         if _among(CATEGORY_ATTRIBUTES, attributes):
             subcategories, categories = map(self.dimensions.static, ["product_subcategories", "product_categories"])
             products = with_categories(products, subcategories, categories)
         return products.selectExpr(PRODUCT.key, *attributes)
 
     def price_versions(self, *attributes: str) -> DataFrame:
-        """Product versions with their validity and the named price attributes."""
-        return _with_ticks(self.dimensions.versions(PRODUCT)).selectExpr(PRODUCT.key, *_VALIDITY, *attributes)
+        """Product versions with their validity and the named price attributes or ``price_version``."""
+        versions = derive(_with_ticks(self.dimensions.versions(PRODUCT)), price_version="scd_version")
+        return versions.selectExpr(PRODUCT.key, *_VALIDITY, *attributes)
 
     def customers(self, *attributes: str) -> DataFrame:
         """Current customers with the named attributes."""
         return self._profiled(self.dimensions.current(CUSTOMER)).selectExpr(CUSTOMER.key, *attributes)
 
+    def customer_versions(self, *attributes: str) -> DataFrame:
+        """Customer versions with their validity and the named attributes."""
+        return self._profiled(self.dimensions.versions(CUSTOMER)).selectExpr(CUSTOMER.key, *_VALIDITY, *attributes)
+
     def territories(self, *attributes: str) -> DataFrame:
         """The territories that the role may see, with the named attributes."""
         territories = self.dimensions.territories()
@@ -166,37 +193,38 @@ class Star:
         """``role_name`` and ``territory_key`` for each territory that the role, or any role, may see."""
         return role_territories(self.grants(), self.dimensions.territories())
 
-    def join(
-        self, rows: DataFrame, fact: Fact, dimension: DataFrame, key: str, how: str = "left", as_of: bool = False
-    ) -> DataFrame:
-        """Join rows of a fact to a dimension or, ``as_of`` their own dates, to its versions."""
-        matching = valid_on(fact.date) if as_of else None
-        stored = self.facts.stored_rows(fact)
-        return lookup(rows, dimension, [key], how, matching=matching, spread_by=fact.key, hot_keys_from=stored)
-
-    def _with_territories(self, rows: DataFrame, fact: Fact, wanted: Collection[str]) -> DataFrame:
-        if self.role is not None or "role_name" in wanted:
-            rows = self.join(rows, fact, self.access(), "territory_key", "inner")
-        if attributes := _among(TERRITORY_ATTRIBUTES, wanted):
-            rows = self.join(rows, fact, self.territories(*attributes), "territory_key")
+    def _in_period(self, fact: Fact) -> DataFrame:
+        """The stored rows within the years and date slicers. The date is part of the key, so no line is cut apart."""
+        rows, dates = self.facts.stored_rows(fact), date_attributes(fact.date)
+        if MONTH in rows.columns:
+            # In terms of the partition column, so that other months are not even opened.
+            dates |= {MONTH: MONTH, "calendar_year": f"int({MONTH} div 100)"}
+        if self.years:
+            span = f"{dates['calendar_year']} BETWEEN {self.years.first_year} AND {self.years.last_year}"
+            rows = rows.where(span if MONTH in rows.columns else self.years.covers(fact.date))
+        for name in _among(dates, self.slicers):
+            rows = rows.where(F.expr(dates[name]).isin(*self.slicers[name]))
         return rows
 
-    def _with_products(self, rows: DataFrame, fact: Fact, wanted: Collection[str]) -> DataFrame:
-        attributes, prices = _among(PRODUCT_ATTRIBUTES, wanted), _among(PRICE_ATTRIBUTES, wanted)
-        if prices and self.prices_as_of:
-            rows = self.join(rows, fact, self.price_versions(*prices), PRODUCT.key, as_of=True).drop(*_VALIDITY)
-        else:
-            attributes += prices
-        return self.join(rows, fact, self.products(*attributes), PRODUCT.key) if attributes else rows
-
-    def _with_customers(self, rows: DataFrame, wanted: Collection[str]) -> DataFrame:
-        attributes = _among(CUSTOMER_ATTRIBUTES, wanted)
-        if not attributes:
-            return rows
-        if not self.customers_as_of:
-            return self.join(rows, SALES, self.customers(*attributes), CUSTOMER.key)
-        versions = self._profiled(self.dimensions.versions(CUSTOMER)).selectExpr(CUSTOMER.key, *_VALIDITY, *attributes)
-        return self.join(rows, SALES, versions, CUSTOMER.key, as_of=True).drop(*_VALIDITY)
+    def _links(self, wanted: Collection[str]) -> Iterator[_Link]:
+        """The dimensions that hold the wanted attributes, each narrowed to them and sized once for both facts."""
+        prices = _among(PRICE_ATTRIBUTES, wanted)
+        historic, current = (prices, []) if self.prices_as_of else ([], prices)
+        customers = self.customer_versions if self.customers_as_of else self.customers
+        sources = [
+            (self.territories, "territory_key", _among(TERRITORY_ATTRIBUTES, wanted)),
+            (self.products, PRODUCT.key, _among((*PRODUCT_ATTRIBUTES, *TODAYS_PRICES), wanted) + current),
+            (self.price_versions, PRODUCT.key, _among(["price_version"], wanted) + historic),
+            (customers, CUSTOMER.key, _among(CUSTOMER_ATTRIBUTES, wanted)),
+        ]
+        if self.role is not None or "role_name" in wanted:
+            yield _Link(*sized(self.access()), "territory_key", "inner")
+        for source, key, attributes in sources:
+            if attributes:
+                name = (source.__name__, *attributes)
+                if name not in self._sized:
+                    self._sized[name] = _Link(*sized(source(*attributes)), key)
+                yield self._sized[name]
 
     def _profiled(self, customers: DataFrame) -> DataFrame:
         low, high = self.income_cuts
@@ -208,6 +236,14 @@ class Star:
         )
 
 
+def _sliced(rows: DataFrame, slicers: Mapping[str, Sequence[object]], columns: Collection[str]) -> DataFrame:
+    """Apply the slicers that are on the given columns."""
+    for name in _among(columns, slicers):
+        chosen = F.col(name).isin(*slicers[name])
+        rows = rows.where(chosen | F.col(name).isNull() if UNKNOWN in slicers[name] else chosen)
+    return rows
+
+
 def _with_ticks(products: DataFrame) -> DataFrame:
     margin = "product_price - product_cost"
     return derive(products, price_ticks=to_ticks("product_price"), margin_ticks=to_ticks(margin))

@@ -24,11 +24,11 @@ class StarTables(Protocol):
     def orders_together(self) -> bool:
         """Whether the sales fact comes partitioned by order number, with no order too large for a task."""
 
-    def fact(self, fact: Fact) -> DataFrame:
-        """A fact at its grain."""
-
     def stored_rows(self, fact: Fact) -> DataFrame:
-        """The stored rows behind a fact, which are cheap to scan and have about the same hot keys."""
+        """The stored rows behind a fact."""
+
+    def at_grain(self, fact: Fact, stored: DataFrame) -> DataFrame:
+        """Stored rows reduced to the fact's grain. Sales keep any columns that were added to them."""
 
     def current(self, dimension: VersionedDimension) -> DataFrame:
         """One row per key of a dimension."""
@@ -53,18 +53,16 @@ class StagedTables:
     def orders_together(self) -> bool:
         return not has_hot_key(self.stored_rows(SALES), ["order_number"])
 
-    def fact(self, fact: Fact) -> DataFrame:
-        if fact is not SALES:
-            return fact.latest(self.stored_rows(fact))
+    def stored_rows(self, fact: Fact) -> DataFrame:
+        staged = self.inputs.staged(fact.name)
         # No report uses these two, and as the last tie-breakers they decide nothing about the other columns.
-        deliveries = self.stored_rows(SALES).drop("stock_date", "batch_id")
-        if self.orders_together:
-            # This one shuffle serves both the choice of each line's latest delivery and the counting of orders.
-            deliveries = deliveries.repartition("order_number")
-        return latest_per_key(deliveries, SALES.hashed)
+        return staged.drop("stock_date", "batch_id") if fact is SALES else staged
 
-    def stored_rows(self, fact: Fact) -> DataFrame:
-        return self.inputs.staged(fact.name)
+    def at_grain(self, fact: Fact, stored: DataFrame) -> DataFrame:
+        if fact is not SALES:
+            return fact.latest(stored)
+        # This one shuffle serves both the choice of each line's latest delivery and the counting of orders.
+        return latest_per_key(stored.repartition("order_number") if self.orders_together else stored, SALES.hashed)
 
     def current(self, dimension: VersionedDimension) -> DataFrame:
         return dimension.current(self.inputs.staged(dimension.target))
@@ -90,11 +88,11 @@ class MartTables:
     def orders_together(self) -> bool:
         return False
 
-    def fact(self, fact: Fact) -> DataFrame:
+    def stored_rows(self, fact: Fact) -> DataFrame:
         return self.snapshot.read(fact.table, self.months)
 
-    def stored_rows(self, fact: Fact) -> DataFrame:
-        return self.fact(fact)
+    def at_grain(self, fact: Fact, stored: DataFrame) -> DataFrame:
+        return stored
 
     def current(self, dimension: VersionedDimension) -> DataFrame:
         return self.versions(dimension).where("scd_is_current")

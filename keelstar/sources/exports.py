@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 
 from keelstar.functions.keys import batch_id
 from keelstar.functions.text import quoted, quoted_list
-from keelstar.operators.frames import aggregate, derive
+from keelstar.operators.frames import aggregate, derive, stack
 from keelstar.operators.joins import lookup
-from keelstar.operators.sizing import fits_broadcast, source_bytes, use_all_cores
+from keelstar.operators.sizing import join_strategy, source_bytes, use_all_cores
 from keelstar.runtime import materialize
-from keelstar.sources.layouts import ENCODING, LAYOUTS, NULL_WORDS, Field, convert, fault, plainly_good_line
+from keelstar.sources.layouts import ENCODING, LAYOUTS, NULL_WORDS, convert, fault, plainly_good_line
 from keelstar.tables import BAD_LINES, LINEAGE, TARGETS
 
 FILE_COLUMNS = {
@@ -60,9 +60,9 @@ class Exports:
         return replace(self, files=self.files.where(condition))
 
     @cached_property
-    def few_files(self) -> bool:
-        """Whether a narrow row per file can be broadcast."""
-        return fits_broadcast(self.files.select("file_id", "source_file"))
+    def file_join_strategy(self) -> str:
+        """How a narrow row per file is joined to the lines."""
+        return join_strategy(self.files.select("file_id", "source_file"))
 
 
 @dataclass(frozen=True)
@@ -85,8 +85,7 @@ def inspect_headers(exports: Exports, policy: LoadPolicy = STRICT) -> DataFrame:
         names=f"split(decode(min_by(line_bytes, line_no), '{ENCODING}'), ',')",
         data_lines="count(*) - 1",
     )
-    fields = _by_target(exports, lambda target: f"array({quoted_list(field.header for field in LAYOUTS[target])})")
-    files = derive(exports.files, expected=f"coalesce({fields}, array())")
+    files = derive(exports.files, expected=f"coalesce({_field_names(exports)}, array())")
     compared = derive(
         files.join(first_lines, "file_id", "left"),
         data_lines="coalesce(data_lines, 0)",
@@ -154,45 +153,46 @@ def judge_files(exports: Exports, policy: LoadPolicy = STRICT) -> DataFrame:
 
 def bad_lines(exports: Exports, headers: DataFrame) -> DataFrame:
     """The bad data lines of files with a right header: raw text, reason and first faulty field."""
-    doubtful = _data_lines(exports, headers).where("NOT plainly_good")
-    return _diagnosed(exports, doubtful).where("reason IS NOT NULL").selectExpr(*BAD_LINES)
+    doubtful = _with_faults(exports, _split(exports, _data_lines(exports, headers).where("NOT plainly_good")))
+    bad = derive(doubtful.where("size(faults) > 0"), reason="faults[0].reason", field_name="faults[0].field_name")
+    return bad.selectExpr(*BAD_LINES)
 
 
 def typed_rows(exports: Exports, accepted: DataFrame, target: str, policy: LoadPolicy = STRICT) -> DataFrame:
     """The lines of one table's files as stamped staging rows; ``accepted`` are rows of ``judge_files``."""
     exports = replace(exports, targets=(target,))
-    lines = _data_lines(exports, accepted.where(f"target_table = {quoted(target)}"))
-    lines = _diagnosed(exports, lines).where("reason IS NULL") if policy.skip_bad_lines else _split(exports, lines)
+    lines = _split(exports, _data_lines(exports, accepted.where(f"target_table = {quoted(target)}")))
+    if policy.skip_bad_lines:
+        lines = _with_faults(exports, lines).where("size(faults) = 0")
     values = {field.column: convert(target, field, f"value_{slot}") for slot, field in enumerate(LAYOUTS[target])}
     return lines.selectExpr(*LINEAGE, *(f"{values.get(column, column)} AS {column}" for column in TARGETS[target]))
 
 
 def field_violations(exports: Exports) -> DataFrame:
-    """Per table and field, how many well-formed lines have each kind of fault there."""
+    """Per table and field, how many well-formed lines have each kind of fault there, and how many an allowed null."""
     lines = _split(exports, _data_lines(exports, inspect_headers(exports))).where("well_formed")
-    outcomes = {
-        f"outcome_{slot}": f"coalesce({_slot_fault(exports, slot)}, IF(value_{slot} IS NULL, 'allowed', 'fine'))"
-        for slot in _slots(exports)
-    }
-    # Nearly all lines of a table have the same outcomes, so they are counted before they are taken apart by field.
-    patterns = aggregate(derive(lines, **outcomes), ["target_table", *outcomes], line_count="count(*)")
-    by_slot = ", ".join(outcomes)
-    counts = aggregate(
-        patterns.selectExpr("target_table", "line_count", f"posexplode(array({by_slot})) AS (slot, outcome)"),
-        ["target_table", "slot"],
-        checked_lines="sum(line_count)",
-        null_faults="sum(line_count) FILTER (WHERE outcome = 'null')",
-        type_faults="sum(line_count) FILTER (WHERE outcome = 'type')",
-        length_faults="sum(line_count) FILTER (WHERE outcome = 'length')",
-        allowed_nulls="sum(line_count) FILTER (WHERE outcome = 'allowed')",
+    null_slots = " + ".join(f"IF(value_{slot} IS NULL, {1 << slot}, 0)" for slot in _slots(exports))
+    # Nearly all lines of a table are alike in these, so they are counted before they are taken apart by field.
+    kinds = aggregate(
+        _with_faults(exports, derive(lines, null_slots=null_slots)),
+        ["target_table", "faults", "null_slots"],
+        line_count="count(*)",
     )
-    declared = ", ".join(
-        f"({quoted(target)}, {slot}, {quoted(field.header)})"
-        for target in exports.targets
-        for slot, field in enumerate(LAYOUTS[target])
+    every_table = lines.sparkSession.sql(f"SELECT explode(array({quoted_list(exports.targets)})) AS target_table")
+    fields = stack([kinds, every_table]).selectExpr("*", f"posexplode({_field_names(exports)}) AS (slot, field_name)")
+
+    def lines_where(condition: str) -> str:
+        return f"coalesce(sum(line_count) FILTER (WHERE {condition}), 0)"
+
+    return aggregate(
+        derive(fields, fault="get(faults, int(array_position(faults.field_name, field_name)) - 1).reason"),
+        ["target_table", "field_name"],
+        checked_lines=lines_where("true"),
+        null_faults=lines_where("fault = 'null'"),
+        type_faults=lines_where("fault = 'type'"),
+        length_faults=lines_where("fault = 'length'"),
+        allowed_nulls=lines_where("fault IS NULL AND bit_get(null_slots, slot) = 1"),
     )
-    fields = exports.files.sparkSession.sql(f"VALUES {declared} AS fields(target_table, slot, field_name)")
-    return fields.join(counts, ["target_table", "slot"], "left").drop("slot").fillna(0)
 
 
 def _data_lines(exports: Exports, headers: DataFrame) -> DataFrame:
@@ -217,7 +217,7 @@ def _data_lines(exports: Exports, headers: DataFrame) -> DataFrame:
         "inner",
         matching="line_no > header_line",
         spread_by=["line_no"],
-        broadcast=exports.few_files,
+        strategy=exports.file_join_strategy,
     )
     matches = _by_target(exports, lambda target: f"line_text RLIKE {quoted(plainly_good_line(target))}")
     spread = use_all_cores(lines, source_bytes(exports.lines), "line_no")
@@ -241,17 +241,24 @@ def _split(exports: Exports, lines: DataFrame) -> DataFrame:
     return derive(lines, well_formed="size(cells) = width + 1 AND get(cells, width) = ''", **values)
 
 
-def _diagnosed(exports: Exports, lines: DataFrame) -> DataFrame:
-    """Split lines with the ``reason`` why they are bad, if they are, and the first faulty ``field_name``."""
-    slots = _slots(exports)
-    faults = derive(_split(exports, lines), **{f"fault_{slot}": _slot_fault(exports, slot) for slot in slots})
-    reason = f"IF(well_formed, coalesce({', '.join(f'fault_{slot}' for slot in slots)}), 'malformed')"
-    first_faulty = " ".join(
-        f"WHEN fault_{slot} IS NOT NULL THEN {_by_field(exports, slot, lambda _, field: quoted(field.header))}"
-        for slot in slots
-    )
-    judged = derive(faults, reason=_computed_once(reason))
-    return derive(judged, field_name=f"CASE WHEN NOT well_formed THEN NULL {first_faulty} END")
+def _with_faults(exports: Exports, lines: DataFrame) -> DataFrame:
+    """Split lines with their ``faults``: the ``reason`` and ``field_name`` of each, in the usual order of fields.
+
+    Spark generates no code for ``filter``. That keeps these many checks, which few lines need, out of the
+    loop that all lines pass, which would otherwise be too large for the JVM to compile.
+    """
+
+    def entry(reason: str, field_name: str) -> str:
+        return f"named_struct('reason', {reason}, 'field_name', {field_name})"
+
+    def faults(target: str) -> str:
+        fields = enumerate(LAYOUTS[target])
+        checks = ", ".join(entry(fault(target, field, f"value_{slot}"), quoted(field.header)) for slot, field in fields)
+        return f"filter(array({checks}), check -> check.reason IS NOT NULL)"
+
+    found = f"""CASE WHEN plainly_good THEN array() WHEN well_formed THEN {_by_target(exports, faults)}
+                     ELSE array({entry(quoted('malformed'), 'NULL')}) END"""
+    return derive(lines, faults=_computed_once(found))
 
 
 def _computed_once(expression: str) -> str:
@@ -263,16 +270,8 @@ def _slots(exports: Exports) -> range:
     return range(max(len(LAYOUTS[target]) for target in exports.targets))
 
 
-def _slot_fault(exports: Exports, slot: int) -> str:
-    checked = _by_field(exports, slot, lambda target, field: fault(target, field, f"value_{slot}"))
-    return f"IF(plainly_good, NULL, {checked})"
-
-
-def _by_field(exports: Exports, slot: int, expression: Callable[[str, Field], str]) -> str:
-    """Choose an expression by the field that a row's table has in a slot; null if it has none."""
-    return _by_target(
-        exports, lambda target: expression(target, LAYOUTS[target][slot]) if slot < len(LAYOUTS[target]) else "NULL"
-    )
+def _field_names(exports: Exports) -> str:
+    return _by_target(exports, lambda target: f"array({quoted_list(field.header for field in LAYOUTS[target])})")
 
 
 def _by_target(exports: Exports, expression: Callable[[str], str]) -> str:

@@ -14,7 +14,7 @@ from keelstar.operators.history import overwrite_attributes, versions, versions_
 from keelstar.operators.joins import lookup, valid_on
 from keelstar.operators.ordering import number_rows
 from keelstar.operators.periods import with_prior_period
-from keelstar.operators.sizing import fits_broadcast, write_tasks
+from keelstar.operators.sizing import join_strategy, write_tasks
 from keelstar.operators.skew import has_hot_key
 from keelstar.reports.measures import all_levels
 from keelstar.runtime import session_setting
@@ -61,11 +61,11 @@ def test_latest_per_key_breaks_ties_by_the_least_row_with_nulls_first(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "salted"])
-def test_lookup_equals_a_plain_join(spark, how, broadcast):
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffle_hash", "merge"])
+def test_lookup_equals_a_plain_join(spark, how, strategy):
     rows = frame(spark, {"id": "int", "key": "int"}, enumerate([None, *random_keys(300, 20, 0.5)]))
     dimension = frame(spark, {"key": "int", "name": "string"}, [(0, "second"), *((key, "first") for key in range(15))])
-    joined = lookup(rows, dimension, ["key"], how, broadcast=broadcast)
+    joined = lookup(rows, dimension, ["key"], how, strategy=strategy)
     assert rows_of(joined) == rows_of(rows.join(dimension, "key", how), *joined.columns)
 
 
@@ -78,10 +78,11 @@ def test_a_salted_lookup_spreads_a_hot_key_over_tasks(spark, without_broadcasts)
     assert max(Counter(row.task for row in tasks).values()) < 40_000 / 3
 
 
-def test_broadcasts_depend_on_the_measured_size(spark):
+def test_the_join_strategy_depends_on_the_measured_size(spark):
     rows = spark.range(10_000_000)
-    assert not fits_broadcast(rows)
-    assert fits_broadcast(rows.where("id < 1000"))
+    assert join_strategy(rows.where("id < 1000")) == "broadcast"
+    assert join_strategy(rows) == "shuffle_hash"
+    assert join_strategy(rows.selectExpr("repeat('x', 100) AS text")) == "merge"
 
 
 def test_writing_tasks_grow_with_the_data(spark):

@@ -1,12 +1,17 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from datetime import date
 
 import pytest
 
+from keelstar import tables
 from keelstar.catalog import REPORTS
+from keelstar.models.facts import SALES
+from keelstar.plans.facts import upsert
 from keelstar.reports.measures import evaluate
 from keelstar.reports.star import Star
+from tests.builders import frame, sale
 
 
 @pytest.fixture
@@ -41,6 +46,17 @@ def test_the_calendar_filter_and_the_column_choice_reach_the_scan(star, capsys):
     assert "product_extracts" not in plan
 
 
-def test_a_large_dimension_is_joined_with_salt(spark, data_root, plan_of, without_broadcasts):
+def test_a_large_dimension_is_salted_and_joined_before_orders_meet(spark, data_root, plan_of, without_broadcasts):
     star = Star.over_inputs(spark, str(data_root / "sf0.1")).with_customers_as_ordered()
-    assert re.search(r"SortMergeJoin \[customer_key\S+ _salt", plan_of(evaluate(star, ["units"], by=["occupation"])))
+    plan = plan_of(evaluate(star, ["total_orders"], by=["occupation"]))
+    (by_order,) = re.finditer(r"Exchange hashpartitioning\(.*order_number", plan)
+    assert re.search(r"Join \[customer_key\S+ _salt", plan[by_order.end() :])
+
+
+def test_a_year_slicer_opens_only_that_year_s_partitions(spark, warehouse, capsys):
+    with warehouse.transaction() as tx:
+        upsert(tx, SALES, frame(spark, tables.SALES, [sale("A"), sale("B", order_date=date(2023, 12, 31))]))
+    lines = Star.over_mart(warehouse.snapshot()).sliced(calendar_year=[2023]).rows(SALES)
+    lines.explain("formatted")
+    assert re.search(r"PartitionFilters: .*year_month.* 2023", capsys.readouterr().out)
+    assert [line.order_number for line in lines.collect()] == ["B"]
