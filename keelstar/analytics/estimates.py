@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from keelstar.models.facts import SALES
 from keelstar.operators.frames import aggregate, named
-from keelstar.reports.star import Star, label_unknown
+from keelstar.reports.attributes import label_unknown
+from keelstar.reports.star import Star
 
 # 2^14 entries give a standard error of about 0.8%.
 SKETCH_LOG_SIZE = 14

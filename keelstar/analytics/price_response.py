@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from keelstar.operators.frames import aggregate, derive
+from keelstar.reports.attributes import label_unknown
 from keelstar.reports.measures import evaluate
-from keelstar.reports.star import Star, label_unknown
+from keelstar.reports.star import Star
 
 
 def price_elasticity(star: Star) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelstar.models.calendar import CALENDAR, Calendar
 from keelstar.plans.mart import Lookups, MartOptions
-from keelstar.reports.star import ATTRIBUTES, Star
+from keelstar.reports.attributes import ATTRIBUTES
+from keelstar.reports.star import Star
 from keelstar.sources.csv_files import read_lookups
 from keelstar.sources.exports import LoadPolicy
 from keelstar.sources.inputs import LOOKUPS

@@ -22,8 +22,8 @@ from keelstar.plans.views import create_views
 from keelstar.quality.data_tests import offending_values
 from keelstar.quality.loads import run_summary
 from keelstar.quality.suites import CONSTRAINT_TESTS, MART_TESTS, run_suite
+from keelstar.reports.attributes import ATTRIBUTES
 from keelstar.reports.measures import MEASURES, all_levels, evaluate
-from keelstar.reports.star import ATTRIBUTES
 from keelstar.sources.csv_files import read_exports
 from keelstar.sources.exports import bad_lines, judge_files
 from keelstar.sources.warehouse import Warehouse

@@ -13,7 +13,8 @@ from keelstar.functions.money import from_ticks, ratio, sum_ticks
 from keelstar.models.facts import RETURNS, SALES, Fact
 from keelstar.operators.distinct import Levels, mark_first_rows
 from keelstar.operators.frames import aggregate, derive, named, stack
-from keelstar.reports.star import DATE_ATTRIBUTES, Star, describes, label_unknown, require_attributes
+from keelstar.reports.attributes import DATE_ATTRIBUTES, describes, label_unknown, require_attributes
+from keelstar.reports.star import Star
 
 
 @dataclass(frozen=True)
@@ -110,6 +111,7 @@ def _totals_behind(measures: Sequence[str]) -> dict[str, Total]:
 def _fact_totals(
     star: Star, fact: Fact, totals: dict[str, Total], by: Sequence[str], levels: Levels | None = None
 ) -> DataFrame:
+    """The totals that belong to one fact, with the ``level`` of each row."""
     own = {name: total for name, total in totals.items() if total.fact is fact}
     prices = {name: total.per_unit for name, total in own.items() if total.per_unit}
     sums = {name: total.sql for name, total in own.items()}
@@ -125,6 +127,7 @@ def _fact_totals(
 
 def _totals_by(star: Star, rows: DataFrame, sums: dict[str, str], by: Sequence[str]) -> DataFrame:
     if "total_orders" in sums and "unique_customers" in sums and star.facts.orders_together:
+        # Spark would copy every row for a second distinct count.
         rows, (opens_order,) = _mark_orders(star, rows, by, [by])
         sums = {**sums, "total_orders": f"count_if({opens_order})"}
     return aggregate(rows, by, level="0L", **sums)

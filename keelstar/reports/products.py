@@ -17,8 +17,9 @@ from keelstar.models.facts import SALES
 from keelstar.operators.dedup import top_per_key
 from keelstar.operators.frames import aggregate, derive
 from keelstar.operators.periods import on_spine, with_prior_period
+from keelstar.reports.attributes import TODAYS_PRICES
 from keelstar.reports.measures import RATIOS, evaluate
-from keelstar.reports.star import TODAYS_PRICES, Star
+from keelstar.reports.star import Star
 
 
 def by_category(star: Star) -> DataFrame:

@@ -9,60 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstar.functions.money import to_ticks
-from keelstar.functions.text import full_name, quoted
+from keelstar.functions.text import full_name
 from keelstar.models.calendar import CALENDAR, Calendar, date_attributes
 from keelstar.models.dimensions import CUSTOMER, PRODUCT, role_territories, with_categories
 from keelstar.models.facts import MONTH, SALES, Fact
 from keelstar.operators.frames import derive
 from keelstar.operators.joins import lookup, sized, valid_on
+from keelstar.reports.attributes import (
+    CATEGORY_ATTRIBUTES,
+    COORDINATE_ATTRIBUTES,
+    CUSTOMER_ATTRIBUTES,
+    DATE_ATTRIBUTES,
+    PRICE_ATTRIBUTES,
+    PRODUCT_ATTRIBUTES,
+    TERRITORY_ATTRIBUTES,
+    TODAYS_PRICES,
+    UNKNOWN,
+    describes,
+    require_attributes,
+)
 from keelstar.reports.star_tables import MartTables, StagedTables, StarTables
 from keelstar.sources.inputs import Inputs
 from keelstar.sources.warehouse import Snapshot
 
-UNKNOWN = "Unknown"
-
-DATE_ATTRIBUTES = tuple(date_attributes("day"))
-CATEGORY_ATTRIBUTES = ("subcategory_name", "product_category_key", "category_name")
-PRODUCT_ATTRIBUTES = (*PRODUCT.untracked, *CATEGORY_ATTRIBUTES)
-PRICE_ATTRIBUTES = (*PRODUCT.tracked, "price_ticks", "margin_ticks")
-# These are current whatever the price mode.
-TODAYS_PRICES = {"price_ticks_today": "price_ticks", "margin_ticks_today": "margin_ticks"}
-CUSTOMER_ATTRIBUTES = (*CUSTOMER.attributes, "full_name", "income_level")
-COORDINATE_ATTRIBUTES = ("latitude", "longitude")
-TERRITORY_ATTRIBUTES = ("region_name", "country", "continent", *COORDINATE_ATTRIBUTES)
-# Returns have no link to an order or a customer.
-SALES_ONLY_ATTRIBUTES = ("order_number", "customer_key", *CUSTOMER_ATTRIBUTES)
-ATTRIBUTES = (
-    *DATE_ATTRIBUTES,
-    "product_key",
-    *PRODUCT_ATTRIBUTES,
-    *PRODUCT.tracked,
-    "territory_key",
-    *TERRITORY_ATTRIBUTES,
-    "role_name",
-    *SALES_ONLY_ATTRIBUTES,
-)
 _VALIDITY = ("scd_version", "scd_start_date", "scd_end_date")
 
 
-def require_attributes(names: Collection[str]) -> None:
-    """Raise a ``ValueError`` that lists the choices unless all names are attributes of the star."""
-    unknown = sorted(set(names) - set(ATTRIBUTES))
-    if unknown:
-        raise ValueError(f"Unknown attributes {unknown}; choose from {', '.join(ATTRIBUTES)}")
-
-
-def describes(attribute: str, fact: Fact) -> bool:
-    """Whether the rows of a fact have the attribute."""
-    return fact is SALES or attribute not in SALES_ONLY_ATTRIBUTES
-
-
-def label_unknown(rows: DataFrame, attributes: Collection[str]) -> DataFrame:
-    """Name the text attributes that could not be reached 'Unknown'."""
-    texts = [name for name, data_type in rows.dtypes if name in attributes and data_type == "string"]
-    return derive(rows, **{name: f"coalesce({name}, {quoted(UNKNOWN)})" for name in texts})
-
-
 @dataclass(frozen=True, eq=False)
 class _Link:
     """A dimension that is ready to be joined to a fact."""
@@ -75,10 +47,16 @@ class _Link:
     def join(self, fact: Fact, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Add the dimension's attributes to the rows; if it has versions, those of each row's own date."""
         matching = valid_on(fact.date) if "scd_version" in self.rows.columns else None
-        joined = lookup(
-            rows, self.rows, [self.key], self.how, matching=matching, hot_keys_from=stored, strategy=self.strategy
-        )
-        return joined.drop(*_VALIDITY)
+        return lookup(
+            rows,
+            self.rows,
+            [self.key],
+            self.how,
+            matching=matching,
+            spread_by=fact.key,
+            hot_keys_from=stored,
+            strategy=self.strategy,
+        ).drop(*_VALIDITY)
 
 
 @dataclass(frozen=True)
@@ -137,19 +115,18 @@ class Star:
     def rows(self, fact: Fact, *attributes: str) -> DataFrame:
         """The visible rows of a fact with the named attributes, which are null where a link is missing.
 
-        Only the dimensions that the attributes and slicers need are joined. Those too large to broadcast
-        are joined before sales are reduced to their grain, so that the last shuffle is the one by order.
+        Only the dimensions that the attributes and slicers need are joined.
         """
         slicers = {name: values for name, values in self.slicers.items() if describes(name, fact)}
         links = list(self._links({*attributes, *slicers}))
+        early = [link for link in links if self._joins_before_grain(fact, link)]
+        late = [link for link in links if link not in early]
+
         stored = rows = self._in_period(fact)
-        # A slicer or a role is applied before any large join instead, as it leaves fewer rows to shuffle.
-        if fact is SALES and self.role is None and set(slicers) <= set(DATE_ATTRIBUTES):
-            for link in [link for link in links if link.how == "left" and link.strategy != "broadcast"]:
-                rows = link.join(fact, rows, stored)
-                links.remove(link)
+        for link in early:
+            rows = link.join(fact, rows, stored)
         rows = _sliced(self.facts.at_grain(fact, rows), slicers, stored.columns)
-        for link in links:
+        for link in late:
             rows = _sliced(link.join(fact, rows, stored), slicers, link.rows.columns)
         dates = date_attributes(fact.date)
         return derive(rows, **{name: dates[name] for name in _among(dates, set(attributes) - set(rows.columns))})
@@ -221,11 +198,19 @@ class Star:
             yield _Link(*sized(self.access()), "territory_key", "inner")
         for source, key, attributes in sources:
             if attributes:
-                name = (source.__name__, *attributes)
+                name = tuple(attributes)
                 if name not in self._sized:
                     self._sized[name] = _Link(*sized(source(*attributes)), key)
                 yield self._sized[name]
 
+    def _joins_before_grain(self, fact: Fact, link: _Link) -> bool:
+        """A shuffled join after the shuffle by order would scatter the orders again, so it goes first.
+
+        Not under a role or slicers, though, which leave fewer rows to join afterwards.
+        """
+        keeps_all_rows = link.how == "left" and self.role is None and set(self.slicers) <= set(DATE_ATTRIBUTES)
+        return fact is SALES and link.strategy != "broadcast" and keeps_all_rows and self.facts.orders_together
+
     def _profiled(self, customers: DataFrame) -> DataFrame:
         low, high = self.income_cuts
         return derive(
