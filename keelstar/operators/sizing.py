@@ -18,6 +18,8 @@ _SMALLEST_SPLIT_BYTES = 4 * _MEGABYTE
 _WRITTEN_FILE_BYTES = 128 * _MEGABYTE
 # Opening and closing a file takes about as long as writing this much to it.
 _FILE_OVERHEAD_BYTES = _MEGABYTE // 4
+# Spark samples about a million rows to choose ranges, too few for more than this. Beyond it files grow instead.
+_MOST_WRITE_TASKS = 50_000
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -65,7 +67,8 @@ def use_all_cores(rows: DataFrame, size: int, *by: str) -> DataFrame:
 def write_tasks(spark: SparkSession, size: int, folders: int) -> int:
     """How many tasks should write ``size`` bytes into some folders: one per file's worth, more while cores are idle."""
     worth_a_core = math.ceil((size + folders * _FILE_OVERHEAD_BYTES) / _MEGABYTE)
-    return max(math.ceil(size / _WRITTEN_FILE_BYTES), min(worth_a_core, spark.sparkContext.defaultParallelism), 1)
+    files = min(math.ceil(size / _WRITTEN_FILE_BYTES), _MOST_WRITE_TASKS)
+    return max(files, min(worth_a_core, spark.sparkContext.defaultParallelism), 1)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

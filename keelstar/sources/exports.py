@@ -136,6 +136,7 @@ def judge_files(exports: Exports, policy: LoadPolicy = STRICT) -> DataFrame:
 
     findings = [
         "IF(header_line IS NULL, 'the file is missing or empty', NULL)",
+        "IF(size(expected) = 0, 'the file is for none of the tables being loaded', NULL)",
         listing("'lacking'", "lacking_fields"),
         listing("IF(header_ok, 'stripped', 'unknown')", "extra_fields"),
         listing("'repeated'", "repeated_fields"),

@@ -85,9 +85,10 @@ def test_the_join_strategy_depends_on_the_measured_size(spark):
     assert join_strategy(rows.selectExpr("repeat('x', 100) AS text")) == "merge"
 
 
-def test_writing_tasks_grow_with_the_data(spark):
+def test_writing_tasks_grow_with_the_data_up_to_a_limit(spark):
     assert write_tasks(spark, size=0, folders=0) == 1
     assert write_tasks(spark, size=2**40, folders=84) == 2**40 // 2**27
+    assert write_tasks(spark, size=2**50, folders=84) == write_tasks(spark, size=2**47, folders=84)
 
 
 def test_an_as_of_lookup_matches_exactly_one_version(spark):
