@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -38,16 +37,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own process."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under the shared checkpoint folder, which every executor can reach."""
+    """A new path under the shared checkpoint folder. Only on a single machine may a temporary one stand in for it."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not is_local(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keelstar-"))
         shared = spark.sparkContext.getCheckpointDir()

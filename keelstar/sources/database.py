@@ -10,7 +10,6 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from keelstar.runtime import is_local
 from keelstar.tables import Columns
 
 
@@ -31,7 +30,7 @@ class Database:
     @classmethod
     def in_process(cls, spark: SparkSession) -> Database:
         """A new in-memory Derby database. Only this JVM sees it, so it serves local mode only."""
-        if not is_local(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("Executors cannot see an in-process database. Name one that they can all reach.")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:keelstar{uuid.uuid4().hex};create=true")
