@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +42,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under the shared checkpoint folder. Only on a single machine may a temporary one stand in for it."""
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that all executors share. Only on a single machine may a temporary one stand in for it."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keelstar-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    folder = f"{shared.rstrip('/')}/keelstar-{label}-{uuid.uuid4().hex}"
+    if shared:
+        return shared.rstrip("/")
+    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="keelstar-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path under the shared folder."""
+    folder = f"{shared_folder(spark)}/keelstar-{label}-{uuid.uuid4().hex}"
     _folders_to_remove.get([]).append(folder)
     return folder
 

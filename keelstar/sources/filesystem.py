@@ -43,11 +43,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> bool:
+        return self.create(text.encode())
+
+    def create(self, content: bytes) -> bool:
         """Make the file appear with its whole content and return true, unless it exists already."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _RENAMING:
