@@ -73,8 +73,8 @@ class Words:
         return self.hasher(self.starts, self.ends)
 
     def stem_hashes(self, length: int) -> np.ndarray:
-        """Hashes of the words' first characters, which differ from those of whole words."""
-        return ~self.hasher(self.starts, np.minimum(self.ends, self.starts + length))
+        """Hashes of the words' first characters, which differ from those of whole words and of other lengths."""
+        return self.hasher(self.starts, np.minimum(self.ends, self.starts + length)) + np.uint64(length)
 
     def text_hashes(self) -> np.ndarray:
         return self.hasher(self.text_offsets[:-1], self.text_offsets[1:])

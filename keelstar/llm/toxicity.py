@@ -1,7 +1,8 @@
 """Grade toxicity by cumulative-link ordinal regression over sparse text features.
 
-A text's score is the sum of the weights of the terms in it, and ``P(grade > k) = sigmoid(score - thresholds[k])``.
-All grades share the weights and differ only in their ordered thresholds. Terms are words and word stems.
+A text's score is the weighted sum of its features, and ``P(grade > k) = sigmoid(score - thresholds[k])``. All
+grades share the weights and differ only in their ordered thresholds. Terms are words and word stems, and each
+gives two features: that it occurs at all, and how densely, which tells an abusive use from a stray one.
 """
 
 from __future__ import annotations
@@ -13,24 +14,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelstar.llm.arrays import as_lists, from_lists, owners_of, positions_in, starts_run
+from keelstar.llm.arrays import as_lists, from_lists, owners_of, positions_in
 from keelstar.llm.optimize import minimize
 from keelstar.llm.tasks import store, text_function
 from keelstar.llm.text import Words
 from keelstar.operators.frames import aggregate
 
-_STEM_LENGTH = 4
-_MIN_TERM_DOCUMENTS = 2
-# A term's share of toxic documents is judged as if it had also been seen in this many clean ones.
-_PRIOR_DOCUMENTS = 4
-# For grading flags, a term is abusive if at least this share of the documents that have it are flagged.
+# The rows, columns and values of the cells that are not zero.
+SparseMatrix = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+_STEM_LENGTHS = (5, 7)
+# Density is the root of a term's occurrences per this many words. Shorter texts count as this long.
+_PASSAGE_WORDS = 200
+# A term is used if at least this share of the examples with it are toxic, at this log-likelihood ratio to chance.
+_MIN_TOXIC_SHARE = 0.5
+_MIN_EVIDENCE = 5
+# For grading flags, a term is abusive if at least this share of the examples with it are flagged.
 _ABUSIVE_SHARE = 0.95
 _SLICE_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Term hashes with their weights, and one rising threshold between every two neighbouring ``grades``."""
+    """Term hashes, the weights of their features, and one rising threshold between every two neighbouring ``grades``."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -39,8 +45,8 @@ class SeverityModel:
 
     def grade_probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of each grade."""
-        rows, columns = _present_terms(texts, self.terms)
-        scores = np.bincount(rows, self.weights[columns], len(texts))
+        rows, columns, values = _features(*_known_terms(texts, self.terms))
+        scores = np.bincount(rows, values * self.weights[columns], len(texts))
         return -np.diff(_sigmoid(scores[:, None] - _with_open_ends(self.thresholds)))
 
 
@@ -51,7 +57,7 @@ def fit_severity(
     split_flags_into: int = 1,
     max_examples: int = 30_000,
     max_terms: int = 8192,
-    penalty: float = 0.5,
+    penalty: float = 0.1,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> SeverityModel:
@@ -66,26 +72,29 @@ def fit_severity(
         split_flags_into: if the labels only tell 0 from 1, part the flagged examples into up to this many
             grades by the number of different abusive terms in them.
         max_examples: the most labels to learn from, drawn by a hash of the id.
-        penalty: the lasso penalty on the weights, which are never negative, so that padding hides no abuse.
+        penalty: the lasso penalty on the weights, which are never negative, so that no word excuses another.
     """
     spark = docs.sparkSession
     examples = _examples(docs, labels, grade_column, max_examples, id_column, text_column)
     terms = _telling_terms(examples, max_terms)
 
-    def term_numbers(texts: pa.Array) -> pa.Array:
-        rows, columns = _present_terms(texts, terms)
-        return as_lists(columns.astype(np.int32), np.searchsorted(rows, np.arange(len(texts) + 1)))
+    def sparse_rows(texts: pa.Array) -> pa.Array:
+        rows, *cells = _known_terms(texts, terms)
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        return pa.StructArray.from_arrays([as_lists(values, offsets) for values in cells], ["numbers", "densities"])
 
-    numbered = text_function(spark, term_numbers, "array<int>", _SLICE_BYTES)("text")
-    table = examples.select("text_hash", "grade", numbered.alias("terms")).toArrow().sort_by("text_hash")
-    (columns, offsets), given = from_lists(table["terms"]), table["grade"].to_numpy()
+    returns = "struct<numbers: array<bigint>, densities: array<double>>"
+    described = examples.withColumn("row", text_function(spark, sparse_rows, returns, _SLICE_BYTES)("text"))
+    table = described.select("text_hash", "grade", "row.*").toArrow().sort_by("text_hash")
+    (numbers, offsets), given = from_lists(table["numbers"]), table["grade"].to_numpy()
     rows = owners_of(np.diff(offsets))
     if given.max(initial=0) == 1:
-        given = _graded_flags(rows, columns, given, split_flags_into)
+        given = _graded_flags(rows, numbers, given, split_flags_into)
     grades, levels = np.unique(given, return_inverse=True)
     if len(grades) < 2:
-        return SeverityModel(terms, np.zeros(len(terms)), np.empty(0), np.array([given.max(initial=0)]))
-    return SeverityModel(terms, *fit_cumulative_link(rows, columns, levels, len(terms), penalty), grades)
+        return SeverityModel(terms, np.zeros(2 * len(terms)), np.empty(0), np.array([given.max(initial=0)]))
+    features = _features(rows, numbers, from_lists(table["densities"])[0])
+    return SeverityModel(terms, *fit_cumulative_link(features, levels, 2 * len(terms), penalty), grades)
 
 
 def score_toxicity(
@@ -111,22 +120,22 @@ def score_toxicity(
 
 
 def fit_cumulative_link(
-    rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, width: int, penalty: float, steps: int = 300
+    features: SparseMatrix, levels: np.ndarray, width: int, penalty: float, steps: int = 300
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds that best explain levels 0, 1, ... from the ones at (rows, columns) of a matrix."""
-    cuts = levels.max()
+    """The weights and thresholds that best explain levels 0, 1, ... from ``width`` features."""
+    (rows, columns, values), cuts = features, levels.max()
 
     def unpacked(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return point[:width], np.cumsum(point[width:])
 
     def gradient(point: np.ndarray) -> np.ndarray:
         weights, thresholds = unpacked(point)
-        scores, bounds = np.bincount(rows, weights[columns], len(levels)), _with_open_ends(thresholds)
+        scores, bounds = np.bincount(rows, values * weights[columns], len(levels)), _with_open_ends(thresholds)
         at_least, above = _sigmoid(scores - bounds[levels]), _sigmoid(scores - bounds[levels + 1])
         narrowness = 1 / np.expm1(np.diff(bounds))[levels]
         by_bound = np.bincount(levels, 1 - at_least + narrowness, cuts + 2)
         by_bound -= np.bincount(levels + 1, above + narrowness, cuts + 2)
-        by_weight = np.bincount(columns, (at_least + above - 1)[rows], width) + penalty
+        by_weight = np.bincount(columns, values * (at_least + above - 1)[rows], width) + penalty
         return np.concatenate([by_weight, np.cumsum(by_bound[cuts:0:-1])[::-1]])
 
     # The point holds the weights, the first threshold, and the positive steps to the further ones.
@@ -146,13 +155,17 @@ def _examples(docs: DataFrame, labels: DataFrame, grade: str, most: int, id_colu
 def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
     def all_terms(texts: pa.Array) -> pa.Array:
         hashes, offsets = _terms(texts)
-        return as_lists(hashes, offsets)
+        return as_lists(hashes.ravel(), offsets * hashes.shape[1])
 
     listed = text_function(examples.sparkSession, all_terms, "array<bigint>", _SLICE_BYTES)("text")
     sightings = examples.select("grade", F.explode(F.array_distinct(listed)).alias("term"))
-    counts = aggregate(sightings, ["term"], documents="count(*)", toxic="count_if(grade > 0)")
-    share = F.col("toxic") / (F.col("documents") + _PRIOR_DOCUMENTS)
-    chosen = counts.where(F.col("toxic") >= _MIN_TERM_DOCUMENTS).orderBy(share.desc(), "term").limit(most)
+    counts = store(aggregate(sightings, ["term"], toxic="count_if(grade > 0)", clean="count_if(grade = 0)"), "terms")
+    chance = counts.selectExpr("coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5)").first()[0]
+    toxic, clean = F.col("toxic"), F.col("clean")
+    share = toxic / (toxic + clean)
+    evidence = toxic * F.log(share / chance) + F.coalesce(clean * F.log((1 - share) / (1 - chance)), F.lit(0))
+    telling = counts.where((share >= max(_MIN_TOXIC_SHARE, chance)) & (evidence >= _MIN_EVIDENCE))
+    chosen = telling.orderBy(evidence.desc(), "term").limit(most)
     return np.array([row.term for row in chosen.collect()], np.int64)
 
 
@@ -165,17 +178,24 @@ def _graded_flags(rows: np.ndarray, columns: np.ndarray, flags: np.ndarray, grad
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row of term hashes for each word, and the texts' offsets among the words."""
     words = Words.of(texts)
-    return np.column_stack([words.hashes(), words.stem_hashes(_STEM_LENGTH)]).ravel().view(np.int64), 2 * words.offsets
+    return np.column_stack([words.hashes(), *map(words.stem_hashes, _STEM_LENGTHS)]).view(np.int64), words.offsets
 
 
-def _present_terms(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the number of a known term in it, in order."""
+def _known_terms(texts: pa.Array, known: np.ndarray) -> SparseMatrix:
+    """The density of each known term in each text that has it, in order."""
     hashes, offsets = _terms(texts)
-    columns = positions_in(known, hashes)
-    hits, width = np.flatnonzero(columns >= 0), max(len(known), 1)
-    cells = np.sort((np.searchsorted(offsets, hits, "right") - 1) * width + columns[hits])
-    return np.divmod(cells[starts_run(cells)], width)
+    numbers = positions_in(known, hashes.ravel())
+    hits, width = np.flatnonzero(numbers >= 0), max(len(known), 1)
+    holders = np.searchsorted(offsets, hits // hashes.shape[1], "right") - 1
+    cells, counts = np.unique(holders * width + numbers[hits], return_counts=True)
+    rows, numbers = np.divmod(cells, width)
+    return rows, numbers, np.sqrt(counts / np.maximum(np.diff(offsets)[rows] / _PASSAGE_WORDS, 1))
+
+
+def _features(rows: np.ndarray, numbers: np.ndarray, densities: np.ndarray) -> SparseMatrix:
+    return np.tile(rows, 2), np.append(2 * numbers, 2 * numbers + 1), np.append(np.ones(len(rows)), densities)
 
 
 def _with_open_ends(thresholds: np.ndarray) -> np.ndarray:
