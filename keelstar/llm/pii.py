@@ -1,7 +1,7 @@
 """Find personal data with a conditional random field over word shapes.
 
 Patterns find what has one fixed form. The field reads every line and adds what they miss, such as national
-phone numbers, IPv6 addresses, disguised e-mail addresses, social security numbers and names after a title.
+phone numbers, mistyped cards, IPv6 and disguised e-mail addresses, social security numbers and names after a title.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keelstar.llm.arrays import offsets_of, starts_run
 from keelstar.llm.crf import LinearChainCrf
-from keelstar.llm.pii_patterns import PATTERN_KINDS, Span, is_valid, pattern_spans
+from keelstar.llm.pii_patterns import PATTERN_KINDS, Span, is_plausible, pattern_spans
 from keelstar.llm.tasks import text_function, whole_text
 from keelstar.llm.word_shapes import Tokens
 
@@ -76,7 +76,7 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5000) -> Tagger:
 def find_pii(docs: DataFrame, tagger: Tagger, text_column: str = "text") -> DataFrame:
     """Add ``pii``, the spans (kind, start, end, by_pattern) in each whole text, replacing a column of that name.
 
-    All pattern spans are there. A tagged span is added if it is valid for its kind and overlaps none of them.
+    All pattern spans are there. A tagged span is added if it is plausible for its kind and overlaps none of them.
     Positions count code points from 0 and ends are exclusive. Spans are ordered by kind (email, ip, card, phone,
     then the tagger's others), then by start.
 
@@ -90,7 +90,7 @@ def find_pii(docs: DataFrame, tagger: Tagger, text_column: str = "text") -> Data
         for span in matched:
             is_taken[span.start : span.end] = True
         free = (span for span in tagged if not is_taken[span.start : span.end].any())
-        added = [(*span, False) for span in free if is_valid(span.kind, text[span.start : span.end])]
+        added = [(*span, False) for span in free if is_plausible(span.kind, text[span.start : span.end])]
         return sorted([(*span, True) for span in matched] + added, key=lambda span: (kinds.index(span[0]), span[1]))
 
     def scan(texts: pa.Array) -> pa.Array:

@@ -34,10 +34,13 @@ _HARMLESS = [
     *["version #.#.", "#.#.##", "v#.##", "order ########", "###-#-##-######-#", "pages ###-###", "CC BY-SA #.#."],
     *["*=~~~~~~~~~~~~~~~~~~", '* = "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~"', "AB#CDE#FGH##", "https://*.org/*/###", "@*"],
     *["! ! !", "the ! !", "*. ! *", "* is !", "* at *", "* | * | *", "*$$$ *%%% *&&&", "*.*", "*-*", "*?? *??"],
+    *["! ! ! ! ! !", "!. ! ! ! !", "!. !. ! *", "!. ! *", "! Is ! ! !", "How To ! ! !"],
 ]
+# Words of the forms and lead-ins, which mean nothing by themselves.
+_EVERYDAY_WORDS = "at at at dot com to from is my name number call card host write contact the".split()
 
 
-def starter_examples(spark: SparkSession, rows: int = 1200) -> DataFrame:
+def starter_examples(spark: SparkSession, rows: int = 2000) -> DataFrame:
     """Lines of ``text`` with their ``spans``, the same on every call. Add labelled rows of your own to them."""
     chance = random.Random(0)
     texts, spans = zip(*(_example(chance) for _ in range(rows)))
@@ -62,7 +65,14 @@ def _example(chance: random.Random) -> tuple[str, list[Span]]:
 
 def _filler(chance: random.Random) -> str:
     cases = chance.choices([str.lower, str.title, str.upper], [14, 1, 1], k=chance.randint(0, 3))
-    return "".join(case(_word(chance)) + chance.choices([" ", ", ", ". "], [10, 1, 1])[0] for case in cases)
+    if chance.random() < 0.1:
+        cases = [str.title] * 6
+    words = (case(chance.choice([_word(chance), chance.choice(_EVERYDAY_WORDS)])) for case in cases)
+    return "".join(word + chance.choices([" ", ", ", ". ", f"{_sign(chance)} "], [12, 1, 1, 2])[0] for word in words)
+
+
+def _sign(chance: random.Random) -> str:
+    return chance.choice(["", " "]) + chance.choice(string.punctuation) * chance.randint(1, 3)
 
 
 def _filled(form: str, chance: random.Random) -> str:

@@ -37,22 +37,32 @@ def pattern_spans(text: str) -> list[Span]:
         end = len(text) if end < 0 else end
         for kind, pattern in _PATTERNS.items():
             matches = (match for match in pattern.finditer(text, start, end) if match[1])
-            spans += [Span(kind, *match.span()) for match in matches if is_valid(kind, match[1])]
+            spans += [Span(kind, *match.span()) for match in matches if _is_valid(kind, match[1])]
         start = end
     return spans
 
 
-def is_valid(kind: str, value: str) -> bool:
-    """Whether dotted addresses have parts up to 255, cards 13 to 19 digits that pass Luhn, and phones 9 to 15."""
+def is_plausible(kind: str, value: str) -> bool:
+    """Whether a value can be of its kind.
+
+    An e-mail address has a dot, if only spelt out, and a dotted address four parts up to 255. A card has 13 to 19
+    digits, and a phone number 9 to 15.
+    """
+    if kind == "email":
+        return "." in value[1:-1] or "dot" in value[1:-1].lower()
     if kind == "ip" and ":" not in value:
         parts = [part.lstrip("0").rjust(3, "0") for part in value.split(".")]
         return len(parts) == 4 and all(len(part) == 3 and part.isdigit() and part <= "255" for part in parts)
     digits = _DIGIT.findall(value)
     if kind == "card":
-        return 13 <= len(digits) <= 19 and luhn_sum("".join(digits)) % 10 == 0
+        return 13 <= len(digits) <= 19
     return kind != "phone" or 9 <= len(digits) <= 15
 
 
-def luhn_sum(digits: str) -> int:
+def _is_valid(kind: str, value: str) -> bool:
+    return is_plausible(kind, value) and (kind != "card" or _luhn_sum(_DIGIT.findall(value)) % 10 == 0)
+
+
+def _luhn_sum(digits: list[str]) -> int:
     """The sum of the digits, with every second one from the right doubled and its own digits added."""
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits)))
