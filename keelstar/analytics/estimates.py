@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from keelstar.models.facts import SALES
-from keelstar.operators.frames import aggregate, named
+from keelstar.operators.frames import aggregate, named, stack
 from keelstar.reports.attributes import label_unknown
 from keelstar.reports.star import Star
 
@@ -31,13 +31,16 @@ def distinct_estimates(star: Star, by: Sequence[str] = ("calendar_year", "countr
         orders=f"theta_sketch_agg(xxhash64(order_number), {SKETCH_LOG_SIZE})",
         customers=f"theta_sketch_agg(customer_key, {SKETCH_LOG_SIZE})",
     )
-    return cells.cube(*by).agg(
+    estimates = cells.cube(*by).agg(
         *named(
             line_count="sum(line_count)",
             approx_orders=f"theta_sketch_estimate(theta_union_agg(orders, {SKETCH_LOG_SIZE}))",
             approx_customers=f"theta_sketch_estimate(theta_union_agg(customers, {SKETCH_LOG_SIZE}))",
         )
     )
+    # A cube over no lines lacks even its grand total.
+    with_total = stack([estimates, star.spark.sql("SELECT 0L AS line_count")])
+    return aggregate(with_total, by, **{name: f"coalesce(max({name}), 0)" for name in estimates.drop(*by).columns})
 
 
 def monthly_customer_sketches(star: Star) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -20,7 +19,8 @@ FEATURES = ("recency_days", "total_orders", "revenue")
 CUSTOMERS_PER_TASK = 100_000
 # k-means stops once no centre moves by more than this many standard deviations.
 TOLERANCE = 1e-3
-MAX_ITERATIONS = 300
+FIRST_ITERATIONS = 300
+ATTEMPTS = 10
 
 
 def segment_customers(star: Star) -> DataFrame:
@@ -76,7 +76,11 @@ def _standardised(values: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """The first fit, in the order of seeds, that leaves no cluster empty; nearly always the very first."""
-    kmeans = KMeans(k=clusters, predictionCol="cluster", tol=TOLERANCE, maxIter=MAX_ITERATIONS)
-    fits = (kmeans.setSeed(seed).setInitSteps(2 + seed).fit(points) for seed in count())
-    return next(model for model in fits if all(model.summary.clusterSizes))
+    """The first fit that converges and leaves no cluster empty. Each attempt has a new seed and twice the passes."""
+    for attempt in range(ATTEMPTS):
+        passes = FIRST_ITERATIONS << attempt
+        kmeans = KMeans(k=clusters, predictionCol="cluster", tol=TOLERANCE, maxIter=passes)
+        model = kmeans.setSeed(attempt).setInitSteps(2 + attempt).fit(points)
+        if model.summary.numIter < passes and all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"k-means did not settle on {clusters} segments in {ATTEMPTS} attempts")

@@ -152,3 +152,10 @@ def test_there_are_fewer_segments_only_with_fewer_distinct_customers(spark, tmp_
     data_dir = write_inputs(tmp_path, staged_sales=lines, product_extracts=[product(1)])
     found = rows_of(queries.customer_value_segments(spark, data_dir), "customer_key", "segment")
     assert found == list(enumerate(segments))
+
+
+def test_a_fit_that_runs_out_of_passes_is_never_accepted(spark, data_root, monkeypatch):
+    monkeypatch.setattr("keelstar.analytics.segments.FIRST_ITERATIONS", 1)
+    monkeypatch.setattr("keelstar.analytics.segments.ATTEMPTS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        queries.customer_value_segments(spark, str(data_root / "sf0.01"))
