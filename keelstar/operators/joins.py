@@ -58,6 +58,16 @@ def lookup(
     return _join(salted, replicated.hint(strategy), [*key, "_salt"], how, matching).drop("_salt")
 
 
+def key_set(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The distinct keys of some rows, for semi- and anti-joins with a table that has few rows per key.
+
+    Also tells whether they measure small enough to be broadcast, in which case such joins move none of that table.
+    """
+    keys = materialize(rows.select(*key).distinct(), "keys")
+    strategy = join_strategy(keys)
+    return keys.hint(strategy), strategy == "broadcast"
+
+
 def valid_on(date: str) -> str:
     """The ``matching`` condition of an as-of lookup: the one version of a key that was valid on a date.
 

@@ -9,17 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelstar.functions.dates import year_month
+from keelstar.functions.keys import batch_id
 from keelstar.operators.frames import aggregate
 
 
 @dataclass(frozen=True)
 class Extent:
-    """How many staged rows fall into each yyyyMM month, and the ranges of their batches and stamps."""
+    """How many staged rows fall into each yyyyMM month, and the ranges of their batches and stamps.
+
+    Attributes:
+        has_misnamed_batch: whether any ``batch_id`` is other than its rows' stamp, as the loaders write it.
+    """
 
     rows_per_month: dict[int, int] = field(default_factory=dict)
     batches: tuple[str, str] | None = None
     oldest_load: datetime | None = None
     newest_load: datetime | None = None
+    has_misnamed_batch: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, date: str = "date(loaded_at)") -> Extent:
@@ -40,6 +46,7 @@ class Extent:
             last_batch="max(batch_id)",
             oldest_load="min(oldest_load)",
             newest_load="max(newest_load)",
+            misnamed=f"any(batch_id != {batch_id('oldest_load')} OR batch_id != {batch_id('newest_load')})",
         ).collect()
         if not months:
             return cls()
@@ -48,6 +55,7 @@ class Extent:
             batches=(min(each.first_batch for each in months), max(each.last_batch for each in months)),
             oldest_load=min(each.oldest_load for each in months),
             newest_load=max(each.newest_load for each in months),
+            has_misnamed_batch=any(each.misnamed for each in months),
         )
 
     @property

@@ -1,7 +1,8 @@
 """Maintain the stored facts.
 
 A fact is partitioned by the month of its date. That date is part of its key, so a correction or a late
-row can only meet stored rows of its own month, and a run reads and rewrites just the months it touches.
+row can only meet stored rows of its own month. A run finds those by a join on its own keys, reduces just them
+with the incoming rows, and adds the outcome as new files. Only a file that held one of them is written again.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ from pyspark.sql import DataFrame
 
 from keelstar import tables
 from keelstar.functions.dates import timestamp_literal, year_month
+from keelstar.functions.keys import batch_id
 from keelstar.models.cleaning import typed
 from keelstar.models.facts import MONTH, RETURNS, Fact, accumulated_returns
 from keelstar.operators.dedup import top_per_key
 from keelstar.operators.frames import derive, stack
-from keelstar.operators.joins import lookup
+from keelstar.operators.joins import key_set, lookup
 from keelstar.operators.sizing import source_bytes, write_tasks
 from keelstar.operators.skew import has_hot_key
 from keelstar.plans.extent import Extent
+from keelstar.runtime import materialize
 from keelstar.sources.warehouse import Snapshot, Transaction
 
 Reduce = Callable[[DataFrame], DataFrame]
@@ -37,16 +40,32 @@ def read_fact(snapshot: Snapshot, fact: Fact, months: list[int] | None = None) -
 
 
 def above_watermark(snapshot: Snapshot, fact: Fact, staged: DataFrame) -> DataFrame:
-    """The staged rows stamped after everything in the stored fact, whose greatest stamp is stored with it."""
+    """The staged rows stamped after everything in the stored fact, whose greatest stamp is stored with it.
+
+    Batches are named after their stamp, and unlike the stamp that name lets a Parquet scan skip older loads.
+    Once the fact has met a batch that is named otherwise, all of staging is looked at.
+    """
     watermark = snapshot.mark(fact.table)
-    return staged.where(f"loaded_at > {timestamp_literal(watermark)}") if watermark else staged
+    if not watermark:
+        return staged
+    fresh = staged.where(f"loaded_at > {timestamp_literal(watermark)}")
+    if snapshot.counter(_misnamed(fact)):
+        return fresh
+    return fresh.where(f"batch_id >= {batch_id(timestamp_literal(watermark))}")
 
 
 def rebuild(tx: Transaction, fact: Fact, staged: DataFrame) -> None:
     """Replace the fact by a full refresh from all staged rows."""
     extent = Extent.of(staged, fact.date)
     tx.replace(fact.table, _merged_rows(fact, typed(staged, fact.name), extent, fact.rebuilt), MONTH)
-    tx.set_mark(fact.table, extent.newest_load)
+    tx.set_counter(_rebuilt(fact), tx.serial(fact.table))
+    tx.set_mark(fact.table, None)
+    _note_applied(tx, fact, extent)
+
+
+def last_rebuild(snapshot: Snapshot, fact: Fact) -> int:
+    """The serial of the fact's last full refresh, the only write in which it can lose keys; 0 without one."""
+    return snapshot.counter(_rebuilt(fact))
 
 
 def upsert(tx: Transaction, fact: Fact, staged: DataFrame, reduce: Reduce | None = None) -> Extent:
@@ -99,8 +118,8 @@ def apply_staging(tx: Transaction, fact: Fact, full_refresh: bool = False) -> No
     staging = tables.staging(fact.name)
     if full_refresh:
         rebuild(tx, fact, tx.read(staging))
-    elif not tx.has(fact.table) or tx.counter(_progress(fact)) < tx.serial(staging):
-        upsert(tx, fact, tx.read(staging, since=tx.counter(_progress(fact))))
+    elif not tx.has(fact.table) or staging_applied(tx, fact) < tx.serial(staging):
+        upsert(tx, fact, tx.read(staging, since=staging_applied(tx, fact)))
     mark_staging_applied(tx, fact)
 
 
@@ -109,6 +128,11 @@ def mark_staging_applied(tx: Transaction, fact: Fact) -> None:
     tx.set_counter(_progress(fact), tx.serial(tables.staging(fact.name)))
 
 
+def staging_applied(snapshot: Snapshot, fact: Fact) -> int:
+    """The serial up to which the fact reflects its staging table."""
+    return snapshot.counter(_progress(fact))
+
+
 def pending_changes(fact: Fact, existing: DataFrame, staged: DataFrame) -> DataFrame:
     """What a watermark run would do to an existing fact: its rows, each marked 'insert' or 'replace'."""
     watermark = timestamp_literal(existing.selectExpr("max(loaded_at)").first()[0] or NO_LOAD_YET)
@@ -140,12 +164,32 @@ def side_by_side(
 
 
 def _merge(tx: Transaction, fact: Fact, incoming: DataFrame, extent: Extent, reduce: Reduce | None = None) -> None:
-    """Rewrite the months of ``extent``. Without ``reduce``, incoming rows are at the grain and always win."""
+    """Replace and insert the incoming keys. Without ``reduce``, incoming rows are at the grain and always win."""
     if tx.has(fact.table) and not extent.months:
         return
-    stored = tx.read(fact.table, extent.months) if tx.has(fact.table) else None
-    tx.append(fact.table, _merged_rows(fact, incoming, extent, reduce, stored), MONTH, replacing=extent.months)
+    if tx.has(fact.table) and tx.paths(fact.table, extent.months):
+        _merge_with_stored(tx, fact, incoming, extent, reduce)
+    else:
+        tx.append(fact.table, _merged_rows(fact, incoming, extent, reduce), MONTH)
+    _note_applied(tx, fact, extent)
+
+
+def _merge_with_stored(tx: Transaction, fact: Fact, incoming: DataFrame, extent: Extent, reduce: Reduce | None) -> None:
+    keys, is_broadcast = key_set(incoming, fact.key)
+    stored = tx.read_with_paths(fact.table, extent.months).drop(fact.surrogate_key)
+    matched = materialize(stored.join(keys, list(fact.key), "left_semi"), "matched")
+    files = sorted(row.file_path for row in matched.select("file_path").distinct().collect())
+    rows = _merged_rows(fact, incoming, extent, reduce, matched if files else None)
+    if files:
+        neighbours = tx.read_paths(fact.table, files).join(keys, list(fact.key), "left_anti")
+        rows = stack([rows, neighbours if is_broadcast else neighbours.hint("rebalance", MONTH)])
+    tx.exchange(fact.table, files, rows)
+
+
+def _note_applied(tx: Transaction, fact: Fact, extent: Extent) -> None:
     tx.set_mark(fact.table, max(filter(None, [tx.mark(fact.table), extent.newest_load]), default=None))
+    if extent.has_misnamed_batch:
+        tx.set_counter(_misnamed(fact), 1)
 
 
 def _merged_rows(
@@ -164,3 +208,11 @@ def _merged_rows(
 
 def _progress(fact: Fact) -> str:
     return f"{fact.table} has read"
+
+
+def _rebuilt(fact: Fact) -> str:
+    return f"{fact.table} was rebuilt at"
+
+
+def _misnamed(fact: Fact) -> str:
+    return f"{fact.table} has met misnamed batches"

@@ -31,6 +31,16 @@ class SharedPath:
         """The names in a folder; none if it does not exist."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename a folder that this run has made."""
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self._location} to {target._location}")
+
     def remove(self) -> None:
         """Remove a folder with all that it holds. Only for folders that this run has made."""
         self._fs.delete(self._path, True)
