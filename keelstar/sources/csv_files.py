@@ -101,8 +101,8 @@ def _numbered_blocks(landed: DataFrame, listed: Sequence[str]) -> DataFrame:
     )
     if listed:
         # Scans spell a path without a host as scheme:/path.
-        names = quoted_list(part.replace(":///", ":/", 1) for part in listed)
-        parts = landed.sparkSession.sql(f"SELECT explode(array({names})) AS part")
+        names = [(part.replace(":///", ":/", 1),) for part in listed]
+        parts = landed.sparkSession.createDataFrame(names, "part string")
         blocks = blocks.join(parts, "part", "full").fillna({"line_count": 0})
     blocks = derive(blocks, source_file=r"regexp_replace(part, r'(?<=\.csv)/[^/]*(?<!\.csv)$', '')")
     whole_file = "OVER (PARTITION BY source_file)"

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keelstar.functions.keys import batch_id
 from keelstar.functions.text import quoted, quoted_list
@@ -35,6 +36,7 @@ LINE_COLUMNS = {**LINEAGE, "line_bytes": "binary"}
 _NEXT_FIELD = r'\G(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+)),'
 # A character outside Latin-1, which therefore occurs in no line.
 _SEPARATOR = "␟"
+_MOST_LISTED_IDS = 1000
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,21 @@ class Exports:
         """How a narrow row per file is joined to the lines."""
         return join_strategy(self.files.select("file_id", "source_file"))
 
+    @cached_property
+    def own_lines(self) -> DataFrame:
+        """The lines of these files that are not empty. The files' ids, or else their range, reach the scan."""
+        ids, lines = self.files.select("file_id").dropna(), self.lines.where("length(line_bytes) > 0")
+        some = [row.file_id for row in ids.take(_MOST_LISTED_IDS + 1)]
+        if len(some) <= _MOST_LISTED_IDS:
+            return lines.where(F.col("file_id").isin(some))
+        in_range = lines.where(F.col("file_id").between(*ids.selectExpr("min(file_id)", "max(file_id)").first()))
+        return lookup(in_range, ids, ["file_id"], "left_semi", spread_by=["line_no"], strategy=self.file_join_strategy)
+
+    def lines_with(self, per_file: DataFrame, matching: str) -> DataFrame:
+        """The lines that meet a condition, with the columns of their file's row in ``per_file``."""
+        options = {"matching": matching, "spread_by": ["line_no"], "strategy": self.file_join_strategy}
+        return lookup(self.own_lines, per_file, ["file_id"], "inner", **options)
+
 
 @dataclass(frozen=True)
 class LoadPolicy:
@@ -78,12 +95,9 @@ STRICT = LoadPolicy()
 
 def inspect_headers(exports: Exports, policy: LoadPolicy = STRICT) -> DataFrame:
     """One row per file, comparing its header with its table's fields. ``header_line`` is null without one."""
-    first_lines = aggregate(
-        exports.lines.where("length(line_bytes) > 0"),
-        ["file_id"],
-        header_line="min(line_no)",
-        names=f"split(decode(min_by(line_bytes, line_no), '{ENCODING}'), ',')",
-        data_lines="count(*) - 1",
+    spans = aggregate(exports.own_lines, ["file_id"], header_line="min(line_no)", data_lines="count(*) - 1")
+    first_lines = exports.lines_with(spans, matching="line_no = header_line").selectExpr(
+        *spans.columns, f"split(decode(line_bytes, '{ENCODING}'), ',') AS names"
     )
     files = derive(exports.files, expected=f"coalesce({_field_names(exports)}, array())")
     compared = derive(
@@ -135,7 +149,8 @@ def judge_files(exports: Exports, policy: LoadPolicy = STRICT) -> DataFrame:
         return f"IF(size({fields}) > 0, {label} || ' columns: ' || array_join({fields}, ', '), NULL)"
 
     findings = [
-        "IF(header_line IS NULL, 'the file is missing or empty', NULL)",
+        "IF(file_id IS NULL, 'the run brought no file for this required table', NULL)",
+        "IF(file_id IS NOT NULL AND header_line IS NULL, 'the file is missing or empty', NULL)",
         "IF(size(expected) = 0, 'the file is for none of the tables being loaded', NULL)",
         listing("'lacking'", "lacking_fields"),
         listing("IF(header_ok, 'stripped', 'unknown')", "extra_fields"),
@@ -211,15 +226,7 @@ def _data_lines(exports: Exports, headers: DataFrame) -> DataFrame:
         "run_at AS loaded_at",
         f"{batch_id('run_at')} AS batch_id",
     )
-    lines = lookup(
-        exports.lines.where("length(line_bytes) > 0"),
-        layouts,
-        ["file_id"],
-        "inner",
-        matching="line_no > header_line",
-        spread_by=["line_no"],
-        strategy=exports.file_join_strategy,
-    )
+    lines = exports.lines_with(layouts, matching="line_no > header_line")
     matches = _by_target(exports, lambda target: f"line_text RLIKE {quoted(plainly_good_line(target))}")
     spread = use_all_cores(lines, source_bytes(exports.lines), "line_no")
     decoded = derive(spread, line_text=f"decode(line_bytes, '{ENCODING}')")
