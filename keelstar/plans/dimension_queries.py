@@ -16,6 +16,8 @@ from keelstar.plans.staging import adopt_staged
 from keelstar.sources.inputs import Inputs
 from keelstar.sources.warehouse import Warehouse
 
+_TYPE_1 = MartOptions(overwrite_untracked=True, number_versions=False)
+
 
 def static_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category and subcategory tables of the mart after reloading them, listed together."""
@@ -56,12 +58,12 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer_type1_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension with the latest names, address and other untracked values in every version."""
-    return _built_dimension(Inputs(spark, data_dir), CUSTOMER, overwrite_untracked=True).drop("customer_sk")
+    return _built_dimension(Inputs(spark, data_dir), CUSTOMER, _TYPE_1)
 
 
 def dim_product_type1_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension in which a rename or other correction shows in every version."""
-    return _built_dimension(Inputs(spark, data_dir), PRODUCT, overwrite_untracked=True).drop("product_sk")
+    return _built_dimension(Inputs(spark, data_dir), PRODUCT, _TYPE_1)
 
 
 def customer_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +89,9 @@ def product_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _built_dimension(inputs: Inputs, dimension: VersionedDimension, overwrite_untracked: bool = False) -> DataFrame:
+def _built_dimension(inputs: Inputs, dimension: VersionedDimension, options: MartOptions = MartOptions()) -> DataFrame:
     warehouse = Warehouse.scratch(inputs.spark)
     adopt_staged(warehouse, inputs, [dimension.target])
     with warehouse.transaction() as tx:
-        build_versioned_dimension(tx, dimension, MartOptions(overwrite_untracked=overwrite_untracked))
+        build_versioned_dimension(tx, dimension, options)
     return warehouse.read(tables.mart(dimension.target))

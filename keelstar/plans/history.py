@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from keelstar import tables
 from keelstar.functions.dates import timestamp_literal
 from keelstar.models.dimensions import VersionedDimension
-from keelstar.operators.frames import derive
+from keelstar.operators.dedup import latest_per_key
+from keelstar.operators.frames import derive, stack
 from keelstar.plans.extent import Extent
 from keelstar.sources.warehouse import Snapshot, Transaction
 
@@ -36,7 +37,7 @@ def record_history(tx: Transaction, dimension: VersionedDimension) -> None:
     have to be split, so the history is derived again from all extracts.
     """
     archive, table = tables.extracts(dimension.target), tables.history(dimension.target)
-    progress = f"{table} has read"
+    progress = _progress(table)
     if tx.has(table) and tx.counter(progress) == tx.serial(archive):
         return
     extracts = tx.read(archive, since=tx.counter(progress))
@@ -50,6 +51,22 @@ def record_history(tx: Transaction, dimension: VersionedDimension) -> None:
     tx.set_counter(progress, tx.serial(archive))
 
 
+def record_latest(tx: Transaction, dimension: VersionedDimension) -> None:
+    """Keep each key's latest extract row, so that reports show corrections which open no version."""
+    archive, table = tables.extracts(dimension.target), tables.latest(dimension.target)
+    if tx.has(table) and tx.counter(_progress(table)) == tx.serial(archive):
+        return
+    extracts = tx.read(archive, since=tx.counter(_progress(table)))
+    fresh = extracts.select(dimension.key, *dimension.attributes, "loaded_at")
+    tx.replace(table, latest_per_key(stack([fresh, tx.read(table)]) if tx.has(table) else fresh, [dimension.key]))
+    tx.set_counter(_progress(table), tx.serial(archive))
+
+
+def extracts_recorded(snapshot: Snapshot, dimension: VersionedDimension) -> int:
+    """The serial up to which both the history and the latest rows reflect the extracts."""
+    return min(snapshot.counter(_progress(table(dimension.target))) for table in (tables.history, tables.latest))
+
+
 def merge_outcomes(snapshot: Snapshot, dimension: VersionedDimension, extract: DataFrame) -> DataFrame:
     """The open versions after a merge, each with what that extract did: new, changed, unchanged or absent."""
     seen = extract.select(dimension.key, "loaded_at").distinct()
@@ -69,3 +86,7 @@ def _store(
     rows = derive(dimension.history(extracts, open_versions), status="IF(valid_to IS NULL, 'open', 'closed')")
     tx.append(table, rows, partition_by="status", replacing=["open"] if extend else ["open", "closed"])
     tx.set_mark(table, newest)
+
+
+def _progress(table: str) -> str:
+    return f"{table} has read"

@@ -120,6 +120,11 @@ def history(target: str) -> str:
     return f"history/{target}"
 
 
+def latest(target: str) -> str:
+    """Every key of a versioned dimension as its latest extract describes it."""
+    return f"latest/{target}"
+
+
 def mart(name: str) -> str:
     """A table of the star schema."""
     return f"mart/{name}"
