@@ -4,6 +4,8 @@ Sums of wide decimals go through BigDecimal for every row and triple the width o
 aggregate. Amounts are therefore carried as whole ten-thousandths and turned into decimals last.
 """
 
+from decimal import Decimal
+
 TICKS_PER_UNIT = 10_000
 
 
@@ -25,6 +27,13 @@ def sum_ticks(ticks: str) -> str:
     return f"(sum(({ticks}) div {TICKS_PER_UNIT}) + sum(({ticks}) % {TICKS_PER_UNIT}) * 0.0001)"
 
 
+def scaled(amount: str, scale: int, factor: Decimal) -> str:
+    """An amount with ``scale`` places times a factor, with the factor's places added so that nothing is rounded."""
+    places = max(0, -factor.as_tuple().exponent)
+    # Narrowed first, or Spark would give up decimal places to keep the product within 38 digits.
+    return f"CAST(CAST({amount} AS decimal(26,{scale})) * {factor:f} AS decimal(38,{scale + places}))"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """An unrounded quotient, null where the denominator is zero."""
     return f"try_divide(CAST({numerator} AS double), CAST({denominator} AS double))"

@@ -13,8 +13,13 @@ from keelstar.models.facts import SALES, Fact
 from keelstar.operators.frames import derive
 
 UNKNOWN = "Unknown"
+NOT_GIVEN = "Not given"
 
 DATE_ATTRIBUTES = tuple(date_attributes("day"))
+WEEKDAY_ATTRIBUTES = ("day_of_week", "day_name", "day_short", "is_weekend", "is_weekday")
+DAY_ATTRIBUTES = ("calendar_date", "date_key", "week_number")
+MONTH_ATTRIBUTES = tuple(name for name in DATE_ATTRIBUTES if name not in WEEKDAY_ATTRIBUTES + DAY_ATTRIBUTES)
+OPTIONAL_ATTRIBUTES = ("name_prefix", "gender")
 CATEGORY_ATTRIBUTES = ("subcategory_name", "product_category_key", "category_name")
 PRODUCT_ATTRIBUTES = (*PRODUCT.untracked, *CATEGORY_ATTRIBUTES)
 PRICE_ATTRIBUTES = (*PRODUCT.tracked, "price_ticks", "margin_ticks")
@@ -53,3 +58,9 @@ def label_unknown(rows: DataFrame, attributes: Collection[str]) -> DataFrame:
     """Name the text attributes that could not be reached 'Unknown'."""
     texts = [name for name, data_type in rows.dtypes if name in attributes and data_type == "string"]
     return derive(rows, **{name: f"coalesce({name}, {quoted(UNKNOWN)})" for name in texts})
+
+
+def label_not_given(dimension: DataFrame) -> DataFrame:
+    """Name the optional attributes that a known customer lacks 'Not given', to tell them from unknown customers."""
+    optional = [name for name in OPTIONAL_ATTRIBUTES if name in dimension.columns]
+    return derive(dimension, **{name: f"coalesce({name}, {quoted(NOT_GIVEN)})" for name in optional})

@@ -69,6 +69,13 @@ def year_over_year(star: Star) -> DataFrame:
     )
 
 
+def trends_by(star: Star, by: Sequence[str] = ("country", "category_name")) -> DataFrame:
+    """Every month's totals, changes, prior year and year to date per setting of the attributes; null means all."""
+    forms, followed = ("{}_change", "prior_year_{}", "ytd_{}"), ("revenue", "profit", "orders")
+    over_time = [form.format(name) for form in forms for name in followed]
+    return evaluate(star, ["revenue", "profit", "total_orders", *over_time, "adjusted_profit"], by, all_levels(by))
+
+
 def daily_totals(star: Star) -> DataFrame:
     """Every calendar day with all its attributes and its sales and returns, for weekday and season analysis."""
     daily = evaluate(star.within(star.calendar), ["total_orders", "revenue", "total_returns"], by=["calendar_date"])

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keelstar.functions.money import from_ticks, ratio, sum_ticks
-from keelstar.models.facts import RETURNS, SALES, Fact
+from keelstar.functions.text import quoted
+from keelstar.models.facts import MONTH, RETURNS, SALES, Fact
 from keelstar.operators.distinct import Levels, mark_first_rows
 from keelstar.operators.frames import aggregate, derive, named, stack
-from keelstar.reports.attributes import DATE_ATTRIBUTES, describes, label_unknown, require_attributes
+from keelstar.reports.attributes import DATE_ATTRIBUTES, UNKNOWN, describes, label_unknown, require_attributes
+from keelstar.reports.periods import PERIOD_MEASURES, MonthlySeries
 from keelstar.reports.star import Star
 
 
@@ -42,6 +44,27 @@ class Ratio:
     def sql(self) -> str:
         return ratio(self.numerator, self.denominator)
 
+    @property
+    def totals(self) -> tuple[str, ...]:
+        return self.numerator, self.denominator
+
+
+@dataclass(frozen=True)
+class WhatIf:
+    """Profit, changed by the star's price adjustment times a total with ``scale`` places. Nothing is rounded."""
+
+    moved: str
+    scale: int
+
+    @property
+    def totals(self) -> tuple[str, ...]:
+        return "profit", self.moved
+
+    def sql(self, adjustment: Decimal) -> str:
+        scale = self.scale + max(2, -adjustment.as_tuple().exponent)
+        change = f"CAST({self.moved} AS decimal(26,{self.scale})) * {adjustment:f}"
+        return f"CAST(CAST(profit AS decimal(26,4)) + {change} AS decimal(38,{scale}))"
+
 
 def _money(fact: Fact, per_unit: str, scale: int) -> Total:
     return Total(fact, sum_ticks(f"{fact.quantity} * {per_unit}"), f"decimal(38,{scale})", per_unit)
@@ -62,7 +85,11 @@ RATIOS = {
     "return_rate": Ratio("total_returns", "total_orders"),
     "revenue_per_customer": Ratio("revenue", "unique_customers"),
 }
-MEASURES = (*TOTALS, *RATIOS)
+# Adjusted profit scales the profit itself. Repricing scales the price, so the whole change in revenue is profit.
+WHAT_IFS = {"adjusted_profit": WhatIf("profit", 4), "repriced_profit": WhatIf("revenue", 2)}
+USUAL_ADJUSTMENT = Decimal("0.1")
+_DERIVED = RATIOS | WHAT_IFS | PERIOD_MEASURES
+MEASURES = (*TOTALS, *_DERIVED)
 
 
 def all_levels(by: Sequence[str]) -> Levels:
@@ -76,42 +103,56 @@ def evaluate(star: Star, measures: Sequence[str], by: Sequence[str] = (), levels
     Text attributes that cannot be reached are 'Unknown', and unknown products add no money. Each fact
     is aggregated by itself and only the totals meet, so neither fact multiplies or filters the other.
     Returns have no customer or order; by such attributes, each sales row shows the returns that match
-    its other attributes.
+    its other attributes, and returns that match no sales have a row of their own, with an unknown customer.
+
+    With a period measure, such as ``revenue_change`` or ``ytd_orders``, each combination has a row for every
+    calendar month, and ``year_month`` is added to ``by`` if need be. Slicers on dates then choose which whole
+    months are shown, and hide none from the measures that look back.
 
     Args:
         levels: subsets of ``by`` to total at in one pass. An attribute outside a row's level is null.
     """
     require_attributes(by)
     totals = _totals_behind(measures)
-    facts = [fact for fact in (SALES, RETURNS) if any(total.fact is fact for total in totals.values())]
-    if all(describes(attribute, fact) for attribute in by for fact in facts):
-        combined = stack(_fact_totals(star, fact, totals, by, levels) for fact in facts)
-        if len(facts) > 1:
-            combined = aggregate(combined, [*by, "level"], **{name: f"max({name})" for name in totals})
-    elif levels is None:
-        combined = _sales_with_matching_returns(star, totals, by)
+    if over_time := [name for name in measures if name in PERIOD_MEASURES]:
+        by = list(dict.fromkeys([*by, MONTH]))
+        series = MonthlySeries(star, by, levels)
+        rows = series.measured(_totals(series.all_months, totals, series.by, series.levels), over_time)
     else:
-        raise ValueError("Returns have no customer or order, so they cannot be totalled at levels of such attributes")
-
-    zeros = {name: f"CAST(coalesce({name}, 0) AS {total.data_type})" for name, total in totals.items()}
-    columns = [f"{RATIOS[name].sql} AS {name}" if name in RATIOS else name for name in measures]
-    return derive(combined, **zeros).selectExpr(*by, *columns)
+        rows = _totals(star, totals, by, levels)
+    formulas = {name: measure.sql for name, measure in RATIOS.items()}
+    adjustment = USUAL_ADJUSTMENT if star.price_adjustment is None else star.price_adjustment
+    formulas |= {name: measure.sql(adjustment) for name, measure in WHAT_IFS.items()}
+    return rows.selectExpr(*by, *(f"{formulas.get(name, name)} AS {name}" for name in measures))
 
 
 def _totals_behind(measures: Sequence[str]) -> dict[str, Total]:
     unknown = sorted(set(measures) - set(MEASURES))
     if unknown or not measures:
         raise ValueError(f"Unknown measures {unknown}; choose from {', '.join(MEASURES)}")
-    names = []
-    for name in measures:
-        names += [RATIOS[name].numerator, RATIOS[name].denominator] if name in RATIOS else [name]
-    return {name: TOTALS[name] for name in names}
+    behind = (_DERIVED[name].totals if name in _DERIVED else [name] for name in measures)
+    return {name: TOTALS[name] for names in behind for name in names}
+
+
+def _totals(star: Star, totals: dict[str, Total], by: Sequence[str], levels: Levels | None) -> DataFrame:
+    """The totals of both facts side by side, with the ``level`` of each row."""
+    facts = [fact for fact in (SALES, RETURNS) if any(total.fact is fact for total in totals.values())]
+    if all(describes(attribute, fact) for attribute in by for fact in facts):
+        combined = stack(_fact_totals(star, fact, totals, by, levels) for fact in facts)
+        if len(facts) > 1:
+            combined = aggregate(combined, [*by, "level"], **{name: f"max({name})" for name in totals})
+    else:
+        combined = _sales_with_matching_returns(star, totals, by, levels)
+    zeros = {name: f"CAST(coalesce({name}, 0) AS {total.data_type})" for name, total in totals.items()}
+    return derive(combined, **zeros)
 
 
 def _fact_totals(
     star: Star, fact: Fact, totals: dict[str, Total], by: Sequence[str], levels: Levels | None = None
 ) -> DataFrame:
     """The totals that belong to one fact, with the ``level`` of each row."""
+    if "role_name" in by and any("role_name" not in level for level in levels or []):
+        return _totals_across_roles(star, fact, totals, by, levels)
     own = {name: total for name, total in totals.items() if total.fact is fact}
     prices = {name: total.per_unit for name, total in own.items() if total.per_unit}
     sums = {name: total.sql for name, total in own.items()}
@@ -125,6 +166,19 @@ def _fact_totals(
     return _totals_by(star, rows, sums, by) if levels is None else _totals_at_levels(star, rows, sums, by, levels)
 
 
+def _totals_across_roles(
+    star: Star, fact: Fact, totals: dict[str, Total], by: Sequence[str], levels: Levels
+) -> DataFrame:
+    """Roles overlap, so a level that leaves the role out totals the rows that any role sees, each of them once."""
+    others = [name for name in by if name != "role_name"]
+    per_role = [level for level in levels if "role_name" in level]
+    parts = [_fact_totals(star, fact, totals, by, per_role)] if per_role else []
+    across = [level for level in levels if "role_name" not in level]
+    rows = _fact_totals(star.for_any_role(), fact, totals, others, across if others else None)
+    renumbered = " ".join(f"WHEN {_grouping_id(others, level)} THEN {_grouping_id(by, level)}L" for level in across)
+    return stack([*parts, derive(rows, level=f"CASE level {renumbered} END", role_name="string(NULL)")])
+
+
 def _totals_by(star: Star, rows: DataFrame, sums: dict[str, str], by: Sequence[str]) -> DataFrame:
     if "total_orders" in sums and "unique_customers" in sums and star.facts.orders_together:
         # Spark would copy every row for a second distinct count.
@@ -166,11 +220,27 @@ def _grouping_id(by: Sequence[str], level: Sequence[str]) -> int:
     return sum(1 << bit for bit, attribute in enumerate(reversed(by)) if attribute not in level)
 
 
-def _sales_with_matching_returns(star: Star, totals: dict[str, Total], by: Sequence[str]) -> DataFrame:
+def _sales_with_matching_returns(
+    star: Star, totals: dict[str, Total], by: Sequence[str], levels: Levels | None
+) -> DataFrame:
     shared = [attribute for attribute in by if describes(attribute, RETURNS)]
-    sales = _fact_totals(star, SALES, totals, by)
-    returns = _fact_totals(star, RETURNS, totals, shared).drop("level")
-    if not shared:
-        return sales.withColumns({name: returns.select(name).scalar() for name in returns.columns})
-    returns = returns.withColumnsRenamed({attribute: f"returned_{attribute}" for attribute in shared})
-    return sales.join(returns, F.expr(" AND ".join(f"{name} <=> returned_{name}" for name in shared)), "left")
+    return_levels = {
+        _grouping_id(by, level): tuple(name for name in shared if name in level) for level in levels or [by]
+    }
+    distinct_levels = list(dict.fromkeys(return_levels.values())) if levels and shared else None
+    returns = _fact_totals(star, RETURNS, totals, shared, distinct_levels)
+
+    # Levels that differ only in what returns lack show the same returns.
+    shown_at = ", ".join(f"IF(level = {_grouping_id(shared, own)}, {at}L, NULL)" for at, own in return_levels.items())
+    cell = f"struct({', '.join(['level', *shared])})"
+    returns = derive(derive(returns, level=f"explode(array_compact(array({shown_at})))"), cell=cell)
+    sales = derive(_fact_totals(star, SALES, totals, by, levels), cell=cell)
+
+    def unknown_where_set(attribute: str) -> str:
+        return f"IF(bit_get(level, {len(by) - 1 - by.index(attribute)}) = 0, {quoted(UNKNOWN)}, NULL)"
+
+    texts = [name for name, data_type in sales.select(*by).drop(*shared).dtypes if data_type == "string"]
+    alone = returns.join(sales.select("cell").distinct(), "cell", "left_anti")
+    # Two halves of a full outer join, which itself could be neither broadcast nor split where a cell has many rows.
+    matched = sales.join(returns.drop("level", *shared), "cell", "left")
+    return stack([matched, derive(alone, **{name: unknown_where_set(name) for name in texts})]).drop("cell")

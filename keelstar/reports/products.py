@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelstar.functions.dates import months_later
-from keelstar.functions.money import sum_ticks
+from keelstar.functions.money import scaled, sum_ticks
 from keelstar.models.facts import SALES
 from keelstar.operators.dedup import top_per_key
 from keelstar.operators.frames import aggregate, derive
 from keelstar.operators.periods import on_spine, with_prior_period
 from keelstar.reports.attributes import TODAYS_PRICES
-from keelstar.reports.measures import RATIOS, evaluate
+from keelstar.reports.measures import RATIOS, WHAT_IFS, evaluate
 from keelstar.reports.star import Star
 
+_TARGET_SCALES = {"order_target": 0, "revenue_target": 2, "profit_target": 4}
+
 
 def by_category(star: Star) -> DataFrame:
     """Orders, units and money per category and per subcategory. An order counts in every row it touches."""
@@ -55,19 +57,34 @@ def against_target(star: Star, growth: Decimal = Decimal("0.1")) -> DataFrame:
     monthly = evaluate(star.within(star.calendar), measures, by=["product_key", "year_month"])
     known = monthly.join(star.products(), "product_key")
     compared = with_prior_period(known, "year_month", months_later("year_month", 1), measures, by=["product_key"])
-    places = max(0, -growth.as_tuple().exponent)
+    in_calendar = compared.where(f"year_month div 100 <= {star.calendar.last_year}")
+    targets = _with_targets(in_calendar, [f"prior_{name}" for name in measures], growth)
+    # In its own type, or Spark would round the target to the revenue's two places to compare them.
+    return derive(targets, revenue_met=f"CAST(revenue AS {dict(targets.dtypes)['revenue_target']}) >= revenue_target")
 
-    def target(measure: str, scale: int) -> str:
-        # Narrowed first, or Spark would give up decimal places to keep the product within 38 digits.
-        return f"CAST(CAST(prior_{measure} AS decimal(26,{scale})) * {1 + growth:f} AS decimal(38,{scale + places}))"
 
-    targets = derive(
-        compared.where(f"year_month div 100 <= {star.calendar.last_year}"),
-        order_target=target("total_orders", 0),
-        revenue_target=target("revenue", 2),
-        profit_target=target("profit", 4),
-    )
-    return derive(targets, revenue_met="revenue >= revenue_target").drop(*(f"prior_{name}" for name in measures))
+def product_page(star: Star, product_key: int | None = None, growth: Decimal = Decimal("0.1")) -> DataFrame:
+    """Every calendar month of one or all known products that sold, at the prices of the order dates.
+
+    Beside orders and money stand the targets of ``against_target``, and the profit if prices had differed by
+    the star's price adjustment, or else by 5%. That changes no quantity or target.
+    """
+    star = star.at_historic_prices()
+    if star.price_adjustment is None:
+        star = star.with_price_adjustment(Decimal("0.05"))
+    if product_key is not None:
+        star = star.sliced(product_key=[product_key])
+    actuals = ["total_orders", "revenue", "profit"]
+    priors = ["prior_month_orders", "prior_month_revenue", "prior_month_profit"]
+    months = evaluate(star, [*actuals, *priors, *WHAT_IFS], by=["product_key", "year_month"])
+    named = _with_targets(months, priors, growth).join(star.products("product_name"), "product_key")
+    return named.select("product_key", "year_month", "product_name", *actuals, *_TARGET_SCALES, *WHAT_IFS)
+
+
+def _with_targets(months: DataFrame, priors: Sequence[str], growth: Decimal) -> DataFrame:
+    """Turn the columns with the orders, revenue and profit of the month before into targets."""
+    pairs = zip(_TARGET_SCALES.items(), priors)
+    return derive(months, **{name: scaled(prior, scale, 1 + growth) for (name, scale), prior in pairs}).drop(*priors)
 
 
 def best_seller(star: Star) -> int | None:

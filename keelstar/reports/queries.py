@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -128,16 +129,33 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.most_valuable(Star.over_inputs(spark, data_dir))
 
 
+def product_page_what_if(
+    spark: SparkSession, data_dir: str, product_key: int | None = None, adjustment: Decimal = Decimal("0.05")
+) -> DataFrame:
+    """The months of one or all products at order-date prices, beside targets and the profit at adjusted prices."""
+    return products.product_page(Star.over_inputs(spark, data_dir).with_price_adjustment(adjustment), product_key)
+
+
+def period_measures_by_attribute(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = ("country", "category_name")
+) -> DataFrame:
+    """Monthly change, prior year, year to date and adjusted profit for every setting of some attributes."""
+    return executive.trends_by(Star.over_inputs(spark, data_dir), by)
+
+
 def semantic_measure_query(
     spark: SparkSession,
     data_dir: str,
     measures: Sequence[str] = _OVERVIEW,
-    by: Sequence[str] = ("calendar_year", "continent", "category_name"),
+    by: Sequence[str] = ("role_name", "calendar_year", "category_name", "income_level"),
     slicers: Mapping[str, Sequence[object]] | None = None,
     role: str | None = None,
     historic_prices: bool = True,
 ) -> DataFrame:
-    """Any measures by any attributes, under slicers, a role and a price mode."""
+    """Any measures by any attributes, under slicers, a role and a price mode.
+
+    By default, what each role sees per year, category and income level, at the prices of the order dates.
+    """
     star = Star.over_inputs(spark, data_dir).sliced(**(slicers or {}))
     if role is not None:
         star = star.for_role(role)

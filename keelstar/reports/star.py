@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from keelstar.reports.attributes import (
     TODAYS_PRICES,
     UNKNOWN,
     describes,
+    label_not_given,
     require_attributes,
 )
 from keelstar.reports.star_tables import MartTables, StagedTables, StarTables
@@ -65,6 +67,7 @@ class Star:
 
     Attributes:
         income_cuts: incomes below the first are 'Low', and from the second on 'High'.
+        price_adjustment: the change in prices, as a fraction, that what-if measures suppose, if not their usual one.
     """
 
     spark: SparkSession
@@ -72,7 +75,9 @@ class Star:
     dimensions: StarTables
     calendar: Calendar = CALENDAR
     income_cuts: tuple[int, int] = (40_000, 80_000)
+    price_adjustment: Decimal | None = None
     role: str | None = None
+    granted_only: bool = False
     slicers: Mapping[str, Sequence[object]] = field(default_factory=dict)
     years: Calendar | None = None
     prices_as_of: bool = False
@@ -95,6 +100,10 @@ class Star:
         """Only the fact rows of the territories granted to a role. An unlisted role sees none."""
         return replace(self, role=role)
 
+    def for_any_role(self) -> Star:
+        """Only the fact rows that at least one role may see."""
+        return replace(self, granted_only=True)
+
     def sliced(self, **values: Sequence[object]) -> Star:
         """Only the fact rows whose attributes have one of the given values. Customer slicers leave returns whole."""
         require_attributes(values)
@@ -108,6 +117,10 @@ class Star:
         """Price each fact row as of its own date instead of at today's prices."""
         return replace(self, prices_as_of=True)
 
+    def with_price_adjustment(self, adjustment: Decimal | float) -> Star:
+        """Let the what-if measures suppose that prices change by this fraction."""
+        return replace(self, price_adjustment=Decimal(str(adjustment)))
+
     def with_customers_as_ordered(self) -> Star:
         """Describe customers as they were on the order date instead of as they are today."""
         return replace(self, customers_as_of=True)
@@ -118,11 +131,13 @@ class Star:
         Only the dimensions that the attributes and slicers need are joined.
         """
         slicers = {name: values for name, values in self.slicers.items() if describes(name, fact)}
-        links = list(self._links({*attributes, *slicers}))
+        links = [*self._role_links("role_name" in attributes), *self._links({*attributes, *slicers})]
         early = [link for link in links if self._joins_before_grain(fact, link)]
         late = [link for link in links if link not in early]
 
         stored = rows = self._in_period(fact)
+        for key in _among([PRODUCT.key, CUSTOMER.key], slicers):
+            rows = self.facts.behind(fact, rows, F.col(key).isin(*slicers[key]))
         for link in early:
             rows = link.join(fact, rows, stored)
         rows = _sliced(self.facts.at_grain(fact, rows), slicers, stored.columns)
@@ -183,6 +198,13 @@ class Star:
             rows = rows.where(F.expr(dates[name]).isin(*self.slicers[name]))
         return rows
 
+    def _role_links(self, per_role: bool) -> Iterator[_Link]:
+        """The link that keeps the rows which the roles may see: once in all, or ``per_role`` once for each of them."""
+        if per_role or self.granted_only or self.role is not None or "role_name" in self.slicers:
+            access = _sliced(self.access(), self.slicers, ["role_name"])
+            granted, how = (access, "inner") if per_role else (access.select("territory_key"), "left_semi")
+            yield _Link(*sized(granted), "territory_key", how)
+
     def _links(self, wanted: Collection[str]) -> Iterator[_Link]:
         """The dimensions that hold the wanted attributes, each narrowed to them and sized once for both facts."""
         prices = _among(PRICE_ATTRIBUTES, wanted)
@@ -194,13 +216,11 @@ class Star:
             (self.price_versions, PRODUCT.key, _among(["price_version"], wanted) + historic),
             (customers, CUSTOMER.key, _among(CUSTOMER_ATTRIBUTES, wanted)),
         ]
-        if self.role is not None or "role_name" in wanted:
-            yield _Link(*sized(self.access()), "territory_key", "inner")
         for source, key, attributes in sources:
             if attributes:
                 name = tuple(attributes)
                 if name not in self._sized:
-                    self._sized[name] = _Link(*sized(source(*attributes)), key)
+                    self._sized[name] = _Link(*sized(label_not_given(source(*attributes))), key)
                 yield self._sized[name]
 
     def _joins_before_grain(self, fact: Fact, link: _Link) -> bool:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from keelstar import tables
 from keelstar.models.dimensions import VersionedDimension
 from keelstar.models.facts import SALES, Fact
 from keelstar.operators.dedup import latest_per_key
+from keelstar.operators.joins import lookup
 from keelstar.operators.skew import has_hot_key
+from keelstar.runtime import materialize
 from keelstar.sources.inputs import LOOKUPS, Inputs
 from keelstar.sources.warehouse import Snapshot
 
@@ -27,6 +30,9 @@ class StarTables(Protocol):
     def stored_rows(self, fact: Fact) -> DataFrame:
         """The stored rows behind a fact."""
 
+    def behind(self, fact: Fact, stored: DataFrame, condition: Column) -> DataFrame:
+        """Those stored rows that decide which rows at the grain meet a condition on the fact's own columns."""
+
     def at_grain(self, fact: Fact, stored: DataFrame) -> DataFrame:
         """Stored rows reduced to the fact's grain. Sales keep any columns that were added to them."""
 
@@ -45,9 +51,15 @@ class StarTables(Protocol):
 
 @dataclass(frozen=True)
 class StagedTables:
-    """The star derived from staged input tables as it is read. Nothing is stored."""
+    """The star derived from staged input tables as it is read."""
 
     inputs: Inputs
+    stored_dimensions: Mapping[VersionedDimension, DataFrame] = field(default_factory=dict)
+
+    def with_stored(self, dimension: VersionedDimension) -> StagedTables:
+        """The same tables with a dimension's current rows derived now, for callers that will read them many times."""
+        current = materialize(self.current(dimension), dimension.name)
+        return replace(self, stored_dimensions={**self.stored_dimensions, dimension: current})
 
     @cached_property
     def orders_together(self) -> bool:
@@ -58,6 +70,13 @@ class StagedTables:
         # No report uses these two, and as the last tie-breakers they decide nothing about the other columns.
         return staged.drop("stock_date", "batch_id") if fact is SALES else staged
 
+    def behind(self, fact: Fact, stored: DataFrame, condition: Column) -> DataFrame:
+        if fact is not SALES:
+            return stored
+        # A correction can move a line in or out, so all deliveries of a line that ever met the condition count.
+        lines = stored.where(condition).select(*SALES.key).distinct()
+        return lookup(stored, lines, SALES.key, "left_semi")
+
     def at_grain(self, fact: Fact, stored: DataFrame) -> DataFrame:
         if fact is not SALES:
             return fact.latest(stored)
@@ -65,6 +84,8 @@ class StagedTables:
         return latest_per_key(stored.repartition("order_number") if self.orders_together else stored, SALES.hashed)
 
     def current(self, dimension: VersionedDimension) -> DataFrame:
+        if dimension in self.stored_dimensions:
+            return self.stored_dimensions[dimension]
         return dimension.current(self.inputs.staged(dimension.target))
 
     def versions(self, dimension: VersionedDimension) -> DataFrame:
@@ -91,11 +112,14 @@ class MartTables:
     def stored_rows(self, fact: Fact) -> DataFrame:
         return self.snapshot.read(fact.table, self.months)
 
+    def behind(self, fact: Fact, stored: DataFrame, condition: Column) -> DataFrame:
+        return stored.where(condition)
+
     def at_grain(self, fact: Fact, stored: DataFrame) -> DataFrame:
         return stored
 
     def current(self, dimension: VersionedDimension) -> DataFrame:
-        return self.versions(dimension).where("scd_is_current")
+        return dimension.clean(self.snapshot.read(tables.latest(dimension.target)).drop("loaded_at"))
 
     def versions(self, dimension: VersionedDimension) -> DataFrame:
         return self.snapshot.read(tables.mart(dimension.target))

@@ -79,6 +79,53 @@ def test_a_role_sees_each_row_of_its_territories_once(star, role, orders, return
     assert star.for_role(role).rows(RETURNS).count() == returns
 
 
+def test_overlapping_roles_in_a_slicer_count_a_row_once(star):
+    both = star.sliced(role_name=["Europe", "Poland"])
+    assert rows_of(evaluate(both, ["line_count", "revenue", "total_returns"])) == [(3, 60, 2)]
+    assert rows_of(evaluate(both, ["revenue"], by=["role_name"])) == [("Europe", 60), ("Poland", 20)]
+    assert rows_of(evaluate(star.sliced(role_name=["Poland"]), ["revenue"])) == [(20,)]
+
+
+def test_a_subtotal_over_overlapping_roles_counts_a_row_once(star):
+    by = ["role_name", "country"]
+    assert rows_of(evaluate(star, ["revenue", "total_orders"], by, all_levels(by))) == [
+        (None, None, 60, 2),
+        (None, "Norway", 40, 1),
+        (None, "Poland", 20, 1),
+        ("Europe", None, 60, 2),
+        ("Europe", "Norway", 40, 1),
+        ("Europe", "Poland", 20, 1),
+        ("Poland", None, 20, 1),
+        ("Poland", "Poland", 20, 1),
+    ]
+
+
+def test_a_country_with_only_returns_keeps_them_by_customer_attributes_and_in_subtotals(star):
+    view, by = star.sliced(customer_key=[1], country=["Norway", "Fiji"]), ["country", "occupation"]
+    finest = [("Fiji", "Unknown", 0, 3), ("Norway", "Manual", 1, 2)]
+    assert rows_of(evaluate(view, ["total_orders", "total_returns"], by)) == finest
+    assert rows_of(evaluate(view, ["total_orders", "total_returns"], by, all_levels(by))) == [
+        (None, None, 1, 5),
+        (None, "Manual", 1, 5),
+        ("Fiji", None, 0, 3),
+        finest[0],
+        ("Norway", None, 1, 2),
+        finest[1],
+    ]
+
+
+def test_a_known_customer_without_a_gender_is_not_unknown(star):
+    assert rows_of(evaluate(star, ["line_count"], by=["gender"])) == [("Not given", 4), ("Unknown", 1)]
+
+
+@pytest.mark.parametrize("slicer", [{"year_month": [202404]}, {"calendar_date": [AFTER_THE_CHANGES]}])
+def test_a_date_slicer_hides_no_month_that_a_measure_looks_back_to(star, slicer):
+    view, measures = star.for_role("Europe").sliced(**slicer), ["revenue", "ytd_revenue", "ytd_orders", "ytd_returns"]
+    assert rows_of(evaluate(view, measures, by=["continent", "month_name"])) == [
+        ("Europe", "April", 202404, 20, 60, 2, 2)
+    ]
+
+
 def test_without_rows_totals_are_zero_and_ratios_null(star):
     totals = evaluate(star.for_role("Nobody"), ["revenue", "total_orders", "unique_customers", "return_rate"])
     assert rows_of(totals) == [(Decimal(0), 0, 0, None)]

@@ -11,6 +11,8 @@ from keelstar.models.facts import SALES
 from keelstar.plans.facts import upsert
 from keelstar.reports.measures import evaluate
 from keelstar.reports.star import Star
+from keelstar.sources.exports import inspect_headers
+from keelstar.sources.inputs import Inputs
 from tests.builders import frame, sale
 
 
@@ -60,3 +62,17 @@ def test_a_year_slicer_opens_only_that_year_s_partitions(spark, warehouse, capsy
     lines.explain("formatted")
     assert re.search(r"PartitionFilters: .*year_month.* 2023", capsys.readouterr().out)
     assert [line.order_number for line in lines.collect()] == ["B"]
+
+
+def test_headers_are_found_among_the_wanted_files_only_and_without_a_sort(spark, data_root, capsys):
+    exports = Inputs(spark, str(data_root / "sf0.01")).exports().for_tables("dim_territory")
+    inspect_headers(exports).explain("formatted")
+    plan = capsys.readouterr().out
+    filters = re.findall(r"export_lines.parquet]\nPushedFilters: (.*)", plan)
+    assert filters and all("In(file_id" in pushed for pushed in filters)
+    assert "Sort" not in plan
+
+
+def test_a_named_product_s_lines_are_picked_before_any_shuffle_by_order(star, plan_of):
+    plan = plan_of(evaluate(star.sliced(product_key=[1]), ["units"]))
+    assert plan.index("Exchange hashpartitioning(order_number") < plan.index("LeftSemi") < plan.index("Scan parquet")
