@@ -19,6 +19,7 @@ from keelstar.models.dimensions import VersionedDimension
 from keelstar.models.facts import LINE_KEY, LINE_VALUES, MONTH, SALES, Fact
 from keelstar.operators.dedup import top_per_key
 from keelstar.operators.frames import aggregate, derive, stack
+from keelstar.operators.joins import key_set
 from keelstar.plans.extent import Extent
 from keelstar.plans.facts import side_by_side, upsert
 from keelstar.plans.history import merge_extracts
@@ -27,6 +28,7 @@ from keelstar.quality.loads import LATE_AFTER_DAYS
 from keelstar.reports.measures import evaluate
 from keelstar.reports.star import Star
 from keelstar.reports.star_tables import MartTables
+from keelstar.runtime import materialize
 from keelstar.sources.csv_files import land_exports, raw_lines
 from keelstar.sources.exports import STRICT, LoadPolicy
 from keelstar.sources.warehouse import Transaction, Warehouse
@@ -64,8 +66,11 @@ def pass_distinct_sales(warehouse: Warehouse, staged: DataFrame) -> DataStreamWr
 
     def append_unseen(tx: Transaction, rows: DataFrame) -> None:
         record, extent = [*LINE_KEY, *LINE_VALUES], Extent.of(rows, SALES.date)
-        seen = tx.read(DISTINCT_SALES, extent.months) if tx.has(DISTINCT_SALES) else None
-        both = side_by_side(typed(rows, SALES.name).drop(*tables.STAMP), seen, record, extent, methodcaller("distinct"))
+        incoming, seen = typed(rows, SALES.name).drop(*tables.STAMP), None
+        if tx.has(DISTINCT_SALES):
+            records, _ = key_set(incoming, record)
+            seen = materialize(tx.read(DISTINCT_SALES, extent.months).join(records, record, "left_semi"), "seen")
+        both = side_by_side(incoming, seen, record, extent, methodcaller("distinct"))
         unseen = top_per_key(both, [MONTH, *record], ["is_incoming"], 1).where("is_incoming")
         tx.append(DISTINCT_SALES, unseen.drop("is_incoming", "place"), partition_by=MONTH)
 

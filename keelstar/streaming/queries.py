@@ -13,6 +13,7 @@ from keelstar.plans.facts import read_fact
 from keelstar.plans.history import read_history
 from keelstar.quality.loads import staged_per_file
 from keelstar.reports.star import Star
+from keelstar.reports.star_tables import StagedTables
 from keelstar.runtime import session_setting
 from keelstar.sources.csv_files import written_file_id
 from keelstar.sources.inputs import Inputs
@@ -76,7 +77,8 @@ def stream_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals per day and continent after all staged sales have streamed into them."""
     warehouse, staged = Warehouse.scratch(spark), Inputs(spark, data_dir).read("staged_sales")
-    job = partial(jobs.total_daily_revenue, warehouse, Star.over_inputs(spark, data_dir))
+    static = StagedTables(Inputs(spark, data_dir)).with_stored(PRODUCT)
+    job = partial(jobs.total_daily_revenue, warehouse, Star(spark, facts=static, dimensions=static))
     replay_rows(staged, job, in_time_order(staged))
     return warehouse.read(jobs.DAILY_REVENUE)
 

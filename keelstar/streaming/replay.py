@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from keelstar.functions.dates import timestamp_literal
+from keelstar.operators.frames import derive
 from keelstar.plans.backfill import added_by_each_run
 from keelstar.runtime import scratch_folder, temporary_scratch
 from keelstar.sources.csv_files import write_exports
 from keelstar.sources.exports import Exports
+from keelstar.sources.filesystem import SharedPath
 from keelstar.streaming.sink import drain
 
 INSTALMENTS = 3
@@ -25,12 +27,21 @@ def in_time_order(rows: DataFrame, stamp: str = "loaded_at", instalments: int =
 
 
 def replay_rows(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], instalments: Sequence[str]) -> None:
-    """Run a job over all rows, unchanged. It stops after each instalment and resumes from its checkpoint."""
+    """Run a job over all rows, unchanged, each in the first instalment whose condition it meets.
+
+    The job stops after each instalment and resumes from its checkpoint.
+    """
     spark = rows.sparkSession
     with temporary_scratch(spark):
-        feed = scratch_folder(spark, "feed")
-        for number, condition in enumerate(instalments):
-            rows.where(condition).write.parquet(f"{feed}/{number}")
+        waiting, feed = scratch_folder(spark, "instalments"), scratch_folder(spark, "feed")
+        choices = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(instalments))
+        derive(rows, instalment=f"CASE {choices} END").write.parquet(waiting, partitionBy="instalment")
+        for number in range(len(instalments)):
+            instalment = SharedPath(spark, f"{waiting}/instalment={number}")
+            if instalment.exists():
+                instalment.move_to(SharedPath(spark, f"{feed}/{number}"))
+            else:
+                rows.where("false").write.parquet(f"{feed}/{number}")
             drain(job(spark.readStream.schema(rows.schema).parquet(feed, recursiveFileLookup=True)))
 
 
