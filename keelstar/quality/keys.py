@@ -13,6 +13,7 @@ from keelstar.models.dimensions import VersionedDimension
 from keelstar.models.facts import FACTS, LINE_KEY, LINE_VALUES, SALES, Fact
 from keelstar.operators.frames import aggregate, derive, named, stack
 from keelstar.operators.joins import lookup
+from keelstar.operators.ordering import in_range_chunks
 from keelstar.operators.skew import has_hot_key
 from keelstar.reports.star import Star
 from keelstar.runtime import materialize
@@ -110,9 +111,8 @@ def interval_defects(
 
     A version that opens and ends on one day is never matched by a lookup by date.
     """
-    next_start = f"lead({valid_from}) OVER (PARTITION BY {key} ORDER BY {valid_from}, {valid_to} NULLS LAST)"
     checked = aggregate(
-        derive(history, next_start=next_start),
+        _with_next_start(history.select(key, valid_from, valid_to), key, valid_from, valid_to),
         [key],
         versions="count(*)",
         open_versions=f"count_if({valid_to} IS NULL)",
@@ -123,6 +123,23 @@ def interval_defects(
     return checked.where("open_versions != 1 OR gap_count + overlap_count + same_day_versions > 0")
 
 
+def _with_next_start(history: DataFrame, key: str, valid_from: str, valid_to: str) -> DataFrame:
+    """Add when the key's next version starts. A hot key is cut into range chunks, which are joined up at the cuts."""
+    order = [valid_from, "is_open", valid_to]
+    history = derive(history, is_open=f"{valid_to} IS NULL")
+
+    def next_start(within: str) -> str:
+        return f"lead({valid_from}) OVER (PARTITION BY {within} ORDER BY {', '.join(order)})"
+
+    if not has_hot_key(history, [key]):
+        return derive(history, next_start=next_start(key))
+    chunked = in_range_chunks(history, [key, *order])
+    heads = aggregate(chunked, [key, "chunk"], first_start=f"min({valid_from})")
+    seams = heads.selectExpr(key, "chunk", f"lead(first_start) OVER (PARTITION BY {key} ORDER BY chunk) AS resumes_at")
+    joined = lookup(chunked, seams.where("resumes_at IS NOT NULL"), [key, "chunk"])
+    return derive(joined, next_start=f"coalesce({next_start(f'{key}, chunk')}, resumes_at)")
+
+
 def _suspects(rows: DataFrame, key: Sequence[str], condition: str) -> DataFrame:
     """The rows that meet a condition over the window ``same_key``, or all rows if a key is too hot for a window."""
     if has_hot_key(rows, key):

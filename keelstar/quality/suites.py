@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from keelstar import tables
 from keelstar.functions.dates import timestamp_literal, utc_now
 from keelstar.functions.text import quoted_list
+from keelstar.models.star_schema import OPTIONAL_COLUMNS, STAR_COLUMNS, TEXT_LIMITS
 from keelstar.operators.frames import derive, stack
 from keelstar.quality.data_tests import (
     DataTest,
@@ -25,7 +26,6 @@ from keelstar.quality.data_tests import (
     run_tests,
     unique,
 )
-from keelstar.sources.layouts import LAYOUTS
 from keelstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,12 +67,11 @@ MART_TESTS = (
 )
 
 _LOOKUP_KEYS = ((tables.CATEGORY_TABLE, "product_category_key"), (tables.SUBCATEGORY_TABLE, "product_subcategory_key"))
-_FIELDS = [(target, field) for target, fields in LAYOUTS.items() for field in fields]
+_COLUMNS = [(table, column) for table, columns in STAR_COLUMNS.items() for column in columns]
 
 # What a database would enforce and Parquet does not, beyond the nightly tests' keys and links.
 CONSTRAINT_TESTS = (
     *(unique(table, column) for table, column in _LOOKUP_KEYS),
-    *(not_null(table, column) for table, column in _LOOKUP_KEYS),
     unique(_CUSTOMER, "customer_key", "scd_version"),
     unique(_PRODUCT, "product_key", "scd_version"),
     Unique("one_current_version:dim_customer", _CUSTOMER, ("customer_key",), where="scd_is_current"),
@@ -80,8 +79,8 @@ CONSTRAINT_TESTS = (
     relationship(tables.SUBCATEGORY_TABLE, "product_category_key", Parent(*_LOOKUP_KEYS[0])),
     relationship(_PRODUCT, "product_subcategory_key", Parent(*_LOOKUP_KEYS[1])),
     relationship(_RETURNS, "product_key", _CURRENT_PRODUCTS),
-    *(not_null(tables.mart(target), field.column) for target, field in _FIELDS if not field.nullable),
-    *(max_length(tables.mart(target), field.column, field.max_length) for target, field in _FIELDS if field.max_length),
+    *(not_null(table, column) for table, column in _COLUMNS if column not in OPTIONAL_COLUMNS),
+    *(max_length(table, column, TEXT_LIMITS[column]) for table, column in _COLUMNS if column in TEXT_LIMITS),
 )
 
 # The data dictionary's value ranges, code lists and length limits, by target table and column.
