@@ -9,6 +9,7 @@ from keelstar.functions.dates import utc_now
 from keelstar.models.facts import SALES
 from keelstar.plans.facts import apply_staging, read_fact
 from keelstar.plans.jobs import load_files
+from keelstar.plans.required_files import check_runs
 from keelstar.plans.staging import log_attempts, quarantine_bad_lines, stage_exports
 from keelstar.quality.loads import staged_per_file
 from keelstar.runtime import scratch_folder
@@ -91,3 +92,8 @@ def sales_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{scratch_folder(spark, 'export')}/fact_sales"
     write_batches(Inputs(spark, data_dir).read("staged_sales"), "fact_sales", folder)
     return read_batch_lines(spark, "fact_sales", folder)
+
+
+def required_files_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run brings a valid file for every table that its kind of load requires."""
+    return check_runs(Warehouse.scratch(spark), Inputs(spark, data_dir).exports())

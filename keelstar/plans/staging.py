@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keelstar import tables
 from keelstar.functions.dates import timestamp_literal, utc_now
@@ -30,13 +32,10 @@ def adopt_staged(warehouse: Warehouse, inputs: Inputs, targets: Iterable[str]) -
 
 
 def not_yet_loaded(snapshot: Snapshot, exports: Exports) -> Exports:
-    """The files without a success in the load log. Rejected files are tried again."""
+    """The files whose rows the warehouse lacks: new or rejected ones, and those whose rows a baseline has replaced."""
     if not snapshot.has(tables.LOAD_LOG):
         return exports
-    identity = ["file_id", "source_file", "target_table"]
-    loaded = snapshot.read(tables.LOAD_LOG).where("load_status = 'success'").select(*identity)
-    waiting = materialize(exports.files.join(loaded, identity, "left_anti"), "waiting-files")
-    return Exports(waiting, exports.lines, exports.targets)
+    return replace(exports, files=materialize(_not_held(snapshot, exports.files), "waiting-files"))
 
 
 def stage_exports(tx: Transaction, exports: Exports, policy: LoadPolicy = STRICT, baseline: bool = False) -> DataFrame:
@@ -54,7 +53,14 @@ def stage_exports(tx: Transaction, exports: Exports, policy: LoadPolicy = STRICT
         verdicts = _without_superseded_runs(verdicts, newest_runs)
 
     def stage(target: str) -> None:
-        rows = typed_rows(exports, verdicts.where("accepted"), target, policy)
+        accepted = verdicts.where("accepted")
+        rows = typed_rows(exports, accepted, target, policy)
+        if target in tables.VERSIONED_TARGETS:
+            if baseline and tx.has(tables.LOAD_LOG):
+                # Extracts outlive a baseline, so one that is repeated must not add its own again.
+                _archive(tx, target, typed_rows(exports, _not_held(tx, accepted), target, policy))
+            else:
+                rows = _archive(tx, target, rows)
         if target in tables.FACT_TARGETS and not baseline:
             tx.append(tables.staging(target), rows)
         else:
@@ -109,12 +115,25 @@ def report_rows(attempts: DataFrame) -> None:
             log.info("%s: %d files loaded, %d rejected, %d rows", *table)
 
 
+def _not_held(snapshot: Snapshot, files: DataFrame) -> DataFrame:
+    identity = ["file_id", "source_file", "target_table"]
+    successes = snapshot.read(tables.LOAD_LOG).where("load_status = 'success'")
+    replacing = successes.where(f"load_type = 'full' AND target_table NOT IN {tables.VERSIONED_TARGETS}")
+    # One row per target table.
+    baselines = F.broadcast(aggregate(replacing, ["target_table"], baseline_id="max(log_id)"))
+    held = successes.join(baselines, "target_table", "left").where("log_id >= coalesce(baseline_id, log_id)")
+    return files.join(held.select(*identity), identity, "left_anti")
+
+
+def _archive(tx: Transaction, target: str, rows: DataFrame) -> DataFrame:
+    """Add rows to a dimension's extracts and return them as stored."""
+    archive = tables.extracts(target)
+    before = tx.serial(archive)
+    tx.append(archive, rows)
+    return tx.read(archive, since=before)
+
+
 def _replace_staging(tx: Transaction, target: str, rows: DataFrame, newest_run: datetime, baseline: bool) -> None:
-    if target in tables.VERSIONED_TARGETS:
-        archive = tables.extracts(target)
-        before = tx.serial(archive)
-        tx.append(archive, rows)
-        rows = tx.read(archive, since=before)
     table = tables.staging(target)
     # An old file that was repaired and loaded late must not displace a newer extract.
     if baseline or newest_run >= (tx.mark(table) or datetime.min):

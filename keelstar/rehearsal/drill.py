@@ -9,7 +9,7 @@ from keelstar.models.facts import SALES
 from keelstar.operators.frames import aggregate, derive
 from keelstar.operators.joins import lookup
 from keelstar.operators.periods import on_spine
-from keelstar.plans.jobs import run_incremental_load
+from keelstar.plans.jobs import load_files, refresh_facts
 from keelstar.sources.exports import STRICT, Exports, LoadPolicy
 from keelstar.sources.warehouse import Warehouse
 
@@ -21,7 +21,8 @@ def rehearse_load(exports: Exports, products: DataFrame, policy: LoadPolicy = ST
     and ``orphan_rows`` those among them whose product is not one of ``products``.
     """
     warehouse = Warehouse.scratch(products.sparkSession)
-    attempts = run_incremental_load(warehouse, exports.for_tables(SALES.name), policy)
+    attempts = load_files(warehouse, exports.for_tables(SALES.name), policy)
+    refresh_facts(warehouse)
 
     delivery = [*SALES.key, "loaded_at"]
     known = derive(products.select("product_key"), is_known="true")
