@@ -1,6 +1,6 @@
 """Load, build, test and query a retail warehouse.
 
-The exit status is 1 if a file was rejected or a data test failed, so that a scheduler notices.
+The exit status is 1 if a file was rejected or absent, or a data test failed, so that a scheduler notices.
 """
 
 from __future__ import annotations

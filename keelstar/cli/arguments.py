@@ -75,12 +75,15 @@ def star_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--role", help="see only the territories granted to this role")
     parser.add_argument("--where", action="append", default=[], type=_slicer, help="a slicer as ATTRIBUTE=VALUE")
     parser.add_argument("--historic-prices", action="store_true", help="use the prices of each row's own date")
+    parser.add_argument("--price-adjustment", type=float, help="the price change that what-ifs suppose, such as 0.05")
     _years_argument(parser)
 
 
 def star(spark: SparkSession, args: Namespace) -> Star:
     slicers = {name: [value for other, value in args.where if other == name] for name, _ in args.where}
     view = Star.over_mart(Warehouse(spark, args.warehouse).snapshot(), calendar=Calendar(*args.years)).sliced(**slicers)
+    if args.price_adjustment is not None:
+        view = view.with_price_adjustment(args.price_adjustment)
     if args.role is not None:
         view = view.for_role(args.role)
         if view.grants().isEmpty():

@@ -19,9 +19,10 @@ from keelstar.cli.arguments import (
 )
 from keelstar.functions.dates import utc_now
 from keelstar.models.facts import FACTS
-from keelstar.plans import jobs
+from keelstar.plans import jobs, maintenance
 from keelstar.plans.backfill import backfill
-from keelstar.plans.publish import publish_fact
+from keelstar.plans.publish import publish_mart
+from keelstar.plans.required_files import check_runs
 from keelstar.rehearsal.files import trial_exports
 from keelstar.reports.star import Star
 from keelstar.sources.csv_files import read_exports, write_batches, write_exports
@@ -66,6 +67,12 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, "publish", publish, warehouse_argument)
     parser.add_argument("url", help="the JDBC URL of the database")
 
+    parser = add_command(commands, "check-files", check_files, warehouse_argument, exports_argument)
+    parser.add_argument("--full", action="store_true", help="the exports are meant for a full load")
+
+    add_command(commands, "prune", prune, warehouse_argument, arguments.output_arguments)
+    add_command(commands, "compact", compact, warehouse_argument)
+
     parser = add_command(commands, "trial-files", trial_files, warehouse_argument)
     parser.add_argument("folder", help="a new folder")
     parser.add_argument("--orders", type=int, default=100, help="orders per file")
@@ -139,9 +146,28 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Bring both facts up to date in a relational database."""
-    for fact in FACTS.values():
-        publish_fact(Warehouse(spark, args.warehouse), Database(spark, args.url), fact)
+    """Bring the whole star schema up to date in a relational database."""
+    publish_mart(Warehouse(spark, args.warehouse), Database(spark, args.url))
+
+
+def check_files(spark: SparkSession, args: Namespace) -> int:
+    """Check, without loading them, that the exports hold a valid file for every table that their load requires."""
+    exports = read_exports(spark, args.exports, load_type="full" if args.full else None)
+    runs = check_runs(Warehouse(spark, args.warehouse), exports)
+    runs.orderBy("load_type", "target_table").show(truncate=False)
+    return 0 if runs.selectExpr("every(run_passed)").first()[0] else 1
+
+
+def prune(spark: SparkSession, args: Namespace) -> None:
+    """Remove superseded and repeated deliveries from fact staging, and report what each batch keeps."""
+    batches = maintenance.prune_staging(Warehouse(spark, args.warehouse))
+    arguments.deliver(batches.orderBy("target_table", "batch_id"), args)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that loads and micro-batches have added to each table."""
+    for table, merged in maintenance.compact(Warehouse(spark, args.warehouse)).items():
+        log.info("%s: merged %d folders and files", table, merged)
 
 
 def trial_files(spark: SparkSession, args: Namespace) -> None:
@@ -151,7 +177,10 @@ def trial_files(spark: SparkSession, args: Namespace) -> None:
 
 
 def _status(attempts: DataFrame) -> int:
-    rejected = attempts.where("load_status != 'success'").take(_REJECTIONS_SHOWN)
-    for attempt in rejected:
+    rejected = attempts.where("load_status != 'success'")
+    shown = rejected.take(_REJECTIONS_SHOWN)
+    for attempt in shown:
         log.error("Rejected %s: %s", attempt.source_file, attempt.log_message)
-    return 1 if rejected else 0
+    if len(shown) == _REJECTIONS_SHOWN:
+        log.error("%d files were rejected in all; the load log lists them", rejected.count())
+    return 1 if shown else 0

@@ -73,7 +73,7 @@ def show_log(spark: SparkSession, args: Namespace) -> None:
 
 
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that no table uses any more. They can be removed while no job is running."""
+    """List the folders and files that no table uses any more. They can be removed while no job is running."""
     for path in Warehouse(spark, args.warehouse).snapshot().superseded_paths():
         print(path)
 

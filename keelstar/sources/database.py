@@ -10,8 +10,11 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from keelstar.operators.frames import derive
 from keelstar.tables import Columns
 
+URL_SETTING = "spark.keelstar.database.url"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -27,6 +30,12 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def configured(cls, spark: SparkSession, url: str | None = None) -> Database:
+        """The database at ``url``, else the one that the session's ``URL_SETTING`` names, else an in-process one."""
+        url = url or spark.conf.get(URL_SETTING, None)
+        return cls(spark, url) if url else cls.in_process(spark)
+
     @classmethod
     def in_process(cls, spark: SparkSession) -> Database:
         """A new in-memory Derby database. Only this JVM sees it, so it serves local mode only."""
@@ -36,31 +45,25 @@ class Database:
         return cls(spark, f"jdbc:derby:memory:keelstar{uuid.uuid4().hex};create=true")
 
     def create_table(self, table: str, columns: Columns, primary_key: str) -> None:
-        """Create a table from SQL column types unless it exists. No column allows nulls."""
+        """Create a table from SQL column definitions, such as ``VARCHAR(20) NOT NULL``, unless it exists."""
         with self._transaction() as connection:
             if not _has_table(connection, table):
-                _execute(connection, f'CREATE TABLE "{table}" ({_definitions(columns)}, PRIMARY KEY ("{primary_key}"))')
+                _create(connection, table, columns, primary_key)
 
     def replace_by_key(self, table: str, columns: Columns, key: str, rows: DataFrame) -> None:
-        """Delete the table's rows that share a key with ``rows`` and insert those, in one transaction.
-
-        Executors fill a work table in parallel, and the database moves the rows over. A task that is
-        retried may leave its rows there twice, which is why they are taken distinct.
-        """
-        work = f"{table}_load_{uuid.uuid4().hex[:12]}"
-        names = ", ".join(f'"{column}"' for column in columns)
-        with self._transaction() as connection:
-            _execute(connection, f'CREATE TABLE "{work}" ({_definitions(columns)})')
-        try:
-            writer = rows.select(*columns).write.format("jdbc").options(**self.options)
-            writer.save(mode="append", url=self.url, dbtable=f'"{work}"', numPartitions=self.connections)
-            with self._transaction() as connection:
-                _execute(connection, f'CREATE INDEX "{work}_key" ON "{work}" ("{key}")')
-                _execute(connection, f'DELETE FROM "{table}" WHERE "{key}" IN (SELECT "{key}" FROM "{work}")')
-                _execute(connection, f'INSERT INTO "{table}" ({names}) SELECT DISTINCT {names} FROM "{work}"')
-        finally:
-            with self._transaction() as connection:
-                _execute(connection, f'DROP TABLE "{work}"')
+        """Delete the table's rows that share a key with ``rows`` and insert those, in one transaction."""
+        with self._work_table(table, columns, rows) as (work, insert), self._transaction() as connection:
+            _execute(connection, f'CREATE INDEX "{work}_key" ON "{work}" ("{key}")')
+            _execute(connection, f'DELETE FROM "{table}" WHERE "{key}" IN (SELECT "{key}" FROM "{work}")')
+            _execute(connection, insert)
+
+    def replace_table(self, table: str, columns: Columns, primary_key: str, rows: DataFrame) -> None:
+        """Create a table anew with just these rows. That is one transaction wherever DDL is transactional."""
+        with self._work_table(table, columns, rows) as (_, insert), self._transaction() as connection:
+            if _has_table(connection, table):
+                _execute(connection, f'DROP TABLE "{table}"')
+            _create(connection, table, columns, primary_key)
+            _execute(connection, insert)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table, read in parallel over ranges of a numeric or date column if one is named."""
@@ -77,7 +80,32 @@ class Database:
         return rows.selectExpr(*(f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in rows.dtypes))
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(fetchsize=10_000).options(url=self.url, **self.options)
+        reader = self.spark.read.format("jdbc").options(fetchsize=10_000, preferTimestampNTZ=True)
+        return reader.options(url=self.url, **self.options)
+
+    @contextmanager
+    def _work_table(self, table: str, columns: Columns, rows: DataFrame) -> Iterator[tuple[str, str]]:
+        """A table that the executors have filled in parallel, and the statement that moves its rows over.
+
+        A task that is retried may leave its rows there twice, which is why they are taken distinct. Spark sends
+        a null text as a large object, which some databases refuse, so such nulls travel as a flag.
+        """
+        work = f"{table}_load_{uuid.uuid4().hex[:12]}"
+        optional = [name for name, kind in columns.items() if "CHAR" in kind and not kind.endswith("NOT NULL")]
+        flags = {f"{name}_given": f"int({name} IS NOT NULL)" for name in optional}
+        plain = {name: f'"{name}"' for name in columns}
+        restored = plain | {name: f'CASE WHEN "{name}_given" = 1 THEN "{name}" END' for name in optional}
+        names, values = ", ".join(plain.values()), ", ".join(restored.values())
+        with self._transaction() as connection:
+            _create(connection, work, {**columns, **dict.fromkeys(flags, "INTEGER")})
+        try:
+            flagged = derive(rows.select(*columns), **flags, **{name: f"coalesce({name}, '')" for name in optional})
+            writer = flagged.write.format("jdbc").options(**self.options)
+            writer.save(mode="append", url=self.url, dbtable=f'"{work}"', numPartitions=self.connections)
+            yield work, f'INSERT INTO "{table}" ({names}) SELECT DISTINCT {values} FROM "{work}"'
+        finally:
+            with self._transaction() as connection:
+                _execute(connection, f'DROP TABLE "{work}"')
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
@@ -98,8 +126,10 @@ class Database:
             connection.close()
 
 
-def _definitions(columns: Columns) -> str:
-    return ", ".join(f'"{name}" {sql_type} NOT NULL' for name, sql_type in columns.items())
+def _create(connection: JavaObject, table: str, columns: Columns, primary_key: str | None = None) -> None:
+    definitions = [f'"{name}" {definition}' for name, definition in columns.items()]
+    constraints = [f'PRIMARY KEY ("{primary_key}")'] if primary_key else []
+    _execute(connection, f'CREATE TABLE "{table}" ({", ".join(definitions + constraints)})')
 
 
 def _has_table(connection: JavaObject, table: str) -> bool:

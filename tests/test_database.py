@@ -5,13 +5,14 @@ from py4j.protocol import Py4JJavaError
 
 from keelstar import tables
 from keelstar.models.facts import SALES
-from keelstar.plans.facts import upsert
-from keelstar.plans.publish import PUBLISHED_COLUMNS, publish_fact, read_published
+from keelstar.models.star_schema import STAR_COLUMNS
+from keelstar.plans.facts import rebuild, upsert
+from keelstar.plans.publish import publish_fact, read_published
 from keelstar.sources.database import Database
 from tests.builders import frame, sale
 from tests.comparison import rows_of
 
-COLUMNS = {"key": "BIGINT", "amount": "BIGINT"}
+COLUMNS = {"key": "BIGINT NOT NULL", "amount": "BIGINT NOT NULL"}
 
 
 @pytest.fixture
@@ -43,6 +44,19 @@ def test_the_database_follows_the_stored_fact(spark, warehouse, database):
         with warehouse.transaction() as tx:
             upsert(tx, SALES, frame(spark, tables.SALES, rows))
         publish_fact(warehouse, database, SALES)
-    stored = rows_of(warehouse.read(SALES.table), *PUBLISHED_COLUMNS[SALES.name])
+    stored = rows_of(warehouse.read(SALES.table), *STAR_COLUMNS[SALES.table])
     assert len(stored) == 3
     assert rows_of(read_published(database, SALES)) == stored
+
+
+def test_a_rebuild_leaves_no_stale_key_and_a_long_text_is_not_cut(spark, warehouse, database):
+    long_number = "ø" * 30 + "  "
+    for step, order, expected in [
+        (upsert, "A", ["A"]),
+        (rebuild, "B", ["B"]),
+        (upsert, long_number, ["B", long_number]),
+    ]:
+        with warehouse.transaction() as tx:
+            step(tx, SALES, frame(spark, tables.SALES, [sale(order)]))
+        publish_fact(warehouse, database, SALES)
+        assert rows_of(read_published(database, SALES), "order_number") == [(each,) for each in expected]
