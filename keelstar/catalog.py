@@ -17,7 +17,6 @@ from keelstar.models import queries as model_queries
 from keelstar.plans import dimension_queries, fact_queries, ingest_queries, job_queries
 from keelstar.quality import keys
 from keelstar.quality import queries as quality_queries
-from keelstar.rehearsal import queries as rehearsal_queries
 from keelstar.reports import customers, details, executive, products, regions
 from keelstar.reports import queries as report_queries
 from keelstar.reports.star import Star
@@ -35,7 +34,6 @@ _MODULES = (
     report_queries,
     streaming_queries,
     analytics_queries,
-    rehearsal_queries,
 )
 
 QUERIES: dict[str, Query] = {
@@ -50,6 +48,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "kpi_slicer_totals": executive.slicer_totals,
     "monthly_trend_mom": executive.month_over_month,
     "monthly_yoy_ytd": executive.year_over_year,
+    "period_measures_by_attribute": executive.trends_by,
     "daily_sales_calendar": executive.daily_totals,
     "role_kpis": executive.kpis_per_role,
     "orders_by_category": products.by_category,
@@ -57,6 +56,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "high_return_products": products.often_returned,
     "product_vs_target": products.against_target,
     "product_drillthrough": products.drill_through,
+    "product_page_what_if": products.product_page,
     "price_what_if": products.price_scenarios,
     "revenue_current_vs_as_of": products.current_against_historic_prices,
     "sales_by_geography": regions.by_geography,
