@@ -212,7 +212,8 @@ def _require_supported(settings: dict) -> None:
     if model["type"] != "BPE" or last_step.get("type") != "ByteLevel":
         raise ValueError("Only byte-level BPE tokenizers are supported.")
     options = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
-    options += [name for token in settings["added_tokens"] for name in ("single_word", "lstrip", "rstrip") if token[name]]
+    for token in settings["added_tokens"]:
+        options += [name for name in ("single_word", "lstrip", "rstrip") if token[name]]
     if last_step["add_prefix_space"]:
         options.append("add_prefix_space")
     if settings["decoder"] and settings["decoder"]["type"] != "ByteLevel":

@@ -14,8 +14,8 @@ from keelstar.llm.pii_patterns import Span
 _FORMS = {
     "email": ["*@*.com", "*.*@*.org", "*.##@*#.*.com", "!_!@*-*.net", "*###@*.*.*", "* [at] * [dot] com", "*(at)*.org"],
     "ip": ["^.^.^.^", "^.^.^.^", "~~~~:~~~:~~~~:~:~~~~:~~~~:~~~:~~~~", "2001:db8:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~"],
-    "card": ["################", "###############", "#### #### #### ####", "####-####-####-####", "####.####.####.####"],
-    "phone": ["+# (###) ###-####", "+## ## #### ####", "+###########", "(###) ###-####", "###-###-####", "###.###.####"],
+    "card": ["#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "####.####.####.####"],
+    "phone": ["+# (###) ###-####", "+## ## #### ####", "+##########", "(###) ###-####", "###-###-####", "###.###.####"],
     "ssn": ["###-##-####"],
     "name": ["!", "! !", "! !-!"],
 }

@@ -47,7 +47,7 @@ def text_function(
 
 
 def supply_package(spark: SparkSession) -> None:
-    """Let executors import this package even where it is not installed. One submitted as an archive is there already."""
+    """Let executors import this package where it is not installed. One submitted as an archive is there already."""
     root = Path(keelstar.__file__).parent
     if spark.sparkContext in _supplied_contexts or not root.is_dir():
         return

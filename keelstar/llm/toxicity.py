@@ -36,7 +36,7 @@ _SLICE_BYTES = 1024 * 1024
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Term hashes, the weights of their features, and one rising threshold between every two neighbouring ``grades``."""
+    """Term hashes, the weights of their features, and a rising threshold between each two neighbouring ``grades``."""
 
     terms: np.ndarray
     weights: np.ndarray
