@@ -59,8 +59,9 @@ def similar_classes(items: DataFrame, similarity: Similarity) -> DataFrame:
         items: rows of ``id`` and ``content``, where the id is a hash of the content. Rows may repeat.
     """
     circles = store(_circles(shared_buckets(items, similarity.sign, similarity.banding)), "circles")
-    # Adaptive execution splits a much repeated item in this join, and the copies are combined before they move on.
-    contents = store(items.join(circles.select("id").hint("shuffle_hash"), "id", "left_semi").distinct(), "contents")
+    wanted = items.join(circles.select("id").hint("shuffle_hash"), "id", "left_semi")
+    # Grouping by a struct does not rest on the join's partitioning, so adaptive execution may split a hot item there.
+    contents = store(wanted.selectExpr("struct(id, content) AS item").distinct().select("item.*"), "contents")
 
     with_leaders = circles.selectExpr("id", "id AS node", "xxhash64(leader, part) AS tile", "id = leader AS held")
     classes = connected_components(_verified(with_leaders, contents, similarity))
