@@ -10,10 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstar.llm.arrays import mix, odd_factors, offsets_of, ranges, starts_run, text_slices
+from keelstar.llm.arrays import odd_factors, starts_run, text_slices
 from keelstar.llm.banding import Banding
 from keelstar.llm.linking import Similarity, similar_classes
-from keelstar.llm.tasks import whole_text
 from keelstar.llm.text import code_points
 from keelstar.operators.frames import aggregate, derive
 
@@ -42,10 +41,11 @@ def dedup_lines(
     empty. Every input row comes out once. Null ids come first; rows equal in id and text count as one document
     and get the same result. Columns with the new names are replaced, and the others pass through.
     """
-    text = whole_text(text_column)
-    lines = F.split(text, "\n")
+    text = F.col(text_column).cast("string")
     document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")).alias("document")
-    exploded = docs.select(document, F.posexplode(lines).alias("position", "content"))
+    # The text is hashed before it is split, or Spark would hash it again for each of its lines.
+    keyed = docs.select(document, text.alias("text"))
+    exploded = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("position", "content"))
     occurrences = exploded.where(_has_ink(F.col("content"))).withColumn("id", F.xxhash64("content"))
 
     sign, features = partial(signatures, shingle_size=shingle_size), partial(_shingle_set, shingle_size=shingle_size)
@@ -62,10 +62,11 @@ def signatures(lines: pa.Array, samples: int, shingle_size: int) -> np.ndarray:
     factors = odd_factors(samples).astype(np.uint32)
     for rows in text_slices(lines, _SLICE_BYTES):
         points, offsets = code_points(pc.utf8_rpad(lines[rows], shingle_size, "\n"))
-        counts = np.diff(offsets) - shingle_size
-        shingles = mix(_window_hashes(points, shingle_size)).astype(np.uint32)[ranges(offsets[:-1], counts)]
-        shingles |= 1
-        starts, hashed = offsets_of(counts)[:-1], np.empty_like(shingles)
+        shingles, starts = _window_hashes(points, shingle_size), offsets[:-1]
+        # A window that runs over the end of its line repeats the line's first shingle, which changes no minimum.
+        for overrun in range(1, shingle_size + 1):
+            shingles[offsets[1:] - overrun] = shingles[starts]
+        hashed = np.empty_like(shingles)
         for sample, factor in enumerate(factors):
             np.minimum.reduceat(np.multiply(shingles, factor, out=hashed), starts, out=least[sample, rows])
     return least.T
@@ -73,14 +74,19 @@ def signatures(lines: pa.Array, samples: int, shingle_size: int) -> np.ndarray:
 
 def _shingle_set(line: str, shingle_size: int) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer(line.ljust(shingle_size, "\n").encode("utf-32-le"), np.uint32)
-    shingles = np.sort(_window_hashes(points, shingle_size))
+    shingles = np.correlate(points, _place_factors(shingle_size))
+    shingles.sort()
     shingles = shingles[starts_run(shingles)]
     return shingles, np.ones(len(shingles))
 
 
 def _window_hashes(points: np.ndarray, size: int) -> np.ndarray:
-    points, count = points.astype(np.uint64), len(points) - size + 1
-    return sum(points[shift : shift + count] * factor for shift, factor in enumerate(_place_factors(size)))
+    """An odd 32-bit hash of the window that starts at each character."""
+    hashes = np.zeros_like(points)
+    for shift, factor in enumerate(_place_factors(size).astype(np.uint32)):
+        hashes[: len(points) - shift] += points[shift:] * factor
+    hashes ^= hashes >> 15
+    return hashes | 1
 
 
 @cache
@@ -90,10 +96,9 @@ def _place_factors(size: int) -> np.ndarray:
 
 def _kept_positions(occurrences: DataFrame, classes: DataFrame) -> DataFrame:
     """For each document, the positions of the lines that are the first of their class."""
-    first = "min(struct(document, position))"
-    distinct = aggregate(occurrences, ["id"], first=first)
-    classed = derive(distinct.join(classes, "id", "left"), root="coalesce(root, id)")
-    kept = aggregate(classed, ["root"], first="min(first)").select("first.*")
+    # Adaptive execution splits a much repeated line in this join, and its copies are combined before they move on.
+    classed = derive(occurrences.join(classes.hint("shuffle_hash"), "id", "left"), root="coalesce(root, id)")
+    kept = aggregate(classed, ["root"], first="min(struct(document, position))").select("first.*")
     return aggregate(kept, ["document"], positions="collect_list(position)")
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, groupby
 from operator import itemgetter
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ class Similarity:
     Attributes:
         sign: for some contents and a number of samples, a matrix in which two rows agree in a column with a
             probability equal to their similarity.
-        features: one content's distinct feature hashes and their weights. A feature weighs the same everywhere.
+        features: one content's distinct feature hashes in order, and their weights, which are the same everywhere.
     """
 
     sign: Callable[[pa.Array, int], np.ndarray]
@@ -122,25 +122,42 @@ def _verified(seats: DataFrame, contents: DataFrame, similarity: Similarity) ->
 
 def _tile_links(tile: Iterable[tuple], similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The held items come first and stay in memory; the others stream past them."""
-    held: list[_Block] = []
+    least, held = similarity.threshold - _ROUNDING, []
     for is_held, rows in groupby(tile, itemgetter(1)):
-        items = ((node, *similarity.features(content)) for _, _, node, content in rows)
-        groups = gathered(items, lambda item: max(len(item[1]), _BLOCK_FEATURES // _BLOCK_ITEMS), _BLOCK_FEATURES)
+        items = (_Item(node, *similarity.features(content)) for _, _, node, content in rows)
         if is_held:
-            held = list(map(_Block, groups))
-            pairs = combinations_with_replacement(held, 2)
-        else:
-            pairs = ((left, right) for right in map(_Block, groups) for left in held)
-        for left, right in pairs:
-            if (apart := left.nodes[:, None] != right.nodes).any():
-                lefts, rights = np.nonzero(apart & (left.jaccard(right) >= similarity.threshold - _ROUNDING))
-                yield left.nodes[lefts], right.nodes[rights]
+            held = list(items)
+        if len(held) == 1:
+            alike = [item.node for item in items if held[0].jaccard(item) >= least]
+            yield np.full(len(alike), held[0].node), np.array(alike, np.int64)
+        elif is_held:
+            blocks = list(_blocks(held))
+            yield from (left.links(right, least) for left, right in combinations_with_replacement(blocks, 2))
+        elif held:
+            yield from (left.links(right, least) for right in _blocks(items) for left in blocks)
+
+
+class _Item(NamedTuple):
+    node: int
+    features: np.ndarray
+    weights: np.ndarray
+
+    def jaccard(self, other: _Item) -> float:
+        """The weight of the features that both items have, over that of the features that either has."""
+        is_common = other.features[other.features[:-1].searchsorted(self.features)] == self.features
+        both = self.weights @ is_common
+        return both / (self.weights.sum() + other.weights.sum() - both)
+
+
+def _blocks(items: Iterable[_Item]) -> Iterator[_Block]:
+    least_size = _BLOCK_FEATURES // _BLOCK_ITEMS
+    return map(_Block, gathered(items, lambda item: max(len(item.features), least_size), _BLOCK_FEATURES))
 
 
 class _Block:
     """A few items as a sparse matrix over their distinct features."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray, np.ndarray]]):
+    def __init__(self, items: list[_Item]):
         nodes, features, weights = zip(*items)
         self.nodes = np.array(nodes)
         self.rows = owners_of([len(each) for each in features])
@@ -149,8 +166,15 @@ class _Block:
         self.weights[self.columns] = np.concatenate(weights)
         self.totals = np.bincount(self.rows, self.weights[self.columns])
 
-    def jaccard(self, other: _Block) -> np.ndarray:
-        """For every item here and every item there, the weight that both have over the weight that either has."""
+    def links(self, other: _Block, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes of the items here and there that are similar, and not in one class already."""
+        is_link = self.nodes[:, None] != other.nodes
+        if is_link.any():
+            is_link &= self._jaccard(other) >= least
+        here, there = np.nonzero(is_link)
+        return self.nodes[here], other.nodes[there]
+
+    def _jaccard(self, other: _Block) -> np.ndarray:
         nearest = np.searchsorted(other.features[:-1], self.features)
         common = np.flatnonzero(other.features[nearest] == self.features)
         both = np.zeros((len(self.nodes), len(other.nodes)))

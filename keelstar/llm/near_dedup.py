@@ -194,4 +194,5 @@ def _occurrences(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     """One feature for each occurrence of a shingle, so that two texts share as many as the smaller count."""
     terms = np.frombuffer(content, TERM)
     counts = terms["count"].astype(np.int64)
-    return np.repeat(terms["shingle"], counts) + ranges(0, counts).astype(np.uint64), np.repeat(terms["idf"], counts)
+    features = np.repeat(terms["shingle"], counts) + ranges(0, counts).astype(np.uint64)
+    return features, np.repeat(terms["idf"].astype(float), counts)
