@@ -10,6 +10,7 @@ its running tasks.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from keelstar.llm.line_dedup import dedup_lines
 from keelstar.llm.near_dedup import near_duplicates
 from keelstar.llm.queries import severity_model, training_pieces
 from keelstar.llm.secret_scan import find_secrets, redact_secrets
-from keelstar.llm.tasks import store
+from keelstar.llm.tasks import store_outcome
 from keelstar.llm.toxicity import score_toxicity
-from keelstar.runtime import build_session
+from keelstar.runtime import build_session, temporary_scratch
 from keelstar.sources.inputs import Inputs
 
 
@@ -62,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, which must also hold their ``labels``."""
     docs = Inputs(spark, sf_dir).read("documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
@@ -83,4 +84,5 @@ if __name__ == "__main__":
     parser.add_argument("input", help="a folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output)
+    with temporary_scratch(session := build_session()):
+        run(session, arguments.input).write.parquet(arguments.output)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keelstar.llm.arrays import odd_factors, starts_run, text_slices
 from keelstar.llm.banding import Banding
 from keelstar.llm.linking import Similarity, similar_classes
+from keelstar.llm.tasks import store_outcome
 from keelstar.llm.text import code_points
 from keelstar.operators.frames import aggregate, derive
 
@@ -49,7 +50,8 @@ def dedup_lines(
     occurrences = exploded.where(_has_ink(F.col("content"))).withColumn("id", F.xxhash64("content"))
 
     sign, features = partial(signatures, shingle_size=shingle_size), partial(_shingle_set, shingle_size=shingle_size)
-    classes = similar_classes(occurrences.select("id", "content"), Similarity(sign, features, banding, threshold))
+    lines, similarity = occurrences.select("id", "content"), Similarity(sign, features, banding, threshold)
+    classes = store_outcome(docs.sparkSession, partial(similar_classes, lines, similarity), "line-classes")
 
     rows = docs.select(document, F.struct("*").alias("row"))
     joined = rows.join(_kept_positions(occurrences, classes).hint("shuffle_hash"), "document", "left")

@@ -12,6 +12,7 @@ document thereby costs its shard one entry per lot.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,16 @@ from pyspark.sql import functions as F
 from keelstar.llm.arrays import mix, odd_factors, offsets_of, owners_of, pack, ranges, starts_run, text_slices, unpack
 from keelstar.llm.banding import Banding
 from keelstar.llm.linking import Similarity, similar_classes
-from keelstar.llm.tasks import SLICE_BYTES, shard_count, store, supply_package, whole_text, with_group_totals
+from keelstar.llm.tasks import shard_count, store, store_outcome, supply_package, whole_text, with_group_totals
 from keelstar.llm.text import SpanHasher, Words
-from keelstar.operators.frames import derive
+from keelstar.operators.frames import aggregate, derive
 
 # A pair is a candidate with probability 0.9996 at a similarity of 0.8.
 BANDING = Banding(bands=20, rows=5)
 LOT_BYTES = 4 * 1024 * 1024
 TERM = np.dtype([("shingle", np.uint64), ("count", np.uint32), ("idf", np.float32)])
 
+_SLICE_BYTES = 256 * 1024
 _TERMS_PER_STEP = 256
 _DRAWS = 5
 
@@ -51,16 +53,10 @@ def near_duplicates(
     Every input row comes out once. Rows that share an id get the smallest class of any of them. A row with a
     null id takes no part: it has no class and is kept. Columns with the new names are replaced.
     """
-    spark = docs.sparkSession
-    supply_package(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text"))
-    weighted = store(_weighted_terms(texts.where("doc_id IS NOT NULL"), threshold, shingle_words), "terms")
     similarity = Similarity(_signatures, _occurrences, banding, threshold)
-    roots = similar_classes(weighted.select("id", "content"), similarity)
-
-    rooted = weighted.join(roots, "id", "left").selectExpr("doc_id", "coalesce(root, id) AS root")
-    classes = with_group_totals(store(rooted, "classes"), ["root"], "doc_id", class_id=("min", "doc_id"))
-    classes = classes.groupBy(F.col("doc_id").alias(id_column)).agg(F.min("class_id").alias("class_id"))
+    find = partial(_document_classes, texts.where("doc_id IS NOT NULL"), similarity, shingle_words)
+    classes = store_outcome(docs.sparkSession, find, "document-classes").withColumnRenamed("doc_id", id_column)
     classed = docs.drop("class_id", "kept").join(classes, id_column, "left")
     classed = classed.withColumn("class_id", F.coalesce("class_id", id_column))
     return classed.withColumn("kept", F.col("class_id").eqNullSafe(F.col(id_column)))
@@ -96,6 +92,16 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, samples: int) ->
     return shingles[chosen] + mix(chosen_steps)
 
 
+def _document_classes(texts: DataFrame, similarity: Similarity, shingle_words: int) -> DataFrame:
+    """The ``class_id`` of at least every document that has a link."""
+    supply_package(texts.sparkSession)
+    weighted = store(_weighted_terms(texts, similarity.threshold, shingle_words), "terms")
+    roots = similar_classes(weighted.select("id", "content"), similarity)
+    rooted = weighted.join(roots, "id", "left").selectExpr("doc_id", "coalesce(root, id) AS root")
+    classes = with_group_totals(store(rooted, "roots"), ["root"], "doc_id", class_id=("min", "doc_id"))
+    return aggregate(classes, ["doc_id"], class_id="min(class_id)")
+
+
 @dataclass(frozen=True)
 class _Lot:
     """A lot's distinct shingles in order, and a sparse matrix of their ``counts`` by document row and shingle."""
@@ -108,7 +114,7 @@ class _Lot:
     @classmethod
     def of(cls, docs: pa.Table, shingle_words: int) -> _Lot:
         texts = docs["text"].combine_chunks()
-        slices = (_shingles(texts[rows], shingle_words) for rows in text_slices(texts, SLICE_BYTES))
+        slices = (_shingles(texts[rows], shingle_words) for rows in text_slices(texts, _SLICE_BYTES))
         hashes, lengths = map(np.concatenate, zip(*slices))
         shingles, columns = np.unique(hashes, return_inverse=True)
         cells, counts = np.unique(owners_of(lengths) << 32 | columns, return_counts=True)

@@ -17,12 +17,9 @@ from pyspark.sql import functions as F
 import keelstar
 from keelstar.llm.arrays import text_slices
 from keelstar.operators.frames import aggregate, derive
-from keelstar.runtime import materialize, session_setting, shared_folder, shuffle_width
+from keelstar.runtime import scratch_folder, session_setting, shared_folder, shuffle_width, temporary_scratch
 from keelstar.sources.filesystem import SharedPath
 
-# Text of this size, with the arrays derived from it, stays within the processor's caches.
-SLICE_BYTES = 256 * 1024
-
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -32,7 +29,7 @@ def whole_text(column: str) -> Column:
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int
 ) -> Callable[[str], Column]:
     """A function of a text column's name that runs ``compute`` on bounded slices of whole texts."""
     supply_package(spark)
@@ -68,8 +65,17 @@ def shard_count(spark: SparkSession, size: int, shard_size: int) -> int:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and free the shuffle files behind them, which nothing reads again."""
-    with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        return materialize(rows, label)
+    return store_outcome(rows.sparkSession, lambda: rows, label)
+
+
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what a computation returns, and remove the tables that it stored on its way."""
+    folder = scratch_folder(spark, label)
+    with temporary_scratch(spark):
+        rows = compute()
+        with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def with_group_totals(rows: DataFrame, key: Sequence[str], spread_by: str, **totals: tuple[str, str]) -> DataFrame:
