@@ -65,7 +65,8 @@ def shared_buckets(items: DataFrame, sign: Callable[[pa.Array, int], np.ndarray]
         for some in gathered(map(postings_of, batches), len, _POSTINGS_PER_FLUSH):
             yield _addressed(np.concatenate(some), shards)
 
-    blocks = items.mapInArrow(send, "shard long, postings binary")
+    # Routes depend on which items are sent together, so a retry must meet them in the same order.
+    blocks = items.sortWithinPartitions("id").mapInArrow(send, "shard long, postings binary")
     return blocks.groupBy("shard").applyInArrow(_shared_postings, "bucket long, id long")
 
 
