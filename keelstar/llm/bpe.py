@@ -33,6 +33,7 @@ _HIDDEN_BYTES = sorted(set(range(256)) - set(_VISIBLE_BYTES))
 _BYTE_OF = {chr(byte): byte for byte in _VISIBLE_BYTES} | {chr(0x100 + n): byte for n, byte in enumerate(_HIDDEN_BYTES)}
 # An added token passes through the transducer as a word of one character beyond that alphabet.
 _FIRST_STAND_IN = 0x10000
+_PROBE_PIECES = ("a", " b", "\nc.", " d.", "\n1", " 2", "\n")
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text_column: str = "text") -> DataFrame:
@@ -146,6 +147,8 @@ class Codec:
         front = Tokenizer.from_str(json.dumps(settings | without_model))
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
+        if self._words("".join(_PROBE_PIECES)) != [word for piece in _PROBE_PIECES for word in self._words(piece)]:
+            raise ValueError("Tokenizers whose words run on into white space are not supported.")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return encode_by_piece(texts, self._encode_pieces)
@@ -179,13 +182,12 @@ class Codec:
         words, offsets = [], [0]
         for piece in pieces.to_numpy(zero_copy_only=False):
             for part in self._added.split(piece):
-                if part in self._stand_ins:
-                    words.append(self._stand_ins[part])
-                else:
-                    words += [word for word, _ in self._split(self._normalize(part))]
+                words += [self._stand_ins[part]] if part in self._stand_ins else self._words(part)
             offsets.append(len(words))
-        words, offsets = pa.array(words, pa.string()), np.array(offsets)
-        return encode_distinct(words, offsets, self._encode_words)
+        return encode_distinct(pa.array(words, pa.string()), np.array(offsets), self._encode_words)
+
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._split(self._normalize(text))]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         characters = np.frombuffer(str(unpack(words)[0], "utf-8").encode("utf-32-le"), np.uint32)

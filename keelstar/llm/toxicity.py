@@ -65,8 +65,8 @@ def fit_severity(
 
     Spark counts the terms of the examples and keeps those most tied to toxic ones. Only the examples' sparse
     rows over these terms are collected for the fit. Labels with a null id, a null or negative grade, or no
-    document are ignored, and copies of a text count once, with their highest grade. Without examples the model
-    calls everything clean.
+    document are ignored, and rows that repeat an id or a text count once, with their highest grade. Without
+    examples the model calls everything clean.
 
     Args:
         split_flags_into: if the labels only tell 0 from 1, part the flagged examples into up to this many
@@ -148,7 +148,8 @@ def _examples(docs: DataFrame, labels: DataFrame, grade: str, most: int, id_colu
     usable = labels.select(F.col(id_column).alias("id"), F.col(grade).cast("int").alias("grade"))
     drawn = usable.where("id IS NOT NULL AND grade >= 0").orderBy(F.xxhash64("id"), "grade").limit(most)
     labelled = docs.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"))
-    distinct = aggregate(labelled.join(F.broadcast(drawn), "id"), ["text"], grade="max(grade)")
+    per_id = aggregate(labelled.join(F.broadcast(drawn), "id"), ["id"], text="min(text)", grade="max(grade)")
+    distinct = aggregate(per_id, ["text"], grade="max(grade)")
     return store(distinct.withColumn("text_hash", F.xxhash64("text")), "examples")
 
 
