@@ -101,6 +101,7 @@ def _find_links(distinct: DataFrame, threshold: float, index: PivotIndex) -> Dat
     postings = derive(described, pivot=f"explode(slice(pivots, 1, {index.lists}))")
     task_share = count * index.lists // shuffle_width(spark)
     block_rows = max(min(task_share // 2, MAX_BLOCK_VALUES // width), MIN_BLOCK_ROWS)
+    # One row per pivot, so never more than the index allows.
     blocks_per_pivot = aggregate(postings, ["pivot"], blocks=f"ceil(count(*) / {block_rows})")
     blocked = derive(postings.join(F.broadcast(blocks_per_pivot), "pivot"), block="pmod(xxhash64(id), blocks)")
     paired = derive(blocked, other="explode(sequence(0, blocks - 1))")
@@ -136,10 +137,9 @@ def _search_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Tabl
     for left, right in combinations_with_replacement(lows, 2) if low == high else product(lows, highs):
         is_candidate = _candidates(prefixes[left], prefixes[right], pivot, index)
         a, b = np.nonzero(np.triu(is_candidate, 1) if left is right else is_candidate)
-        a, b = left[a], right[b]
-        is_link = _cosines(units, a, b) >= threshold
+        is_link = _cosines(units[left], units[right], a, b) >= threshold
         if is_link.any():
-            a, b = a[is_link], b[is_link]
+            a, b = left[a[is_link]], right[b[is_link]]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             united, (children, parents) = np.arange(len(ids)), spanning_stars(roots[a], roots[b])
@@ -162,11 +162,11 @@ def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sum(holders[column] for column in left.T)
 
 
-def _cosines(units: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    cosines = np.empty(len(a))
-    for pairs in _in_steps(np.arange(len(a)), _STEP_VALUES // units.shape[1] + 1):
-        cosines[pairs] = np.einsum("ij,ij->i", units[a[pairs]], units[b[pairs]])
-    return cosines
+def _cosines(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The cosines of the rows ``a`` on the left with the rows ``b`` on the right. For many, one product is cheaper."""
+    if len(a) > 8 * _STEP_ROWS:
+        return (left @ right.T)[a, b]
+    return np.einsum("ij,ij->i", left[a], right[b])
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int = 1) -> np.ndarray:

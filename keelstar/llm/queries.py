@@ -30,8 +30,8 @@ ROUND_TRIP_TOKENIZER = "word_bpe_49k.json"
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, the longest rule that fits, and whether the page is allowed."""
-    judged = filter_urls(Inputs(spark, data_dir).read("pages"), rule_table(spark, URL_RULES))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    pages = Inputs(spark, data_dir).read("pages").select("page_id", "url")
+    return filter_urls(pages, rule_table(spark, URL_RULES)).drop("url")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
