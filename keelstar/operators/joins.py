@@ -58,14 +58,13 @@ def lookup(
     return _join(salted, replicated.hint(strategy), [*key, "_salt"], how, matching).drop("_salt")
 
 
-def key_set(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, bool]:
-    """The distinct keys of some rows, for semi- and anti-joins with a table that has few rows per key.
+def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stored copy of the rows whose key occurs among ``others``, for a table with few rows per key.
 
-    Also tells whether they measure small enough to be broadcast, in which case such joins move none of that table.
+    If those keys measure small they are broadcast, and no other row of the table is shuffled.
     """
-    keys = materialize(rows.select(*key).distinct(), "keys")
-    strategy = join_strategy(keys)
-    return keys.hint(strategy), strategy == "broadcast"
+    keys, strategy = sized(others.select(*key).distinct())
+    return materialize(rows.join(keys.hint(strategy), list(key), "left_semi"), "matched")
 
 
 def valid_on(date: str) -> str:

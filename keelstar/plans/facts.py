@@ -19,8 +19,8 @@ from keelstar.models.cleaning import typed
 from keelstar.models.facts import MONTH, RETURNS, Fact, accumulated_returns
 from keelstar.operators.dedup import top_per_key
 from keelstar.operators.frames import derive, stack
-from keelstar.operators.joins import key_set, lookup
-from keelstar.operators.sizing import source_bytes, write_tasks
+from keelstar.operators.joins import lookup, with_key_in
+from keelstar.operators.sizing import join_strategy, source_bytes, write_tasks
 from keelstar.operators.skew import has_hot_key
 from keelstar.plans.extent import Extent
 from keelstar.runtime import materialize
@@ -175,14 +175,14 @@ def _merge(tx: Transaction, fact: Fact, incoming: DataFrame, extent: Extent, red
 
 
 def _merge_with_stored(tx: Transaction, fact: Fact, incoming: DataFrame, extent: Extent, reduce: Reduce | None) -> None:
-    keys, is_broadcast = key_set(incoming, fact.key)
-    stored = tx.read_with_paths(fact.table, extent.months).drop(fact.surrogate_key)
-    matched = materialize(stored.join(keys, list(fact.key), "left_semi"), "matched")
+    matched = with_key_in(tx.read_with_paths(fact.table, extent.months).drop(fact.surrogate_key), incoming, fact.key)
     files = sorted(row.file_path for row in matched.select("file_path").distinct().collect())
     rows = _merged_rows(fact, incoming, extent, reduce, matched if files else None)
     if files:
-        neighbours = tx.read_paths(fact.table, files).join(keys, list(fact.key), "left_anti")
-        rows = stack([rows, neighbours if is_broadcast else neighbours.hint("rebalance", MONTH)])
+        replaced = matched.select(*fact.key)
+        strategy = join_strategy(replaced)
+        neighbours = tx.read_paths(fact.table, files).join(replaced.hint(strategy), list(fact.key), "left_anti")
+        rows = stack([rows, neighbours if strategy == "broadcast" else neighbours.hint("rebalance", MONTH)])
     tx.exchange(fact.table, files, rows)
 
 

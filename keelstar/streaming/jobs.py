@@ -19,7 +19,7 @@ from keelstar.models.dimensions import VersionedDimension
 from keelstar.models.facts import LINE_KEY, LINE_VALUES, MONTH, SALES, Fact
 from keelstar.operators.dedup import top_per_key
 from keelstar.operators.frames import aggregate, derive, stack
-from keelstar.operators.joins import key_set
+from keelstar.operators.joins import with_key_in
 from keelstar.plans.extent import Extent
 from keelstar.plans.facts import side_by_side, upsert
 from keelstar.plans.history import merge_extracts
@@ -68,8 +68,7 @@ def pass_distinct_sales(warehouse: Warehouse, staged: DataFrame) -> DataStreamWr
         record, extent = [*LINE_KEY, *LINE_VALUES], Extent.of(rows, SALES.date)
         incoming, seen = typed(rows, SALES.name).drop(*tables.STAMP), None
         if tx.has(DISTINCT_SALES):
-            records, _ = key_set(incoming, record)
-            seen = materialize(tx.read(DISTINCT_SALES, extent.months).join(records, record, "left_semi"), "seen")
+            seen = with_key_in(tx.read(DISTINCT_SALES, extent.months), incoming, record)
         both = side_by_side(incoming, seen, record, extent, methodcaller("distinct"))
         unseen = top_per_key(both, [MONTH, *record], ["is_incoming"], 1).where("is_incoming")
         tx.append(DISTINCT_SALES, unseen.drop("is_incoming", "place"), partition_by=MONTH)
