@@ -23,7 +23,6 @@ from keelstar.operators.joins import lookup, with_key_in
 from keelstar.operators.sizing import join_strategy, source_bytes, write_tasks
 from keelstar.operators.skew import has_hot_key
 from keelstar.plans.extent import Extent
-from keelstar.runtime import materialize
 from keelstar.sources.warehouse import Snapshot, Transaction
 
 Reduce = Callable[[DataFrame], DataFrame]

@@ -28,7 +28,6 @@ from keelstar.quality.loads import LATE_AFTER_DAYS
 from keelstar.reports.measures import evaluate
 from keelstar.reports.star import Star
 from keelstar.reports.star_tables import MartTables
-from keelstar.runtime import materialize
 from keelstar.sources.csv_files import land_exports, raw_lines
 from keelstar.sources.exports import STRICT, LoadPolicy
 from keelstar.sources.warehouse import Transaction, Warehouse
