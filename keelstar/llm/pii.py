@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from keelstar.llm.arrays import offsets_of, starts_run
 from keelstar.llm.crf import LinearChainCrf
 from keelstar.llm.pii_patterns import PATTERN_KINDS, Span, is_plausible, pattern_spans
+from keelstar.llm.spans import redact
 from keelstar.llm.tasks import text_function, whole_text
 from keelstar.llm.word_shapes import Tokens
 
@@ -97,3 +98,8 @@ def find_pii(docs: DataFrame, tagger: Tagger, text_column: str = "text") -> Data
         return pa.array(list(map(findings, texts.to_pylist(), tagger.tag(texts))), pa.list_(_FINDING))
 
     return docs.withColumn("pii", text_function(docs.sparkSession, scan, _FINDINGS, _SLICE_BYTES)(text_column))
+
+
+def redact_pii(found: DataFrame, text_column: str = "text", replacement: str = "[PRIVATE]") -> DataFrame:
+    """Replace the spans that ``find_pii`` added. Overlapping ones are replaced as one; null texts stay null."""
+    return redact(found, "pii", text_column, replacement)

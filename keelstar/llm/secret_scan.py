@@ -7,17 +7,16 @@ class's threshold, unless the allow-list explains it.
 
 from __future__ import annotations
 
-import codecs
 import math
-import operator
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelstar.llm.spans import let, located_matches, redact
 from keelstar.llm.tasks import whole_text
 
 
@@ -55,9 +54,10 @@ CHARACTER_CLASSES = (
     CharacterClass("base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
 )
 # Tokens that vary enough to look random but are no credentials: words and identifiers without digits,
-# UUIDs, placeholders, alphabets, integrity hashes, and paths or slugs with several words in a row.
+# numbers, UUIDs, placeholders, alphabets, integrity hashes, and paths or slugs with several words in a row.
 ALLOW_LIST = (
     "^[^0-9]*+$",
+    "^[0-9]*+$",
     "(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     "(?i)example|sample|dummy|placeholder|changeme",
     "(?i)abcdefgh|0123456789",
@@ -65,10 +65,8 @@ ALLOW_LIST = (
     "(^|[/_-])[a-z]{3,}+[/_-][a-z]{3,}+([/_-]|$)",
 )
 
-_SPANS = "array<struct<start: bigint, end: bigint, value: string>>"
 # Sums of count * log2(count) are kept as whole multiples of this, so that they do not drift along a run.
 _MASS_UNIT = 1e-9
-_SCAN_BLOCK = 128
 
 
 def find_secrets(
@@ -94,31 +92,12 @@ def find_secrets(
         ordered = F.sort_array(F.concat(*(_ranked(each, rank) for rank, each in enumerate(found))))
         return F.transform(ordered, lambda span: _span(span.kind, span))
 
-    return docs.withColumn("secrets", _let(whole_text(text_column), spans))
+    return docs.withColumn("secrets", let(whole_text(text_column), spans))
 
 
 def redact_secrets(found: DataFrame, text_column: str = "text", replacement: str = "[SECRET]") -> DataFrame:
     """Replace the spans that ``find_secrets`` added. Overlapping ones are replaced as one; null texts stay null."""
-    text, spans = F.col(text_column), F.col("secrets")
-
-    def rebuilt(wide: Column, covered: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # Decoding drops one leading byte order mark, which must not be one of the text's own.
-            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
-            return F.decode(marked, "UTF-32")
-
-        def up_to(span: Column, index: Column) -> Column:
-            reached = F.coalesce(F.get(covered, index - 1), F.lit(0))
-            return F.when(span.start >= reached, F.concat(between(reached, span.start), F.lit(replacement)))
-
-        rest = between(F.element_at(covered, -1), F.length(wide))
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
-
-    # In UTF-32 a position is found at once, where UTF-8 would be walked from its start for every span.
-    wide_text = F.encode(whole_text(text_column), "UTF-32")
-    furthest_ends = _running(F.transform(spans, lambda span: span.end), F.greatest)
-    redacted = _let(wide_text, lambda wide: _let(furthest_ends, lambda covered: rebuilt(wide, covered)))
-    return found.withColumn(text_column, F.when(F.size(spans) > 0, redacted).otherwise(text))
+    return redact(found, "secrets", text_column, replacement)
 
 
 def peak_entropy(run: Column, characters: CharacterClass) -> Column:
@@ -150,14 +129,14 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), start, slide).least
 
     numbered = F.transform(F.split(run, ""), lambda character: F.position(character, F.lit(characters.alphabet)))
-    return F.when(F.length(run) >= window, math.log2(window) - _let(numbered, least_mass) * (_MASS_UNIT / window))
+    return F.when(F.length(run) >= window, math.log2(window) - let(numbered, least_mass) * (_MASS_UNIT / window))
 
 
 def _pattern_spans(text: Column, secret: SecretPattern) -> Column:
     def is_long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match.value, secret.pattern, secret.group)) >= secret.min_length
 
-    matches = F.filter(_matches(text, secret.pattern), is_long_enough)
+    matches = F.filter(located_matches(text, secret.pattern), is_long_enough)
     return F.transform(matches, lambda match: _span(F.lit(secret.kind), match))
 
 
@@ -172,7 +151,7 @@ def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list:
         return _span(F.when(~allowed, F.coalesce(*(kind_if_random(token.value, each) for each in classes))), token)
 
     alphabet = "".join(characters.alphabet for characters in classes)
-    candidates = _matches(text, _run_pattern(alphabet, min(characters.window for characters in classes)))
+    candidates = located_matches(text, _run_pattern(alphabet, min(characters.window for characters in classes)))
     return F.filter(F.transform(candidates, judged), lambda span: span.kind.isNotNull())
 
 
@@ -181,43 +160,6 @@ def _run_pattern(alphabet: str, min_length: int) -> str:
     return f"(?<!{member}){member}{{{min_length},}}+"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """A pattern's matches with their positions, which follow from the lengths of the matches and the gaps."""
-
-    def located(values: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        ends = _running(steps, operator.add)
-        spans = F.zip_with(values, ends, lambda value, end: F.struct(end - F.length(value), end, value))
-        return F.when(F.size(values) > 0, spans).otherwise(F.array()).cast(_SPANS)
-
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
-
-
-def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running totals of a non-empty array. Appending copies an array, so they are built in short blocks."""
-
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: combine(so_far, value))
-
-    def extended(totals: Column, value: Column) -> Column:
-        return F.array_append(totals, combine(F.element_at(totals, -1), value))
-
-    def scanned(values: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(values), F.lit(_SCAN_BLOCK))
-
-        def block_scan(start: Column, earlier_totals: Column) -> Column:
-            seeded = F.aggregate(F.slice(values, start, _SCAN_BLOCK), F.array(total(earlier_totals)), extended)
-            return F.slice(seeded, 2, _SCAN_BLOCK)
-
-        def joined(totals: Column) -> Column:
-            return F.flatten(F.transform(starts, lambda start, block: block_scan(start, F.slice(totals, 1, block))))
-
-        return _let(F.transform(starts, lambda start: total(F.slice(values, start, _SCAN_BLOCK))), joined)
-
-    return _let(numbers, scanned)
-
-
 def _span(kind: Column, position: Column) -> Column:
     return F.struct(kind.alias("kind"), position.start.alias("start"), position.end.alias("end"))
 
@@ -227,8 +169,3 @@ def _ranked(spans: Column, rank: int) -> Column:
         return F.struct(span.start.alias("start"), F.lit(rank), span.end.alias("end"), span.kind.alias("kind"))
 
     return F.transform(spans, sortable)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once for all its uses in ``body``. Inside lambdas Spark would repeat it for each use."""
-    return F.transform(F.array(value), body)[0]

@@ -1,7 +1,6 @@
 """Every name, address and number here is made up for the tests."""
 
 import random
-import re
 from itertools import product
 
 import numpy as np
@@ -9,18 +8,13 @@ import pyarrow as pa
 import pytest
 
 from keelstar.llm.crf import Steps, expectations, viterbi
-from keelstar.llm.pii import find_pii, train_tagger
+from keelstar.llm.pii import find_pii, redact_pii, train_tagger
 from keelstar.llm.pii_examples import starter_examples
 from keelstar.llm.pii_patterns import pattern_spans
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_clashing_columns, with_clashing_columns
+from tests.llm.plain_scans import plain_pii_spans
 
 LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
-PLAIN_PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+){3}",
-    "card": r"[0-9]([ -]?[0-9])+",
-    "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-}
 
 
 @pytest.fixture(scope="module")
@@ -28,18 +22,6 @@ def tagger(spark):
     return train_tagger(starter_examples(spark))
 
 
-def plain_spans(text):
-    def passes(kind, value):
-        digits = [int(sign) for sign in value if sign.isdigit()]
-        checksum = sum(digits[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])
-        if kind == "ip":
-            return max(map(int, value.split("."))) <= 255
-        return {"card": 13 <= len(digits) <= 19 and checksum % 10 == 0, "phone": 9 <= len(digits) <= 15}.get(kind, True)
-
-    matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text or ""))
-    return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
-
-
 def values_found(spark, tagger, texts):
     found = by_id(find_pii(documents(spark, texts), tagger), "pii")
     return [[(span.kind, text[span.start : span.end]) for span in spans] for text, spans in zip(texts, found)]
@@ -85,7 +67,7 @@ def test_pattern_spans_equal_those_of_a_plain_search():
     ]
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=25))
-        assert sorted(pattern_spans(text)) == sorted(plain_spans(text))
+        assert sorted(pattern_spans(text)) == sorted(plain_pii_spans(text))
 
 
 def test_the_field_adds_forms_that_no_pattern_knows(spark, tagger):
@@ -140,6 +122,11 @@ def test_very_long_lines_and_runs_are_read_to_their_end(spark, tagger):
     assert values_found(spark, tagger, texts) == expected
 
 
+def test_redaction_follows_the_text_rather_than_the_order_of_kinds(spark, tagger):
+    found = find_pii(documents(spark, ["Call 212-555-0147 or x@example.org today", None]), tagger)
+    assert by_id(redact_pii(found), "text") == ["Call [PRIVATE] or [PRIVATE] today", None]
+
+
 def test_odd_tables(spark, tagger):
     repeated = with_clashing_columns(documents(spark, ["x@example.org"] * 3, [1, 1, None]), "pii", "spans")
     rows = find_pii(repeated, tagger).collect()

@@ -10,37 +10,23 @@ from pyspark.sql import functions as F
 
 from keelstar.llm.secret_scan import CHARACTER_CLASSES, find_secrets, peak_entropy, redact_secrets
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_clashing_columns, plan_of, with_clashing_columns
+from tests.llm.plain_scans import plain_secret_spans
 
 ACCESS_KEY = "AKIA" + "Q7" * 8
 RANDOM_TOKEN = "xK9mQ2vL8pR4tY7wZ3nB6cF1hJ5dG0sA"
-PLAIN_PATTERNS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", "AKIA[A-Z0-9]+", 0, 20),
-    ("hex", "[0-9a-f]+", 0, 24),
-]
 
 
 def spans_of(spark, texts):
     return [list(map(tuple, spans)) for spans in by_id(find_secrets(documents(spark, texts)), "secrets")]
 
 
-def plain_spans(text):
-    found = [
-        (kind, *match.span())
-        for kind, pattern, group, shortest in PLAIN_PATTERNS
-        for match in re.finditer(pattern, text or "")
-        if len(match[group]) >= shortest
-    ]
-    return sorted(found, key=lambda span: span[1])
-
-
 def test_pattern_spans_equal_those_of_a_plain_search(spark):
     draw = random.Random(2)
     parts = ["token", "API_KEY", "apikey", "Secret", "ſecret", "=", ": ", '"', " ", "😀", "\n", "abc", "0f" * 6, "AKIA"]
     texts = ["".join(draw.choices([*parts, ACCESS_KEY], k=40)) for _ in range(150)]
     texts += [*ODD_TEXTS, "token:token: abcdefg", f"é password={'a1' * 12} " * 3000, "z" * 300_000 + ACCESS_KEY]
     found = [[span for span in spans if not span[0].startswith("entropy")] for spans in spans_of(spark, texts)]
-    assert found == list(map(plain_spans, texts))
+    assert found == list(map(plain_secret_spans, texts))
 
 
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda characters: characters.name)
@@ -72,6 +58,7 @@ def test_entropy_finds_unlabelled_tokens_even_within_padding(spark):
 def test_the_allow_list_suppresses_entropy_findings_but_not_patterns(spark):
     harmless = [
         "TheQuickBrownFoxJumpsOverLazyDogs",
+        "2718281409563704951826",
         f"sha256-{RANDOM_TOKEN}",
         f"{RANDOM_TOKEN}EXAMPLE",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
