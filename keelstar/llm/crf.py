@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-from keelstar.llm.arrays import offsets_of, owners_of, positions_in, ranges
+from keelstar.llm.arrays import odd_factors, offsets_of, owners_of, positions_in, ranges
 from keelstar.llm.optimize import minimize
 
 # A token's label is scored from the features of the tokens at these distances.
-CONTEXT = (-2, -1, 0, 1)
+CONTEXT = (-3, -2, -1, 0, 1, 2)
 
 
 class Steps:
@@ -49,11 +50,12 @@ class LinearChainCrf:
             hashes: one row per kind of feature and one column per token.
             lengths: how many tokens each sequence has.
         """
-        seen, counts = np.unique(hashes, return_counts=True)
+        distinct, counts = np.unique(hashes, return_counts=True)
         # Features seen once are left out, which also teaches the model what to make of unknown ones.
-        features = seen[counts > 1]
+        features = distinct[counts > 1]
         steps = Steps(lengths)
-        rows, truth = _context_rows(features, hashes, lengths, steps), np.eye(label_count)[labels[steps.order]]
+        profiles, neighbours = _profiles(features, hashes, lengths, steps)
+        truth = np.eye(label_count)[labels[steps.order]]
         shape = len(CONTEXT), len(features) + 2, label_count
         true_moves = sum((truth[before].T @ truth[after] for before, after in steps.moves), np.zeros(1))
 
@@ -63,11 +65,12 @@ class LinearChainCrf:
 
         def gradient(point: np.ndarray) -> np.ndarray:
             crf = model(point)
-            beliefs, moves = expectations(crf._scores(rows).astype(float), crf.transitions.astype(float), steps)
+            scores = crf._scores(profiles, neighbours)
+            beliefs, moves = expectations(scores.astype(float), crf.transitions.astype(float), steps)
             errors, by_emission = np.ascontiguousarray((beliefs - truth).T), np.zeros(shape)
-            for table, position_rows in zip(by_emission, rows):
-                for feature_rows in position_rows:
-                    table += np.transpose([np.bincount(feature_rows, error, len(table)) for error in errors])
+            for table, seen in zip(by_emission, neighbours):
+                by_profile = np.transpose([np.bincount(seen, error, len(profiles)) for error in errors])
+                np.add.at(table, profiles, by_profile[:, None])
             return np.concatenate([by_emission.ravel(), (moves - true_moves).ravel()]) + penalty * point
 
         return model(minimize(gradient, np.zeros(np.prod(shape) + label_count**2), steps=60, rate=0.3))
@@ -75,15 +78,14 @@ class LinearChainCrf:
     def decode(self, hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The label of each token on its sequence's best path."""
         steps, labels = Steps(lengths), np.empty(hashes.shape[1], np.int64)
-        scores = self._scores(_context_rows(self.features, hashes, lengths, steps))
+        scores = self._scores(*_profiles(self.features, hashes, lengths, steps))
         labels[steps.order] = viterbi(scores, self.transitions, steps)
         return labels
 
-    def _scores(self, rows: list[np.ndarray]) -> np.ndarray:
-        scores = np.zeros((rows[0].shape[1], len(self.transitions)), np.float32)
-        for table, position_rows in zip(self.emissions, rows):
-            for feature_rows in position_rows:
-                scores += table.take(feature_rows, axis=0)
+    def _scores(self, profiles: np.ndarray, neighbours: list[np.ndarray]) -> np.ndarray:
+        scores = np.zeros((len(neighbours[0]), len(self.transitions)), np.float32)
+        for table, seen in zip(self.emissions, neighbours):
+            scores += table[profiles].sum(axis=1).take(seen, axis=0)
         return scores
 
 
@@ -112,14 +114,25 @@ def expectations(scores: np.ndarray, transitions: np.ndarray, steps: Steps) -> t
     return _normalized(forward * backward), moves * onward
 
 
-def _context_rows(features: np.ndarray, hashes: np.ndarray, lengths: np.ndarray, steps: Steps) -> list[np.ndarray]:
-    """For each context position, the emission rows of every kind of feature and token, in step order."""
-    margin = max(map(abs, CONTEXT))
-    slots = np.arange(hashes.shape[1]) + margin * (owners_of(lengths) + 1)
-    padded = np.full((len(hashes), hashes.shape[1] + margin * (len(lengths) + 1)), len(features))
+def _profiles(
+    features: np.ndarray, hashes: np.ndarray, lengths: np.ndarray, steps: Steps
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The few distinct combinations of emission rows, and which of them each token sees at each context position.
+
+    Profile 0 is that of no token. Tokens are in step order.
+    """
     known = positions_in(features, hashes.ravel()).reshape(hashes.shape)
-    padded[:, slots] = np.where(known < 0, len(features) + 1, known)
-    return [padded.take(slots[steps.order] + distance, axis=1) for distance in CONTEXT]
+    numbers, distinct = pd.factorize((known.astype(np.uint64) * odd_factors(len(known))[:, None]).sum(axis=0))
+    examples = np.empty(len(distinct), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    profiles = np.vstack([np.full(len(known), len(features)), known[:, examples].T])
+
+    margin = max(map(abs, CONTEXT))
+    slots = np.arange(len(numbers)) + margin * (owners_of(lengths) + 1)
+    padded = np.zeros(len(numbers) + margin * (len(lengths) + 1), np.int64)
+    padded[slots] = numbers + 1
+    in_step_order = slots[steps.order]
+    return profiles, [padded[in_step_order + distance] for distance in CONTEXT]
 
 
 def _normalized(rows: np.ndarray) -> np.ndarray:

@@ -34,7 +34,8 @@ _HARMLESS = [
     *["version #.#.", "#.#.##", "v#.##", "order ########", "###-#-##-######-#", "pages ###-###", "CC BY-SA #.#."],
     *["*=~~~~~~~~~~~~~~~~~~", '* = "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~"', "AB#CDE#FGH##", "https://*.org/*/###", "@*"],
     *["! ! !", "the ! !", "*. ! *", "* is !", "* at *", "* | * | *", "*$$$ *%%% *&&&", "*.*", "*-*", "*?? *??"],
-    *["! ! ! ! ! !", "!. ! ! ! !", "!. !. ! *", "!. ! *", "! Is ! ! !", "How To ! ! !"],
+    *["! ! ! ! ! !", "!. ! ! ! !", "!. !. ! *", "!. ! *", "! Is ! ! !", "How To ! ! !", "*.* *.* *.*", "*.com"],
+    *["* *. ! ! * *", "*. ! ! *, *", "!. ! ! * *", "*, ! ! * *", "*. ! !-! *", "* is ! ! *"],
 ]
 # Words of the forms and lead-ins, which mean nothing by themselves.
 _EVERYDAY_WORDS = "at at at dot com to from is my name number call card host write contact the".split()

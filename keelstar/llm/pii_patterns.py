@@ -45,11 +45,11 @@ def pattern_spans(text: str) -> list[Span]:
 def is_plausible(kind: str, value: str) -> bool:
     """Whether a value can be of its kind.
 
-    An e-mail address has a dot, if only spelt out, and a dotted address four parts up to 255. A card has 13 to 19
-    digits, and a phone number 9 to 15.
+    An e-mail address has an at sign and a dot, if only spelt out, and a dotted address four parts up to 255. A
+    card has 13 to 19 digits, and a phone number 9 to 15.
     """
     if kind == "email":
-        return "." in value[1:-1] or "dot" in value[1:-1].lower()
+        return all(re.search(sign, value[1:-1]) for sign in (r"(?i)@|\bat\b", r"(?i)\.|\bdot\b"))
     if kind == "ip" and ":" not in value:
         parts = [part.lstrip("0").rjust(3, "0") for part in value.split(".")]
         return len(parts) == 4 and all(len(part) == 3 and part.isdigit() and part <= "255" for part in parts)
