@@ -23,11 +23,11 @@ from keelstar.operators.frames import aggregate
 # The rows, columns and values of the cells that are not zero.
 SparseMatrix = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTHS = (4, 5, 7)
 # Density is the root of a term's occurrences per this many words. Shorter texts count as this long.
 _PASSAGE_WORDS = 200
 # A term is used if at least this share of the examples with it are toxic, at this log-likelihood ratio to chance.
-_MIN_TOXIC_SHARE = 0.5
+_MIN_TOXIC_SHARE = 0.3
 _MIN_EVIDENCE = 5
 # For grading flags, a term is abusive if at least this share of the examples with it are flagged.
 _ABUSIVE_SHARE = 0.95
