@@ -17,6 +17,7 @@ from keelstar.operators.frames import aggregate, derive, named, stack
 from keelstar.reports.attributes import DATE_ATTRIBUTES, UNKNOWN, describes, label_unknown, require_attributes
 from keelstar.reports.periods import PERIOD_MEASURES, MonthlySeries
 from keelstar.reports.star import Star
+from keelstar.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -233,8 +234,10 @@ def _sales_with_matching_returns(
     # Levels that differ only in what returns lack show the same returns.
     shown_at = ", ".join(f"IF(level = {_grouping_id(shared, own)}, {at}L, NULL)" for at, own in return_levels.items())
     cell = f"struct({', '.join(['level', *shared])})"
-    returns = derive(derive(returns, level=f"explode(array_compact(array({shown_at})))"), cell=cell)
-    sales = derive(_fact_totals(star, SALES, totals, by, levels), cell=cell)
+    returns = derive(returns, level=f"explode(array_compact(array({shown_at})))")
+    sales = _fact_totals(star, SALES, totals, by, levels)
+    # Both are used twice below.
+    sales, returns = (derive(materialize(rows, "totals"), cell=cell) for rows in (sales, returns))
 
     def unknown_where_set(attribute: str) -> str:
         return f"IF(bit_get(level, {len(by) - 1 - by.index(attribute)}) = 0, {quoted(UNKNOWN)}, NULL)"
