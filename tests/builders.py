@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from keelstar.operators.frames import derive
 from keelstar.sources.inputs import INPUT_COLUMNS
-from keelstar.tables import Columns, ddl
+from keelstar.tables import SALES, Columns, ddl
 
 
 def load_time(load: int) -> datetime:
@@ -88,6 +89,12 @@ def frame(spark: SparkSession, columns: Columns, rows: Iterable[Mapping | tuple]
     return spark.createDataFrame(_table(columns, rows), StructType.fromDDL(ddl(columns)))
 
 
+def numbered_sales(spark: SparkSession, first: int, last: int, load: int) -> DataFrame:
+    """Many lines of one load, with the load's number as their quantity and order numbers that do not compress."""
+    one = frame(spark, SALES, [sale("", load, order_quantity=load)])
+    return derive(one, order_number=f"explode(transform(sequence({first}, {last}), number -> md5(string(number))))")
+
+
 def write_inputs(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """Write a folder of input tables. Those that are not named are empty."""
     folder.mkdir(exist_ok=True)

@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
@@ -37,6 +37,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much a local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary(context.env().executorId()).totalShuffleWrite()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"list<{field.type.value_type}>" if pa.types.is_list(field.type) else str(field.type))

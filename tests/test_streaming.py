@@ -9,13 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from keelstar import tables
+from keelstar.models.dimensions import PRODUCT
 from keelstar.models.facts import RETURNS, SALES
 from keelstar.plans.facts import upsert
 from keelstar.reports.star import Star
+from keelstar.reports.star_tables import StagedTables
+from keelstar.sources.inputs import Inputs
 from keelstar.streaming import jobs
 from keelstar.streaming.sink import drain, into_warehouse
-from tests.builders import frame, product, returned, sale, territory, write_inputs
-from tests.comparison import rows_of
+from tests.builders import frame, numbered_sales, product, returned, sale, territory, write_inputs
+from tests.comparison import rows_of, shuffled_bytes
 
 
 @pytest.fixture
@@ -75,6 +78,23 @@ def test_repeats_are_suppressed_and_corrections_passed_on(warehouse, deliver):
     assert first_files < set(warehouse.snapshot().paths(jobs.DISTINCT_SALES))
 
 
+def test_a_small_micro_batch_shuffles_none_of_the_records_that_it_does_not_repeat(spark, tmp_path, warehouse, deliver):
+    totals = [shuffled_bytes(spark)]
+    for first, last in ((1, 50_000), (49_999, 50_002)):
+        numbered_sales(spark, first, last, 1).write.mode("append").parquet(str(tmp_path / "feed"))
+        deliver(partial(jobs.pass_distinct_sales, warehouse), tables.SALES)
+        totals.append(shuffled_bytes(spark))
+    assert totals[2] - totals[1] < (totals[1] - totals[0]) / 200
+    assert warehouse.read(jobs.DISTINCT_SALES).count() == 50_002
+
+
+def test_stored_products_are_not_derived_from_their_extracts_again(spark, tmp_path):
+    inputs = Inputs(spark, write_inputs(tmp_path, product_extracts=[product(1), product(1, "12.00", load=2)]))
+    products = StagedTables(inputs).with_stored(PRODUCT).current(PRODUCT)
+    assert not any(path.endswith("product_extracts.parquet") for path in products.inputFiles())
+    assert rows_of(products, "product_price") == [(12,)]
+
+
 def test_late_deliveries_are_counted_across_a_replay(warehouse, deliver):
     job = partial(jobs.count_late_deliveries, warehouse)
     deliver(job, tables.SALES, sale("on the last day", 12))
