@@ -28,12 +28,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     spark = links.sparkSession
     supply_package(spark)
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unite_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in map(pa.Table.from_batches, gathered(batches, len, links_per_task)):
             yield pa.record_batch([*spanning_stars(some["a"].to_numpy(), some["b"].to_numpy())], names=["id", "root"])
 
     ends = links.selectExpr("CAST(a AS long)", "CAST(b AS long)").where("a != b")
-    forest = store(ends.mapInArrow(contract, "id long, root long"), "forest")
+    forest = store(ends.mapInArrow(unite_locally, "id long, root long"), "forest")
     size = forest.count()
     shard = f"pmod(xxhash64(id), {shard_count(spark, size, links_per_task)})"
     is_moving = size > 0

@@ -27,7 +27,7 @@ _LEAD_INS = {
     "ssn": ["", "ssn:", "social security number"],
     "name": ["Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Mr", "Mrs", "Dear", "my name is"],
 }
-# Look-alikes that are not personal: dates, times, amounts, versions, references, keys, links, headings and signs.
+# Look-alikes that are not personal: dates, times, amounts, versions, serials, keys, links, headings and signs.
 _HARMLESS = [
     *["####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "(####)", "(###)", "[##]"],
     *["#", "##", "###", "####", "#### ####", "## ### ###", "#,###.##", "$##.##", "##%", "+#", "# + ## = ##"],
