@@ -178,7 +178,7 @@ class _ByteLevelEncoder:
         return as_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
 
 @lru_cache(maxsize=1)
