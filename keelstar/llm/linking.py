@@ -92,11 +92,15 @@ def _stray_tiles(circles: DataFrame, classes: DataFrame, contents: DataFrame) ->
         store(marked.where("id != leader").select("leader", "id", "node", "size", "is_stray"), "members"),
         ["leader"],
         "id",
+        members=("sum", "1"),
         circle_size=("sum", "size"),
         stray_size=("sum", "if(is_stray, size, 0)"),
     )
     unsettled = totalled.where("stray_size > 0 AND circle_size > size")
-    grid = derive(unsettled, height=f"ceil(stray_size / {TILE_BYTES})", width=f"ceil(circle_size / {TILE_BYTES})")
+    # Few strays are cheap to copy, so their circle is cut finer than the size of a tile demands.
+    finer = f"least(circle_size / stray_size, members / {MEMBERS_PER_TILE})"
+    width = f"ceil(greatest(circle_size / {TILE_BYTES}, {finer}))"
+    grid = derive(unsettled, height=f"ceil(stray_size / {TILE_BYTES})", width=width)
     placed = derive(grid, y="pmod(xxhash64(id, 'y'), height)", x="pmod(xxhash64(id, 'x'), width)")
     # A stray is held along its row of the grid. Every member passes down its column, a stray only as far as its row.
     columns = "filter(sequence(0, width - 1), i -> is_stray)"
