@@ -73,7 +73,7 @@ class LinearChainCrf:
                 np.add.at(table, profiles, by_profile[:, None])
             return np.concatenate([by_emission.ravel(), (moves - true_moves).ravel()]) + penalty * point
 
-        return model(minimize(gradient, np.zeros(np.prod(shape) + label_count**2), steps=60, rate=0.3))
+        return model(minimize(gradient, np.zeros(np.prod(shape) + label_count**2), steps=150, rate=0.1))
 
     def decode(self, hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The label of each token on its sequence's best path."""

@@ -58,6 +58,9 @@ def _example(chance: random.Random) -> tuple[str, list[Span]]:
             text += f"{chance.choice(_LEAD_INS[kind])} ".lstrip()
             value = _filled(chance.choice(_FORMS[kind]), chance)
             spans.append(Span(kind, len(text), len(text) + len(value)))
+            if kind == "name":
+                # A capitalised word straight after a name would be part of it.
+                value += chance.choice([",", ".", f" {_word(chance)}", f" {_word(chance)}"])
         else:
             value = _filled(chance.choice(_HARMLESS), chance)
         text += value + chance.choice([" ", " ", " ", ", ", ". "])
