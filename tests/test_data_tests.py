@@ -80,6 +80,8 @@ def test_constraint_checks_find_what_a_database_would_refuse(spark, tmp_path):
     assert rows_of(results.where("NOT passed"), "test_name", "failures") == [
         ("max_length:fact_sales.order_number", 1),
         ("not_null:dim_customer.occupation", 1),
+        ("not_null:dim_territory.latitude", 1),
+        ("not_null:dim_territory.longitude", 1),
         ("relationships:dim_product.product_subcategory_key", 1),
         ("relationships:dim_product_subcategory.product_category_key", 1),
         ("relationships:fact_returns.product_key", 1),
