@@ -2,7 +2,8 @@
 
 A vector is described by its nearest pivots, in order, and is posted in the inverted lists of the first few.
 Within a list, pairs that share enough pivots are candidates, and only those have their cosine computed. Long
-lists are cut into tiles, and a tile returns link counts and a spanning forest instead of its pairs.
+lists are cut into tiles, and a tile returns link counts and a spanning forest instead of its pairs. The lists
+are searched in waves, so that shuffle files hold about one copy of the vectors at a time.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 
 from keelstar.llm.arrays import as_lists
 from keelstar.llm.components import connected_components, spanning_stars
-from keelstar.llm.tasks import store, supply_package, with_group_totals
+from keelstar.llm.tasks import store, store_outcome, supply_package, with_group_totals
 from keelstar.llm.vectors import as_matrix, one_vector_per_id
-from keelstar.operators.frames import aggregate, derive
+from keelstar.operators.frames import aggregate, derive, stack
+from keelstar.operators.joins import lookup
 from keelstar.runtime import shuffle_width
 
 # A list is cut into blocks of a task's share of all postings, but of no fewer rows and no more components than this.
@@ -63,24 +66,34 @@ def embedding_duplicates(
     components, link with nothing, and shorter vectors count as ending in zeros. A repeated id gets one row, for
     the least of its vectors. Rows with a null id and all other columns are left out.
     """
-    supply_package(embeddings.sparkSession)
-    vectors = store(one_vector_per_id(embeddings, id_column, vector_column), "vectors")
-    usable = derive(vectors.where("exists(vector, x -> x != 0)"), low="xxhash64(vector)", high="xxhash64(1, vector)")
-    totalled = with_group_totals(usable, ["low", "high"], "vec_id", id=("min", "vec_id"), copies=("sum", "1"))
-    copied = store(totalled.selectExpr("vec_id", "id", "copies", "if(vec_id = id, vector, NULL) AS vector"), "copies")
+    spark = embeddings.sparkSession
+    supply_package(spark)
+    vectors = one_vector_per_id(embeddings, id_column, vector_column)
+    return store_outcome(spark, partial(_components, vectors, threshold, index), "vector-components")
 
-    found = _find_links(copied.where("vec_id = id").drop("vec_id"), threshold, index)
+
+def _components(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    copied = store_outcome(vectors.sparkSession, partial(_grouped_copies, vectors), "copies")
+    found = _find_links(copied.where("vector IS NOT NULL").drop("vec_id"), threshold, index)
     roots = connected_components(found.selectExpr("id AS a", "root AS b"))
-    linked = store(aggregate(found, ["id"], links="sum(links)").join(roots, "id", "left"), "linked")
-    outcomes = copied.drop("vector").join(linked, "id", "left")
-    result = vectors.join(outcomes, "vec_id", "left").selectExpr(
-        "vec_id",
-        "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
-        "coalesce(root, id, vec_id) AS component_id",
+    linked = aggregate(found, ["id"], links="sum(links)").join(roots, "id", "left")
+    result = lookup(copied.drop("vector"), linked, ["id"], spread_by=["vec_id"]).selectExpr(
+        "vec_id", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(root, id) AS component_id"
     )
     return derive(result, kept="vec_id = component_id")
 
 
+def _grouped_copies(vectors: DataFrame) -> DataFrame:
+    """Each ``vec_id`` with the number of ``copies`` of its vector and their smallest ``id``, which alone keeps it.
+
+    A vector that cannot link becomes null and is a group of its own.
+    """
+    usable = store(derive(vectors, vector="if(exists(vector, x -> x != 0), vector, NULL)"), "vectors")
+    hashed = derive(usable, low="if(vector IS NULL, vec_id, xxhash64(vector))", high="xxhash64(1, vector)")
+    totalled = with_group_totals(hashed, ["low", "high"], "vec_id", id=("min", "vec_id"), copies=("sum", "1"))
+    return totalled.selectExpr("vec_id", "id", "copies", "if(vec_id = id, vector, NULL) AS vector")
+
+
 def _find_links(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """For each tile and linked ``id`` in it, the number of its ``links`` there and the smallest id that they reach."""
     spark = distinct.sparkSession
@@ -102,11 +115,16 @@ def _find_links(distinct: DataFrame, threshold: float, index: PivotIndex) -> Dat
     task_share = count * index.lists // shuffle_width(spark)
     block_rows = max(min(task_share // 2, MAX_BLOCK_VALUES // width), MIN_BLOCK_ROWS)
     # One row per pivot, so never more than the index allows.
-    blocks_per_pivot = aggregate(postings, ["pivot"], blocks=f"ceil(count(*) / {block_rows})")
+    blocks_per_pivot = store(aggregate(postings, ["pivot"], blocks=f"ceil(count(*) / {block_rows})"), "lists")
     blocked = derive(postings.join(F.broadcast(blocks_per_pivot), "pivot"), block="pmod(xxhash64(id), blocks)")
     paired = derive(blocked, other="explode(sequence(0, blocks - 1))")
-    tiles = derive(paired, low="least(block, other)", high="greatest(block, other)").groupBy("pivot", "low", "high")
-    return store(tiles.applyInArrow(search, "id long, links long, root long"), "links")
+    tiles = derive(paired, low="least(block, other)", high="greatest(block, other)").drop("blocks", "other")
+
+    def search_wave(wave: int) -> DataFrame:
+        own = tiles.where(F.col("pivot") % index.lists == wave).groupBy("pivot", "low", "high")
+        return store(own.applyInArrow(search, "id long, links long, root long"), "links")
+
+    return stack(map(search_wave, range(index.lists)))
 
 
 def _draw_pivots(distinct: DataFrame, count: int, threshold: float, most: int) -> np.ndarray:

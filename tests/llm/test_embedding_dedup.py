@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from keelstar import runtime
 from keelstar.llm import embedding_dedup
 from keelstar.llm.embedding_dedup import embedding_duplicates
 from tests.comparison import rows_of
@@ -49,6 +50,17 @@ def test_a_group_with_a_third_of_the_rows_is_counted_exactly_across_tiles(spark,
     assert rows_of(embedding_duplicates(embeddings(spark, vectors.tolist()))) == by_all_pairs(vectors)
 
 
+def test_a_much_copied_vector_is_counted_without_broadcasts_and_only_the_result_stays(
+    spark, without_broadcasts, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: tmp_path.as_uri())
+    draw = np.random.default_rng(3)
+    others = units(draw.normal(size=(200, 32)))
+    vectors = np.vstack([others, np.repeat(others[:1], 200, axis=0), turned(draw, others[:20], 0.99)])
+    assert rows_of(embedding_duplicates(embeddings(spark, vectors.tolist()))) == by_all_pairs(vectors)
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0, 0], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [math.inf, 1]]
     vectors = [*odd, [1e30, 0], [1e-30], [1, 0], [1, 0], [1, 0]]
