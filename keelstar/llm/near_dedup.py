@@ -2,7 +2,7 @@
 
 Signatures come from improved consistent weighted sampling (Ioffe, 2010), and candidates are verified by their
 weighted Jaccard similarity: the sum of the smaller weights of all shingles over the sum of the larger ones.
-Boilerplate that many documents share thus counts for less than their own text.
+Boilerplate that is common across the corpus thus counts for less than a document's own text.
 
 Document frequencies are exact. Documents are dealt into lots of a few megabytes, each lot sends its distinct
 shingles to the shards that count them, and the totals come back in the same order. A shingle that is in every
@@ -28,6 +28,8 @@ from keelstar.operators.frames import aggregate, derive
 
 # A pair is a candidate with probability 0.9996 at a similarity of 0.8.
 BANDING = Banding(bands=20, rows=5)
+# A shingle is common, and loses weight, only if it is in more than this share of all documents.
+COMMON_SHARE = 0.01
 LOT_BYTES = 4 * 1024 * 1024
 TERM = np.dtype([("shingle", np.uint64), ("count", np.uint32), ("idf", np.float32)])
 
@@ -63,8 +65,12 @@ def near_duplicates(
 
 
 def inverse_frequency(frequency: np.ndarray, documents: int) -> np.ndarray:
-    """The smoothed IDF of a shingle that is in ``frequency`` of all documents. It is at least 1."""
-    return 1 + np.log((1 + documents) / (1 + frequency))
+    """The smoothed IDF of a shingle that is in ``frequency`` of all documents. It is at least 1.
+
+    It levels off below ``COMMON_SHARE``. Otherwise each further copy of a text would lighten what the copies
+    share against what sets them apart, and a group of near copies would fall to pieces as it grows.
+    """
+    return 1 + np.log((1 + documents) / (1 + np.maximum(frequency, COMMON_SHARE * documents)))
 
 
 def weighted_samples(shingles: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:

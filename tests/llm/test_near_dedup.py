@@ -60,6 +60,15 @@ def test_shared_boilerplate_weighs_less_than_a_document_s_own_text(spark):
     assert all(by_id(near_duplicates(documents(spark, texts)), "kept"))
 
 
+def test_a_near_copy_is_found_in_a_large_group_as_in_a_small_one(spark):
+    draw = random.Random(4)
+    rare, popular = prose(draw, 200), prose(draw, 200)
+    texts = [rare, edited(draw, rare, 4), popular, *(edited(draw, popular, 4) for _ in range(80))]
+    texts += [edited(draw, popular, 30), *(prose(draw, 8) for _ in range(9000))]
+    classes = by_id(near_duplicates(documents(spark, texts)), "class_id")
+    assert classes == [0] * 2 + [2] * 81 + list(range(83, len(texts)))
+
+
 def test_odd_rows(spark):
     start, ending, other_ending = (prose(random.Random(seed), 30_000) for seed in range(3))
     cases = [
