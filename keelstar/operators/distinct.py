@@ -15,6 +15,11 @@ from keelstar.operators.frames import derive
 Levels = Sequence[Sequence[str]]
 
 
+def grouping_id(by: Sequence[str], level: Sequence[str]) -> int:
+    """The number that Spark's ``grouping_id`` gives a level: a bit for each attribute that it leaves out."""
+    return sum(1 << bit for bit, attribute in enumerate(reversed(by)) if attribute not in level)
+
+
 def mark_first_rows(
     rows: DataFrame, key: str, levels: Levels, then_by: Sequence[str] = ()
 ) -> tuple[DataFrame, list[str]]:

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelstar.runtime import shuffle_width
 
+# Narrow rows that one task can sort several times over in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
 _MEGABYTE = 1024 * 1024
+_ROWS_WORTH_A_CORE = 25_000
 # Spark compares its broadcast threshold with compressed file sizes; rows in memory take about this many times more.
 _UNPACKED_FACTOR = 6
 # Lookups this small cost less to ship than to shuffle against, even with automatic broadcasts turned off.
@@ -64,6 +68,15 @@ def use_all_cores(rows: DataFrame, size: int, *by: str) -> DataFrame:
     return rows.repartition(cores, *by) if underused else rows
 
 
+def sort_tasks(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should sort or group some rows: one per ``ROWS_PER_TASK``, more while cores are idle.
+
+    Spark's own choice goes by compressed shuffle bytes, which take many times as much memory once unpacked.
+    """
+    worth_a_core = min(math.ceil(row_count / _ROWS_WORTH_A_CORE), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(row_count / ROWS_PER_TASK), worth_a_core, 1)
+
+
 def write_tasks(spark: SparkSession, size: int, folders: int) -> int:
     """How many tasks should write ``size`` bytes into some folders: one per file's worth, more while cores are idle."""
     worth_a_core = math.ceil((size + folders * _FILE_OVERHEAD_BYTES) / _MEGABYTE)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from keelstar.operators.frames import aggregate
+from keelstar.operators.sizing import sort_tasks
 from keelstar.runtime import materialize, shuffle_width
 
 _BUCKETS = 64
@@ -20,10 +21,14 @@ def has_hot_key(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -
     This costs a scan of the key columns. Rows are counted in a fixed number of hash buckets, of which
     the fullest exceeds the average by about the rows of the hottest key.
     """
-    buckets = rows.selectExpr(f"pmod(hash({', '.join(key)}), {_BUCKETS}) AS bucket")
-    sizes = [bucket.size for bucket in aggregate(buckets, ["bucket"], size="count(*)").collect()]
-    task_share = min(1 / (tasks or shuffle_width(rows.sparkSession)), _LARGEST_SHARE)
-    return max(sizes, default=0) - sum(sizes) / _BUCKETS > sum(sizes) * task_share
+    return _overfills_a_task(_bucket_sizes(rows, key), tasks or shuffle_width(rows.sparkSession))
+
+
+def gathering_tasks(rows: DataFrame, key: Sequence[str]) -> int | None:
+    """Over how many tasks to shuffle rows by a key so that each stays small, or None if a key is too hot for that."""
+    spark, sizes = rows.sparkSession, _bucket_sizes(rows, key)
+    tasks = sort_tasks(spark, sum(sizes))
+    return None if _overfills_a_task(sizes, max(tasks, shuffle_width(spark))) else tasks
 
 
 def gather_unless_hot(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,3 +46,12 @@ def tasks_per_hot_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     total = counts.selectExpr("sum(key_rows)").scalar()
     tasks = f"CAST(ceil(key_rows / all_rows * {shuffle_width(rows.sparkSession)}) AS int) AS _tasks"
     return materialize(counts.withColumn("all_rows", total).selectExpr(*key, tasks).where("_tasks > 1"), "hot-keys")
+
+
+def _bucket_sizes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    buckets = rows.selectExpr(f"pmod(hash({', '.join(key)}), {_BUCKETS}) AS bucket")
+    return [bucket.size for bucket in aggregate(buckets, ["bucket"], size="count(*)").collect()]
+
+
+def _overfills_a_task(sizes: Sequence[int], tasks: int) -> bool:
+    return max(sizes, default=0) - sum(sizes) / _BUCKETS > sum(sizes) * min(1 / tasks, _LARGEST_SHARE)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from keelstar.functions.money import from_ticks, ratio, sum_ticks
 from keelstar.functions.text import quoted
 from keelstar.models.facts import MONTH, RETURNS, SALES, Fact
-from keelstar.operators.distinct import Levels, mark_first_rows
+from keelstar.operators.distinct import Levels, grouping_id, mark_first_rows
 from keelstar.operators.frames import aggregate, derive, named, stack
 from keelstar.reports.attributes import DATE_ATTRIBUTES, UNKNOWN, describes, label_unknown, require_attributes
 from keelstar.reports.periods import PERIOD_MEASURES, MonthlySeries
@@ -176,7 +176,7 @@ def _totals_across_roles(
     parts = [_fact_totals(star, fact, totals, by, per_role)] if per_role else []
     across = [level for level in levels if "role_name" not in level]
     rows = _fact_totals(star.for_any_role(), fact, totals, others, across if others else None)
-    renumbered = " ".join(f"WHEN {_grouping_id(others, level)} THEN {_grouping_id(by, level)}L" for level in across)
+    renumbered = " ".join(f"WHEN {grouping_id(others, level)} THEN {grouping_id(by, level)}L" for level in across)
     return stack([*parts, derive(rows, level=f"CASE level {renumbered} END", role_name="string(NULL)")])
 
 
@@ -198,7 +198,7 @@ def _totals_at_levels(
         over_cells["unique_customers"] = in_cells.pop("unique_customers")
     if in_cells.pop("total_orders", None):
         rows, marks = _mark_orders(star, rows, by, levels)
-        counts = {_grouping_id(by, level): f"count_if({mark})" for level, mark in zip(levels, marks)}
+        counts = {grouping_id(by, level): f"count_if({mark})" for level, mark in zip(levels, marks)}
         in_cells |= {f"orders_{level}": count for level, count in counts.items()}
         choices = " ".join(f"WHEN {level} THEN sum(orders_{level})" for level in counts)
         over_cells["total_orders"] = f"CASE grouping_id() {choices} END"
@@ -216,23 +216,18 @@ def _mark_orders(star: Star, lines: DataFrame, by: Sequence[str], levels: Levels
     return stack([lines, orders]), marks
 
 
-def _grouping_id(by: Sequence[str], level: Sequence[str]) -> int:
-    """The number that Spark's ``grouping_id`` gives a level: a bit for each attribute that it leaves out."""
-    return sum(1 << bit for bit, attribute in enumerate(reversed(by)) if attribute not in level)
-
-
 def _sales_with_matching_returns(
     star: Star, totals: dict[str, Total], by: Sequence[str], levels: Levels | None
 ) -> DataFrame:
     shared = [attribute for attribute in by if describes(attribute, RETURNS)]
     return_levels = {
-        _grouping_id(by, level): tuple(name for name in shared if name in level) for level in levels or [by]
+        grouping_id(by, level): tuple(name for name in shared if name in level) for level in levels or [by]
     }
     distinct_levels = list(dict.fromkeys(return_levels.values())) if levels and shared else None
     returns = _fact_totals(star, RETURNS, totals, shared, distinct_levels)
 
     # Levels that differ only in what returns lack show the same returns.
-    shown_at = ", ".join(f"IF(level = {_grouping_id(shared, own)}, {at}L, NULL)" for at, own in return_levels.items())
+    shown_at = ", ".join(f"IF(level = {grouping_id(shared, own)}, {at}L, NULL)" for at, own in return_levels.items())
     cell = f"struct({', '.join(['level', *shared])})"
     returns = derive(returns, level=f"explode(array_compact(array({shown_at})))")
     sales = _fact_totals(star, SALES, totals, by, levels)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from keelstar.models.calendar import date_attributes
 from keelstar.models.facts import MONTH, SALES
-from keelstar.operators.distinct import Levels
-from keelstar.operators.frames import aggregate, derive, named, stack
+from keelstar.operators.distinct import Levels, grouping_id
+from keelstar.operators.frames import aggregate, derive, stack
 from keelstar.reports.attributes import DAY_ATTRIBUTES, MONTH_ATTRIBUTES, label_unknown
 from keelstar.reports.star import Star
 
@@ -107,10 +107,17 @@ class MonthlySeries:
         lines = label_unknown(self.all_months.rows(SALES, "calendar_year", *self.by), self._groups)
         order, first_month = ["order_number", "calendar_year"], f"min({MONTH})"
         cells = aggregate(lines, [*order, *self._groups], year_month=first_month)
-        at_levels = cells.groupingSets([[*order, *level] for level in self._group_levels], *order, *self._groups)
-        firsts = at_levels.agg(*named(level="grouping_id()", year_month=first_month))
+        series = ", ".join(map(self._series, self._group_levels))
+        # Unlike grouping sets, this keeps a partitioning by order, so the copies need no further shuffle.
+        in_series = cells.selectExpr(*order, MONTH, f"inline(array({series}))")
+        firsts = aggregate(in_series, [*order, *self._groups, "level"], year_month=first_month)
         return aggregate(firsts, [*self.by, "level"], new_orders="count(*)")
 
+    def _series(self, level: Sequence[str]) -> str:
+        """SQL for the attributes and ``level`` of the series that a row belongs to at a level."""
+        values = (f"IF({name in level}, {name}, NULL) AS {name}" for name in self._groups)
+        return f"struct({', '.join([*values, f'{grouping_id(self._groups, level)}L AS level'])})"
+
     def _shown(self, months: DataFrame) -> DataFrame:
         star = self._star
         if not (self._date_slicers or star.years):

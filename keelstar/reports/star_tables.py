@@ -14,7 +14,7 @@ from keelstar.models.dimensions import VersionedDimension
 from keelstar.models.facts import SALES, Fact
 from keelstar.operators.dedup import latest_per_key
 from keelstar.operators.joins import lookup
-from keelstar.operators.skew import has_hot_key
+from keelstar.operators.skew import gathering_tasks
 from keelstar.runtime import materialize
 from keelstar.sources.inputs import LOOKUPS, Inputs
 from keelstar.sources.warehouse import Snapshot
@@ -62,8 +62,12 @@ class StagedTables:
         return replace(self, stored_dimensions={**self.stored_dimensions, dimension: current})
 
     @cached_property
+    def _order_tasks(self) -> int | None:
+        return gathering_tasks(self.stored_rows(SALES), ["order_number"])
+
+    @property
     def orders_together(self) -> bool:
-        return not has_hot_key(self.stored_rows(SALES), ["order_number"])
+        return self._order_tasks is not None
 
     def stored_rows(self, fact: Fact) -> DataFrame:
         staged = self.inputs.staged(fact.name)
@@ -80,8 +84,10 @@ class StagedTables:
     def at_grain(self, fact: Fact, stored: DataFrame) -> DataFrame:
         if fact is not SALES:
             return fact.latest(stored)
-        # This one shuffle serves both the choice of each line's latest delivery and the counting of orders.
-        return latest_per_key(stored.repartition("order_number") if self.orders_together else stored, SALES.hashed)
+        if self.orders_together:
+            # This one shuffle serves both the choice of each line's latest delivery and the counting of orders.
+            stored = stored.repartition(self._order_tasks, "order_number")
+        return latest_per_key(stored, SALES.hashed)
 
     def current(self, dimension: VersionedDimension) -> DataFrame:
         if dimension in self.stored_dimensions:
