@@ -37,7 +37,8 @@ def gather_unless_hot(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     With a hot key the rows are left alone. Each later step then combines rows before its own shuffle,
     which is about twice the work but keeps every task small.
     """
-    return rows if has_hot_key(rows, key) else rows.repartition(*key)
+    tasks = gathering_tasks(rows, key)
+    return rows.repartition(tasks, *key) if tasks else rows
 
 
 def tasks_per_hot_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -28,6 +28,7 @@ def inputs(tmp_path_factory):
     "name",
     [
         "period_measures_by_attribute",
+        "load_reconciliation",
     ],
 )
 def test_a_report_s_tasks_get_a_bounded_number_of_rows(spark, inputs, monkeypatch, name):
