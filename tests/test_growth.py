@@ -1,9 +1,17 @@
 """Tasks stay small, and little is shuffled or written, as tables grow."""
 
+import random
+
 import pytest
 
+from keelstar import tables
 from keelstar.catalog import QUERIES
-from keelstar.operators import sizing
+from keelstar.models.dimensions import PRODUCT
+from keelstar.models.facts import SALES
+from keelstar.operators import history, sizing
+from keelstar.plans.facts import upsert
+from keelstar.plans.history import record_history, record_latest
+from keelstar.runtime import session_setting
 from tests import builders
 from tests.comparison import rows_of
 from tests.event_log import logged_tasks
@@ -38,3 +46,48 @@ def test_a_report_s_tasks_get_a_bounded_number_of_rows(spark, inputs, monkeypatc
     with logged_tasks(spark) as tasks:
         assert rows_of(QUERIES[name](spark, inputs)) == expected != []
     assert max(task.rows_received for task in tasks) < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize(("record", "table"), [(record_history, tables.history), (record_latest, tables.latest)])
+def test_repeated_extracts_are_not_shuffled_whole(spark, warehouse, without_broadcasts, record, table):
+    draw = random.Random(1)
+    extracts = [
+        builders.product(key, load=load, product_description=draw.randbytes(250).hex())
+        for load in range(1, 11)
+        for key in range(500)
+    ]
+    with warehouse.transaction() as tx:
+        rows = builders.frame(spark, tables.TARGETS[PRODUCT.target], extracts).selectExpr("*", "1 AS file_id")
+        tx.replace(tables.extracts(PRODUCT.target), rows.repartitionByRange(10, "loaded_at"))
+        with logged_tasks(spark) as tasks:
+            record(tx, PRODUCT)
+    assert warehouse.read(table(PRODUCT.target)).count() == 500
+    assert sum(task.bytes_shuffled for task in tasks) < 150 * len(extracts)
+
+
+def test_large_extracts_with_nulls_and_conflicts_give_the_history_of_small_ones(spark, tmp_path):
+    draw, columns = random.Random(2), dict.fromkeys(["key", "loaded_at", "untracked", "a", "b"], "int")
+    keys, loads = [None, *range(5000)], [None, *range(8)]
+    rows = [
+        (draw.choice(keys), draw.choice(loads), draw.getrandbits(30), *draw.choices([None, 1, 2], [1, 12, 1], k=2))
+        for _ in range(50_000)
+    ]
+    builders.frame(spark, columns, rows).write.parquet(folder := str(tmp_path / "extracts"))
+    extracts, outcomes = spark.read.parquet(folder), []
+    for limit in ("10m", "-1"):
+        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+            assert sizing.has_small_source(extracts) == (limit == "10m")
+            versions, latest = history.versions(extracts, "key", ["a", "b"]), history.latest_rows(extracts, "key")
+            outcomes.append((rows_of(versions), rows_of(latest)))
+    assert outcomes[0] == outcomes[1]
+
+
+def test_many_corrections_leave_a_compact_fact_without_shuffling_its_surrogate_keys(
+    spark, warehouse, without_broadcasts
+):
+    for load in (builders.numbered_sales(spark, 1, 50_000, 1), builders.numbered_sales(spark, 1, 6_000, 2)):
+        with logged_tasks(spark) as tasks, warehouse.transaction() as tx:
+            upsert(tx, SALES, load)
+    assert rows_of(warehouse.read(SALES.table), "count(*)", "sum(order_quantity)") == [(50_000, 56_000)]
+    assert sum(task.rows_received for task in tasks) < 2.5 * 50_000
+    assert sum(task.bytes_written for task in tasks) < 55 * 50_000
