@@ -17,6 +17,7 @@ from keelstar.models.facts import SALES
 from keelstar.operators.dedup import top_per_key
 from keelstar.operators.frames import aggregate, derive
 from keelstar.operators.periods import on_spine, with_prior_period
+from keelstar.operators.sizing import sort_tasks
 from keelstar.reports.attributes import TODAYS_PRICES
 from keelstar.reports.measures import RATIOS, WHAT_IFS, evaluate
 from keelstar.reports.star import Star
@@ -55,7 +56,9 @@ def against_target(star: Star, growth: Decimal = Decimal("0.1")) -> DataFrame:
     """Each known product's months against a target: the month before, grown by ``growth`` and not rounded."""
     measures = ["total_orders", "revenue", "profit"]
     monthly = evaluate(star.within(star.calendar), measures, by=["product_key", "year_month"])
-    known = monthly.join(star.products(), "product_key")
+    # There are no more totals than lines. One shuffle of them serves the join and the look at the month before.
+    tasks = sort_tasks(star.spark, star.facts.stored_rows(SALES).count())
+    known = monthly.repartition(tasks, "product_key").join(star.products(), "product_key")
     compared = with_prior_period(known, "year_month", months_later("year_month", 1), measures, by=["product_key"])
     in_calendar = compared.where(f"year_month div 100 <= {star.calendar.last_year}")
     targets = _with_targets(in_calendar, [f"prior_{name}" for name in measures], growth)

@@ -1,6 +1,7 @@
 """Tasks stay small, and little is shuffled or written, as tables grow."""
 
 import random
+from datetime import date
 
 import pytest
 
@@ -91,3 +92,14 @@ def test_many_corrections_leave_a_compact_fact_without_shuffling_its_surrogate_k
     assert rows_of(warehouse.read(SALES.table), "count(*)", "sum(order_quantity)") == [(50_000, 56_000)]
     assert sum(task.rows_received for task in tasks) < 2.5 * 50_000
     assert sum(task.bytes_written for task in tasks) < 55 * 50_000
+
+
+def test_targets_of_many_products_are_compared_in_small_tasks(spark, tmp_path, monkeypatch):
+    months, keys = [date(2024, month, 1) for month in range(1, 13)], range(LINES // 12)
+    sales = [builders.sale(f"SO{key}", product_key=key, order_date=day) for key in keys for day in months]
+    folder = builders.write_inputs(tmp_path, staged_sales=sales, product_extracts=map(builders.product, keys))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", TASK_ROWS)
+    targets = QUERIES["product_vs_target"](spark, folder).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in targets.groupBy("task").count().collect()]
+    assert sum(sizes) == 13 * len(keys)
+    assert max(sizes) < 2 * TASK_ROWS
