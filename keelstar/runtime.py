@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
@@ -106,3 +106,8 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         yield
     finally:
         spark.conf.set(name, previous)
+
+
+def unsorted_writes(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """Within the block, a task keeps a file open in each of up to so many partitions instead of sorting its rows."""
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(folders + 1))

@@ -16,8 +16,8 @@ from keelstar.functions.dates import timestamp_literal, utc_now
 from keelstar.functions.text import quoted, quoted_list
 from keelstar.operators.frames import aggregate, derive
 from keelstar.operators.joins import lookup
-from keelstar.operators.sizing import source_bytes, use_all_cores
-from keelstar.runtime import materialize
+from keelstar.operators.sizing import sort_tasks, source_bytes, use_all_cores
+from keelstar.runtime import materialize, unsorted_writes
 from keelstar.sources.exports import Exports
 from keelstar.sources.filesystem import SharedPath
 from keelstar.sources.inputs import LOOKUPS
@@ -25,6 +25,7 @@ from keelstar.sources.layouts import DATE_FORMAT, ENCODING, LAYOUTS, header_line
 from keelstar.tables import DECLARED, FACT_TARGETS, TARGETS, ddl
 
 _ROWS_PER_SMALL_PART = 20_000
+_OPEN_FILES_PER_TASK = 128
 
 
 def read_exports(
@@ -155,22 +156,27 @@ def field_texts(target: str) -> dict[str, str]:
 def write_batches(staged: DataFrame, target: str, folder: str) -> None:
     """Write staged rows to a new folder as exports: ``batch_id=<id>/*.csv``, each file with its header.
 
-    Staging is appended batch by batch, so its files are already clustered and need no shuffle. Only a
-    table too small to be read by all cores is spread over them, in parts of batches.
+    Rows stream from the scan into the open file of their batch, so a task holds none of them. They are shuffled,
+    in parts of batches, only if the table is too small for all cores to read or has too many batches to keep open.
     """
-    fields = [f"{text} AS {header}" for header, text in field_texts(target).items()]
+    spark, fields = staged.sparkSession, [f"{text} AS {header}" for header, text in field_texts(target).items()]
     parts = derive(staged, part=f"monotonically_increasing_id() div {_ROWS_PER_SMALL_PART}")
-    spread = use_all_cores(parts, source_bytes(staged), "batch_id", "part")
-    spread.selectExpr("batch_id", *fields).write.partitionBy("batch_id").csv(
-        folder,
-        header=True,
-        encoding=ENCODING,
-        escape='"',
-        emptyValue="",
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    row_count, batch_count = staged.selectExpr("count(*)", "count(DISTINCT batch_id)").first()
+    if batch_count < _OPEN_FILES_PER_TASK:
+        spread = use_all_cores(parts, source_bytes(staged), "batch_id", "part")
+    else:
+        spread = parts.repartition(sort_tasks(spark, row_count), "batch_id", "part")
+    with unsorted_writes(spark, _OPEN_FILES_PER_TASK):
+        spread.selectExpr("batch_id", *fields).write.partitionBy("batch_id").csv(
+            folder,
+            header=True,
+            encoding=ENCODING,
+            escape='"',
+            emptyValue="",
+            lineSep="\n",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
 
 
 def read_batch_lines(spark: SparkSession, target: str, folder: str) -> DataFrame:

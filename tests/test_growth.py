@@ -103,3 +103,18 @@ def test_targets_of_many_products_are_compared_in_small_tasks(spark, tmp_path, m
     sizes = [size for _, size in targets.groupBy("task").count().collect()]
     assert sum(sizes) == 13 * len(keys)
     assert max(sizes) < 2 * TASK_ROWS
+
+
+def test_an_export_holds_no_rows_in_memory(spark, inputs):
+    with logged_tasks(spark) as tasks:
+        assert QUERIES["sales_csv_export"](spark, inputs).count() == LINES
+    assert max(task.peak_memory for task in tasks if task.bytes_written) == 0
+
+
+def test_an_export_of_very_many_batches_is_spread_over_small_tasks(spark, tmp_path, monkeypatch):
+    sales = [builders.sale(f"SO{n}", batch_id=f"batch{n % 150}") for n in range(LINES)]
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", TASK_ROWS)
+    with logged_tasks(spark) as tasks:
+        lines = QUERIES["sales_csv_export"](spark, builders.write_inputs(tmp_path, staged_sales=sales))
+    assert rows_of(lines, "count(DISTINCT line_text)", "count(*)", "count(DISTINCT batch_id)") == [(LINES, LINES, 150)]
+    assert max(task.bytes_written for task in tasks) < sum(task.bytes_written for task in tasks) / 10
