@@ -39,6 +39,7 @@ def inputs(tmp_path_factory):
         "period_measures_by_attribute",
         "load_reconciliation",
         "kpi_slicer_totals",
+        "role_kpis",
     ],
 )
 def test_a_report_s_tasks_get_a_bounded_number_of_rows(spark, inputs, monkeypatch, name):
