@@ -41,6 +41,7 @@ def inputs(tmp_path_factory):
         "kpi_slicer_totals",
         "role_kpis",
         "high_return_products",
+        "top_products",
     ],
 )
 def test_a_report_s_tasks_get_a_bounded_number_of_rows(spark, inputs, monkeypatch, name):
