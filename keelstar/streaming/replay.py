@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from keelstar.functions.dates import timestamp_literal
 from keelstar.operators.frames import derive
 from keelstar.plans.backfill import added_by_each_run
-from keelstar.runtime import scratch_folder, temporary_scratch
+from keelstar.runtime import scratch_folder, temporary_scratch, unsorted_writes
 from keelstar.sources.csv_files import write_exports
 from keelstar.sources.exports import Exports
 from keelstar.sources.filesystem import SharedPath
@@ -35,7 +35,8 @@ def replay_rows(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], i
     with temporary_scratch(spark):
         waiting, feed = scratch_folder(spark, "instalments"), scratch_folder(spark, "feed")
         choices = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(instalments))
-        derive(rows, instalment=f"CASE {choices} END").write.parquet(waiting, partitionBy="instalment")
+        with unsorted_writes(spark, len(instalments)):
+            derive(rows, instalment=f"CASE {choices} END").write.parquet(waiting, partitionBy="instalment")
         for number in range(len(instalments)):
             instalment = SharedPath(spark, f"{waiting}/instalment={number}")
             if instalment.exists():

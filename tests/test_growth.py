@@ -121,3 +121,9 @@ def test_an_export_of_very_many_batches_is_spread_over_small_tasks(spark, tmp_pa
         lines = QUERIES["sales_csv_export"](spark, builders.write_inputs(tmp_path, staged_sales=sales))
     assert rows_of(lines, "count(DISTINCT line_text)", "count(*)", "count(DISTINCT batch_id)") == [(LINES, LINES, 150)]
     assert max(task.bytes_written for task in tasks) < sum(task.bytes_written for task in tasks) / 10
+
+
+def test_instalments_are_cut_without_holding_rows_in_memory(spark, inputs):
+    with logged_tasks(spark) as tasks:
+        assert rows_of(QUERIES["stream_late_arrivals"](spark, inputs), "deliveries") == [(LINES,)]
+    assert max(task.peak_memory for task in tasks if task.bytes_written) == 0
