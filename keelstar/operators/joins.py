@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keelstar.operators.frames import derive
 from keelstar.operators.sizing import has_small_source, join_strategy
-from keelstar.operators.skew import tasks_per_hot_key
+from keelstar.operators.skew import gather_unless_hot, tasks_per_hot_key
 from keelstar.runtime import materialize
 
 
@@ -61,10 +61,14 @@ def lookup(
 def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """A stored copy of the rows whose key occurs among ``others``, for a table with few rows per key.
 
-    If those keys measure small they are broadcast, and no other row of the table is shuffled.
+    If those keys measure small they are broadcast, and no other row of the table is shuffled. Otherwise
+    one shuffle of them, into small tasks, both drops their repeats and brings them to the join.
     """
-    keys, strategy = sized(others.select(*key).distinct())
-    return materialize(rows.join(keys.hint(strategy), list(key), "left_semi"), "matched")
+    keys = others.select(*key)
+    strategy = join_strategy(keys)
+    if strategy != "broadcast":
+        keys = gather_unless_hot(keys, key)
+    return materialize(rows.join(keys.distinct().hint(strategy), list(key), "left_semi"), "matched")
 
 
 def valid_on(date: str) -> str:

@@ -77,10 +77,13 @@ def sort_tasks(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / ROWS_PER_TASK), worth_a_core, 1)
 
 
-def write_tasks(spark: SparkSession, size: int, folders: int) -> int:
-    """How many tasks should write ``size`` bytes into some folders: one per file's worth, more while cores are idle."""
+def write_tasks(spark: SparkSession, size: int, folders: int, sorted_rows: int = 0) -> int:
+    """How many tasks should write ``size`` bytes into some folders: one per file's worth, more while cores are idle.
+
+    Where the tasks sort ``sorted_rows`` rows before they write, there is also one for every ``ROWS_PER_TASK``.
+    """
     worth_a_core = math.ceil((size + folders * _FILE_OVERHEAD_BYTES) / _MEGABYTE)
-    files = min(math.ceil(size / _WRITTEN_FILE_BYTES), _MOST_WRITE_TASKS)
+    files = min(math.ceil(max(size / _WRITTEN_FILE_BYTES, sorted_rows / ROWS_PER_TASK)), _MOST_WRITE_TASKS)
     return max(files, min(worth_a_core, spark.sparkContext.defaultParallelism), 1)
 
 

@@ -152,7 +152,7 @@ def side_by_side(
     has enough copies to overfill a task, ``reduce`` is applied beforehand, as it combines before it shuffles.
     """
     size = extent.row_count * _STORED_ROW_BYTES + (0 if stored is None else source_bytes(stored))
-    tasks = write_tasks(incoming.sparkSession, size, len(extent.months))
+    tasks = write_tasks(incoming.sparkSession, size, len(extent.months), extent.row_count)
     every_month_fits_a_task = max(extent.rows_per_month.values(), default=0) * _STORED_ROW_BYTES <= size / tasks
     if reduce and not every_month_fits_a_task and has_hot_key(incoming, key, tasks):
         incoming = reduce(incoming)

@@ -127,3 +127,10 @@ def test_instalments_are_cut_without_holding_rows_in_memory(spark, inputs):
     with logged_tasks(spark) as tasks:
         assert rows_of(QUERIES["stream_late_arrivals"](spark, inputs), "deliveries") == [(LINES,)]
     assert max(task.peak_memory for task in tasks if task.bytes_written) == 0
+
+
+def test_large_instalments_are_deduplicated_in_small_tasks(spark, inputs, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", TASK_ROWS)
+    with logged_tasks(spark) as tasks:
+        assert QUERIES["stream_sales_dedup"](spark, inputs).count() == LINES
+    assert max(task.rows_received for task in tasks if task.bytes_written) < 2 * TASK_ROWS
