@@ -134,3 +134,12 @@ def test_large_instalments_are_deduplicated_in_small_tasks(spark, inputs, monkey
     with logged_tasks(spark) as tasks:
         assert QUERIES["stream_sales_dedup"](spark, inputs).count() == LINES
     assert max(task.rows_received for task in tasks if task.bytes_written) < 2 * TASK_ROWS
+
+
+def test_a_large_instalment_writes_little_but_its_own_fact_rows(spark, warehouse, without_broadcasts):
+    for load in (builders.numbered_sales(spark, 1, 10, 1), builders.numbered_sales(spark, 11, 30_000, 2)):
+        with logged_tasks(spark) as tasks, warehouse.transaction() as tx:
+            upsert(tx, SALES, load)
+    fact = warehouse.read(SALES.table)
+    assert fact.count() == 30_000
+    assert sum(task.bytes_written for task in tasks) < 1.1 * sizing.source_bytes(fact)
