@@ -143,3 +143,17 @@ def test_a_large_instalment_writes_little_but_its_own_fact_rows(spark, warehouse
     fact = warehouse.read(SALES.table)
     assert fact.count() == 30_000
     assert sum(task.bytes_written for task in tasks) < 1.1 * sizing.source_bytes(fact)
+
+
+def test_the_keys_of_an_instalment_too_large_to_broadcast_are_not_written_out(
+    spark, warehouse, without_broadcasts, tmp_path
+):
+    builders.numbered_sales(spark, 11, 30_000, 2).write.parquet(folder := str(tmp_path / "instalment"))
+    instalment = spark.read.parquet(folder)
+    assert not sizing.has_small_source(instalment)
+    for load in (builders.numbered_sales(spark, 1, 10, 1), instalment):
+        with logged_tasks(spark) as tasks, warehouse.transaction() as tx:
+            upsert(tx, SALES, load)
+    fact = warehouse.read(SALES.table)
+    assert fact.count() == 30_000
+    assert sum(task.bytes_written for task in tasks) < 1.1 * sizing.source_bytes(fact)
