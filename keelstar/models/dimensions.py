@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from keelstar.models.cleaning import clean_customers, clean_products, typed
 from keelstar.operators.dedup import latest_per_key
-from keelstar.operators.history import versions
+from keelstar.operators.history import latest_rows, versions
 from keelstar.operators.joins import lookup
 from keelstar.tables import STAMP, TARGETS
 
@@ -45,7 +45,7 @@ class VersionedDimension:
     def current(self, extracts: DataFrame) -> DataFrame:
         """Every key ever seen, as its latest extract describes it."""
         rows = extracts.selectExpr(self.key, *self.attributes, "loaded_at")
-        return self.clean(latest_per_key(rows, [self.key]).drop("loaded_at"))
+        return self.clean(latest_rows(rows, self.key).drop("loaded_at"))
 
     def history(self, extracts: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
         """The versions in the extracts. Values stay raw, so a changed cleaning rule reaches old versions too."""

@@ -157,3 +157,18 @@ def test_the_keys_of_an_instalment_too_large_to_broadcast_are_not_written_out(
     fact = warehouse.read(SALES.table)
     assert fact.count() == 30_000
     assert sum(task.bytes_written for task in tasks) < 1.1 * sizing.source_bytes(fact)
+
+
+def test_a_report_does_not_sort_and_shuffle_superseded_extracts(spark, tmp_path, without_broadcasts):
+    draw = random.Random(3)
+    extracts = [
+        builders.product(key, f"{load}.00", load, product_description=draw.randbytes(250).hex())
+        for load in range(1, 11)
+        for key in range(500)
+    ]
+    folder = builders.write_inputs(tmp_path, staged_sales=[builders.sale(f"SO{n}", product_key=n) for n in range(500)])
+    rows = builders.frame(spark, tables.TARGETS[PRODUCT.target], extracts).repartitionByRange(10, "loaded_at")
+    rows.write.parquet(f"{folder}/product_extracts.parquet", mode="overwrite")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1m"), logged_tasks(spark) as tasks:
+        assert rows_of(QUERIES["kpi_slicer_totals"](spark, folder), "revenue", "total_orders") == [(5000, 500)] * 8
+    assert sum(task.bytes_shuffled for task in tasks) < 150 * len(extracts)
