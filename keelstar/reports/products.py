@@ -48,7 +48,7 @@ def often_returned(star: Star, threshold: Decimal = Decimal("0.1")) -> DataFrame
     """Products with more returned units per order than the threshold, including those that never sold."""
     totals = evaluate(star, ["total_orders", "total_returns", "return_rate"], by=["product_key"])
     above = totals.where(f"total_returns > total_orders * {threshold:f}")
-    listed = above.join(star.products("product_name"), "product_key", "left")
+    listed = star.with_products(above, "product_name", how="left")
     return listed.select("product_key", "product_name", "total_orders", "total_returns", "return_rate")
 
 

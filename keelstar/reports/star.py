@@ -154,6 +154,14 @@ class Star:
             products = with_categories(products, subcategories, categories)
         return products.selectExpr(PRODUCT.key, *attributes)
 
+    def with_products(self, totals: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
+        """Totals with few rows per product, joined to the named attributes of the current products.
+
+        Many products are derived and measured first, so that the tasks which add up the totals need not sort too.
+        """
+        products, strategy = sized(self.products(*attributes))
+        return totals.join(products.hint(strategy), PRODUCT.key, how)
+
     def price_versions(self, *attributes: str) -> DataFrame:
         """Product versions with their validity and the named price attributes or ``price_version``."""
         versions = derive(_with_ticks(self.dimensions.versions(PRODUCT)), price_version="scd_version")

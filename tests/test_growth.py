@@ -172,3 +172,23 @@ def test_a_report_does_not_sort_and_shuffle_superseded_extracts(spark, tmp_path,
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1m"), logged_tasks(spark) as tasks:
         assert rows_of(QUERIES["kpi_slicer_totals"](spark, folder), "revenue", "total_orders") == [(5000, 500)] * 8
     assert sum(task.bytes_shuffled for task in tasks) < 150 * len(extracts)
+
+
+@pytest.fixture(scope="module")
+def many_products(tmp_path_factory):
+    draw, keys = random.Random(5), range(LINES)
+    return builders.write_inputs(
+        tmp_path_factory.mktemp("many_products"),
+        staged_sales=[builders.sale(f"SO{key}", product_key=key) for key in keys],
+        staged_returns=[builders.returned(2, product_key=key) for key in (-1, 7)],
+        product_extracts=[
+            builders.product(key, f"{key}.00", product_description=draw.randbytes(20).hex()) for key in keys
+        ],
+    )
+
+
+def test_often_returned_products_are_named_without_a_sort(spark, many_products, without_broadcasts, capsys):
+    listed = QUERIES["high_return_products"](spark, many_products)
+    assert rows_of(listed, "product_key", "product_name", "total_orders") == [(-1, None, 0), (7, "Paddle 7", 1)]
+    listed.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
