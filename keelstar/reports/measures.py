@@ -161,7 +161,7 @@ def _fact_totals(
         # Each group has one price, so its units are added up first. A product then has at most a row per day.
         sums |= dict.fromkeys(prices, f"CAST(sum({fact.quantity}) AS decimal(19,0))")
         units = _totals_by(star, label_unknown(star.rows(fact, *by), by), sums, by)
-        priced = units.join(star.products(*prices.values()), "product_key", "left")
+        priced = star.with_products(units, *prices.values(), how="left")
         return derive(priced, **{name: from_ticks(f"{name} * {per_unit}", 4) for name, per_unit in prices.items()})
     rows = label_unknown(star.rows(fact, *by, *prices.values()), by)
     return _totals_by(star, rows, sums, by) if levels is None else _totals_at_levels(star, rows, sums, by, levels)

@@ -36,7 +36,7 @@ def leaders(star: Star, count: int = 10) -> DataFrame:
     """The leading known products by orders, by revenue and by return rate. Ties go to the lower key."""
     measures = ["total_orders", "revenue", "total_returns", "return_rate"]
     sold = evaluate(star, measures, by=["product_key"]).where("total_orders > 0")
-    candidates = sold.join(star.products("product_name"), "product_key")
+    candidates = star.with_products(sold, "product_name")
     rankings = {"orders": "total_orders", "revenue": "revenue", "return_rate": "return_rate"}
     entries = derive(candidates, ranking=f"explode(array{tuple(rankings)})")
     order = [f"IF(ranking = '{ranking}', {measure}, NULL) DESC" for ranking, measure in rankings.items()]
@@ -58,7 +58,7 @@ def against_target(star: Star, growth: Decimal = Decimal("0.1")) -> DataFrame:
     monthly = evaluate(star.within(star.calendar), measures, by=["product_key", "year_month"])
     # There are no more totals than lines. One shuffle of them serves the join and the look at the month before.
     tasks = sort_tasks(star.spark, star.facts.stored_rows(SALES).count())
-    known = monthly.repartition(tasks, "product_key").join(star.products(), "product_key")
+    known = star.with_products(monthly.repartition(tasks, "product_key"))
     compared = with_prior_period(known, "year_month", months_later("year_month", 1), measures, by=["product_key"])
     in_calendar = compared.where(f"year_month div 100 <= {star.calendar.last_year}")
     targets = _with_targets(in_calendar, [f"prior_{name}" for name in measures], growth)
@@ -80,7 +80,7 @@ def product_page(star: Star, product_key: int | None = None, growth: Decimal = D
     actuals = ["total_orders", "revenue", "profit"]
     priors = ["prior_month_orders", "prior_month_revenue", "prior_month_profit"]
     months = evaluate(star, [*actuals, *priors, *WHAT_IFS], by=["product_key", "year_month"])
-    named = _with_targets(months, priors, growth).join(star.products("product_name"), "product_key")
+    named = star.with_products(_with_targets(months, priors, growth), "product_name")
     return named.select("product_key", "year_month", "product_name", *actuals, *_TARGET_SCALES, *WHAT_IFS)
 
 
@@ -92,7 +92,7 @@ def _with_targets(months: DataFrame, priors: Sequence[str], growth: Decimal) ->
 
 def best_seller(star: Star) -> int | None:
     """The key of the known product with the greatest revenue, if any has sold."""
-    sold = evaluate(star, ["revenue"], by=["product_key"]).join(star.products(), "product_key")
+    sold = star.with_products(evaluate(star, ["revenue"], by=["product_key"]))
     best = sold.orderBy(F.desc("revenue"), "product_key").first()
     return best.product_key if best else None
 
@@ -118,7 +118,7 @@ def price_scenarios(star: Star, adjustments: Sequence[int] = (-20, -10, 0, 10, 2
     change in revenue falls to profit.
     """
     totals = evaluate(star, ["revenue", "profit"], by=["product_key"])
-    known = totals.join(star.products(), "product_key")
+    known = star.with_products(totals)
     return known.withColumn("adjustment_pct", F.explode(F.lit(list(adjustments)))).selectExpr(
         "product_key",
         "adjustment_pct",

@@ -192,3 +192,11 @@ def test_often_returned_products_are_named_without_a_sort(spark, many_products,
     assert rows_of(listed, "product_key", "product_name", "total_orders") == [(-1, None, 0), (7, "Paddle 7", 1)]
     listed.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_leading_products_are_priced_and_named_without_a_sort(spark, many_products, without_broadcasts, capsys):
+    leaders = QUERIES["top_products"](spark, many_products)
+    firsts = rows_of(leaders.where("place = 1"), "ranking", "product_key", "revenue")
+    assert firsts == [("orders", 0, 0), ("return_rate", 7, 7), ("revenue", LINES - 1, LINES - 1)]
+    leaders.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
