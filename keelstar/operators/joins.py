@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelstar.operators.frames import derive
+from keelstar.operators.key_filter import KeyFilter
 from keelstar.operators.sizing import has_small_source, join_strategy
 from keelstar.operators.skew import gather_unless_hot, tasks_per_hot_key
 from keelstar.runtime import materialize
@@ -62,11 +63,16 @@ def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
     """A stored copy of the rows whose key occurs among ``others``, for a table with few rows per key.
 
     If those keys measure small they are broadcast, and no other row of the table is shuffled. Otherwise
-    one shuffle of them, into small tasks, both drops their repeats and brings them to the join.
+    one shuffle of them, into small tasks, both drops their repeats and brings them to the join, and only
+    those rows of the table follow that may have one of them.
     """
     keys = others.select(*key)
     strategy = join_strategy(keys)
     if strategy != "broadcast":
+        # A small table costs less to shuffle than the bitmap does to build.
+        if not has_small_source(rows):
+            as_in_table = (f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in rows.select(*key).dtypes)
+            rows = KeyFilter(keys.selectExpr(*as_in_table), key).candidates(rows)
         keys = gather_unless_hot(keys, key)
     return materialize(rows.join(keys.distinct().hint(strategy), list(key), "left_semi"), "matched")
 

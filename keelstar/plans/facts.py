@@ -143,6 +143,12 @@ def pending_changes(fact: Fact, existing: DataFrame, staged: DataFrame) -> DataF
     return fact.keyed(derive(changes, outcome="coalesce(outcome, 'insert')", watermark=watermark))
 
 
+def in_stored_months(snapshot: Snapshot, table: str, incoming: DataFrame, date: str, extent: Extent) -> DataFrame:
+    """The incoming rows of the months that a table already has. No others can share a key with a stored row."""
+    stored = {month: count for month, count in extent.rows_per_month.items() if snapshot.paths(table, [month])}
+    return incoming.where(Extent(stored).covers(date))
+
+
 def side_by_side(
     incoming: DataFrame, stored: DataFrame | None, key: Sequence[str], extent: Extent, reduce: Reduce | None
 ) -> DataFrame:
@@ -175,7 +181,8 @@ def _merge(tx: Transaction, fact: Fact, incoming: DataFrame, extent: Extent, red
 
 
 def _merge_with_stored(tx: Transaction, fact: Fact, incoming: DataFrame, extent: Extent, reduce: Reduce | None) -> None:
-    matched = with_key_in(tx.read_with_paths(fact.table, extent.months).drop(fact.surrogate_key), incoming, fact.key)
+    stored = tx.read_with_paths(fact.table, extent.months).drop(fact.surrogate_key)
+    matched = with_key_in(stored, in_stored_months(tx, fact.table, incoming, fact.date, extent), fact.key)
     files = sorted(row.file_path for row in matched.select("file_path").distinct().collect())
     rows = _merged_rows(fact, incoming, extent, reduce, matched if files else None)
     if files:

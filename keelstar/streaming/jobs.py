@@ -21,7 +21,7 @@ from keelstar.operators.dedup import top_per_key
 from keelstar.operators.frames import aggregate, derive, stack
 from keelstar.operators.joins import with_key_in
 from keelstar.plans.extent import Extent
-from keelstar.plans.facts import side_by_side, upsert
+from keelstar.plans.facts import in_stored_months, side_by_side, upsert
 from keelstar.plans.history import merge_extracts
 from keelstar.plans.staging import stage_exports
 from keelstar.quality.loads import LATE_AFTER_DAYS
@@ -67,7 +67,8 @@ def pass_distinct_sales(warehouse: Warehouse, staged: DataFrame) -> DataStreamWr
         record, extent = [*LINE_KEY, *LINE_VALUES], Extent.of(rows, SALES.date)
         incoming, seen = typed(rows, SALES.name).drop(*tables.STAMP), None
         if tx.has(DISTINCT_SALES):
-            seen = with_key_in(tx.read(DISTINCT_SALES, extent.months), incoming, record)
+            maybe_seen = in_stored_months(tx, DISTINCT_SALES, incoming, SALES.date, extent)
+            seen = with_key_in(tx.read(DISTINCT_SALES, extent.months), maybe_seen, record)
         both = side_by_side(incoming, seen, record, extent, methodcaller("distinct"))
         unseen = top_per_key(both, [MONTH, *record], ["is_incoming"], 1).where("is_incoming")
         tx.append(DISTINCT_SALES, unseen.drop("is_incoming", "place"), partition_by=MONTH)

@@ -35,8 +35,9 @@ def replay_rows(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], i
     with temporary_scratch(spark):
         waiting, feed = scratch_folder(spark, "instalments"), scratch_folder(spark, "feed")
         choices = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(instalments))
+        numbered = derive(rows, instalment=f"CASE {choices} END")
         with unsorted_writes(spark, len(instalments)):
-            derive(rows, instalment=f"CASE {choices} END").write.parquet(waiting, partitionBy="instalment")
+            numbered.write.parquet(waiting, partitionBy="instalment", compression="zstd")
         for number in range(len(instalments)):
             instalment = SharedPath(spark, f"{waiting}/instalment={number}")
             if instalment.exists():

@@ -10,6 +10,8 @@ from keelstar.catalog import QUERIES
 from keelstar.models.dimensions import PRODUCT
 from keelstar.models.facts import SALES
 from keelstar.operators import history, sizing
+from keelstar.operators.frames import derive
+from keelstar.operators.joins import with_key_in
 from keelstar.plans.facts import upsert
 from keelstar.plans.history import record_history, record_latest
 from keelstar.runtime import session_setting
@@ -200,3 +202,22 @@ def test_leading_products_are_priced_and_named_without_a_sort(spark, many_produc
     assert firsts == [("orders", 0, 0), ("return_rate", 7, 7), ("revenue", LINES - 1, LINES - 1)]
     leaders.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("new_date", "times_shuffled"), [("2024-02-11", 4), ("2024-03-01", 1)])
+def test_a_large_instalment_leaves_the_stored_rows_of_other_keys_unshuffled(
+    spark, warehouse, without_broadcasts, tmp_path, new_date, times_shuffled
+):
+    new_lines = derive(builders.numbered_sales(spark, 50_001, 60_000, 2), order_date=f"DATE '{new_date}'")
+    new_lines.union(builders.numbered_sales(spark, 1, 10, 2)).write.parquet(folder := str(tmp_path / "instalment"))
+    for load in (builders.numbered_sales(spark, 1, 50_000, 1), spark.read.parquet(folder)):
+        with logged_tasks(spark) as tasks, warehouse.transaction() as tx:
+            upsert(tx, SALES, load)
+    assert rows_of(warehouse.read(SALES.table), "count(*)", "sum(order_quantity)") == [(60_000, 70_010)]
+    assert sum(task.rows_received for task in tasks) < 1.1 * times_shuffled * 10_000
+
+
+def test_many_keys_of_a_narrower_type_still_find_their_rows(spark, without_broadcasts):
+    keys = spark.range(0, 100_000, 2).selectExpr("int(id) AS id")
+    assert sizing.join_strategy(keys) != "broadcast"
+    assert with_key_in(spark.range(100_000), keys, ["id"]).count() == 50_000
